@@ -1,0 +1,29 @@
+"""Telling the groups that one task can hold from those that it cannot."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.sources.scratch import materialize
+
+Solver = Callable[[DataFrame], DataFrame]
+
+
+def solve_by_group_size(
+    rows: DataFrame, key: str, max_rows: int, *, in_one_task: Solver, across_tasks: Solver
+) -> DataFrame:
+    """Give the groups of at most `max_rows` rows to one solver, and any larger ones to the other.
+
+    Iterating inside a task is far quicker than a Spark job per iteration, but only safe for a group
+    that was counted first. Both solvers must compute the same thing. `key` is never null.
+    """
+    rows = materialize(rows)
+    large = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    if large.isEmpty():
+        return in_one_task(rows)
+    large = materialize(large)
+    small_results = in_one_task(rows.join(large, key, "left_anti"))
+    return small_results.unionByName(across_tasks(materialize(rows.join(large, key, "left_semi"))))
