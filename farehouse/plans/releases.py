@@ -1,0 +1,124 @@
+"""Replacing months under running readers, in fact and mart at the same instant.
+
+Overwriting a partition takes its files away from whoever is reading them, and two tables cannot be
+overwritten at once. Here a month is never overwritten. Its new edition is written beside the old
+one, where nobody looks, and then a single small file in the release log makes it current for both
+tables. A crash before that file appears leaves the old month; after it, the new one.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse import schema
+from farehouse.functions.calendar import month_text
+from farehouse.months import Month, Months, as_months
+from farehouse.operators.batches import select_batches
+from farehouse.plans.mart import batch_revenue
+from farehouse.session import empty_frame, local_frame
+from farehouse.sources.tables import PartitionedTable, Table
+from farehouse.sources.warehouse import Warehouse
+
+_MART: schema.Columns = {"partition_date": "date", **schema.MART}
+_EDITION: schema.Columns = {"edition": "string"}
+_ENTRY: schema.Columns = {"partition_date": "date", "edition": "string", "release": "bigint"}
+_STAMP_FORMAT = "%Y%m%dT%H%M%S%f"
+
+
+@dataclass(frozen=True)
+class Release:
+    """One fixed edition of each month. Later swaps do not change what it reads."""
+
+    store: Releases
+    editions: Mapping[Month, str]
+
+    def fact(self, months: Months | None = None) -> DataFrame:
+        return self._read(self.store.fact, schema.TRIPS, months)
+
+    def mart(self, months: Months | None = None) -> DataFrame:
+        return self._read(self.store.mart, _MART, months)
+
+    def _read(
+        self, table: PartitionedTable[str], columns: schema.Columns, months: Months | None
+    ) -> DataFrame:
+        """Folders are named outright, so that a retired edition is an error and not a gap."""
+        wanted = self.editions if months is None else as_months(months)
+        folders = [table.folder(self.editions[m]) for m in wanted if m in self.editions]
+        if not folders:
+            return empty_frame(table.spark, columns)
+        return table.spark.read.schema(schema.ddl(columns)).parquet(*folders)
+
+
+class Releases:
+    """A fact and a mart that readers reach through `current`, and writers change through `swap`."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self.fact: PartitionedTable[str] = warehouse.table(
+            PartitionedTable, "dds", "trip_editions", {**schema.TRIPS, **_EDITION}
+        )
+        self.mart: PartitionedTable[str] = warehouse.table(
+            PartitionedTable,
+            "mart",
+            "daily_revenue_editions",
+            {**_MART, **_EDITION},
+            sort_by=schema.MART_KEYS,
+        )
+        self.log = warehouse.table(
+            Table, "etl", "release_log", {**_ENTRY, "load_ts": "timestamp_ntz"}
+        )
+
+    def current(self) -> Release:
+        """What is released now. Hold on to it to read fact and mart consistently."""
+        return Release(self, _latest_editions(self.log.read()))
+
+    def swap(self, trips: DataFrame, months: Months) -> None:
+        """Replace these months by their batches in `trips`: all of them, or none."""
+        self.commit(self.prepare(trips, months))
+
+    def prepare(self, trips: DataFrame, months: Months) -> Release:
+        """Write new editions that no reader sees yet. The result can be read to check them."""
+        prefix = f"{datetime.now(UTC):{_STAMP_FORMAT}}_{uuid.uuid4().hex[:12]}_"
+        draft = Release(self, {month: f"{prefix}{month}" for month in as_months(months)})
+        edition = F.concat(F.lit(prefix), month_text("partition_date"))
+        fact_rows = select_batches(trips, draft.editions).drop("load_date")
+        self.fact.replace(fact_rows.withColumn("edition", edition), draft.editions.values())
+        mart_rows = batch_revenue(self.warehouse, draft.editions, draft.fact())
+        self.mart.replace(mart_rows.withColumn("edition", edition), draft.editions.values())
+        return draft
+
+    def commit(self, release: Release) -> None:
+        """Make these editions current. Committing an earlier release rolls its months back."""
+        number = (self.log.read().agg(F.max("release")).first()[0] or 0) + 1
+        rows = [(month.start, edition, number) for month, edition in release.editions.items()]
+        self.log.append_atomically(local_frame(self.warehouse.spark, rows, _ENTRY))
+
+    def retire(self, grace: timedelta = timedelta(days=1)) -> list[str]:
+        """Drop, and return, the editions that were replaced or abandoned more than `grace` ago.
+
+        Choose it longer than any reader holds a release and any swap takes.
+        """
+        cutoff = datetime.now(UTC).replace(tzinfo=None) - grace
+        entries = self.log.read()
+        recent = F.col("load_ts") > F.expr(f"TIMESTAMP_NTZ'{cutoff}'")
+        in_use = {
+            *_latest_editions(entries.where(~recent)).values(),
+            *(row.edition for row in entries.where(recent).select("edition").collect()),
+        }
+        stored = {*self.fact.partitions(), *self.mart.partitions()}
+        retired = sorted(name for name in stored - in_use if name < f"{cutoff:{_STAMP_FORMAT}}")
+        self.fact.drop(retired)
+        self.mart.drop(retired)
+        return retired
+
+
+def _latest_editions(entries: DataFrame) -> dict[Month, str]:
+    """Two writers may take the same number; every reader then settles the tie in the same way."""
+    latest = entries.groupBy("partition_date").agg(F.max(F.struct("release", "load_ts", "edition")))
+    return {Month.of(batch): entry.edition for batch, entry in latest.collect()}
