@@ -1,0 +1,305 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call.
+
+The exit status is 0 when the job did its work, and 1 when a check or a setting stopped it.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse import schema
+from farehouse.errors import FarehouseError
+from farehouse.months import Month
+from farehouse.plans import deliveries, fact, loads, maintenance, mart, publish, setup, staging
+from farehouse.plans.merged_mart import MergedMart
+from farehouse.plans.transfer import append_mart_rows, extract_fact
+from farehouse.queries.catalog import all_queries
+from farehouse.session import build_session
+from farehouse.sources.database import Database
+from farehouse.sources.file_streams import read_file_stream
+from farehouse.sources.monthly_files import MonthlyFiles
+from farehouse.sources.warehouse import Warehouse
+from farehouse.streaming.live_reports import LiveRevenue, LiveZoneDemand
+from farehouse.streaming.loads import apply_corrections, files_not_loaded, ingest_files, stage_trips
+from farehouse.streaming.repeat_monitor import RepeatMonitor
+
+_SCOPES = ("batch", "table")
+_LIVE_REPORTS = {"revenue": LiveRevenue, "zone-demand": LiveZoneDemand, "repeats": RepeatMonitor}
+_SHOWN_ROWS = 200
+
+_ARGUMENTS: Mapping[str, Mapping] = {
+    "month": {"type": Month.of, "help": "the month, as YYYY-MM or as any day in it"},
+    "months": {"type": Month.of, "nargs": "+", "metavar": "month", "help": "months, as YYYY-MM"},
+    "first": {"type": Month.of, "help": "the first month, as YYYY-MM"},
+    "last": {"type": Month.of, "help": "the last month, as YYYY-MM"},
+    "report": {"choices": _LIVE_REPORTS},
+    "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
+    "--warehouse": {"required": True, "help": "the warehouse's storage root"},
+    "--prefix": {"default": "", "help": "put in front of the warehouse's namespaces"},
+    "--mart-by": {
+        "choices": ("batch", "pickup_month"),
+        "default": "batch",
+        "help": "how the warehouse's mart is partitioned",
+    },
+    "--landing": {"required": True, "help": "the folder of raw monthly files"},
+    "--inbox": {"required": True, "help": "the folder of Parquet files to read"},
+    "--target": {"required": True, "help": "the folder to write monthly files to"},
+    "--snapshot": {"required": True, "help": "the folder of exported tables"},
+    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--run-id": {"help": "names the run in the audit log; reuse it for a retry"},
+    "--gate": {"choices": _SCOPES, "default": "batch", "help": "what must not be empty in staging"},
+    "--audit": {"choices": _SCOPES, "default": "batch", "help": "what the audit entry counts"},
+    "--plain-file": {"action": "store_true", "help": "write one file instead of a folder"},
+    "--reset-fact": {"action": "store_true", "help": "drop the fact and create it again, empty"},
+    "--restate": {"action": "store_true", "help": "also merge batches that were merged before"},
+    "--keep": {"type": int, "default": 6, "help": "how many calendar months to keep"},
+    "--every": {"help": "keep running and look this often, such as '1 minute'"},
+}
+_WAREHOUSE = ("--warehouse", "--prefix", "--mart-by")
+
+
+@dataclass
+class Call:
+    """One call of a command: its arguments, and what they stand for."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        args = self.args
+        return Warehouse(self.spark, args.warehouse, prefix=args.prefix, mart_by=args.mart_by)
+
+    @cached_property
+    def landing(self) -> MonthlyFiles:
+        return MonthlyFiles(self.spark, self.args.landing)
+
+    @cached_property
+    def target(self) -> MonthlyFiles:
+        return MonthlyFiles(self.spark, self.args.target)
+
+    @cached_property
+    def run_id(self) -> str:
+        return self.args.run_id or f"manual_{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%f}"
+
+
+Command = Callable[[Call], None]
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = command, arguments
+        return command
+
+    return register
+
+
+@_command("create", *_WAREHOUSE, "--reset-fact")
+def _create(call: Call) -> None:
+    """Create the missing tables, and seed empty dimensions with the standard labels."""
+    setup.create_warehouse(call.warehouse, reset_fact=call.args.reset_fact)
+
+
+@_command("publish", "month", "--landing", "--target", "--plain-file")
+def _publish(call: Call) -> None:
+    """Validate a raw file and publish its valid trips."""
+    args = call.args
+    print(publish.publish_month(call.landing, call.target, args.month, plain_file=args.plain_file))
+
+
+@_command("load-staging", "months", *_WAREHOUSE, "--gate")
+def _load_staging(call: Call) -> None:
+    """Replace months in staging by their files in the warehouse's `published` folder."""
+    staging.load_staging(call.warehouse, call.args.months, gate=call.args.gate)
+
+
+@_command("load-fact", "months", *_WAREHOUSE, "--run-id", "--audit")
+def _load_fact(call: Call) -> None:
+    """Replace months in the fact by their staged rows, and log the load."""
+    fact.load_fact(call.warehouse, call.args.months, call.run_id, audit=call.args.audit)
+
+
+@_command("refresh-mart", "months", *_WAREHOUSE)
+def _refresh_mart(call: Call) -> None:
+    """Recompute batches of the mart from the fact."""
+    mart.refresh_mart(call.warehouse, call.args.months)
+
+
+@_command("merge-mart", "months", *_WAREHOUSE, "--restate")
+def _merge_mart(call: Call) -> None:
+    """Merge fact batches into the mart that has one row per day, vendor and payment type."""
+    merged = MergedMart(call.warehouse)
+    (merged.restate if call.args.restate else merged.merge)(call.args.months)
+
+
+@_command("run-month", "month", *_WAREHOUSE, "--landing", "--run-id", "--gate", "--audit")
+def _run_month(call: Call) -> None:
+    """Take one month from its raw file to the mart."""
+    scopes = {"gate": call.args.gate, "audit": call.args.audit}
+    print(loads.run_month(call.warehouse, call.landing, call.args.month, call.run_id, **scopes))
+
+
+@_command("backfill", "first", "last", *_WAREHOUSE, "--landing", "--run-id")
+def _backfill(call: Call) -> None:
+    """Load a range of months at once, passing over missing and refused files."""
+    args = call.args
+    _print_months(loads.backfill(call.warehouse, call.landing, args.first, args.last, call.run_id))
+
+
+@_command("catch-up", "first", *_WAREHOUSE, "--landing", "--run-id")
+def _catch_up(call: Call) -> None:
+    """Load the months since a first one in order, up to the first that is missing or fails."""
+    statuses = loads.catch_up(call.warehouse, call.landing, call.args.first, call.run_id)
+    _print_months(statuses)
+    if loads.Status.FAILED in statuses.values():
+        raise FarehouseError("a month failed its checks, and blocks the later ones")
+
+
+@_command("resume", *_WAREHOUSE, "--landing", "--run-id")
+def _resume(call: Call) -> None:
+    """Finish a load that was stopped."""
+    _print_months(loads.resume(call.warehouse, call.landing, call.run_id))
+
+
+@_command("load-changed", *_WAREHOUSE, "--landing", "--run-id")
+def _load_changed(call: Call) -> None:
+    """Load the files that are new or have changed since their last load."""
+    _show(loads.load_changed_files(call.warehouse, call.landing, call.run_id).orderBy("file_name"))
+
+
+@_command("apply-deliveries", *_WAREHOUSE, "--inbox")
+def _apply_deliveries(call: Call) -> None:
+    """Apply corrected files, whose rows carry file_month and delivered_at."""
+    reader = call.spark.read.schema(schema.ddl(schema.DELIVERY))
+    rows = reader.parquet(call.args.inbox, recursiveFileLookup=True)
+    for delivery, outcome in deliveries.apply_deliveries(call.warehouse, rows).items():
+        print(delivery.month, delivery.run_id, outcome)
+
+
+@_command("repair", *_WAREHOUSE, "--run-id")
+def _repair(call: Call) -> None:
+    """Reload the fact months that differ from staging."""
+    _show(fact.repair_fact(call.warehouse, call.run_id).orderBy("partition_date"))
+
+
+@_command("prepare-partitions", "months", *_WAREHOUSE)
+def _prepare_partitions(call: Call) -> None:
+    """Leave months of the fact listed and empty."""
+    report = maintenance.prepare_partitions(call.warehouse.fact, call.args.months)
+    _show(report.orderBy("start_date"))
+
+
+@_command("expire", *_WAREHOUSE, "--keep")
+def _expire(call: Call) -> None:
+    """Drop old months from staging and the fact."""
+    for table in (call.warehouse.staging, call.warehouse.fact):
+        print(table.name)
+        _show(maintenance.expire_months(table, call.args.keep).orderBy("partition_date"))
+
+
+@_command("export", "months", *_WAREHOUSE, "--target")
+def _export(call: Call) -> None:
+    """Write fact months as one plain Parquet file each."""
+    maintenance.export_months(call.warehouse.fact.read(), call.target, call.args.months)
+
+
+@_command("recluster", *_WAREHOUSE)
+def _recluster(call: Call) -> None:
+    """Rewrite the copy of the fact that is partitioned by pickup month."""
+    maintenance.recluster_by_pickup(call.warehouse)
+
+
+@_command("extract", "months", *_WAREHOUSE)
+def _extract(call: Call) -> None:
+    """Copy fact months into the warehouse from the database in spark.farehouse.source.*."""
+    extract_fact(Database.from_settings(call.spark, "source"), call.warehouse.fact, call.args.months)
+
+
+@_command("transfer-mart", "months")
+def _transfer_mart(call: Call) -> None:
+    """Append the mart rows of spark.farehouse.source.* to spark.farehouse.target.*."""
+    source, target = (Database.from_settings(call.spark, role) for role in ("source", "target"))
+    append_mart_rows(source, target, call.args.months)
+
+
+@_command("stream-files", *_WAREHOUSE, "--landing", "--every")
+def _stream_files(call: Call) -> None:
+    """Load monthly files as they appear."""
+    ingest_files(call.warehouse, call.landing, every=call.args.every).awaitTermination()
+    _print_months(dict.fromkeys(files_not_loaded(call.warehouse, call.landing), "not loaded"))
+
+
+@_command("stream-pieces", *_WAREHOUSE, "--inbox", "--every")
+def _stream_pieces(call: Call) -> None:
+    """Add trips that arrive in pieces, with their file_month, to staging and quarantine."""
+    pieces = read_file_stream(call.spark, call.args.inbox)
+    stage_trips(call.warehouse, pieces, every=call.args.every).awaitTermination()
+
+
+@_command("stream-deliveries", *_WAREHOUSE, "--inbox", "--every")
+def _stream_deliveries(call: Call) -> None:
+    """Apply corrected files as they appear."""
+    rows = read_file_stream(call.spark, call.args.inbox, schema.DELIVERY)
+    apply_corrections(call.warehouse, rows, every=call.args.every).awaitTermination()
+
+
+@_command("stream-report", "report", *_WAREHOUSE, "--inbox", "--every")
+def _stream_report(call: Call) -> None:
+    """Keep a stored report current as trips arrive in pieces."""
+    report = _LIVE_REPORTS[call.args.report](call.warehouse)
+    pieces = read_file_stream(call.spark, call.args.inbox)
+    report.follow(pieces, every=call.args.every).awaitTermination()
+
+
+@_command("query", "query", "--snapshot", "--output")
+def _query(call: Call) -> None:
+    """Run a check, report or model on a snapshot, or rehearse a job on it."""
+    result = all_queries()[call.args.query](call.spark, call.args.snapshot)
+    if call.args.output:
+        result.write.parquet(call.args.output)
+    else:
+        _show(result)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="farehouse", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (command, arguments) in _COMMANDS.items():
+        summary = inspect.getdoc(command)
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in `spark` or in a new session, and return the exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("farehouse").setLevel(logging.INFO)
+    command, _ = _COMMANDS[args.command]
+    try:
+        command(Call(spark or build_session(f"farehouse {args.command}"), args))
+    except FarehouseError as error:
+        print(f"farehouse {args.command}: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _print_months(results: Mapping[Month, str]) -> None:
+    for month, result in results.items():
+        print(month, result)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(_SHOWN_ROWS, truncate=60)
