@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, combinations_with_replacement, pairwise
+from itertools import accumulate, combinations, combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,10 @@ class Term:
     levels: int = 0
     prior: float = 1e-6
 
+    @property
+    def size(self) -> int:
+        return self.levels + 1
+
     @property
     def level_sql(self) -> str:
         return f"coalesce(int(pmod({self.code}, {self.levels})) + 1, 0)" if self.levels else "0"
@@ -44,44 +48,73 @@ class AdditiveModel:
         if not self.coefficients:
             return F.lit(None).cast("double")
         parts = (
-            F.expr(f"array({', '.join(f'{c!r}D' for c in weights)})[{term.level_sql}]")
-            * F.expr(term.value)
+            double_array(weights)[F.expr(term.level_sql)] * F.expr(term.value)
             for term, weights in zip(self.terms, self.coefficients, strict=True)
         )
         return reduce(operator.add, parts)
 
 
+def double_array(numbers: Iterable[float]) -> Column:
+    """A constant array, made in one call to the JVM where `lit` makes several per element."""
+    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+
+
 def fit_additive(rows: DataFrame, target: str, terms: Sequence[Term]) -> AdditiveModel:
     """Fit the SQL expression `target`. It and the terms' values must be finite in every row.
 
     Spark sums the normal equations, whose size the terms fix, and only those are collected.
     """
-    offsets = list(accumulate((term.levels + 1 for term in terms), initial=0))
-    size = offsets[-1]
-    # The target is one more column of the matrix, which gives the right-hand side in the same pass.
-    columns = [*terms, Term(value=target)]
-    design = rows.selectExpr(
-        *(f"{at} + {t.level_sql} AS at{n}" for n, (t, at) in enumerate(zip(columns, offsets))),
-        *(f"double({t.value}) AS value{n}" for n, t in enumerate(columns)),
-    )
-    cells = ", ".join(
-        f"(at{i} * {size + 1} + at{j}, value{i} * value{j})"
-        for i, j in combinations_with_replacement(range(len(columns)), 2)
-    )
+    # As one more term, the target gives the equations' right-hand side in the same pass.
+    products = _cross_products(rows, [*terms, Term(target)])
+    if not products.any():
+        return AdditiveModel(terms, [])
+    matrix, right_side = products[:-1, :-1], products[:-1, -1]
+    sizes = [term.size for term in terms]
+    priors = np.repeat([term.prior for term in terms], sizes)
+    # The relative part keeps collinear terms solvable when the sums dwarf the priors.
+    solution = np.linalg.solve(matrix + np.diag(priors + 1e-10 * matrix.diagonal()), right_side)
+    return AdditiveModel(terms, [c.tolist() for c in np.split(solution, np.cumsum(sizes)[:-1])])
+
+
+def _cross_products(rows: DataFrame, terms: Sequence[Term]) -> np.ndarray:
+    """The matrix that holds, for every two coefficients, the sum of the products of their values.
+
+    An entry involves at most two factors, so grouping the rows by each two gives all the entries.
+    """
+    factors = _numbered("factor", (term.level_sql for term in terms if term.levels))
+    values = _numbered("value", (term.value for term in terms))
+    groupings = [list(two) for two in combinations(factors.values(), min(len(factors), 2))]
     sums = (
-        design.selectExpr(f"inline(array({cells})) AS (cell, product)")
-        .groupBy("cell")
-        .agg(F.sum("product").alias("total"))
+        rows.selectExpr(
+            *(f"{level} AS {name}" for level, name in factors.items()),
+            *(f"double({value}) AS {name}" for value, name in values.items()),
+        )
+        .groupingSets(groupings, *factors.values())
+        .agg(
+            *(
+                F.expr(f"sum({a} * {b}) AS {a}_{b}")
+                for a, b in combinations_with_replacement(sorted(values.values()), 2)
+            )
+        )
         .toArrow()
+        .to_pandas()
     )
-    if sums.num_rows == 0:
-        return AdditiveModel(terms, [])
+    blocks = [sums.dropna(subset=grouping) for grouping in groupings]
+
+    starts = list(accumulate((term.size for term in terms), initial=0))
+    matrix = np.zeros((starts[-1], starts[-1]))
+    for two in product(zip(terms, starts), repeat=2):
+        needed = {factors[term.level_sql] for term, _ in two if term.levels}
+        block = next(b for b, grouping in zip(blocks, groupings) if needed.issubset(grouping))
+        cells = tuple(
+            np.full(len(block), start + (block[factors[term.level_sql]] if term.levels else 0), int)
+            for term, start in two
+        )
+        summed = "_".join(sorted(values[term.value] for term, _ in two))
+        np.add.at(matrix, cells, block[summed].to_numpy())
+    return matrix
 
-    upper = np.zeros((size + 1, size + 1))
-    upper.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-    matrix = (upper + np.triu(upper, 1).T)[:size, :size]
-    priors = np.repeat([term.prior for term in terms], np.diff(offsets))
-    # The relative part keeps collinear terms solvable when the sums dwarf the priors.
-    ridge = np.diag(priors + 1e-10 * matrix.diagonal())
-    solution = np.linalg.solve(matrix + ridge, upper[:size, size])
-    return AdditiveModel(terms, [solution[start:end].tolist() for start, end in pairwise(offsets)])
+
+def _numbered(label: str, expressions: Iterable[str]) -> dict[str, str]:
+    """A column name for each distinct expression."""
+    return {sql: f"{label}{number}" for number, sql in enumerate(dict.fromkeys(expressions))}

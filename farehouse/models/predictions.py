@@ -45,17 +45,18 @@ def fit_duration(trips: DataFrame) -> AdditiveModel:
     return fit_additive(measured, "ln(minutes)", _DURATION_TERMS)
 
 
-def expected_minutes(model: AdditiveModel) -> Column:
-    """The typical duration of a trip with a positive distance."""
-    return _clamp(F.exp(model.predict()), _ONE_SECOND, plausible.MAX_MINUTES)
+def with_predicted_minutes(trips: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add the typical duration of such a trip; null unless its distance is plausible."""
+    minutes = F.when(F.expr(plausible.DISTANCE), F.exp(model.predict()))
+    return _with_clamped(trips, "predicted_minutes", minutes, _ONE_SECOND, plausible.MAX_MINUTES)
 
 
 def predict_durations(trips: DataFrame) -> DataFrame:
     """The latest batch's real and predicted minutes, learned from the earlier batches alone."""
     history, latest = _split_at_latest_batch(trips)
-    predicted = expected_minutes(fit_duration(history)).alias("predicted_minutes")
     measured = plausible.measured_trips(with_known_route(latest))
-    return measured.select(PICKUP, *ROUTE, "trip_distance", "minutes", predicted)
+    described = measured.select(PICKUP, *ROUTE, "trip_distance", "minutes")
+    return with_predicted_minutes(described, fit_duration(history))
 
 
 def fit_tip(trips: DataFrame) -> AdditiveModel:
@@ -63,18 +64,19 @@ def fit_tip(trips: DataFrame) -> AdditiveModel:
     return fit_additive(trips.where(plausible.FARE).where(plausible.TIP), "tip_amount", _TIP_TERMS)
 
 
-def expected_tip(model: AdditiveModel) -> Column:
-    """The mean tip of trips like this one."""
-    return _clamp(model.predict(), 0, plausible.MAX_TIP)
+def with_predicted_tip(trips: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add the mean tip of such trips; null unless the fare is plausible."""
+    tip = F.when(F.expr(plausible.FARE), model.predict())
+    return _with_clamped(trips, "predicted_tip", tip, 0, plausible.MAX_TIP)
 
 
 def predict_tips(trips: DataFrame) -> DataFrame:
     """The latest batch's recorded and expected tips, learned from the earlier batches alone."""
     history, latest = _split_at_latest_batch(trips)
-    predicted = expected_tip(fit_tip(history)).alias("predicted_tip")
-    return latest.where(plausible.FARE).select(
-        PICKUP, "pu_location_id", "payment_type", "fare_amount", "tip_amount", predicted
+    described = latest.where(plausible.FARE).select(
+        PICKUP, "pu_location_id", "payment_type", "fare_amount", "tip_amount"
     )
+    return with_predicted_tip(described, fit_tip(history))
 
 
 def _split_at_latest_batch(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,5 +85,8 @@ def _split_at_latest_batch(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(batch < latest), trips.where(batch == latest)
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _with_clamped(rows: DataFrame, name: str, value: Column, low: float, high: float) -> DataFrame:
+    """The value gets a column of its own first, so that it is computed once."""
+    column = F.col(name)
+    clamped = F.when(column < low, low).when(column > high, high).otherwise(column)
+    return rows.withColumn(name, value).withColumn(name, clamped)

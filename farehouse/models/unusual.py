@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import trip_minutes
-from farehouse.functions.money import is_finite
+from farehouse.functions.money import finite
 from farehouse.models import plausible
-from farehouse.models.additive import Term, fit_additive
-from farehouse.models.predictions import CODE_LEVELS, expected_minutes, fit_duration
+from farehouse.models.additive import AdditiveModel, Term, fit_additive
+from farehouse.models.predictions import CODE_LEVELS, fit_duration, with_predicted_minutes
 from farehouse.operators.lookup import lookup
-from farehouse.quality.trips import with_total_gap
+from farehouse.quality.trips import total_gap
 from farehouse.reports.routes import with_known_route
 from farehouse.schema import ROUTE, TRIP_CONTENT
 from farehouse.session import side_by_side
@@ -21,24 +21,19 @@ from farehouse.sources.scratch import materialize
 
 MAX_SCORE = 1000.0
 
-# Each comparison, with the measurement that it judges.
-_SIGNALS = {
-    "distance": "trip_distance",
-    "duration": "minutes",
-    "fare": "fare_amount",
-    "tip": "tip_amount",
-    "total": "total_amount",
-}
+_SIGNALS = ("distance", "duration", "fare", "tip", "total")
 
+_MIN_TARIFF_TRIPS = 100
 _MIN_ROUTE_TRIPS = 5
+# Added to a fare before dividing by it, so that small change on a tiny fare does not stand out.
+_SMALL_FARE = 10
 # However uniform the trips are, a deviation of a few percent is no fault.
 _MIN_SCALE = 0.05
 # 95% of a normal distribution lies within 1.96 standard deviations.
 _ORDINARY_SHARE, _ORDINARY_DEVIATIONS = 0.95, 1.96
 
-_FARE_TERMS = tuple(
-    Term(value, "ratecode_id", CODE_LEVELS) for value in ("1", "trip_distance", "minutes")
-)
+_TARIFF = Term(code="ratecode_id", levels=CODE_LEVELS)
+_FARE_TERMS = [replace(_TARIFF, value=value) for value in ("1", "trip_distance", "minutes")]
 
 
 def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -47,31 +42,26 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     A trip is compared with the others in five ways: its `distance` with that of its route; its
     `duration` with what distance, hour and zones predict; its `fare` with its tariff; its `tip`
     with its fare; and its `total` with the sum of its charges. Each deviation is measured in the
-    spread that ordinary trips show, which the faults themselves do not widen. The score is the
+    spread that ordinary trips of its tariff show, which faults do not widen. The score is the
     largest. A null cannot be judged and adds nothing, while NaN and infinity get `MAX_SCORE`.
     Reversals are judged by their size, like the charges that they cancel.
     """
     compared = _with_deviations(trips)
-    quantiles = (F.percentile_approx(name, _ORDINARY_SHARE, 1000).alias(name) for name in _SIGNALS)
-    spreads = compared.select("deviation.*").agg(*quantiles).first()
-
-    def scored(signal: str) -> Column:
-        scale = max((spreads[signal] or 0) / _ORDINARY_DEVIATIONS, _MIN_SCALE)
-        score = F.when(~is_finite(_SIGNALS[signal]), MAX_SCORE).otherwise(
-            F.least(F.zeroifnull(f"deviation.{signal}") / scale, F.lit(MAX_SCORE))
-        )
-        return F.struct(score.alias("score"), F.lit(signal).alias("reason"))
-
+    reasons = " ".join(f"WHEN {signal} THEN '{signal}'" for signal in _SIGNALS)
     return (
-        compared.withColumn("worst", F.greatest(*map(scored, _SIGNALS)))
-        .select(*TRIP_CONTENT, "worst.*")
-        .withColumn("reason", F.when(F.col("score") > 0, F.col("reason")))
-        .withColumn("unusual", F.col("score") >= threshold)
+        compared.withColumns(_in_ordinary_spreads(compared))
+        .withColumn("worst", F.greatest(*_SIGNALS, F.lit(0.0)))
+        .select(
+            *TRIP_CONTENT,
+            F.least("worst", F.lit(MAX_SCORE)).alias("score"),
+            F.expr(f"CASE worst WHEN 0 THEN NULL {reasons} END").alias("reason"),
+            (F.col("worst") >= threshold).alias("unusual"),
+        )
     )
 
 
 def _with_deviations(trips: DataFrame) -> DataFrame:
-    """Add the struct `deviation`, with a field per comparison, each on a log or relative scale."""
+    """Add a column for each comparison, on a logarithmic or a relative scale."""
     measured = plausible.measured_trips(trips)
     routes, durations, fares = side_by_side(
         trips.sparkSession,
@@ -81,22 +71,43 @@ def _with_deviations(trips: DataFrame) -> DataFrame:
             lambda: fit_additive(measured.where(plausible.FARE), "fare_amount", _FARE_TERMS),
         ],
     )
-    miles, minutes = F.col("trip_distance"), F.col("minutes")
-    fare, tip = F.abs("fare_amount"), F.abs("tip_amount")
-    # A wrong distance or duration spoils the predictions made from it, and would shift the blame.
-    has_distance, has_duration = F.expr(plausible.DISTANCE), F.expr(plausible.DURATION)
-    usual_minutes = F.when(has_distance, expected_minutes(durations))
-    usual_fare = F.when(has_distance & has_duration, fares.predict())
+    # A wrong distance or duration spoils the fare predicted from it, and would shift the blame.
+    usual_fare = F.when(F.expr(f"{plausible.DISTANCE} AND {plausible.DURATION}"), fares.predict())
+    fare = F.abs("fare_amount")
     deviations = {
-        "distance": _log_ratio(miles, F.col("route_miles"), plausible.MAX_MILES),
-        "duration": _log_ratio(minutes, usual_minutes, plausible.MAX_MINUTES),
-        "fare": _log_ratio(fare, usual_fare, plausible.MAX_FARE),
-        "tip": tip / (fare + 10),
-        "total": F.abs("gap") / (fare + 10),
+        "distance": _log_ratio(F.col("trip_distance"), "route_miles", plausible.MAX_MILES),
+        "duration": _log_ratio(F.col("minutes"), "predicted_minutes", plausible.MAX_MINUTES),
+        "fare": _log_ratio(fare, "usual_fare", plausible.MAX_FARE),
+        "tip": F.abs("tip_amount") / (fare + _SMALL_FARE),
+        "total": F.abs(total_gap()) / (fare + _SMALL_FARE),
     }
-    fields = [F.when(size < math.inf, size).alias(name) for name, size in deviations.items()]
-    described = with_total_gap(trips).withColumn("minutes", trip_minutes())
-    return lookup(described, routes, ROUTE).withColumn("deviation", F.struct(*fields))
+    return (
+        lookup(trips, routes, ROUTE)
+        .withColumn("minutes", trip_minutes())
+        .transform(with_predicted_minutes, durations)
+        .withColumn("usual_fare", usual_fare)
+        .withColumns(deviations)
+    )
+
+
+def _in_ordinary_spreads(compared: DataFrame) -> dict[str, Column]:
+    """Each deviation over its tariff's spread. A rare tariff borrows that of the most common."""
+    quantiles = (F.percentile_approx(finite(s), _ORDINARY_SHARE, 1000).alias(s) for s in _SIGNALS)
+    tariffs = (
+        compared.groupBy(F.expr(_TARIFF.level_sql).alias("level"))
+        .agg(F.count("*").alias("trips"), *quantiles)
+        .fillna(0)
+        .collect()
+    )
+    known = {tariff.level: tariff for tariff in tariffs if tariff.trips >= _MIN_TARIFF_TRIPS}
+    common = max(tariffs, key=lambda t: (t.trips, t.level), default=dict.fromkeys(_SIGNALS, 0))
+    spreads = [known.get(level, common) for level in range(_TARIFF.size)]
+
+    def scaled(signal: str) -> Column:
+        factors = [1 / max(of[signal] / _ORDINARY_DEVIATIONS, _MIN_SCALE) for of in spreads]
+        return AdditiveModel([replace(_TARIFF, value=signal)], [factors]).predict()
+
+    return {signal: scaled(signal) for signal in _SIGNALS}
 
 
 def _route_distances(measured: DataFrame) -> DataFrame:
@@ -109,7 +120,7 @@ def _route_distances(measured: DataFrame) -> DataFrame:
     )
 
 
-def _log_ratio(observed: Column, expected: Column, limit: float) -> Column:
+def _log_ratio(observed: Column, expected: str, limit: float) -> Column:
     """About the absolute logarithm of the ratio, but defined for zero and negative values too.
 
     Without an expected value, the nearest one between 0 and `limit` stands in.

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from farehouse.models.additive import double_array
 from farehouse.schema import PICKUP
 from farehouse.session import empty_frame
 from farehouse.sources.scratch import materialize
@@ -110,17 +111,16 @@ def _best_start(profiles: DataFrame, clusters: int, seed: int, max_profiles: int
     return best.centres if best else []
 
 
-def _distance_to(centre: Centre) -> Column:
-    squares = (f"pow(profile[{hour}] - {share!r}D, 2)" for hour, share in enumerate(centre))
-    return F.expr(f"sqrt({' + '.join(squares)})")
+def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the `distance` to the nearest centre, and as `cluster` that centre's position."""
 
+    def distance_to(centre: Column, position: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.struct(distance.alias("distance"), position.alias("cluster"))
 
-def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    options = [
-        F.struct(_distance_to(centre).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, centre in enumerate(centres)
-    ]
-    nearest = profiles.withColumn("nearest", F.array_min(F.array(*options)))
+    options = F.transform(F.array(*map(double_array, centres)), distance_to)
+    nearest = profiles.withColumn("nearest", F.array_min(options))
     return nearest.select(*profiles.columns, "nearest.*")
 
 

@@ -11,7 +11,7 @@ from farehouse import schema
 from farehouse.functions.calendar import day_of, month_id, next_month, partition_name
 from farehouse.months import Month, Months, as_months
 from farehouse.operators.batches import select_batches, with_batch_counts
-from farehouse.session import local_frame
+from farehouse.session import keeping_row_order, local_frame
 from farehouse.sources.monthly_files import MonthlyFiles
 from farehouse.sources.tables import MonthlyTable
 from farehouse.sources.warehouse import Warehouse
@@ -96,7 +96,8 @@ def recluster_by_pickup(warehouse: Warehouse, trips: DataFrame | None = None) ->
         }
     )
     ranges = rows.repartitionByRange(*_PICKUP_ORDER, "input_split")
-    copy.replace_all(ranges.sortWithinPartitions(*_PICKUP_ORDER))
+    with keeping_row_order(ranges.sparkSession):
+        copy.replace_all(ranges.sortWithinPartitions(*_PICKUP_ORDER))
     return copy
 
 

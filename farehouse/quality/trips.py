@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import day_of, month_id, month_index
-from farehouse.functions.money import finite, finite_sum, is_finite, revenue
+from farehouse.functions.money import finite_sum, is_finite, revenue
 from farehouse.schema import CHARGES, DROPOFF, PICKUP, ROUTE
 
 
@@ -65,18 +62,19 @@ def check_dimension_codes(
     )
 
 
-def with_total_gap(trips: DataFrame) -> DataFrame:
-    """Add `gap`: the billed total minus its finite charges, to the cent; null without a total."""
-    charges = reduce(operator.add, (F.zeroifnull(finite(name)) for name in CHARGES))
-    exact = trips.withColumn("gap", finite("total_amount") - charges)
-    # Rounding a double is slow, and for most trips the answer is plainly 0.
-    return exact.withColumn("gap", F.expr("IF(abs(gap) < 0.004, 0D, round(gap, 2))"))
+def total_gap() -> Column:
+    """The billed total minus the sum of the trip's finite charges."""
+    charges = " + ".join(f"IF(abs({name}) < double('infinity'), {name}, 0)" for name in CHARGES)
+    return F.expr(f"total_amount - ({charges})")
 
 
 def check_fare_totals(trips: DataFrame) -> DataFrame:
-    """Per batch and vendor, the trips billed above or below the sum of their charges."""
+    """Per batch and vendor, the trips billed a cent or more above or below their charges."""
+    # Rounding a double is slow, and for most trips the answer is plainly 0.
+    to_cents = F.expr("IF(abs(gap) < 0.004, 0D, round(gap, 2))")
     return (
-        with_total_gap(trips)
+        trips.withColumn("gap", F.when(is_finite("total_amount"), total_gap()))
+        .withColumn("gap", to_cents)
         .withColumn("size", F.abs("gap"))
         .groupBy("partition_date", "vendor_id")
         .agg(

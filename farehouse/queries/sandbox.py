@@ -85,8 +85,9 @@ class Sandbox:
             database = Database.from_settings(self.spark, "sandbox").with_default_login()
         prefix = self.warehouse.prefix
         for name in names:
-            database.load(with_finite_doubles(self.table(name)), f"{prefix}{name}")
-        return database, TableNames(*(prefix + name for name in ("fact_trips", *DIMENSIONS, "mart")))
+            self._insert(database, with_finite_doubles(self.table(name)), prefix + name)
+        tables = (prefix + name for name in ("fact_trips", *DIMENSIONS, "mart"))
+        return database, TableNames(*tables)
 
     def stream_monthly_files(self, start: Callable[[], StreamingQuery]) -> None:
         """Let the raw monthly files arrive in the landing folder, for a stream that watches it."""
@@ -145,6 +146,16 @@ class Sandbox:
         for month in set(listed) - set(self.landing.months()):
             self.landing.write(month, empty_frame(self.spark, schema.RAW))
 
+    def _insert(self, database: Database, rows: DataFrame, table: str) -> None:
+        """Times are sent as text. They also stay text if the JVM's zone would move some of them."""
+        fixed_offset = self.spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset()
+        time_type = "TIMESTAMP_NTZ" if fixed_offset else "VARCHAR(32)"
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        column_types = ", ".join(f"{name} {time_type}" for name in times)
+        options = {"createTableColumnTypes": column_types} if times else {}
+        as_text = rows.withColumns({name: rows[name].cast("string") for name in times})
+        database.append(as_text, table, **options)
+
     def _embedded_database(self) -> str:
         location = urlparse(self.root)
         in_process = re.fullmatch(r"local(\[.*\])?", self.spark.sparkContext.master)

@@ -9,9 +9,11 @@ TRIP_COLUMNS = ", ".join(schema.TRIP_CONTENT)
 
 VALID = "coalesce(tpep_dropoff_datetime >= tpep_pickup_datetime, false)"
 PICKUP_DATE = "CAST(tpep_pickup_datetime AS DATE)"
-REVENUE = "round(coalesce(sum(total_amount) FILTER (isfinite(total_amount)), 0), 2)"
 RUN_MONTH = "CAST(date_trunc('month', logical_date) AS DATE)"
 
+# Summed as decimals, so that the order of the rows cannot matter. NaN and infinity are left out.
+REVENUE = "CAST(round(coalesce(sum(TRY_CAST(total_amount AS DECIMAL(38, 9))), 0), 2) AS DOUBLE)"
+
 LABEL_JOINS = """
     LEFT JOIN dim_vendor USING (vendor_id) LEFT JOIN dim_payment_type USING (payment_type)"""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,18 +15,20 @@ from farehouse.schema import Columns, ddl
 
 T = TypeVar("T")
 
+_OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
+
 # No result depends on these. They only make the jobs cheaper.
 RECOMMENDED_SETTINGS: Mapping[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A load task writes to one or two months, so it need not sort its rows by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    _OPEN_FILES_PER_TASK: "4",
     # Recording a call site for every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "farehouse", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The master and storage come from the launcher."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
@@ -48,6 +50,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, old)
 
 
+def keeping_row_order(spark: SparkSession) -> AbstractContextManager[None]:
+    """For writing sorted rows. A task with too many files open sorts the rest by partition only."""
+    return session_settings(spark, {_OPEN_FILES_PER_TASK: "0"})
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few rows, such as one per month, as a DataFrame whose size the optimizer knows."""
     table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows])

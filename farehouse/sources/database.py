@@ -92,21 +92,15 @@ class Database:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.TRIPS.items())
         )
 
-    def append(self, rows: DataFrame, table: str, batch_rows: int = INSERT_BATCH_ROWS) -> None:
-        """Insert rows, creating the table if it is missing.
+    def append(self, rows: DataFrame, table: str, **options: str) -> None:
+        """Insert rows in large batches, creating the table if it is missing.
 
         Each task is one transaction. If an executor is lost just after it commits, its retry
         inserts again, so a target that must be exact needs a key or a load table of its own.
         """
-        writer = rows.write.options(**{"batchsize": batch_rows, **self.properties})
+        writer = rows.write.options(**{"batchsize": INSERT_BATCH_ROWS, **self.properties, **options})
         writer.jdbc(self.url, table, mode="append")
 
-    def load(self, rows: DataFrame, table: str) -> None:
-        """Like `append`, for rows with wall-clock times: they are sent as text, as they are read."""
-        self.append(rows.limit(0), table)
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        self.append(rows.withColumns({name: rows[name].cast("string") for name in times}), table)
-
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.properties}
         return self.spark.read.options(**options)

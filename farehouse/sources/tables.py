@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from typing import Generic, TypeVar
 from urllib.parse import unquote
@@ -19,7 +20,7 @@ from farehouse.errors import ConfigurationError
 from farehouse.functions.clock import UTC_NOW_SQL
 from farehouse.months import Month
 from farehouse.schema import Columns
-from farehouse.session import empty_frame
+from farehouse.session import empty_frame, keeping_row_order
 from farehouse.sources.filesystem import Entry, FileSystem
 
 Key = TypeVar("Key")
@@ -42,6 +43,7 @@ class Table:
     """An unpartitioned table. Constructing one creates it, or attaches to what is stored."""
 
     partition_by: str | None = None
+    sort_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, name: str, location: str, columns: Columns) -> None:
         self.spark = spark
@@ -60,7 +62,7 @@ class Table:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        self.arrange(rows).write.insertInto(self.name)
+        self._insert(rows, overwrite=False)
 
     def append_atomically(self, rows: DataFrame) -> None:
         """Append a few rows as one file, so that a reader sees all of them or none."""
@@ -72,7 +74,7 @@ class Table:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self.arrange(rows).write.insertInto(self.name, overwrite=True)
+        self._insert(rows, overwrite=True)
 
     def recreate(self) -> None:
         """Drop the table with its rows and create it again, empty."""
@@ -90,6 +92,10 @@ class Table:
             )
         )
 
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        with keeping_row_order(rows.sparkSession) if self.sort_by else nullcontext():
+            self.arrange(rows).write.insertInto(self.name, overwrite)
+
     def _register(self) -> None:
         definitions = ", ".join(
             f"{name} {sql_type} DEFAULT {LOAD_TIME_DEFAULTS[name]}"
@@ -170,7 +176,7 @@ class PartitionedTable(Table, Generic[Key]):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`. Old files stay until all new are written."""
-        self.arrange(rows).write.insertInto(self.name, overwrite=True)
+        self._insert(rows, overwrite=True)
 
     def replace(self, rows: DataFrame, keys: Iterable[Key]) -> None:
         """Make `rows` the whole content of these partitions; one that gets no row ends empty."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property
+from threading import Lock
 from typing import Literal, TypeVar
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,7 @@ class Warehouse:
         self.root = FileSystem(spark, root).qualify(root)
         self.prefix = prefix
         self.mart_by = mart_by
+        self._namespace_lock = Lock()
 
     def table(
         self,
@@ -52,7 +54,10 @@ class Warehouse:
     ) -> AnyTable:
         """Create or attach a table. Jobs that keep tables of their own get them here."""
         namespace, folder = f"{self.prefix}{layer}", f"{self.root}/{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_string(folder)}")
+        with self._namespace_lock:
+            if not self.spark.catalog.databaseExists(namespace):
+                location = sql_string(folder)
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
         return kind(self.spark, f"{namespace}.{name}", f"{folder}/{name}", columns, **options)
 
     @cached_property
