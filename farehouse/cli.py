@@ -21,7 +21,9 @@ from farehouse.errors import FarehouseError
 from farehouse.months import Month
 from farehouse.plans import deliveries, fact, loads, maintenance, mart, publish, setup, staging
 from farehouse.plans.merged_mart import MergedMart
-from farehouse.plans.transfer import append_mart_rows, extract_fact
+from farehouse.plans.transfer import extract_fact, transfer_mart
+from farehouse.quality.layers import reconcile_layers, reconcile_mart
+from farehouse.quality.layouts import check_layouts
 from farehouse.queries.catalog import all_queries
 from farehouse.session import build_session
 from farehouse.sources.database import Database
@@ -61,6 +63,7 @@ _ARGUMENTS: Mapping[str, Mapping] = {
     "--plain-file": {"action": "store_true", "help": "write one file instead of a folder"},
     "--reset-fact": {"action": "store_true", "help": "drop the fact and create it again, empty"},
     "--restate": {"action": "store_true", "help": "also merge batches that were merged before"},
+    "--clear-first": {"action": "store_true", "help": "delete each pickup month before appending"},
     "--keep": {"type": int, "default": 6, "help": "how many calendar months to keep"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
 }
@@ -186,6 +189,22 @@ def _apply_deliveries(call: Call) -> None:
         print(delivery.month, delivery.run_id, outcome)
 
 
+@_command("check-layouts", "--landing")
+def _check_layouts(call: Call) -> None:
+    """Show where raw files depart from the declared schema, and the values a load would lose."""
+    _show(check_layouts(call.landing).orderBy("file_month", "column_name"))
+
+
+@_command("reconcile", *_WAREHOUSE)
+def _reconcile(call: Call) -> None:
+    """Compare staging with the fact batch by batch, and the fact with the mart month by month."""
+    warehouse = call.warehouse
+    expected = mart.batch_revenue(warehouse, warehouse.fact.partitions())
+    batches = reconcile_layers(warehouse.staging.read(), warehouse.fact.read())
+    _show(batches.orderBy("partition_date"))
+    _show(reconcile_mart(warehouse.mart.read(), expected).orderBy("pickup_month"))
+
+
 @_command("repair", *_WAREHOUSE, "--run-id")
 def _repair(call: Call) -> None:
     """Reload the fact months that differ from staging."""
@@ -207,6 +226,14 @@ def _expire(call: Call) -> None:
         _show(maintenance.expire_months(table, call.args.keep).orderBy("partition_date"))
 
 
+@_command("compact", *_WAREHOUSE)
+def _compact(call: Call) -> None:
+    """Rewrite the months of staging, quarantine and the fact that consist of small files."""
+    for table in (call.warehouse.staging, call.warehouse.quarantine, call.warehouse.fact):
+        print(table.name)
+        _show(maintenance.compact_months(table).orderBy("partition_date"))
+
+
 @_command("export", "months", *_WAREHOUSE, "--target")
 def _export(call: Call) -> None:
     """Write fact months as one plain Parquet file each."""
@@ -222,14 +249,15 @@ def _recluster(call: Call) -> None:
 @_command("extract", "months", *_WAREHOUSE)
 def _extract(call: Call) -> None:
     """Copy fact months into the warehouse from the database in spark.farehouse.source.*."""
-    extract_fact(Database.from_settings(call.spark, "source"), call.warehouse.fact, call.args.months)
+    source = Database.from_settings(call.spark, "source")
+    extract_fact(source, call.warehouse.fact, call.args.months)
 
 
-@_command("transfer-mart", "months")
+@_command("transfer-mart", "months", "--clear-first")
 def _transfer_mart(call: Call) -> None:
     """Append the mart rows of spark.farehouse.source.* to spark.farehouse.target.*."""
     source, target = (Database.from_settings(call.spark, role) for role in ("source", "target"))
-    append_mart_rows(source, target, call.args.months)
+    transfer_mart(source, target, call.args.months, clear_first=call.args.clear_first)
 
 
 @_command("stream-files", *_WAREHOUSE, "--landing", "--every")

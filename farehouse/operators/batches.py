@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import month_start
 from farehouse.months import Month, Months, as_months
+from farehouse.session import local_frame
 
 
 def select_batches(rows: DataFrame, months: Months, column: str = "partition_date") -> DataFrame:
@@ -19,6 +20,12 @@ def batch_months(rows: DataFrame, column: str = "partition_date") -> list[Month]
     return as_months(row[0] for row in rows.select(column).distinct().collect())
 
 
+def batches_frame(spark: SparkSession, months: Months) -> DataFrame:
+    """One row per month, with its first day as `partition_date`."""
+    starts = [(month.start,) for month in as_months(months)]
+    return local_frame(spark, starts, {"partition_date": "date"})
+
+
 def count_batches(rows: DataFrame, name: str) -> DataFrame:
     """Rows per `partition_date`, in a column called `name`."""
     return rows.groupBy("partition_date").agg(F.count("*").alias(name))

@@ -27,14 +27,18 @@ def to_declared_schema(rows: DataFrame, *keep: str) -> DataFrame:
     Undeclared columns go and missing ones are null. So is a value that its declared type cannot
     hold exactly: nothing is cut or wrapped, and no value fails the job.
     """
+    declared = (f"{name} AS {name}" for name in schema.RAW)
+    return rows.withColumns(conversions(rows)).selectExpr(*declared, *keep)
+
+
+def conversions(rows: DataFrame) -> dict[str, Column]:
+    """The value of each declared raw column that `rows` lack, or hold with another type."""
     fields = _fields_by_name(rows)
-    converted = {
+    return {
         name: _convert(fields.get(name), sql_type)
         for name, sql_type in schema.RAW.items()
         if name not in fields or fields[name].dataType.simpleString() != sql_type
     }
-    declared = (f"{name} AS {name}" for name in schema.RAW)
-    return rows.withColumns(converted).selectExpr(*declared, *keep)
 
 
 def to_warehouse_rows(raw: DataFrame) -> DataFrame:

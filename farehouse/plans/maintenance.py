@@ -1,4 +1,4 @@
-"""Housekeeping: preparing and expiring partitions, and copies of the fact in other layouts."""
+"""Housekeeping: preparing, expiring and compacting months, and other layouts of the fact."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from farehouse import schema
 from farehouse.functions.calendar import day_of, month_id, next_month, partition_name
 from farehouse.months import Month, Months, as_months
-from farehouse.operators.batches import select_batches, with_batch_counts
+from farehouse.operators.batches import select_batches
 from farehouse.session import keeping_row_order, local_frame
+from farehouse.sources.filesystem import Usage
 from farehouse.sources.monthly_files import MonthlyFiles
 from farehouse.sources.tables import MonthlyTable
 from farehouse.sources.warehouse import Warehouse
@@ -52,6 +53,37 @@ def expire_months(table: MonthlyTable, keep: int = 6) -> DataFrame:
     return _change_report(table, before, "dropped", dropped)
 
 
+def compact_months(table: MonthlyTable, min_file_bytes: int = 8 << 20) -> DataFrame:
+    """Rewrite the months whose files are smaller than this on average, as streams leave them.
+
+    Every row stays as it is, load time included. Spark sizes the new files, and splits a large
+    month over many tasks. Stop whatever writes to the table first. Returns every partition with
+    its files and rows before and after.
+    """
+
+    def usage() -> dict[Month, Usage]:
+        return {month: table.files.usage(table.folder(month)) for month in table.partitions()}
+
+    rows_before, before = table.row_counts(), usage()
+    splintered = [
+        month
+        for month, stored in before.items()
+        if stored.files > 1 and stored.size < stored.files * min_file_bytes
+    ]
+    if splintered:
+        table.overwrite(table.read(splintered).hint("rebalance", table.partition_by))
+    files = [
+        (month.start, month in splintered, before[month].files, stored.files, rows_before[month])
+        for month, stored in usage().items()
+    ]
+    columns = {
+        "partition_date": "date",
+        "compacted": "boolean",
+        **dict.fromkeys(("files_before", "files_after", "rows_before"), "bigint"),
+    }
+    return _with_rows_after(table, local_frame(table.spark, files, columns))
+
+
 def export_months(trips: DataFrame, target: MonthlyFiles, months: Months) -> None:
     """Write each of these batches, with all its columns, as one plain file under its fixed name."""
     months = as_months(months)
@@ -106,5 +138,10 @@ def _change_report(
 ) -> DataFrame:
     rows = [(month.start, value, before.get(month, 0)) for month, value in flags.items()]
     columns = {"partition_date": "date", flag: "boolean", "rows_before": "bigint"}
-    stored = table.read().select(F.col(table.partition_by).alias("partition_date"))
-    return with_batch_counts(local_frame(table.spark, rows, columns), rows_after=stored)
+    return _with_rows_after(table, local_frame(table.spark, rows, columns))
+
+
+def _with_rows_after(table: MonthlyTable, report: DataFrame) -> DataFrame:
+    counts = [(month.start, rows) for month, rows in table.row_counts().items()]
+    after = local_frame(table.spark, counts, {"partition_date": "date", "rows_after": "bigint"})
+    return report.join(after, "partition_date", "left").fillna(0, "rows_after")

@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from farehouse import schema
 from farehouse.functions.calendar import month_id
-from farehouse.months import Month, Months, as_months
-from farehouse.operators.batches import batch_months, select_batches, with_requested_batch
+from farehouse.months import Months, as_months
+from farehouse.operators.batches import (
+    batch_months,
+    batches_frame,
+    select_batches,
+    with_requested_batch,
+)
 from farehouse.operators.revenue import daily_revenue
-from farehouse.session import local_frame
 from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import MonthlyTable
 from farehouse.sources.warehouse import Warehouse
@@ -33,11 +37,13 @@ def refresh_mart(warehouse: Warehouse, months: Months, trips: DataFrame | None =
     if not months:
         return
     rows = batch_revenue(warehouse, months, trips)
-    batches = local_frame(warehouse.spark, [[m.start] for m in months], {"partition_date": "date"})
+    batches = batches_frame(warehouse.spark, months)
     if warehouse.mart_by == "batch":
         warehouse.mart.replace(rows, months)
     else:
-        _clear_and_append(warehouse.mart, rows, months, batches, ["partition_date"])
+        survivors = materialize(left_by_runs(rows, batches))
+        warehouse.mart.drop(months)
+        warehouse.mart.append(survivors)
     warehouse.mart_log.append(batches.coalesce(1))
 
 
@@ -52,11 +58,9 @@ def replay_runs(
     mart = warehouse.table(
         MonthlyTable, "mart", "daily_revenue_replayed", columns, sort_by=schema.MART_KEYS
     )
-    mart.drop(mart.partitions())
     runs = with_requested_batch(requests)
-    months = batch_months(runs)
-    rows = batch_revenue(warehouse, months, trips)
-    _clear_and_append(mart, rows, months, runs, ["started_at", "run_id"])
+    rows = batch_revenue(warehouse, batch_months(runs), trips)
+    mart.replace_all(left_by_runs(rows, runs, order=("started_at", "run_id")))
     return mart
 
 
@@ -68,10 +72,10 @@ def batch_revenue(
     return daily_revenue(batches, warehouse.vendors.read(), warehouse.payment_types.read())
 
 
-def _clear_and_append(
-    mart: MonthlyTable, rows: DataFrame, months: list[Month], runs: DataFrame, order: Sequence[str]
-) -> None:
-    """Leave what the runs would if each in turn cleared its month and appended its batch's rows.
+def left_by_runs(
+    rows: DataFrame, runs: DataFrame, order: Sequence[str] = ("partition_date",)
+) -> DataFrame:
+    """What is left of their mart rows when each run in turn clears its month and adds its batch.
 
     A run's row survives exactly if no later run clears the row's pickup month. So any history
     takes one pass over its batches and one write.
@@ -80,12 +84,10 @@ def _clear_and_append(
     last_clears = runs.groupBy(month_id("partition_date").alias("pickup_month")).agg(
         F.max("turn").alias("cleared_in")
     )
-    survivors = materialize(
+    return (
         rows.withColumn("pickup_month", month_id("pickup_date"))
         .join(runs, "partition_date")
         .join(last_clears, "pickup_month", "left")
         .where("cleared_in IS NULL OR turn >= cleared_in")
         .drop("turn", "cleared_in")
     )
-    mart.drop(months)
-    mart.append(survivors)

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from farehouse.errors import StorageError
 from farehouse.months import Months, as_months
+from farehouse.operators.batches import batches_frame
 from farehouse.operators.revenue import daily_revenue
+from farehouse.plans.mart import left_by_runs
+from farehouse.schema import MART_KEYS, MART_MEASURES
 from farehouse.sources.database import Database, with_finite_doubles
+from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import MonthlyTable
 
 
@@ -23,20 +28,37 @@ class TableNames:
 DEFAULT_NAMES = TableNames()
 
 
-def append_mart_rows(
-    source: Database, target: Database, months: Months, names: TableNames = DEFAULT_NAMES
+def transfer_mart(
+    source: Database,
+    target: Database,
+    months: Months,
+    names: TableNames = DEFAULT_NAMES,
+    *,
+    clear_first: bool = False,
 ) -> None:
     """Aggregate these fact batches of one database, and append the rows to the mart in another.
 
-    Only the columns that the mart needs are fetched. Nothing is deleted, so clear a month in the
-    target before appending it a second time.
+    Only the columns that the mart needs are fetched. With `clear_first` each batch, oldest first,
+    deletes its calendar month from the mart before its rows go in; the table has no column that
+    names the batch. The target is touched only once all the rows are computed.
     """
+    months, target = as_months(months), target.with_default_login()
     rows = daily_revenue(
         source.read_batches(names.fact, months),
         source.read(names.vendors),
         source.read(names.payment_types),
     )
-    target.with_default_login().append(rows.drop("partition_date"), names.mart)
+    if clear_first:
+        rows = left_by_runs(rows, batches_frame(source.spark, months))
+    rows = materialize(rows.select(*MART_KEYS, *MART_MEASURES))
+
+    target.append(rows.limit(0), names.mart)
+    if clear_first:
+        target.delete_months(names.mart, "pickup_date", months)
+    expected = target.count(names.mart) + rows.count()
+    target.append(rows, names.mart)
+    if (found := target.count(names.mart)) != expected:
+        raise StorageError(f"{names.mart} has {found} rows after the load instead of {expected}")
 
 
 def extract_fact(

@@ -1,13 +1,13 @@
-"""Whether staging, the fact and the audit log agree with each other."""
+"""Whether staging, the fact, the mart and the audit log agree with each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.calendar import day_of
+from farehouse.functions.calendar import day_of, month_id
 from farehouse.functions.identity import fingerprint
-from farehouse.functions.money import revenue
+from farehouse.functions.money import finite_sum, revenue
 from farehouse.months import Month, as_months
 from farehouse.operators.batches import (
     batch_months,
@@ -16,7 +16,7 @@ from farehouse.operators.batches import (
     with_batch_counts,
     with_requested_batch,
 )
-from farehouse.schema import TRIP_CONTENT
+from farehouse.schema import MART_KEYS, TRIP_CONTENT
 
 
 def staging_gate(staging: DataFrame, requests: DataFrame) -> DataFrame:
@@ -94,6 +94,42 @@ def count_differences(staging: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_mart(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per pickup month, a stored mart against the mart rows recomputed from the fact.
+
+    Trips are compared day by day and label by label, so that `lost_trips` and `surplus_trips`
+    show even where they cancel out over the month.
+    """
+
+    def side(mart: DataFrame, name: str) -> DataFrame:
+        measures = f"total_trips AS {name}_trips", f"total_revenue AS {name}_revenue"
+        return mart.selectExpr(*MART_KEYS, *measures)
+
+    status = (
+        F.when(F.col("lost_trips") + F.col("surplus_trips") > 0, "trips_differ")
+        .when(F.col("mart_revenue") != F.col("fact_revenue"), "revenue_differs")
+        .otherwise("ok")
+    )
+    return (
+        side(stored, "mart")
+        .unionByName(side(expected, "fact"), allowMissingColumns=True)
+        .fillna(0, ["mart_trips", "fact_trips"])
+        .groupBy(*MART_KEYS)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("mart_trips", "fact_trips")),
+            *(finite_sum(name).alias(name) for name in ("mart_revenue", "fact_revenue")),
+        )
+        .groupBy(month_id("pickup_date").alias("pickup_month"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("mart_trips", "fact_trips")),
+            F.expr("sum(greatest(fact_trips - mart_trips, 0)) AS lost_trips"),
+            F.expr("sum(greatest(mart_trips - fact_trips, 0)) AS surplus_trips"),
+            *(revenue(name).alias(name) for name in ("mart_revenue", "fact_revenue")),
+        )
+        .withColumn("status", status)
+    )
+
+
 def reconcile_audit_log(load_log: DataFrame, fact: DataFrame) -> DataFrame:
     """Turn a log of cumulative counts into rows per file, and compare those with the fact."""
     logged = (

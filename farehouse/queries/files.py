@@ -14,6 +14,7 @@ from farehouse.operators.conform import with_wall_clock_times
 from farehouse.plans.maintenance import describe_exports, export_months
 from farehouse.plans.publish import publish_months
 from farehouse.plans.staging import stage_with_quarantine
+from farehouse.quality.layouts import check_layouts
 from farehouse.queries import sql_parts as sql
 from farehouse.queries.sandbox import Sandbox
 from farehouse.sources.snapshot import read_tables
@@ -71,6 +72,32 @@ def read_declared_schema(spark: SparkSession, snapshot: str) -> DataFrame:
 READ_DECLARED_SCHEMA_SQL = f"SELECT * FROM {sql.DECLARED_LEGACY}"
 
 
+def check_file_layouts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The columns in which archived files depart from the raw schema, and the values that costs."""
+    return check_layouts(Sandbox(spark, snapshot).restore("trips_legacy").landing)
+
+
+CHECK_FILE_LAYOUTS_SQL = f"""
+    WITH stored AS (
+        UNPIVOT (SELECT file_month, count(COLUMNS(* EXCLUDE (file_month)))
+                 FROM trips_legacy GROUP BY file_month)
+        ON COLUMNS(* EXCLUDE (file_month)) INTO NAME column_name VALUE filled),
+    loaded AS (
+        UNPIVOT (SELECT file_month, count(COLUMNS(* EXCLUDE (file_month)))
+                 FROM {sql.DECLARED_LEGACY} GROUP BY file_month)
+        ON COLUMNS(* EXCLUDE (file_month)) INTO NAME column_name VALUE kept),
+    stored_types AS (
+        SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                                             ELSE lower(column_type) END AS stored_type
+        FROM (DESCRIBE trips_legacy)),
+    declared_types(column_name, declared_type) AS {sql.values(schema.RAW.items())}
+    SELECT file_month, column_name, stored_type, declared_type,
+           coalesce(filled, 0) AS stored_values, stored_values - coalesce(kept, 0) AS lost_values
+    FROM stored FULL JOIN loaded USING (file_month, column_name)
+    LEFT JOIN stored_types USING (column_name) LEFT JOIN declared_types USING (column_name)
+    WHERE stored_type IS DISTINCT FROM declared_type"""
+
+
 def quarantine_invalid_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     """Stage the valid raw trips, and return the quarantine that keeps the others with a reason."""
     sandbox = Sandbox(spark, snapshot)

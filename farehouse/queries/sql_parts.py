@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from farehouse import schema
 
 RAW_COLUMNS = ", ".join(schema.RAW)
@@ -23,6 +25,11 @@ MEASURES = """
     coalesce(nullif(avg(tip_amount), 'NaN'), 0) AS avg_tip,
     CAST(coalesce(sum(passenger_count), 0) AS BIGINT) AS total_passengers"""
 
+REQUESTED_RUNS = f"""(
+    SELECT run_id, {RUN_MONTH} AS partition_date,
+           row_number() OVER (ORDER BY started_at, run_id) AS turn
+    FROM load_runs)"""
+
 LISTED_FILES = r"""(
     SELECT *, TRY_CAST(object_key[17:23] || '-01' AS DATE) AS file_month FROM landing_files
     WHERE regexp_full_match(object_key, 'yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet'))"""
@@ -64,6 +71,20 @@ def mart(trips: str, by: str = "partition_date,") -> str:
         GROUP BY {by} pickup_date, vendor, payment"""
 
 
+def left_by_runs(trips: str) -> str:
+    """The mart rows left by the relation `runs`, if each in its `turn` first clears its month."""
+    return f"""
+        SELECT * FROM ({mart(trips)}) mart JOIN runs run USING (partition_date)
+        WHERE NOT EXISTS (
+            SELECT * FROM runs later
+            WHERE later.turn > run.turn
+              AND later.partition_date = date_trunc('month', mart.pickup_date))"""
+
+
+def values(rows: Iterable[tuple]) -> str:
+    return f"(VALUES {', '.join(map(repr, rows))})"
+
+
 def text_time(column: str) -> str:
     shape = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2}(\.[0-9]{1,6})?"
     text = f"trim({column}, ' ')"

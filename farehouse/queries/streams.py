@@ -11,6 +11,7 @@ from farehouse.functions.money import revenue
 from farehouse.operators.batches import count_batches
 from farehouse.plans.deliveries import held_deliveries
 from farehouse.plans.loads import Layers
+from farehouse.plans.maintenance import compact_months
 from farehouse.queries import sql_parts as sql
 from farehouse.queries.sandbox import DIMENSIONS, Sandbox
 from farehouse.streaming.live_reports import LiveRevenue, LiveZoneDemand
@@ -52,6 +53,13 @@ STREAM_TRIPS_TO_STAGING_SQL = f"""
     GROUP BY file_month"""
 
 
+def compact_streamed_months(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each staged month's files and rows, before and after its streamed pieces are compacted."""
+    sandbox = Sandbox(spark, snapshot)
+    sandbox.stream_pieces(partial(stage_trips, sandbox.warehouse))
+    return compact_months(sandbox.warehouse.staging)
+
+
 def stream_daily_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
     """The live revenue report after the raw trips have arrived in pieces."""
     sandbox = Sandbox(spark, snapshot).restore(*DIMENSIONS)

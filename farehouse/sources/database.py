@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, time
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DoubleType
 
 from farehouse import schema
-from farehouse.errors import ConfigurationError
+from farehouse.errors import ConfigurationError, StorageError
 from farehouse.functions.money import finite
 from farehouse.months import Month, Months, as_months
 from farehouse.session import empty_frame
@@ -60,9 +60,7 @@ class Database:
 
     def batch_sizes(self, table: str, months: Months | None = None) -> dict[Month, int]:
         """Rows per batch of a fact table, counted by the database; only batches that have rows."""
-        wanted = "1 = 1"
-        if months is not None:
-            wanted = " OR ".join(map(_in_batch, as_months(months))) or "1 = 0"
+        wanted = "1 = 1" if months is None else _any_of(map(_in_batch, as_months(months)))
         counts = self.read(
             '(SELECT "partition_date", COUNT(*) AS "batch_rows"'
             f' FROM {table} WHERE {wanted} GROUP BY "partition_date") sizes'
@@ -95,11 +93,31 @@ class Database:
     def append(self, rows: DataFrame, table: str, **options: str) -> None:
         """Insert rows in large batches, creating the table if it is missing.
 
-        Each task is one transaction. If an executor is lost just after it commits, its retry
-        inserts again, so a target that must be exact needs a key or a load table of its own.
+        Each task is one transaction, so a lost executor leaves nothing half done. Only if it is
+        lost just after its commit does the retry insert again, which `count` can tell.
         """
-        writer = rows.write.options(**{"batchsize": INSERT_BATCH_ROWS, **self.properties, **options})
-        writer.jdbc(self.url, table, mode="append")
+        options = {"batchsize": INSERT_BATCH_ROWS, **self.properties, **options}
+        rows.write.options(**options).jdbc(self.url, table, mode="append")
+
+    def count(self, table: str) -> int:
+        """A table's rows, counted by the database."""
+        return self._count(self._reader(), table, "1 = 1")
+
+    def delete_months(self, table: str, day_column: str, months: Months) -> None:
+        """Delete the rows whose day lies in these months. A month without rows is no error."""
+        condition = _any_of(
+            f"(\"{day_column}\" >= '{month.start}' AND \"{day_column}\" < '{month.plus(1).start}')"
+            for month in as_months(months)
+        )
+        # Spark cannot delete over JDBC, but it can open a read with a statement, safe to repeat.
+        statement = f"DELETE FROM {table} WHERE {condition}"
+        if self._count(self._reader().option("sessionInitStatement", statement), table, condition):
+            raise StorageError(f"{table} still has rows in the months that were deleted")
+
+    def _count(self, reader: DataFrameReader, table: str, condition: str) -> int:
+        query = f'(SELECT COUNT(*) AS "found" FROM {table} WHERE {condition}) counted'
+        ((found,),) = reader.jdbc(self.url, query).collect()
+        return int(found)
 
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.properties}
@@ -112,6 +130,10 @@ def with_finite_doubles(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in doubles})
 
 
+def _any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions) or "1 = 0"
+
+
 def _in_batch(month: Month) -> str:
     return f"\"partition_date\" = '{month.start}'"
 

@@ -30,6 +30,14 @@ class Entry:
     modified_at: datetime
 
 
+@dataclass(frozen=True)
+class Usage:
+    """The number of files under a folder, and their size in bytes."""
+
+    files: int
+    size: int
+
+
 class FileSystem:
     """The Hadoop file system that holds a location, configured as the session configures it."""
 
@@ -71,6 +79,13 @@ class FileSystem:
                 path = f"{folder}/{name}"
                 yield Entry(name, path, status.isDirectory(), status.getLen(), modified_at)
 
+    def usage(self, folder: str) -> Usage:
+        """What lies under a folder; nothing if it is missing."""
+        if not self.exists(folder):
+            return Usage(0, 0)
+        summary = self._fs.getContentSummary(self._path(folder))
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise StorageError(f"cannot create {path}")

@@ -65,7 +65,7 @@ class MonthlyFiles:
         return self.spark.read.parquet(self.path(month))
 
     def read_by_layout(self, months: Months | None = None) -> list[DataFrame]:
-        """One scan for each schema among these months' files, with `file_month` from their names."""
+        """One scan for each schema among these months' files, with `file_month` from the names."""
         months = self.months() if months is None else as_months(months)
         opened = side_by_side(self.spark, (partial(self.read, month) for month in months))
         paths_by_layout = defaultdict(list)
@@ -148,7 +148,8 @@ class MonthlyFiles:
         return parts[0].path
 
     def _entries(self) -> dict[Month, Entry]:
-        named = ((Month.from_file_name(entry.name), entry) for entry in self.files.entries(self.root))
+        entries = self.files.entries(self.root)
+        named = ((Month.from_file_name(entry.name), entry) for entry in entries)
         return {
             month: entry
             for month, entry in named

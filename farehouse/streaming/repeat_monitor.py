@@ -63,11 +63,12 @@ class RepeatMonitor:
         )
         with computed_once(counted) as trips:
             months = self.ledger.keys_in(trips)
-            seen = self.ledger.read(months).where("is_first")
-            entries = (
-                trips.alias("new")
-                .join(seen.alias("seen"), same_values("new", "seen", schema.RAW), "left")
-                .selectExpr("new.*", "seen.batch_id IS NULL AS is_first")
+            new, seen = trips.alias("new"), self.ledger.read(months).where("is_first").alias("seen")
+            same_trip = same_values("new", "seen", schema.RAW)
+            # Narrowed first, the ledger is only scanned when Spark finds the micro-batch small.
+            seen_again = seen.join(new, same_trip, "left_semi")
+            entries = new.join(seen_again, same_trip, "left").selectExpr(
+                "new.*", "seen.batch_id IS NULL AS is_first"
             )
             work = f"{self.warehouse.stream_folder(_NAME)}/entries"
             append_once(self.ledger, entries, work, batch_id)
