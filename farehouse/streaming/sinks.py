@@ -48,7 +48,10 @@ def upsert(
     so that a crash in the middle of the exchange cannot lose the rows that did not change.
     """
     files, receipt = table.files, f"{work}/_batch-{batch_id}"
-    if not files.exists(receipt):
+    if files.exists(receipt):
+        # A repeated micro-batch must still be computed, or Spark does not commit its state.
+        changes.write.format("noop").mode("append").save()
+    else:
         with computed_once(changes) as changed:
             stored = table.read(table.keys_in(changed)).alias("old")
             kept = stored.join(changed.alias("new"), same_values("old", "new", keys), "left_anti")
