@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import trip_minutes
-from farehouse.functions.money import finite
+from farehouse.functions.money import is_finite
 from farehouse.models import plausible
 from farehouse.models.additive import AdditiveModel, Term, fit_additive
 from farehouse.models.predictions import CODE_LEVELS, fit_duration, with_predicted_minutes
@@ -28,7 +29,9 @@ _MIN_ROUTE_TRIPS = 5
 # Added to a fare before dividing by it, so that small change on a tiny fare does not stand out.
 _SMALL_FARE = 10
 # However uniform the trips are, a deviation of a few percent is no fault.
-_MIN_SCALE = 0.05
+_MIN_SPREAD = 0.05
+# Spreads are measured in steps of 5%.
+_BIN_RATIO = 1.05
 # 95% of a normal distribution lies within 1.96 standard deviations.
 _ORDINARY_SHARE, _ORDINARY_DEVIATIONS = 0.95, 1.96
 
@@ -92,24 +95,45 @@ def _with_deviations(trips: DataFrame) -> DataFrame:
 
 def _in_ordinary_spreads(compared: DataFrame) -> dict[str, Column]:
     """Each deviation over its tariff's spread. A rare tariff borrows that of the most common."""
-    quantiles = (F.percentile_approx(finite(s), _ORDINARY_SHARE, 1000).alias(s) for s in _SIGNALS)
-    tariffs = (
-        compared.groupBy(F.expr(_TARIFF.level_sql).alias("level"))
-        .agg(F.count("*").alias("trips"), *quantiles)
-        .fillna(0)
-        .collect()
-    )
-    known = {tariff.level: tariff for tariff in tariffs if tariff.trips >= _MIN_TARIFF_TRIPS}
-    common = max(tariffs, key=lambda t: (t.trips, t.level), default=dict.fromkeys(_SIGNALS, 0))
-    spreads = [known.get(level, common) for level in range(_TARIFF.size)]
+    spreads = _ordinary_spreads(compared).collect()
 
     def scaled(signal: str) -> Column:
-        factors = [1 / max(of[signal] / _ORDINARY_DEVIATIONS, _MIN_SCALE) for of in spreads]
+        tariffs = [tariff for tariff in spreads if tariff.signal == signal]
+        known = {t.level: t.spread for t in tariffs if t.trips >= _MIN_TARIFF_TRIPS}
+        common = max(((t.trips, t.spread) for t in tariffs), default=(0, _MIN_SPREAD))[1]
+        factors = [1 / known.get(level, common) for level in range(_TARIFF.size)]
         return AdditiveModel([replace(_TARIFF, value=signal)], [factors]).predict()
 
     return {signal: scaled(signal) for signal in _SIGNALS}
 
 
+def _ordinary_spreads(compared: DataFrame) -> DataFrame:
+    """Per tariff and signal, the standard deviation that the ordinary share of trips implies.
+
+    It is read from a histogram, which unlike a sketch does not depend on the order of the rows.
+    """
+
+    def bin_of(signal: str) -> Column:
+        spreads = F.greatest(F.col(signal) / _ORDINARY_DEVIATIONS, F.lit(_MIN_SPREAD))
+        steps = (F.log(spreads) - math.log(_MIN_SPREAD)) / math.log(_BIN_RATIO)
+        return F.when(is_finite(signal), F.rint(steps).cast("int"))
+
+    bins = F.array(*map(bin_of, _SIGNALS))
+    histogram = Window.partitionBy("level", "position")
+    return (
+        compared.select(F.expr(_TARIFF.level_sql).alias("level"), bins.alias("bins"))
+        .selectExpr("level", "posexplode(bins) AS (position, bin)")
+        .where("bin IS NOT NULL")
+        .groupBy("level", "position", "bin")
+        .count()
+        .withColumn("trips", F.sum("count").over(histogram))
+        .withColumn("so_far", F.sum("count").over(histogram.orderBy("bin")))
+        .where(F.col("so_far") >= F.col("trips") * _ORDINARY_SHARE)
+        .groupBy("level", F.lit(list(_SIGNALS))[F.col("position")].alias("signal"), "trips")
+        .agg((_MIN_SPREAD * F.pow(_BIN_RATIO, F.min("bin"))).alias("spread"))
+    )
+
+
 def _route_distances(measured: DataFrame) -> DataFrame:
     return (
         with_known_route(measured)

@@ -2,11 +2,12 @@
 
 Two records are linked if they agree on `SAME_TRIP` and both their times are within a tolerance.
 A group is everything connected by such links. Comparing all pairs is out of the question, since one
-vendor, route and fare can hold any number of records, so the work is done in three linear steps:
+vendor, route and fare can hold any number of records. Instead records are placed on a grid over
+both times. Its cells are one tolerance wide, so the records of a cell are all linked.
 
-1. Records are sorted within an hour of pickups. Those that are alone are dropped, and neighbours
-   that are linked are merged into runs. That settles nearly every group.
-2. Links between runs are found on a grid over both times, with at most five per record.
+1. Records are sorted by cell within a short stretch of pickups. Those that are alone are dropped,
+   and neighbours that are linked are merged into runs. That settles nearly every group.
+2. Links between runs are found among neighbouring cells, at most four per record.
 3. Connected components over those links join the runs, however long the chain.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import HOUR, SECOND, from_micros, round_down, to_micros
+from farehouse.functions.clock import SECOND, from_micros, round_down, to_micros
 from farehouse.functions.money import is_finite
 from farehouse.operators.components import connected_components
 from farehouse.schema import DROPOFF, PICKUP, ROUTE
@@ -23,9 +24,12 @@ from farehouse.sources.scratch import materialize
 
 SAME_TRIP = ("vendor_id", *ROUTE, "trip_distance", "total_amount")
 
-# Steps in pickup and dropoff from a cell to itself and to half of its neighbours. The other half
-# reach it with the same steps.
-_SEARCHED_CELLS = ((0, 0), (0, -1), (-1, -1), (-1, 0), (-1, 1))
+_CELL = ("pickup_cell", "dropoff_cell")
+_CELLS_PER_STRETCH = 120
+
+# Steps in pickup and dropoff from a cell to half of its neighbours. The other half reach it with
+# the same steps.
+_SEARCHED_CELLS = ((0, -1), (-1, -1), (-1, 0), (-1, 1))
 
 
 def link_resent_trips(trips: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
@@ -60,59 +64,63 @@ def _points(trips: DataFrame) -> DataFrame:
 
 
 def _in_runs(points: DataFrame, tolerance: int) -> DataFrame:
-    """The points that may be in a group, each with the id of its `run` of linked neighbours."""
-    pickup, dropoff, hour = F.col("pickup"), F.col("dropoff"), F.col("hour")
-    in_order = Window.partitionBy(*SAME_TRIP, "hour").orderBy("pickup", "dropoff")
-    # The first and last point of an hour must reckon with a neighbour right beyond its edge.
-    since_previous = pickup - F.coalesce(F.lag(pickup).over(in_order), hour)
-    until_next = F.coalesce(F.lead(pickup).over(in_order), hour + HOUR) - pickup
-    follows = (since_previous <= tolerance) & (
-        F.abs(dropoff - F.lag(dropoff).over(in_order)) <= tolerance
-    )
+    """The points that may be in a group, each with its cell and the id of its `run`."""
+    span = _CELLS_PER_STRETCH * tolerance
+    cell, stretch = F.col("pickup_cell"), F.col("stretch")
+    in_order = Window.partitionBy(*SAME_TRIP, "stretch").orderBy(*_CELL, "pickup", "dropoff")
+    # The first and last point of a stretch must reckon with a neighbour right beyond its edge.
+    since_previous = cell - F.coalesce(F.lag(cell).over(in_order), stretch - tolerance)
+    until_next = F.coalesce(F.lead(cell).over(in_order), stretch + span) - cell
+    shifts = (F.abs(F.col(end) - F.lag(end).over(in_order)) for end in ("pickup", "dropoff"))
+    places = {
+        "stretch": round_down(F.col("pickup"), span),
+        "pickup_cell": round_down(F.col("pickup"), tolerance),
+        "dropoff_cell": round_down(F.col("dropoff"), tolerance),
+    }
+    neighbours = {"shift": F.greatest(*shifts), "nearest": F.least(since_previous, until_next)}
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        points.withColumn("hour", round_down(pickup, HOUR))
-        .withColumns({"follows": follows, "nearest": F.least(since_previous, until_next)})
+        points.withColumns(places)
+        .withColumns(neighbours)
         .where((F.col("count") > 1) | (F.col("nearest") <= tolerance))
-        .withColumn("head", F.expr("IF(follows, NULL, monotonically_increasing_id())"))
+        .withColumn("head", F.expr(f"IF(shift <= {tolerance}, NULL, monotonically_increasing_id())"))
         .withColumn("run", F.last("head", ignorenulls=True).over(so_far))
-        .select(*SAME_TRIP, "pickup", "dropoff", "count", "run")
+        .select(*SAME_TRIP, *_CELL, "pickup", "dropoff", "count", "run")
     )
 
 
 def _links_between_runs(points: DataFrame, tolerance: int) -> DataFrame:
     """Enough links to connect what all links connect.
 
-    Cells are one tolerance wide in both times, so the points of a cell are all linked, and one
-    link to a cell is as good as many. A point visits a cell in a sweep by falling pickup. By then
-    the sweep has passed exactly the residents whose pickup is near enough, and if any of those has
-    a dropoff that is near enough too, the one with the latest or the earliest dropoff has.
+    A cell lies in one run, so one link to it is as good as many. A point visits a neighbouring
+    cell in a sweep by falling pickup. By then the sweep has passed exactly the residents whose
+    pickup is near enough, and if any of those has a dropoff that is near enough too, the one with
+    the latest or the earliest dropoff has.
     """
-    roles = ", ".join(
-        ["(0, 0, false)", *(f"({across}, {up}, true)" for across, up in _SEARCHED_CELLS)]
-    )
-    pickup, dropoff, step = F.col("pickup"), F.col("dropoff"), F.lit(tolerance).cast("bigint")
+    roles = [
+        "(0L, 0L, false)",
+        *(f"({across * tolerance}L, {up * tolerance}L, true)" for across, up in _SEARCHED_CELLS),
+    ]
     sweep = (
-        Window.partitionBy(*SAME_TRIP, "pickup_cell", "dropoff_cell")
+        Window.partitionBy(*SAME_TRIP, *_CELL)
         .orderBy(F.desc("position"), "visits")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     place = {
-        "pickup_cell": round_down(pickup, tolerance) + F.col("across") * step,
-        "dropoff_cell": round_down(dropoff, tolerance) + F.col("up") * step,
-        "position": F.when(F.col("visits"), pickup - step).otherwise(pickup),
-        "resident": F.when(~F.col("visits"), F.struct("dropoff", "run")),
+        "pickup_cell": F.expr("pickup_cell + across"),
+        "dropoff_cell": F.expr("dropoff_cell + up"),
+        "position": F.expr(f"IF(visits, pickup - {tolerance}, pickup)"),
+    }
+    resident_dropoff = F.expr("IF(visits, NULL, dropoff)")
+    passed = {
+        "latest": F.max(resident_dropoff).over(sweep),
+        "earliest": F.min(resident_dropoff).over(sweep),
+        "partner": F.max(F.expr("IF(visits, NULL, run)")).over(sweep),
     }
-    passed = {"latest": F.max("resident").over(sweep), "earliest": F.min("resident").over(sweep)}
-    partners = [
-        F.when(F.abs(F.col(f"{end}.dropoff") - dropoff) <= step, F.col(f"{end}.run"))
-        for end in passed
-    ]
     return (
-        points.selectExpr("*", f"inline(array({roles})) AS (across, up, visits)")
+        points.selectExpr("*", f"inline(array({', '.join(roles)})) AS (across, up, visits)")
         .withColumns(place)
         .withColumns(passed)
-        .where("visits")
-        .select("run", F.coalesce(*partners).alias("partner"))
-        .dropna()
+        .where(f"visits AND least(abs(latest - dropoff), abs(earliest - dropoff)) <= {tolerance}")
+        .select("run", "partner")
     )

@@ -11,8 +11,6 @@ from farehouse.functions.identity import fingerprint
 from farehouse.operators.ranks import pick_by_rank
 from farehouse.schema import TRIP_CONTENT
 
-_BUCKET_BITS = 16
-
 
 def audit_sample(
     trips: DataFrame,
@@ -27,6 +25,8 @@ def audit_sample(
     the input is ordered or split, and a trip with many copies is drawn in proportion to them.
     """
     others = [name for name in TRIP_CONTENT if name not in strata]
+    # With about as many buckets as rows in each, neither the counts nor a bucket grow large.
+    bucket_bits = trips.count().bit_length() // 2 + 1
 
     def draws_through(rank: Column, rows: Column) -> Column:
         start = F.pmod(fingerprint(strata, seed), rows)
@@ -35,7 +35,7 @@ def audit_sample(
     drawn = pick_by_rank(
         trips.withColumn("lot", fingerprint(TRIP_CONTENT, seed)),
         keys=strata,
-        bucket=F.shiftright("lot", 64 - _BUCKET_BITS),
+        bucket=F.shiftright("lot", 64 - bucket_bits),
         order=["lot", *others],
         picks_through=draws_through,
     )

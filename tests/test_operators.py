@@ -106,10 +106,12 @@ def test_rows_at_chosen_ranks_are_those_of_a_full_sort(spark):
     assert_same_rows(picked, expected)
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("max_links_per_task", [1000, 0])
+def test_components_follow_long_chains_and_large_stars(spark, max_links_per_task):
     maker = random.Random(3)
     chain = maker.sample(range(100, 1000), 40)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(1, 30)), (70, 70), (29, 50)]
-    roots = connected_components(frame(spark, edges, {"a": "bigint", "b": "bigint"}))
+    graph = frame(spark, edges, {"a": "bigint", "b": "bigint"})
+    roots = connected_components(graph, max_links_per_task)
     expected = [(node, min(chain)) for node in chain if node != min(chain)]
     assert_same_rows(roots, expected + [(node, 1) for node in (*range(2, 30), 50)])
