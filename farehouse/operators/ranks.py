@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.lookup import lookup
@@ -13,49 +13,58 @@ from farehouse.sources.scratch import materialize
 # Given a rank and the size of the group: how many of the wanted ranks are at or below that rank.
 PicksThrough = Callable[[Column, Column], Column]
 
+# A crowded bucket is split 1024 ways.
+_BITS_PER_SPLIT = 10
+
 
 def pick_by_rank(
     rows: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
     order: Sequence[str],
     picks_through: PicksThrough,
+    bucket_bits: int,
+    max_bucket_rows: int = 100_000,
 ) -> DataFrame:
-    """The rows at the wanted ranks of each group, ranked by `bucket` and then by `order`.
+    """The rows at the wanted ranks of each group, ranked by `order`, whose first is a bigint.
 
-    A first pass counts the rows of every bucket, which tells the few buckets that hold a wanted
-    rank. A second pass sorts only those, with identical rows reduced to a count. So a task sees
-    one group's bucket counts or one bucket's distinct rows, and never a whole group.
+    That first column is cut into buckets that are `2**bucket_bits` wide. Counting them tells the
+    few that hold a wanted rank. Only their rows are kept, identical ones reduced to a count. While
+    any such bucket is crowded, the same is done again with narrower buckets on the rows kept. So a
+    task sorts one group's bucket counts or one small bucket, however the values are spread.
 
     Returns one row per wanted rank: `keys`, `order`, `group_rows`, and `pick`, which numbers the
     wanted ranks of a group from 1. Null is a key like any other.
     """
-    rows = rows.select(*keys, *order, bucket.alias("bucket"))
-    group = Window.partitionBy(*keys)
     first_pick = picks_through(F.col("rows_before"), F.col("group_rows")) + 1
-    last_pick = picks_through(F.col("rows_before") + F.col("count"), F.col("group_rows"))
-
-    wanted_buckets = materialize(
-        rows.groupBy(*keys, "bucket")
-        .count()
-        .withColumn("rows_before", _counted_before(group.orderBy("bucket")))
-        .withColumn("group_rows", F.sum("count").over(group))
-        .where(first_pick <= last_pick)
-        .drop("count")
-    )
+    last_pick = picks_through(F.col("rows_before") + F.col("copies"), F.col("group_rows"))
 
-    within_bucket = Window.partitionBy(*keys, "bucket").orderBy(*order)
-    return (
-        lookup(rows, wanted_buckets, [*keys, "bucket"], "inner", nulls_match=True)
-        .groupBy(*keys, "bucket", "rows_before", "group_rows", *order)
-        .count()
-        .withColumn("rows_before", F.col("rows_before") + _counted_before(within_bucket))
-        .where(first_pick <= last_pick)
-        .withColumn("pick", F.explode(F.sequence(first_pick, last_pick)))
-        .select(*keys, *order, "group_rows", "pick")
-    )
+    def wanted_among(parts: DataFrame, *by: str) -> DataFrame:
+        """The parts that hold a wanted rank. `start` rows come before the bucket that they split."""
+        in_order = Window.partitionBy(*keys, "start").orderBy(*by)
+        so_far = F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        ranked = parts.withColumn("rows_before", F.col("start") + so_far - F.col("copies"))
+        return ranked.where(first_pick <= last_pick)
 
-
-def _counted_before(ordered: WindowSpec) -> Column:
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("count").over(so_far) - F.col("count")
+    kept = rows.selectExpr(*keys, *order, "1L AS copies", "0L AS start", "bigint(NULL) AS group_rows")
+    counted_rows = F.sum("copies").over(Window.partitionBy(*keys, "start"))
+    for bits in (*range(bucket_bits, 0, -_BITS_PER_SPLIT), 0):
+        bucketed = kept.withColumn("bucket", F.shiftright(order[0], bits))
+        buckets = materialize(
+            bucketed.groupBy(*keys, "start", "group_rows", "bucket")
+            .agg(F.sum("copies").alias("copies"), F.count("*").alias("size"))
+            .withColumn("group_rows", F.coalesce("group_rows", counted_rows))
+            .transform(wanted_among, "bucket")
+            .selectExpr(*keys, "bucket", "rows_before AS start", "group_rows", "size")
+        )
+        kept = (
+            bucketed.drop("start", "group_rows")
+            .transform(lookup, buckets, [*keys, "bucket"], "inner", nulls_match=True)
+            .groupBy(*keys, "start", "group_rows", *order)
+            .agg(F.sum("copies").alias("copies"))
+        )
+        if buckets.where(F.col("size") > max_bucket_rows).isEmpty():
+            break
+        kept = materialize(kept)
+    return wanted_among(kept, *order).select(
+        *keys, *order, "group_rows", F.explode(F.sequence(first_pick, last_pick)).alias("pick")
+    )

@@ -26,7 +26,7 @@ def audit_sample(
     """
     others = [name for name in TRIP_CONTENT if name not in strata]
     # With about as many buckets as rows in each, neither the counts nor a bucket grow large.
-    bucket_bits = trips.count().bit_length() // 2 + 1
+    bucket_bits = 63 - trips.count().bit_length() // 2
 
     def draws_through(rank: Column, rows: Column) -> Column:
         start = F.pmod(fingerprint(strata, seed), rows)
@@ -35,9 +35,9 @@ def audit_sample(
     drawn = pick_by_rank(
         trips.withColumn("lot", fingerprint(TRIP_CONTENT, seed)),
         keys=strata,
-        bucket=F.shiftright("lot", 64 - bucket_bits),
         order=["lot", *others],
         picks_through=draws_through,
+        bucket_bits=bucket_bits,
     )
     return drawn.selectExpr(
         *TRIP_CONTENT,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import month_id
-from farehouse.functions.clock import MINUTE, SECOND, round_down, trip_micros
+from farehouse.functions.clock import MINUTE, SECOND, trip_micros
 from farehouse.functions.money import revenue
 from farehouse.operators.ranks import pick_by_rank
 from farehouse.schema import DROPOFF, PICKUP, ROUTE
@@ -61,9 +61,9 @@ def duration_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99
     picked = pick_by_rank(
         timed.withColumn("micros", trip_micros()),
         keys=ROUTE,
-        bucket=round_down(F.col("micros"), MINUTE),
         order=["micros"],
         picks_through=percentiles_through,
+        bucket_bits=MINUTE.bit_length(),
     )
     seconds = F.col("micros") / SECOND
     return picked.groupBy(*ROUTE, F.col("group_rows").alias("trips")).agg(

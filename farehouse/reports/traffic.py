@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import day_of
-from farehouse.functions.clock import HOUR, MINUTE, from_micros, round_down, to_micros
+from farehouse.functions.clock import DAY, HOUR, MINUTE, from_micros, round_down, to_micros
 from farehouse.functions.money import revenue
 from farehouse.schema import DROPOFF, PICKUP
 
-_SWEEP_PERIOD = 10 * MINUTE
-
 
 def hourly_flows(trips: DataFrame) -> DataFrame:
     """Pickups and dropoffs per zone and clock hour, with the revenue of the pickups."""
@@ -60,30 +58,41 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     """The most trips that each vendor had under way at a pickup on each day, and the first such.
 
     A running sum over all of a vendor's pickups and dropoffs would be one task's work. Instead it
-    runs within ten-minute periods, each of which yields its own peak and its net change. Only those
-    summaries are then put in order, to add the trips that were under way when a period began.
+    runs over the instants of each minute, then over the minutes of each day, and last over the
+    days. Each span of time passes on only its net `change` and its own highest `level`.
     """
-    events = (
+    ends = f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (time, change)"
+    instants = (
         trips.where(F.col(DROPOFF) > F.col(PICKUP))
-        .unpivot("vendor_id", [PICKUP, DROPOFF], "end", "at")
-        .withColumn("change", F.when(F.col("end") == PICKUP, 1).otherwise(-1))
-    )
-    within_period = Window.partitionBy("vendor_id", "period").orderBy("at")
-    # Peaks are held negated, so that the least (peak, time) is the highest and then the earliest.
-    peak = F.when(F.col("has_pickup"), F.struct((-F.col("level")).alias("depth"), "at"))
-    periods = (
-        events.groupBy("vendor_id", "at")
+        .selectExpr("vendor_id", ends)
+        .groupBy("vendor_id", to_micros("time").alias("start"))
         .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("has_pickup"))
-        .withColumn("period", round_down(to_micros("at"), _SWEEP_PERIOD))
-        .withColumn("level", F.sum("change").over(within_period))
-        .groupBy("vendor_id", "period")
-        .agg(F.sum("change").alias("change"), F.min(peak).alias("peak"))
+        .selectExpr("*", "IF(has_pickup, change, NULL) AS level", "start AS reached_at")
+    )
+    days = _merge_spans(_merge_spans(instants, MINUTE), DAY)
+    peak_at = from_micros(F.col("reached_at"))
+    return (
+        _with_earlier_changes(days, "vendor_id")
+        .where("level IS NOT NULL")
+        .select("vendor_id", day_of(peak_at), "level", peak_at)
+        .toDF("vendor_id", "pickup_date", "peak_trips", "peak_at")
     )
-    through_period = F.sum("change").over(Window.partitionBy("vendor_id").orderBy("period"))
+
+
+def _merge_spans(spans: DataFrame, length: int) -> DataFrame:
+    """Combine spans of time into periods of this length, each with its earliest highest level."""
+    in_periods = spans.withColumn("period", round_down(F.col("start"), length))
+    highest = F.max("level").over(Window.partitionBy("vendor_id", "period"))
     return (
-        periods.withColumn("depth", F.col("peak.depth") - (through_period - F.col("change")))
-        .where("peak IS NOT NULL")
-        .groupBy("vendor_id", day_of("peak.at").alias("pickup_date"))
-        .agg(F.min(F.struct("depth", "peak.at")).alias("peak"))
-        .selectExpr("vendor_id", "pickup_date", "-peak.depth AS peak_trips", "peak.at AS peak_at")
+        _with_earlier_changes(in_periods, "vendor_id", "period")
+        .withColumn("reached_at", F.when(F.col("level") == highest, F.col("reached_at")))
+        .groupBy("vendor_id", "period")
+        .agg(F.sum("change"), F.max("level"), F.min("reached_at"))
+        .toDF("vendor_id", "start", "change", "level", "reached_at")
     )
+
+
+def _with_earlier_changes(spans: DataFrame, *within: str) -> DataFrame:
+    """Raise each span's level by the trips that the earlier spans of its group left under way."""
+    earlier = Window.partitionBy(*within).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("level", F.col("level") + F.zeroifnull(F.sum("change").over(earlier)))

@@ -84,16 +84,18 @@ def test_a_table_too_large_to_broadcast_gives_the_same_join(spark, how, nulls_ma
     assert_same_rows(large, expected)
 
 
-def test_rows_at_chosen_ranks_are_those_of_a_full_sort(spark):
+@pytest.mark.parametrize("bucket_bits, max_bucket_rows", [(3, 1000), (14, 5)])
+def test_rows_at_chosen_ranks_are_those_of_a_full_sort(spark, bucket_bits, max_bucket_rows):
     maker = random.Random(2)
     rows = [(maker.choice((1, 1, 2, None)), maker.randrange(-50, 50)) for _ in range(600)]
     rows += [(1, 7)] * 300
     picked = pick_by_rank(
         frame(spark, rows, {"key": "int", "value": "int"}),
         keys=["key"],
-        bucket=F.floor(F.col("value") / 10),
         order=["value"],
         picks_through=lambda rank, _: F.floor(rank / 25),
+        bucket_bits=bucket_bits,
+        max_bucket_rows=max_bucket_rows,
     )
     groups = defaultdict(list)
     for key, value in rows:
