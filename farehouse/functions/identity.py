@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farehouse.schema import Columns
+
+DIGEST: Columns = {"digest_high": "bigint", "digest_low": "bigint"}
+
 
 def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of up to 63 columns that is equal for rows that `groupBy` finds equal.
@@ -19,6 +23,15 @@ def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}L, {nulls}, {', '.join(names)})")
 
 
+def digest(columns: Collection[str]) -> list[Column]:
+    """Two fingerprints, named as in `DIGEST`, that stand for a row where only equality matters.
+
+    They are a tenth of a trip's size. Among a trillion different rows, the chance that any two
+    share all 128 bits is about one in 10**15.
+    """
+    return [fingerprint(columns, seed).alias(name) for seed, name in enumerate(DIGEST, start=1)]
+
+
 def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
     """A join condition between two aliased DataFrames under which null equals null."""
     return F.expr(" AND ".join(f"{left}.`{name}` <=> {right}.`{name}`" for name in columns))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse import schema
 from farehouse.functions.calendar import day_of
+from farehouse.functions.identity import DIGEST, digest
 from farehouse.functions.money import finite_sum, revenue
 from farehouse.operators.batches import batch_months, select_batches
 from farehouse.operators.lookup import lookup
@@ -20,7 +21,7 @@ def diff_deliveries(raw: DataFrame, resent: DataFrame) -> DataFrame:
     """The rows that each delivery keeps, adds and removes against its month's previous edition.
 
     An edition's rows take part in at most two comparisons: its own, and that of its successor.
-    All comparisons share one shuffle, and months that were never resent are not read.
+    All comparisons share one shuffle of row digests, and months never resent are not read.
     """
     in_order = Window.partitionBy("file_month").orderBy("delivered_at")
     roles = materialize(
@@ -34,9 +35,10 @@ def diff_deliveries(raw: DataFrame, resent: DataFrame) -> DataFrame:
         )
     )
     rows = _editions(select_batches(raw, batch_months(roles, "file_month"), "file_month"), resent)
+    digests = rows.select(*_EDITION, *digest(schema.RAW))
     return (
-        lookup(rows, roles, _EDITION, "inner", nulls_match=True)
-        .groupBy("comparison", *schema.RAW_WITH_MONTH)
+        lookup(digests, roles, _EDITION, "inner", nulls_match=True)
+        .groupBy("file_month", "comparison", *DIGEST)
         .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
         .groupBy("file_month", F.col("comparison").alias("delivered_at"))
         .agg(

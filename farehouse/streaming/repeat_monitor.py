@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schema
 from farehouse.functions.calendar import day_of, month_id
-from farehouse.functions.identity import same_values
+from farehouse.functions.identity import DIGEST, digest
 from farehouse.operators.validation import valid_trips
 from farehouse.sources.tables import MonthlyTable
 from farehouse.sources.warehouse import Warehouse
@@ -17,10 +17,11 @@ from farehouse.streaming.sinks import append_once, computed_once
 
 _NAME = "repeated_trips"
 _LEDGER: schema.Columns = {
-    **schema.RAW,
+    "pickup_date": "date",
+    "vendor_id": "int",
+    **DIGEST,
     "copies": "bigint",
     "is_first": "boolean",
-    "batch_id": "bigint",
     "pickup_month": "int",
 }
 _REPORT: schema.Columns = {
@@ -36,9 +37,9 @@ _REPORT: schema.Columns = {
 class RepeatMonitor:
     """Received rows and exactly counted distinct trips, per pickup day and vendor.
 
-    Every trip ever seen has to be remembered, which is too much for a state store. So they are kept
-    in a ledger table, once per micro-batch that brought them. Copies share their pickup, and a
-    micro-batch is therefore compared only with the ledger's partitions for its own pickup months.
+    Every trip ever seen has to be remembered, which is too much for a state store. So their digests
+    are kept in a ledger table, once per micro-batch that brought them. Copies share their pickup,
+    so a micro-batch is compared only with the ledger's partitions for its own pickup months.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -48,7 +49,11 @@ class RepeatMonitor:
 
     def follow(self, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Start or resume keeping the report current."""
-        trips = valid_trips(raw).select(*schema.RAW)
+        trips = valid_trips(raw).select(
+            day_of(schema.PICKUP).alias("pickup_date"),
+            F.col("vendorid").alias("vendor_id"),
+            *digest(schema.RAW),
+        )
         return start_stream(self.warehouse, _NAME, trips, self._take_in, every=every)
 
     def read(self) -> DataFrame:
@@ -56,19 +61,16 @@ class RepeatMonitor:
         return self.table.read().drop("pickup_month")
 
     def _take_in(self, piece: DataFrame, batch_id: int) -> None:
-        counted = (
-            piece.groupBy(*schema.RAW)
-            .agg(F.count("*").alias("copies"))
-            .withColumns({"batch_id": F.lit(batch_id), "pickup_month": month_id(schema.PICKUP)})
-        )
-        with computed_once(counted) as trips:
+        counted = piece.groupBy(*piece.columns).agg(F.count("*").alias("copies"))
+        with computed_once(counted.withColumn("pickup_month", month_id("pickup_date"))) as trips:
             months = self.ledger.keys_in(trips)
-            new, seen = trips.alias("new"), self.ledger.read(months).where("is_first").alias("seen")
-            same_trip = same_values("new", "seen", schema.RAW)
+            seen = self.ledger.read(months).where("is_first").selectExpr(*DIGEST, "true AS seen")
             # Narrowed first, the ledger is only scanned when Spark finds the micro-batch small.
-            seen_again = seen.join(new, same_trip, "left_semi")
-            entries = new.join(seen_again, same_trip, "left").selectExpr(
-                "new.*", "seen.batch_id IS NULL AS is_first"
+            seen_again = seen.join(trips, list(DIGEST), "left_semi")
+            entries = (
+                trips.join(seen_again, list(DIGEST), "left")
+                .withColumn("is_first", F.isnull("seen"))
+                .hint("rebalance", "pickup_month")
             )
             work = f"{self.warehouse.stream_folder(_NAME)}/entries"
             append_once(self.ledger, entries, work, batch_id)
@@ -76,9 +78,8 @@ class RepeatMonitor:
 
 
 def _count(entries: DataFrame) -> DataFrame:
-    keys = [day_of(schema.PICKUP).alias("pickup_date"), F.col("vendorid").alias("vendor_id")]
     return (
-        entries.groupBy("pickup_month", *keys)
+        entries.groupBy("pickup_month", "pickup_date", "vendor_id")
         .agg(F.sum("copies").alias("received_rows"), F.count_if("is_first").alias("distinct_trips"))
         .withColumn("repeated_rows", F.col("received_rows") - F.col("distinct_trips"))
     )
