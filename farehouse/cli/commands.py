@@ -1,107 +1,47 @@
-"""The command line: one subcommand per job, for a scheduler or a person to call.
-
-The exit status is 0 when the job did its work, and 1 when a check or a setting stopped it.
-"""
+"""The subcommands. Each one's docstring is its help text."""
 
 from __future__ import annotations
 
-import argparse
-import inspect
-import logging
-import sys
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import cached_property
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from farehouse import schema
+from farehouse.cli.arguments import Call
+from farehouse.cli.reports import LIVE_REPORTS, REPORTS, Installation
 from farehouse.errors import FarehouseError
 from farehouse.months import Month
+from farehouse.operators.batches import batch_months
 from farehouse.plans import deliveries, fact, loads, maintenance, mart, publish, setup, staging
+from farehouse.plans.labels import update_labels
 from farehouse.plans.merged_mart import MergedMart
+from farehouse.plans.releases import Releases
 from farehouse.plans.transfer import extract_fact, transfer_mart
 from farehouse.quality.layers import reconcile_layers, reconcile_mart
 from farehouse.quality.layouts import check_layouts
+from farehouse.quality.repeats import TripSketches
+from farehouse.quality.timeliness import load_status
 from farehouse.queries.catalog import all_queries
-from farehouse.session import build_session
+from farehouse.queries.sandbox import forget_sandboxes
 from farehouse.sources.database import Database
 from farehouse.sources.file_streams import read_file_stream
 from farehouse.sources.monthly_files import MonthlyFiles
-from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.live_reports import LiveRevenue, LiveZoneDemand
+from farehouse.sources.tables import Table
 from farehouse.streaming.loads import apply_corrections, files_not_loaded, ingest_files, stage_trips
-from farehouse.streaming.repeat_monitor import RepeatMonitor
-
-_SCOPES = ("batch", "table")
-_LIVE_REPORTS = {"revenue": LiveRevenue, "zone-demand": LiveZoneDemand, "repeats": RepeatMonitor}
-_SHOWN_ROWS = 200
-
-_ARGUMENTS: Mapping[str, Mapping] = {
-    "month": {"type": Month.of, "help": "the month, as YYYY-MM or as any day in it"},
-    "months": {"type": Month.of, "nargs": "+", "metavar": "month", "help": "months, as YYYY-MM"},
-    "first": {"type": Month.of, "help": "the first month, as YYYY-MM"},
-    "last": {"type": Month.of, "help": "the last month, as YYYY-MM"},
-    "report": {"choices": _LIVE_REPORTS},
-    "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
-    "--warehouse": {"required": True, "help": "the warehouse's storage root"},
-    "--prefix": {"default": "", "help": "put in front of the warehouse's namespaces"},
-    "--mart-by": {
-        "choices": ("batch", "pickup_month"),
-        "default": "batch",
-        "help": "how the warehouse's mart is partitioned",
-    },
-    "--landing": {"required": True, "help": "the folder of raw monthly files"},
-    "--inbox": {"required": True, "help": "the folder of Parquet files to read"},
-    "--target": {"required": True, "help": "the folder to write monthly files to"},
-    "--snapshot": {"required": True, "help": "the folder of exported tables"},
-    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
-    "--run-id": {"help": "names the run in the audit log; reuse it for a retry"},
-    "--gate": {"choices": _SCOPES, "default": "batch", "help": "what must not be empty in staging"},
-    "--audit": {"choices": _SCOPES, "default": "batch", "help": "what the audit entry counts"},
-    "--plain-file": {"action": "store_true", "help": "write one file instead of a folder"},
-    "--reset-fact": {"action": "store_true", "help": "drop the fact and create it again, empty"},
-    "--restate": {"action": "store_true", "help": "also merge batches that were merged before"},
-    "--clear-first": {"action": "store_true", "help": "delete each pickup month before appending"},
-    "--keep": {"type": int, "default": 6, "help": "how many calendar months to keep"},
-    "--every": {"help": "keep running and look this often, such as '1 minute'"},
-}
-_WAREHOUSE = ("--warehouse", "--prefix", "--mart-by")
-
 
-@dataclass
-class Call:
-    """One call of a command: its arguments, and what they stand for."""
-
-    spark: SparkSession
-    args: argparse.Namespace
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        args = self.args
-        return Warehouse(self.spark, args.warehouse, prefix=args.prefix, mart_by=args.mart_by)
-
-    @cached_property
-    def landing(self) -> MonthlyFiles:
-        return MonthlyFiles(self.spark, self.args.landing)
-
-    @cached_property
-    def target(self) -> MonthlyFiles:
-        return MonthlyFiles(self.spark, self.args.target)
-
-    @cached_property
-    def run_id(self) -> str:
-        return self.args.run_id or f"manual_{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%f}"
+Command = Callable[[Call], None]
 
+# Each command's function and the names of its arguments.
+COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
-Command = Callable[[Call], None]
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+_WAREHOUSE = ("--warehouse", "--prefix", "--mart-by")
+_SHOWN_ROWS = 200
 
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
-        _COMMANDS[name] = command, arguments
+        COMMANDS[name] = command, arguments
         return command
 
     return register
@@ -126,6 +66,13 @@ def _load_staging(call: Call) -> None:
     staging.load_staging(call.warehouse, call.args.months, gate=call.args.gate)
 
 
+@_command("quarantine", "months", *_WAREHOUSE, "--landing")
+def _quarantine(call: Call) -> None:
+    """Replace months in staging by their raw files' valid trips, and quarantine the others."""
+    months = call.args.months
+    staging.stage_with_quarantine(call.warehouse, call.landing.read_declared(months), months)
+
+
 @_command("load-fact", "months", *_WAREHOUSE, "--run-id", "--audit")
 def _load_fact(call: Call) -> None:
     """Replace months in the fact by their staged rows, and log the load."""
@@ -145,6 +92,40 @@ def _merge_mart(call: Call) -> None:
     (merged.restate if call.args.restate else merged.merge)(call.args.months)
 
 
+@_command("relabel", *_WAREHOUSE, "--vendors", "--payment-types")
+def _relabel(call: Call) -> None:
+    """Replace the dimensions, and recompute the mart batches in which that changes a label."""
+
+    def labels(path: str | None, stored: Table) -> DataFrame:
+        return call.spark.read.parquet(path) if path else stored.read()
+
+    vendors = labels(call.args.vendors, call.warehouse.vendors)
+    payment_types = labels(call.args.payment_types, call.warehouse.payment_types)
+    recomputed = update_labels(call.warehouse, vendors, payment_types)
+    _print_months(dict.fromkeys(recomputed, "recomputed"))
+
+
+@_command("release", "months", *_WAREHOUSE)
+def _release(call: Call) -> None:
+    """Swap staged months into the released fact and mart, all at one instant."""
+    trips = call.warehouse.staging.read()
+    print("release", Releases(call.warehouse).swap(trips, call.args.months))
+
+
+@_command("roll-back", "release", *_WAREHOUSE)
+def _roll_back(call: Call) -> None:
+    """Give the months of an earlier release the editions that they had in it."""
+    releases = Releases(call.warehouse)
+    print("release", releases.commit(releases.numbered(call.args.release)))
+
+
+@_command("retire-editions", *_WAREHOUSE, "--grace-hours")
+def _retire_editions(call: Call) -> None:
+    """Drop the released editions that were replaced so long ago that no reader holds them."""
+    for edition in Releases(call.warehouse).retire(timedelta(hours=call.args.grace_hours)):
+        print("retired", edition)
+
+
 @_command("run-month", "month", *_WAREHOUSE, "--landing", "--run-id", "--gate", "--audit")
 def _run_month(call: Call) -> None:
     """Take one month from its raw file to the mart."""
@@ -152,11 +133,21 @@ def _run_month(call: Call) -> None:
     print(loads.run_month(call.warehouse, call.landing, call.args.month, call.run_id, **scopes))
 
 
-@_command("backfill", "first", "last", *_WAREHOUSE, "--landing", "--run-id")
+@_command("run-months", "months", *_WAREHOUSE, "--landing", "--run-id")
+def _run_months(call: Call) -> None:
+    """Run several months, each by itself and oldest first, going on after one that fails."""
+    run_ids = dict.fromkeys(call.args.months, call.run_id)
+    outcomes = loads.run_months(call.warehouse, call.landing, run_ids)
+    _print_months(outcomes)
+    if set(outcomes.values()) != {loads.Outcome.LOADED}:
+        raise FarehouseError("not every month could be loaded")
+
+
+@_command("backfill", "first", "last", *_WAREHOUSE, "--landing", "--run-id", "--audit")
 def _backfill(call: Call) -> None:
     """Load a range of months at once, passing over missing and refused files."""
-    args = call.args
-    _print_months(loads.backfill(call.warehouse, call.landing, args.first, args.last, call.run_id))
+    span, audit = (call.args.first, call.args.last), call.args.audit
+    _print_months(loads.backfill(call.warehouse, call.landing, *span, call.run_id, audit=audit))
 
 
 @_command("catch-up", "first", *_WAREHOUSE, "--landing", "--run-id")
@@ -189,6 +180,21 @@ def _apply_deliveries(call: Call) -> None:
         print(delivery.month, delivery.run_id, outcome)
 
 
+@_command("status", *_WAREHOUSE, "--landing")
+def _status(call: Call) -> None:
+    """Show each month's file, last load and fact rows, and whether it needs loading."""
+    tables = call.landing.listing(), call.warehouse.load_log.read(), call.warehouse.fact.read()
+    _show(load_status(*tables).orderBy("batch_month"))
+
+
+@_command("sketch", "months", *_WAREHOUSE, "--landing")
+def _sketch(call: Call) -> None:
+    """Store a small summary of raw files, and estimate the distinct trips of all summarised."""
+    sketches = TripSketches(call.warehouse)
+    sketches.add(call.landing.read_declared(call.args.months))
+    _show(sketches.estimates().orderBy("file_month"))
+
+
 @_command("check-layouts", "--landing")
 def _check_layouts(call: Call) -> None:
     """Show where raw files depart from the declared schema, and the values a load would lose."""
@@ -207,8 +213,10 @@ def _reconcile(call: Call) -> None:
 
 @_command("repair", *_WAREHOUSE, "--run-id")
 def _repair(call: Call) -> None:
-    """Reload the fact months that differ from staging."""
-    _show(fact.repair_fact(call.warehouse, call.run_id).orderBy("partition_date"))
+    """Reload the fact months that differ from staging, and recompute their mart rows."""
+    report = fact.repair_fact(call.warehouse, call.run_id)
+    mart.refresh_mart(call.warehouse, batch_months(report.where("repaired")))
+    _show(report.orderBy("partition_date"))
 
 
 @_command("prepare-partitions", "months", *_WAREHOUSE)
@@ -267,11 +275,10 @@ def _stream_files(call: Call) -> None:
     _print_months(dict.fromkeys(files_not_loaded(call.warehouse, call.landing), "not loaded"))
 
 
-@_command("stream-pieces", *_WAREHOUSE, "--inbox", "--every")
+@_command("stream-pieces", *_WAREHOUSE, "--inbox", "--every", "--max-files")
 def _stream_pieces(call: Call) -> None:
     """Add trips that arrive in pieces, with their file_month, to staging and quarantine."""
-    pieces = read_file_stream(call.spark, call.args.inbox)
-    stage_trips(call.warehouse, pieces, every=call.args.every).awaitTermination()
+    stage_trips(call.warehouse, _pieces(call), every=call.args.every).awaitTermination()
 
 
 @_command("stream-deliveries", *_WAREHOUSE, "--inbox", "--every")
@@ -281,47 +288,32 @@ def _stream_deliveries(call: Call) -> None:
     apply_corrections(call.warehouse, rows, every=call.args.every).awaitTermination()
 
 
-@_command("stream-report", "report", *_WAREHOUSE, "--inbox", "--every")
+@_command("stream-report", "live_report", *_WAREHOUSE, "--inbox", "--every", "--max-files")
 def _stream_report(call: Call) -> None:
     """Keep a stored report current as trips arrive in pieces."""
-    report = _LIVE_REPORTS[call.args.report](call.warehouse)
-    pieces = read_file_stream(call.spark, call.args.inbox)
-    report.follow(pieces, every=call.args.every).awaitTermination()
+    report = LIVE_REPORTS[call.args.live_report](call.warehouse)
+    report.follow(_pieces(call), every=call.args.every).awaitTermination()
+
+
+@_command("report", "report", *_WAREHOUSE, "--raw", "--only", "--output")
+def _report(call: Call) -> None:
+    """Run a check, report or model on the warehouse or on the raw files."""
+    args = call.args
+    landing = MonthlyFiles(call.spark, args.raw) if args.raw else None
+    _deliver(REPORTS[args.report](Installation(call.warehouse, landing, args.only)), args.output)
 
 
 @_command("query", "query", "--snapshot", "--output")
 def _query(call: Call) -> None:
     """Run a check, report or model on a snapshot, or rehearse a job on it."""
-    result = all_queries()[call.args.query](call.spark, call.args.snapshot)
-    if call.args.output:
-        result.write.parquet(call.args.output)
-    else:
-        _show(result)
-
+    try:
+        _deliver(all_queries()[call.args.query](call.spark, call.args.snapshot), call.args.output)
+    finally:
+        forget_sandboxes(call.spark)
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farehouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (command, arguments) in _COMMANDS.items():
-        summary = inspect.getdoc(command)
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        for argument in arguments:
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
-    return parser
 
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, in `spark` or in a new session, and return the exit status."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("farehouse").setLevel(logging.INFO)
-    command, _ = _COMMANDS[args.command]
-    try:
-        command(Call(spark or build_session(f"farehouse {args.command}"), args))
-    except FarehouseError as error:
-        print(f"farehouse {args.command}: {error}", file=sys.stderr)
-        return 1
-    return 0
+def _pieces(call: Call) -> DataFrame:
+    return read_file_stream(call.spark, call.args.inbox, max_files_per_trigger=call.args.max_files)
 
 
 def _print_months(results: Mapping[Month, str]) -> None:
@@ -329,5 +321,12 @@ def _print_months(results: Mapping[Month, str]) -> None:
         print(month, result)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=60)

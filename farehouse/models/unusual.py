@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.concurrency import side_by_side
 from farehouse.functions.clock import trip_minutes
 from farehouse.functions.money import is_finite
 from farehouse.models import plausible
@@ -17,7 +18,6 @@ from farehouse.operators.lookup import lookup
 from farehouse.quality.trips import total_gap
 from farehouse.reports.routes import with_known_route
 from farehouse.schema import ROUTE, TRIP_CONTENT
-from farehouse.session import side_by_side
 from farehouse.sources.scratch import materialize
 
 MAX_SCORE = 1000.0
@@ -112,24 +112,19 @@ def _ordinary_spreads(compared: DataFrame) -> DataFrame:
 
     It is read from a histogram, which unlike a sketch does not depend on the order of the rows.
     """
-
-    def bin_of(signal: str) -> Column:
-        spreads = F.greatest(F.col(signal) / _ORDINARY_DEVIATIONS, F.lit(_MIN_SPREAD))
-        steps = (F.log(spreads) - math.log(_MIN_SPREAD)) / math.log(_BIN_RATIO)
-        return F.when(is_finite(signal), F.rint(steps).cast("int"))
-
-    bins = F.array(*map(bin_of, _SIGNALS))
-    histogram = Window.partitionBy("level", "position")
+    spreads = F.greatest(F.col("deviation") / _ORDINARY_DEVIATIONS, F.lit(_MIN_SPREAD))
+    steps = (F.log(spreads) - math.log(_MIN_SPREAD)) / math.log(_BIN_RATIO)
+    histogram = Window.partitionBy("level", "signal")
     return (
-        compared.select(F.expr(_TARIFF.level_sql).alias("level"), bins.alias("bins"))
-        .selectExpr("level", "posexplode(bins) AS (position, bin)")
-        .where("bin IS NOT NULL")
-        .groupBy("level", "position", "bin")
-        .count()
+        compared.withColumn("level", F.expr(_TARIFF.level_sql))
+        .unpivot("level", list(_SIGNALS), "signal", "deviation")
+        .withColumn("bin", F.when(is_finite("deviation"), F.rint(steps).cast("int")))
+        .groupBy("level", "signal", "bin")
+        .agg(F.count("bin").alias("count"))
         .withColumn("trips", F.sum("count").over(histogram))
         .withColumn("so_far", F.sum("count").over(histogram.orderBy("bin")))
-        .where(F.col("so_far") >= F.col("trips") * _ORDINARY_SHARE)
-        .groupBy("level", F.lit(list(_SIGNALS))[F.col("position")].alias("signal"), "trips")
+        .where((F.col("trips") > 0) & (F.col("so_far") >= F.col("trips") * _ORDINARY_SHARE))
+        .groupBy("level", "signal", "trips")
         .agg((_MIN_SPREAD * F.pow(_BIN_RATIO, F.min("bin"))).alias("spread"))
     )
 

@@ -22,16 +22,20 @@ def valid_trips(rows: DataFrame) -> DataFrame:
     return rows.where(is_valid())
 
 
-def rejected_trips(rows: DataFrame) -> DataFrame:
-    """Exactly the rows that `valid_trips` leaves out, each with its `reason`."""
+def rejection_reason() -> Column:
+    """Why a row is not a valid trip; null if it is one."""
     no_pickup, no_dropoff = F.isnull(PICKUP), F.isnull(DROPOFF)
-    reason = (
+    return (
         F.when(no_pickup & no_dropoff, "both_times_null")
         .when(no_pickup, "pickup_null")
         .when(no_dropoff, "dropoff_null")
-        .otherwise("dropoff_before_pickup")
+        .when(F.col(DROPOFF) < F.col(PICKUP), "dropoff_before_pickup")
     )
-    return rows.where(~is_valid()).withColumn("reason", reason)
+
+
+def rejected_trips(rows: DataFrame) -> DataFrame:
+    """Exactly the rows that `valid_trips` leaves out, each with its `reason`."""
+    return rows.where(~is_valid()).withColumn("reason", rejection_reason())
 
 
 def count_valid(rows: DataFrame, *by: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.calendar import file_name, month_id, next_month, partition_name
 from farehouse.months import Month, Months, as_months
 from farehouse.operators.batches import batch_months, with_batch_counts, with_requested_batch
-from farehouse.plans.audit import log_batch_counts, log_staging_total, runs_frame
+from farehouse.plans.audit import log_batch_counts, log_loads
 from farehouse.plans.staging import Scope
 from farehouse.quality.layers import count_differences
 from farehouse.sources.scratch import materialize
@@ -21,8 +21,9 @@ def load_fact(warehouse: Warehouse, months: Months, run_id: str, *, audit: Scope
     Rows are copied unchanged apart from a fresh `load_date`. A missing partition is added, and a
     month without staged rows ends empty. With `audit="table"` the entries count all of staging.
     """
-    months = as_months(months)
-    _promote(warehouse, months, runs_frame(warehouse.spark, dict.fromkeys(months, run_id)), audit)
+    if months := as_months(months):
+        _copy_from_staging(warehouse, months)
+        log_loads(warehouse, dict.fromkeys(months, run_id), audit)
 
 
 def load_requested_runs(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -31,7 +32,9 @@ def load_requested_runs(warehouse: Warehouse, requests: DataFrame) -> None:
     A month is copied once however many runs ask for it, and every run gets its audit entry.
     """
     runs = with_requested_batch(requests)
-    _promote(warehouse, batch_months(runs), runs, "batch")
+    if months := batch_months(runs):
+        _copy_from_staging(warehouse, months)
+        log_batch_counts(warehouse, runs, warehouse.fact.read(months))
 
 
 def plan_runs(requests: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame:
@@ -63,11 +66,5 @@ def repair_fact(warehouse: Warehouse, run_id: str) -> DataFrame:
     return with_batch_counts(report, rows_after=warehouse.fact.read(staged_months))
 
 
-def _promote(warehouse: Warehouse, months: list[Month], runs: DataFrame, audit: Scope) -> None:
-    if not months:
-        return
+def _copy_from_staging(warehouse: Warehouse, months: list[Month]) -> None:
     warehouse.fact.replace(warehouse.staging.read(months).drop("load_date"), months)
-    if audit == "table":
-        log_staging_total(warehouse, runs)
-    else:
-        log_batch_counts(warehouse, runs, warehouse.fact.read(months))

@@ -10,16 +10,18 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
+from farehouse.concurrency import overlapped
+from farehouse.errors import MissingFile, NoValidTrips
 from farehouse.months import Month, MonthLike, Months, as_months
 from farehouse.operators.batches import select_batches, with_batch_counts
 from farehouse.operators.conform import to_warehouse_rows
 from farehouse.operators.validation import listed_files, valid_trips
-from farehouse.plans.audit import last_loads, log_batch_counts, read_progress, runs_frame
+from farehouse.plans.audit import last_loads, log_loads, read_progress
 from farehouse.plans.fact import load_fact
 from farehouse.plans.mart import refresh_mart
 from farehouse.plans.publish import FileCheck, check_files, publish_month, publish_months
 from farehouse.plans.staging import Scope, load_staging
-from farehouse.session import local_frame, side_by_side
+from farehouse.session import local_frame
 from farehouse.sources.monthly_files import MonthlyFiles
 from farehouse.sources.warehouse import Warehouse
 
@@ -77,6 +79,34 @@ def run_month(
     return check
 
 
+def run_months(
+    warehouse: Warehouse, landing: MonthlyFiles, run_ids: Mapping[Month, str]
+) -> dict[Month, Outcome]:
+    """Do `run_month` for each month, oldest first. One that fails a check does not stop the rest.
+
+    The runs overlap: a month is staged while the one before goes into the fact, and so on. Each
+    table still has a single writer, and gets its months in order.
+    """
+    steps = (
+        partial(publish_month, landing, warehouse.published, allow_empty=False),
+        partial(load_staging, warehouse),
+        lambda month: load_fact(warehouse, month, run_ids[month]),
+        partial(refresh_mart, warehouse),
+    )
+    outcomes = {}
+    for month, error in overlapped(warehouse.spark, sorted(run_ids), steps).items():
+        match error:
+            case None:
+                outcomes[month] = Outcome.LOADED
+            case MissingFile():
+                outcomes[month] = Outcome.MISSING
+            case NoValidTrips(check=check):
+                outcomes[month] = _outcome_of(check, allow_empty=False)
+            case _:
+                raise error
+    return _reported(outcomes)
+
+
 def backfill(
     warehouse: Warehouse,
     landing: MonthlyFiles,
@@ -85,10 +115,11 @@ def backfill(
     run_id: str,
     *,
     layers: Layers = Layers.TABLES,
+    audit: Scope = "batch",
 ) -> dict[Month, Outcome]:
     """Load a range of months at once. The tables end as if each month had been run by itself."""
     months = Month.of(first).through(Month.of(last))
-    return load_files(warehouse, landing, months, run_id, layers=layers)
+    return load_files(warehouse, landing, months, run_id, layers=layers, audit=audit)
 
 
 def load_files(
@@ -98,6 +129,7 @@ def load_files(
     run_id: str,
     *,
     layers: Layers = Layers.TABLES,
+    audit: Scope = "batch",
     allow_empty: bool = False,
 ) -> dict[Month, Outcome]:
     """Check each month's file, whatever its layout, and load those that pass together.
@@ -109,42 +141,34 @@ def load_files(
     present = [month for month in outcomes if landing.has(month)]
     raw = landing.read_declared(present)
     for check in check_files(raw, present):
-        if not check.passed:
-            outcomes[check.month] = Outcome.REFUSED
-        elif check.total_rows == 0 and not allow_empty:
-            outcomes[check.month] = Outcome.EMPTY
-        else:
-            outcomes[check.month] = Outcome.LOADED
+        outcomes[check.month] = _outcome_of(check, allow_empty)
     accepted = {month: run_id for month, outcome in outcomes.items() if outcome == Outcome.LOADED}
-    for month in sorted(outcomes.keys() - accepted.keys()):
-        log.warning("%s was not loaded: %s", month.file_name, outcomes[month])
-    load_batches(warehouse, raw, accepted, layers)
-    return outcomes
+    load_batches(warehouse, raw, accepted, layers, audit)
+    return _reported(outcomes)
 
 
 def load_batches(
-    warehouse: Warehouse, raw: DataFrame, run_ids: Mapping[Month, str], layers: Layers
+    warehouse: Warehouse,
+    raw: DataFrame,
+    run_ids: Mapping[Month, str],
+    layers: Layers,
+    audit: Scope = "batch",
 ) -> None:
     """Replace each month in `run_ids` by its valid trips in `raw`, with one write per table."""
     months = list(run_ids)
     if not months:
         return
-    valid = valid_trips(raw)
-
-    def publish(month: Month) -> None:
-        rows = select_batches(valid, month, "file_month")
-        warehouse.published.write(month, rows.drop("file_month"))
-
-    trips = to_warehouse_rows(select_batches(valid, months, "file_month"))
+    valid = select_batches(valid_trips(raw), months, "file_month")
+    trips = to_warehouse_rows(valid)
+    staged_before = warehouse.staging.row_counts(months) if audit == "table" else None
     if Layers.PUBLISHED in layers:
-        side_by_side(warehouse.spark, (partial(publish, month) for month in months))
+        warehouse.published.write(valid, months)
     if Layers.STAGING in layers:
         warehouse.staging.replace(trips, months)
         trips = warehouse.staging.read(months).drop("load_date")
     if Layers.FACT in layers:
         warehouse.fact.replace(trips, months)
-        runs = runs_frame(warehouse.spark, run_ids)
-        log_batch_counts(warehouse, runs, warehouse.fact.read(months))
+        log_loads(warehouse, run_ids, audit, staged_before)
     if Layers.MART in layers:
         refresh_mart(warehouse, months)
 
@@ -240,6 +264,19 @@ def load_changed_files(
     return with_batch_counts(report, rows_after=after).drop("partition_date")
 
 
+def _outcome_of(check: FileCheck, allow_empty: bool) -> Outcome:
+    if check.is_usable(allow_empty):
+        return Outcome.LOADED
+    return Outcome.EMPTY if check.passed else Outcome.REFUSED
+
+
+def _reported(outcomes: dict[Month, Outcome]) -> dict[Month, Outcome]:
+    for month, outcome in outcomes.items():
+        if outcome != Outcome.LOADED:
+            log.warning("%s was not loaded: %s", month.file_name, outcome)
+    return outcomes
+
+
 def _others_are_staged(warehouse: Warehouse, month: Month) -> bool:
     others = set(warehouse.staging.partitions()) - {month}
     return not warehouse.staging.read(others).isEmpty()

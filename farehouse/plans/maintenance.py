@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from farehouse import schema
 from farehouse.functions.calendar import day_of, month_id, next_month, partition_name
 from farehouse.months import Month, Months, as_months
-from farehouse.operators.batches import select_batches
 from farehouse.session import keeping_row_order, local_frame
 from farehouse.sources.filesystem import Usage
 from farehouse.sources.monthly_files import MonthlyFiles
@@ -86,9 +85,7 @@ def compact_months(table: MonthlyTable, min_file_bytes: int = 8 << 20) -> DataFr
 
 def export_months(trips: DataFrame, target: MonthlyFiles, months: Months) -> None:
     """Write each of these batches, with all its columns, as one plain file under its fixed name."""
-    months = as_months(months)
-    rows = select_batches(trips, months).withColumn("file_month", F.col("partition_date"))
-    target.write_plain_files(rows, months)
+    target.write_plain_files(trips.withColumn("file_month", F.col("partition_date")), months)
 
 
 def describe_exports(target: MonthlyFiles) -> DataFrame:
@@ -114,22 +111,18 @@ def describe_exports(target: MonthlyFiles) -> DataFrame:
 def recluster_by_pickup(warehouse: Warehouse, trips: DataFrame | None = None) -> MonthlyTable:
     """Replace the copy of the fact, or of `trips`, that is partitioned by pickup month.
 
-    A date query on it finds late trips without opening other batches. Files cover narrow ranges of
-    day, vendor and payment type and are sorted by them, so Parquet statistics skip most of a month.
+    A date query on it finds late trips without opening other batches. Every file is sorted by day,
+    vendor and payment type, so Parquet statistics skip most of it. Spark gathers a month's stray
+    trips into one file, and splits a large month over as many tasks as it needs.
     """
     columns = {**schema.TRIPS, "pickup_date": "date", "pickup_month": "int"}
     copy = warehouse.table(MonthlyTable, "dds", "trips_by_pickup_month", columns)
     rows = (warehouse.fact.read() if trips is None else trips).withColumns(
-        {
-            "pickup_date": day_of(schema.PICKUP),
-            "pickup_month": month_id(schema.PICKUP),
-            # As the last range key, this lets one busy day and vendor span several tasks.
-            "input_split": F.spark_partition_id(),
-        }
+        {"pickup_date": day_of(schema.PICKUP), "pickup_month": month_id(schema.PICKUP)}
     )
-    ranges = rows.repartitionByRange(*_PICKUP_ORDER, "input_split")
-    with keeping_row_order(ranges.sparkSession):
-        copy.replace_all(ranges.sortWithinPartitions(*_PICKUP_ORDER))
+    by_month = rows.hint("rebalance", "pickup_month")
+    with keeping_row_order(rows.sparkSession):
+        copy.replace_all(by_month.sortWithinPartitions(*_PICKUP_ORDER))
     return copy
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +11,6 @@ from farehouse.errors import ConfigurationError, NoValidTrips
 from farehouse.months import Month, MonthLike, Months, as_months
 from farehouse.operators.conform import with_wall_clock_times
 from farehouse.operators.validation import count_valid, valid_trips
-from farehouse.session import side_by_side
 from farehouse.sources.monthly_files import MonthlyFiles
 
 log = logging.getLogger(__name__)
@@ -31,6 +29,10 @@ class FileCheck:
         """A file fails only if it has rows and none is valid. An empty one passes."""
         return self.valid_rows > 0 or self.total_rows == 0
 
+    def is_usable(self, allow_empty: bool) -> bool:
+        """Whether the file may replace its month: it passes, and is not empty unless allowed."""
+        return self.passed if allow_empty else self.valid_rows > 0
+
     def __str__(self) -> str:
         return f"{self.month.file_name}: {self.valid_rows} of {self.total_rows} rows are valid"
 
@@ -49,23 +51,10 @@ def publish_month(
     allow_empty: bool = True,
     plain_file: bool = False,
 ) -> FileCheck:
-    """Publish a month's valid trips under the same name, in place of the old edition.
-
-    The file is read with the schema it carries. Both times become timestamps, and every other
-    column passes through untouched. A file that fails raises `NoValidTrips` before anything is
-    written. The result is a folder of parts, or with `plain_file` one file written by one task.
-    """
-    if source.root == target.root:
-        raise ConfigurationError(f"publishing to {target.root} would overwrite the raw files")
-    month = Month.of(month)
-    rows = with_wall_clock_times(source.read(month))
-    check = _reported(FileCheck(month, *count_valid(rows).first()))
-    if not check.passed or (check.total_rows == 0 and not allow_empty):
+    """Publish one month. A refused file raises `NoValidTrips`, and nothing is written."""
+    (check,) = publish_months(source, target, month, allow_empty=allow_empty, plain_file=plain_file)
+    if not check.is_usable(allow_empty):
         raise NoValidTrips(check)
-    if plain_file:
-        target.write_plain_file(month, valid_trips(rows))
-    else:
-        target.write(month, valid_trips(rows))
     return check
 
 
@@ -74,18 +63,26 @@ def publish_months(
     target: MonthlyFiles,
     months: Months | None = None,
     *,
+    allow_empty: bool = True,
     plain_file: bool = False,
 ) -> list[FileCheck]:
-    """Publish these months, or all, side by side. A refused file does not hold up the others."""
-
-    def publish(month: Month) -> FileCheck:
-        try:
-            return publish_month(source, target, month, plain_file=plain_file)
-        except NoValidTrips as refusal:
-            return refusal.check
+    """Publish the valid trips of these months, or all, in place of their old editions.
 
-    months = source.months() if months is None else as_months(months)
-    return side_by_side(source.spark, (partial(publish, month) for month in months))
+    Each file is read with the schema it carries, and files that share one take a single count and
+    a single write. Both times become timestamps, and every other column passes through untouched.
+    A refused file leaves what was published, and does not hold up the others. A month becomes a
+    folder of parts, or with `plain_file` one file written by one task.
+    """
+    if source.root == target.root:
+        raise ConfigurationError(f"publishing to {target.root} would overwrite the raw files")
+    write = target.write_plain_files if plain_file else target.write
+    checks = []
+    for scan in source.read_by_layout(months):
+        rows = with_wall_clock_times(scan.rows)
+        found = check_files(rows, scan.months)
+        write(valid_trips(rows), [check.month for check in found if check.is_usable(allow_empty)])
+        checks += found
+    return sorted(checks, key=lambda check: check.month)
 
 
 def _reported(check: FileCheck) -> FileCheck:

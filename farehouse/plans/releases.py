@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import schema
+from farehouse.errors import StorageError
 from farehouse.functions.calendar import month_text
 from farehouse.months import Month, Months, as_months
 from farehouse.operators.batches import select_batches
@@ -78,9 +80,13 @@ class Releases:
         """What is released now. Hold on to it to read fact and mart consistently."""
         return Release(self, _latest_editions(self.log.read()))
 
-    def swap(self, trips: DataFrame, months: Months) -> None:
-        """Replace these months by their batches in `trips`: all of them, or none."""
-        self.commit(self.prepare(trips, months))
+    def numbered(self, number: int) -> Release:
+        """What was current just after that release."""
+        return Release(self, _latest_editions(self.log.read().where(F.col("release") <= number)))
+
+    def swap(self, trips: DataFrame, months: Months) -> int:
+        """Replace these months by their batches in `trips`, all or none, as the next release."""
+        return self.commit(self.prepare(trips, months))
 
     def prepare(self, trips: DataFrame, months: Months) -> Release:
         """Write new editions that no reader sees yet. The result can be read to check them."""
@@ -93,11 +99,18 @@ class Releases:
         self.mart.replace(mart_rows.withColumn("edition", edition), draft.editions.values())
         return draft
 
-    def commit(self, release: Release) -> None:
-        """Make these editions current. Committing an earlier release rolls its months back."""
+    def commit(self, release: Release) -> int:
+        """Make these editions current, and return the number of the new release.
+
+        Committing an earlier release rolls its months back, unless an edition has been retired.
+        """
+        for edition, table in product(release.editions.values(), (self.fact, self.mart)):
+            if not table.files.exists(table.folder(edition)):
+                raise StorageError(f"edition {edition} is no longer stored in {table.name}")
         number = (self.log.read().agg(F.max("release")).first()[0] or 0) + 1
         rows = [(month.start, edition, number) for month, edition in release.editions.items()]
         self.log.append_atomically(local_frame(self.warehouse.spark, rows, _ENTRY))
+        return number
 
     def retire(self, grace: timedelta = timedelta(days=1)) -> list[str]:
         """Drop, and return, the editions that were replaced or abandoned more than `grace` ago.

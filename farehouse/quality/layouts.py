@@ -30,7 +30,7 @@ def check_layouts(files: MonthlyFiles, months: Months | None = None) -> DataFram
     declared type cannot hold. `lost_values` counts those among the column's non-null values.
     Only these columns are read, and files that have the declared layout not at all.
     """
-    reports = (_check_layout(scan) for scan in files.read_by_layout(months))
+    reports = (_check_layout(scan.rows) for scan in files.read_by_layout(months))
     return reduce(DataFrame.union, filter(None, reports), empty_frame(files.spark, _RESULT))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import schema
-from farehouse.functions.money import finite, is_finite
-from farehouse.operators.validation import valid_trips
+from farehouse.functions.money import finite, is_finite, revenue
+from farehouse.operators.validation import rejection_reason, valid_trips
+from farehouse.sources.scratch import materialize
 
 CODE_COLUMNS = tuple(name for name, kind in schema.RAW.items() if kind in ("int", "bigint"))
 
@@ -20,8 +21,13 @@ _QUANTILE_ACCURACY = 2_000
 
 def value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`count` per `file_month`, `column_name` and `value`, for columns that share a type."""
-    values = raw.unpivot("file_month", list(columns), "column_name", "value")
-    return values.groupBy("file_month", "column_name", "value").count()
+    column_name = F.lit(list(columns))[F.col("position")].alias("column_name")
+    return (
+        raw.select("file_month", F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("file_month", "position", "value")
+        .count()
+        .select("file_month", column_name, "value", "count")
+    )
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def file_drift(raw: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> DataFra
 
     `distance` is the total variation distance. Null counts as a value.
     """
-    counts = value_counts(raw.where("file_month IS NOT NULL"), columns)
+    counts = materialize(value_counts(raw, columns))
     in_order = Window.partitionBy("column_name").orderBy("file_month")
     files = (
         counts.groupBy("file_month", "column_name")
@@ -86,6 +92,21 @@ def file_drift(raw: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> DataFra
     )
 
 
+def rejected_revenue(raw: DataFrame) -> DataFrame:
+    """The rows and revenue that validation keeps out of the mart, per file, vendor and reason.
+
+    `vendor_share` is their part of the vendor's rows in the file, which shows whose meters fail.
+    """
+    vendor, reason = F.col("vendorid").alias("vendor_id"), rejection_reason().alias("reason")
+    vendor_rows = F.sum("rejected_rows").over(Window.partitionBy("file_month", "vendor_id"))
+    return (
+        raw.groupBy("file_month", vendor, reason)
+        .agg(F.count("*").alias("rejected_rows"), revenue().alias("rejected_revenue"))
+        .withColumn("vendor_share", F.col("rejected_rows") / vendor_rows)
+        .where("reason IS NOT NULL")
+    )
+
+
 def amount_quantiles(raw: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of valid trips' totals per file and payment type.
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import schema
-from farehouse.functions.calendar import month_index
-from farehouse.functions.identity import fingerprint
+from farehouse.functions.calendar import day_of, month_index
+from farehouse.functions.identity import digest, fingerprint
+from farehouse.functions.money import revenue
 from farehouse.months import Month
 from farehouse.operators.batches import batch_months
 from farehouse.operators.validation import valid_trips
@@ -32,6 +33,26 @@ def distinct_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def revenue_without_repeats(trips: DataFrame) -> DataFrame:
+    """Each vendor's daily trips and revenue as loaded, and with every trip counted only once.
+
+    A load keeps repeated rows, within a batch and across batches, so the mart overstates by this.
+    """
+    keys = day_of(schema.PICKUP).alias("pickup_date"), "vendor_id"
+    return (
+        trips.groupBy(*keys, "total_amount", *digest(schema.TRIP_VALUES))
+        .count()
+        .withColumn("as_loaded", F.col("total_amount") * F.col("count"))
+        .groupBy("pickup_date", "vendor_id")
+        .agg(
+            F.sum("count").alias("trips"),
+            F.count("*").alias("distinct_trips"),
+            revenue("as_loaded").alias("revenue"),
+            revenue().alias("distinct_revenue"),
+        )
+    )
+
+
 def _count_months(months: list[Month]) -> Column:
     """Count distinct `month_index` values as bits, since `count_distinct` would shuffle twice."""
     words = sorted({(month.year * 12 + month.number) // 64 for month in months})

@@ -53,7 +53,7 @@ def recompress_text_times(spark: SparkSession, snapshot: str) -> DataFrame:
     published = sandbox.warehouse.published
     publish_months(sandbox.landing, published)
     no_trips = with_wall_clock_times(sandbox.table("trips_legacy")).where("false")
-    return reduce(DataFrame.unionByName, published.read_by_layout(), no_trips)
+    return reduce(DataFrame.unionByName, (s.rows for s in published.read_by_layout()), no_trips)
 
 
 RECOMPRESS_TEXT_TIMES_SQL = f"""
@@ -107,12 +107,7 @@ def quarantine_invalid_trips(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 QUARANTINE_INVALID_TRIPS_SQL = f"""
-    SELECT *, CASE WHEN tpep_pickup_datetime IS NULL AND tpep_dropoff_datetime IS NULL
-                        THEN 'both_times_null'
-                   WHEN tpep_pickup_datetime IS NULL THEN 'pickup_null'
-                   WHEN tpep_dropoff_datetime IS NULL THEN 'dropoff_null'
-                   ELSE 'dropoff_before_pickup' END AS reason
-    FROM trips_raw WHERE NOT {sql.VALID}"""
+    SELECT *, {sql.REJECTION_REASON} AS reason FROM trips_raw WHERE NOT {sql.VALID}"""
 
 
 def export_single_files(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.errors import NoValidTrips
+from farehouse.concurrency import side_by_side
 from farehouse.months import Month
 from farehouse.operators.batches import batch_months, select_batches
 from farehouse.plans import audit, loads
@@ -18,7 +17,7 @@ from farehouse.plans.loads import Layers
 from farehouse.plans.publish import check_files
 from farehouse.queries import sql_parts as sql
 from farehouse.queries.sandbox import DIMENSIONS, Sandbox
-from farehouse.session import local_frame, side_by_side
+from farehouse.session import local_frame
 
 # The first month that the warehouse is meant to hold.
 START_MONTH = Month(2025, 12)
@@ -27,9 +26,8 @@ START_MONTH = Month(2025, 12)
 def run_month_end_to_end(spark: SparkSession, snapshot: str) -> DataFrame:
     """The mart after each raw file has been run by itself. A refused one changes nothing."""
     sandbox = Sandbox(spark, snapshot).restore("trips_raw", "stg_trips", "fact_trips", *DIMENSIONS)
-    for month in sandbox.landing.months():
-        with suppress(NoValidTrips):
-            loads.run_month(sandbox.warehouse, sandbox.landing, month, f"monthly_{month}")
+    run_ids = {month: f"monthly_{month}" for month in sandbox.landing.months()}
+    loads.run_months(sandbox.warehouse, sandbox.landing, run_ids)
     return sandbox.mart_by_batch()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schema
-from farehouse.quality import profiles, repeats, resends, sampling, trips, volumes
+from farehouse.quality import profiles, repeats, resends, sampling, timeliness, trips, volumes
 from farehouse.queries import sql_parts as sql
 from farehouse.queries.sandbox import DIMENSIONS, Sandbox
 from farehouse.sources.snapshot import read_table, read_tables
@@ -24,6 +24,31 @@ OUT_OF_MONTH_TRIPS_SQL = f"""
     FROM fact_trips GROUP BY 1, 2, 3"""
 
 
+def month_completeness(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How many trips of each loaded month the files that are still awaited will probably bring."""
+    return timeliness.month_completeness(read_table(spark, snapshot, "fact_trips"))
+
+
+MONTH_COMPLETENESS_SQL = f"""
+    WITH dated AS (
+        SELECT partition_date, date_trunc('month', {sql.PICKUP_DATE}) AS start FROM fact_trips),
+    months AS (
+        SELECT start, count(*) AS trips, count(*) FILTER (partition_date = start) AS on_time_trips
+        FROM dated GROUP BY start HAVING on_time_trips > 0),
+    due AS (
+        SELECT *, start + to_months(ahead) IN (SELECT partition_date FROM dated) AS loaded,
+               (SELECT count(*) FROM dated d
+                WHERE d.start = m.start AND partition_date = m.start + to_months(ahead)) AS brought
+        FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS ahead FROM months) m),
+    shares AS (
+        SELECT ahead, sum(brought) / sum(on_time_trips) AS share FROM due WHERE loaded GROUP BY ALL)
+    SELECT {sql.month_id("start")} AS pickup_month, trips, on_time_trips,
+           count(*) FILTER (NOT loaded) AS batches_awaited,
+           coalesce(sum(share * on_time_trips) FILTER (NOT loaded), 0) AS trips_to_come,
+           trips / (trips + trips_to_come) AS completeness
+    FROM due LEFT JOIN shares USING (ahead) GROUP BY 1, 2, 3"""
+
+
 def check_dimension_codes(spark: SparkSession, snapshot: str) -> DataFrame:
     """Null, unknown, unused and repeated codes, with the number of fact trips that each affects."""
     return trips.check_dimension_codes(*read_tables(spark, snapshot, "fact_trips", *DIMENSIONS))
@@ -153,6 +178,19 @@ FILE_DRIFT_SQL = f"""
     GROUP BY ALL"""
 
 
+def rejected_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The rows and revenue that validation discards, per raw file, vendor and reason."""
+    return profiles.rejected_revenue(read_table(spark, snapshot, "trips_raw"))
+
+
+REJECTED_REVENUE_SQL = f"""
+    SELECT file_month, vendorid AS vendor_id, {sql.REJECTION_REASON} AS reason,
+           count(*) AS rejected_rows, {sql.REVENUE} AS rejected_revenue,
+           rejected_rows / max(vendor_rows) AS vendor_share
+    FROM (SELECT *, count(*) OVER (PARTITION BY file_month, vendorid) AS vendor_rows FROM trips_raw)
+    WHERE NOT {sql.VALID} GROUP BY 1, 2, 3"""
+
+
 def approx_amount_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of billed totals per raw file and payment type."""
     return profiles.amount_quantiles(read_table(spark, snapshot, "trips_raw"))
@@ -169,6 +207,24 @@ DROP_REPEATED_TRIPS_SQL = f"""
     FROM trips_raw WHERE {sql.VALID} GROUP BY ALL"""
 
 
+def revenue_without_repeats(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each vendor's daily trips and revenue in the fact, with and without the repeated rows."""
+    return repeats.revenue_without_repeats(read_table(spark, snapshot, "fact_trips"))
+
+
+REVENUE_WITHOUT_REPEATS_SQL = f"""
+    WITH counted AS (
+        SELECT {sql.PICKUP_DATE} AS pickup_date, vendor_id, once, count(*) AS n,
+               {sql.REVENUE} AS amount
+        FROM (SELECT {", ".join(schema.TRIP_VALUES)}, false AS once FROM fact_trips
+              UNION ALL SELECT DISTINCT {", ".join(schema.TRIP_VALUES)}, true FROM fact_trips)
+        GROUP BY 1, 2, 3)
+    SELECT pickup_date, vendor_id,
+           max(n) FILTER (NOT once) AS trips, max(n) FILTER (once) AS distinct_trips,
+           max(amount) FILTER (NOT once) AS revenue, max(amount) FILTER (once) AS distinct_revenue
+    FROM counted GROUP BY ALL"""
+
+
 def approx_distinct_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimated distinct trips per raw file and up to it, from a small stored sketch of each."""
     sandbox = Sandbox(spark, snapshot)

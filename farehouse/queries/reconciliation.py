@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.quality import editions, layers
+from farehouse.quality import editions, layers, timeliness
 from farehouse.queries import sql_parts as sql
 from farehouse.sources.snapshot import read_tables
 
@@ -76,6 +76,27 @@ RECONCILE_AUDIT_LOG_SQL = """
     FROM logged FULL JOIN loaded USING (file_name)"""
 
 
+def load_status(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each month's file, last load and fact rows, and whether it needs to be loaded again."""
+    tables = read_tables(spark, snapshot, "landing_files", "load_log", "fact_trips")
+    return timeliness.load_status(*tables)
+
+
+LOAD_STATUS_SQL = f"""
+    WITH files AS (SELECT file_month, modified_at FROM {sql.LISTED_FILES}),
+    loads AS (
+        SELECT file_month, max(load_ts) AS last_loaded_at
+        FROM {sql.naming_a_month("load_log", "file_name")} GROUP BY ALL),
+    fact AS (SELECT partition_date AS file_month, count(*) AS trips FROM fact_trips GROUP BY ALL)
+    SELECT file_month AS batch_month, modified_at,
+           CAST(CAST(modified_at AS DATE) - last_day(file_month) - 1 AS INTEGER) AS days_to_arrive,
+           last_loaded_at, coalesce(trips, 0) AS fact_rows,
+           CASE WHEN last_loaded_at IS NULL THEN IF(fact_rows > 0, 'unlogged', 'not_loaded')
+                WHEN modified_at IS NULL THEN 'file_gone'
+                WHEN modified_at > last_loaded_at THEN 'outdated' ELSE 'current' END AS status
+    FROM files FULL JOIN loads USING (file_month) FULL JOIN fact USING (file_month)"""
+
+
 def diff_resent_files(spark: SparkSession, snapshot: str) -> DataFrame:
     """How many rows each re-delivered file keeps, adds and removes."""
     return editions.diff_deliveries(*read_tables(spark, snapshot, "trips_raw", "trips_resent"))

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schema
+from farehouse.concurrency import side_by_side
 from farehouse.errors import ConfigurationError
 from farehouse.functions.clock import to_micros
-from farehouse.operators.batches import batch_months, select_batches
+from farehouse.operators.batches import batch_months
 from farehouse.operators.validation import listed_files
 from farehouse.plans.transfer import TableNames
-from farehouse.session import empty_frame, session_settings, side_by_side
+from farehouse.session import session_settings
 from farehouse.sources.database import SETTINGS_PREFIX, Database, with_finite_doubles
 from farehouse.sources.file_streams import read_file_stream
 from farehouse.sources.filesystem import FileSystem
@@ -35,6 +36,15 @@ Follower = Callable[[DataFrame], StreamingQuery]
 
 _MIN_PIECES = 8
 
+# Starts the name of every namespace that a sandbox of this process creates.
+_OWN_PREFIX = f"sandbox_{uuid.uuid4().hex[:12]}_"
+
+
+def forget_sandboxes(spark: SparkSession) -> None:
+    """Drop this process's sandbox namespaces, which a shared metastore would otherwise keep."""
+    for namespace in spark.catalog.listDatabases(f"{_OWN_PREFIX}*"):
+        spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+
 
 class Sandbox:
     """An empty warehouse and landing folder in the shared space, gone when the application ends."""
@@ -56,7 +66,7 @@ class Sandbox:
 
     def open_warehouse(self, mart_by: MartLayout = "batch") -> Warehouse:
         """The stored warehouse under new namespaces, as a process that starts afresh finds it."""
-        prefix = f"sandbox_{uuid.uuid4().hex[:12]}_"
+        prefix = f"{_OWN_PREFIX}{uuid.uuid4().hex[:8]}_"
         return Warehouse(self.spark, f"{self.root}/warehouse", prefix=prefix, mart_by=mart_by)
 
     def mart_by_batch(self) -> DataFrame:
@@ -126,7 +136,8 @@ class Sandbox:
             case "trips_raw" | "trips_legacy":
                 self.landing.add_months(rows)
             case "landing_files":
-                self._restore_listed_files(rows)
+                listed = batch_months(listed_files(rows), "file_month")
+                self.landing.write(self.table("trips_raw"), listed)
             case "stg_trips":
                 self.warehouse.staging.append(rows)
             case "fact_trips":
@@ -140,12 +151,6 @@ class Sandbox:
             case _:
                 raise ValueError(f"an installation does not store {name}")
 
-    def _restore_listed_files(self, listing: DataFrame) -> None:
-        listed = batch_months(listed_files(listing), "file_month")
-        self.landing.add_months(select_batches(self.table("trips_raw"), listed, "file_month"))
-        for month in set(listed) - set(self.landing.months()):
-            self.landing.write(month, empty_frame(self.spark, schema.RAW))
-
     def _insert(self, database: Database, rows: DataFrame, table: str) -> None:
         """Times are sent as text. They also stay text if the JVM's zone would move some of them."""
         fixed_offset = self.spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset()

@@ -10,6 +10,11 @@ RAW_COLUMNS = ", ".join(schema.RAW)
 TRIP_COLUMNS = ", ".join(schema.TRIP_CONTENT)
 
 VALID = "coalesce(tpep_dropoff_datetime >= tpep_pickup_datetime, false)"
+REJECTION_REASON = """
+    CASE WHEN tpep_pickup_datetime IS NULL AND tpep_dropoff_datetime IS NULL THEN 'both_times_null'
+         WHEN tpep_pickup_datetime IS NULL THEN 'pickup_null'
+         WHEN tpep_dropoff_datetime IS NULL THEN 'dropoff_null'
+         ELSE 'dropoff_before_pickup' END"""
 PICKUP_DATE = "CAST(tpep_pickup_datetime AS DATE)"
 RUN_MONTH = "CAST(date_trunc('month', logical_date) AS DATE)"
 
@@ -30,9 +35,12 @@ REQUESTED_RUNS = f"""(
            row_number() OVER (ORDER BY started_at, run_id) AS turn
     FROM load_runs)"""
 
-LISTED_FILES = r"""(
-    SELECT *, TRY_CAST(object_key[17:23] || '-01' AS DATE) AS file_month FROM landing_files
-    WHERE regexp_full_match(object_key, 'yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet'))"""
+
+def naming_a_month(table: str, name: str) -> str:
+    """The rows of a table whose column `name` is that of a monthly file, with its `file_month`."""
+    return rf"""(
+        SELECT *, TRY_CAST({name}[17:23] || '-01' AS DATE) AS file_month FROM {table}
+        WHERE regexp_full_match({name}, 'yellow_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\.parquet'))"""
 
 
 def file_name(month: str) -> str:
@@ -103,6 +111,7 @@ def _declared(column: str, kind: str) -> str:
 
 
 VALID_TRIPS = warehouse_rows("trips_raw")
+LISTED_FILES = naming_a_month("landing_files", "object_key")
 
 DECLARED_LEGACY = f"""(
     SELECT {", ".join(f"{_declared(c, kind)} AS {c}" for c, kind in schema.RAW.items())}, file_month

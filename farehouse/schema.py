@@ -47,9 +47,12 @@ WAREHOUSE_NAMES: Mapping[str, str] = {
     "dolocationid": "do_location_id",
 }
 
+# The raw columns under their warehouse names.
+TRIP_VALUES: Columns = {WAREHOUSE_NAMES.get(name, name): sql_type for name, sql_type in RAW.items()}
+
 # Staging and the fact. partition_date is the batch: the file's month, not the pickup's.
 TRIPS: Columns = {
-    **{WAREHOUSE_NAMES.get(name, name): sql_type for name, sql_type in RAW.items()},
+    **TRIP_VALUES,
     "source_file": "string",
     "load_date": "timestamp_ntz",
     "partition_date": "date",

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.schema import Columns, ddl
 
-T = TypeVar("T")
-
 _OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
 
 # No result depends on these. They only make the jobs cheaper.
@@ -67,13 +62,3 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     """A DataFrame with these columns and no rows."""
     nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
-    """Submit independent Spark jobs together, so that the tail of one does not idle the cluster.
-
-    Results come back in order. Every job gets to finish before the first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]

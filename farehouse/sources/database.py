@@ -17,8 +17,15 @@ from farehouse.months import Month, Months, as_months
 from farehouse.session import empty_frame
 
 SETTINGS_PREFIX = "spark.farehouse"
-INSERT_BATCH_ROWS = 100_000
-FETCH_ROWS = 10_000
+
+# Options of Spark's JDBC source that hold unless a connection sets them.
+DEFAULT_OPTIONS: Mapping[str, str] = {
+    "batchsize": "100000",
+    "fetchsize": "10000",
+    # A large cluster could otherwise open more connections than a database accepts.
+    "numPartitions": "64",
+    "preferTimestampNTZ": "true",
+}
 
 # What a launcher leaves behind when it fills a template from a connection without credentials.
 _NOT_GIVEN = ("", "None")
@@ -67,11 +74,11 @@ class Database:
         )
         return {Month.of(batch): int(rows) for batch, rows in counts.collect()}
 
-    def read_batches(self, table: str, months: Months, rows_per_task: int = 5_000_000) -> DataFrame:
+    def read_batches(self, table: str, months: Months, rows_per_task: int = 1_000_000) -> DataFrame:
         """These batches of a fact table. The database does the filtering and column pruning.
 
-        A large batch is fetched by several tasks, each taking a slice of its pickup times. Times
-        travel as text, because JDBC would pass them through the time zone of the JVM.
+        A large batch is fetched in slices of its pickup times, over at most `numPartitions`
+        connections. Times travel as text, because JDBC would pass them through the JVM's zone.
         """
         predicates = [
             f"{_in_batch(month)} AND {pickups}"
@@ -86,7 +93,7 @@ class Database:
         )
         query = f'(SELECT {fetched}, "{schema.PICKUP}" AS "slice_time" FROM {table}) trips'
         rows = self._reader().jdbc(self.url, query, predicates=predicates)
-        return rows.selectExpr(
+        return rows.coalesce(int(self._options()["numPartitions"])).selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.TRIPS.items())
         )
 
@@ -96,8 +103,7 @@ class Database:
         Each task is one transaction, so a lost executor leaves nothing half done. Only if it is
         lost just after its commit does the retry insert again, which `count` can tell.
         """
-        options = {"batchsize": INSERT_BATCH_ROWS, **self.properties, **options}
-        rows.write.options(**options).jdbc(self.url, table, mode="append")
+        rows.write.options(**self._options() | options).jdbc(self.url, table, mode="append")
 
     def count(self, table: str) -> int:
         """A table's rows, counted by the database."""
@@ -120,8 +126,10 @@ class Database:
         return int(found)
 
     def _reader(self) -> DataFrameReader:
-        options = {"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.properties}
-        return self.spark.read.options(**options)
+        return self.spark.read.options(**self._options())
+
+    def _options(self) -> dict[str, str]:
+        return {**DEFAULT_OPTIONS, **self.properties}
 
 
 def with_finite_doubles(rows: DataFrame) -> DataFrame:

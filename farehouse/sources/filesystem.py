@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -21,13 +21,10 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder in a listing. `modified_at` is on the UTC clock."""
+    """A file or folder in a listing."""
 
     name: str
     path: str
-    is_folder: bool
-    size: int
-    modified_at: datetime
 
 
 @dataclass(frozen=True)
@@ -64,20 +61,39 @@ class FileSystem:
         """Whether the job that wrote a folder committed."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
+    def modified_at(self, path: str) -> datetime:
+        """When a file last changed, on the UTC clock."""
+        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
     def entries(self, folder: str) -> Iterator[Entry]:
         """A folder's children, lazily, without those that Spark hides; none if it is missing."""
         if not self.exists(folder):
             return
         statuses = self._fs.listStatusIterator(self._path(folder))
         while statuses.hasNext():
-            status = statuses.next()
-            name = status.getPath().getName()
+            name = statuses.next().getPath().getName()
             if not name.startswith(("_", ".")):
-                modified_at = datetime(1970, 1, 1) + timedelta(
-                    milliseconds=status.getModificationTime()
-                )
-                path = f"{folder}/{name}"
-                yield Entry(name, path, status.isDirectory(), status.getLen(), modified_at)
+                yield Entry(name, f"{folder}/{name}")
+
+    def any_file(self, path: str) -> str | None:
+        """The path itself if it is a file, or else one of the folder's files, if it has any."""
+        if self.is_file(path):
+            return path
+        return next((entry.path for entry in self.entries(path)), None)
+
+    def left_unwritten(self, folders: Iterable[str], overwrite: Callable[[], None]) -> set[str]:
+        """Run a job that replaces the folders for which it has rows, and return the others.
+
+        Spark never reuses a file name, so one old file shows whether its folder was replaced.
+        """
+        witnesses = {folder: self.any_file(folder) for folder in folders}
+        overwrite()
+        return {
+            folder
+            for folder, old in witnesses.items()
+            if (self.is_file(old) if old else self.any_file(folder) is None)
+        }
 
     def usage(self, folder: str) -> Usage:
         """What lies under a folder; nothing if it is missing."""
@@ -119,15 +135,19 @@ class FileSystem:
 
     def parquet_codecs(self, file: str) -> set[str]:
         """The compression codecs named in a Parquet file's footer, in lower case."""
-        source = self._java_class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
-            self._path(file), self._conf
-        )
-        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader").open(source)
-        try:
+        with self._open_parquet(file) as reader:
             chunks = (group.getColumns().get(0) for group in reader.getRowGroups())
             return {chunk.getCodec().name().lower() for chunk in chunks}
-        finally:
-            reader.close()
+
+    def parquet_layout(self, file: str) -> str:
+        """The columns and types in a Parquet file's footer, as text to compare files by."""
+        with self._open_parquet(file) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
+    def _open_parquet(self, file: str) -> closing:
+        inputs = self._java_class("org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
+        return closing(readers.open(inputs.fromPath(self._path(file), self._conf)))
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

@@ -6,21 +6,33 @@ the same name. A folder counts only once it holds a success marker.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse import schema
 from farehouse.errors import MissingFile, StorageError
 from farehouse.functions.calendar import month_of_scanned_file
 from farehouse.months import FILE_NAME_GLOB, Month, MonthLike, Months, as_months
+from farehouse.operators.batches import select_batches
 from farehouse.operators.conform import to_declared_schema
-from farehouse.session import empty_frame, local_frame, side_by_side
+from farehouse.session import empty_frame, local_frame
 from farehouse.sources.file_streams import read_file_stream
-from farehouse.sources.filesystem import MARK_SUCCESS, SUCCESS_MARKER, Entry, FileSystem
+from farehouse.sources.filesystem import SUCCESS_MARKER, FileSystem
+from farehouse.sources.tables import sql_string
+
+
+@dataclass(frozen=True)
+class Scan:
+    """The files of some months that share a schema, read together with their `file_month`."""
+
+    months: list[Month]
+    rows: DataFrame
 
 
 class MonthlyFiles:
@@ -30,6 +42,7 @@ class MonthlyFiles:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root).rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, month: MonthLike) -> str:
         return f"{self.root}/{Month.of(month).file_name}"
@@ -40,16 +53,13 @@ class MonthlyFiles:
 
     def months(self) -> list[Month]:
         """The months whose file is complete, oldest first. Every other name is ignored."""
-        return sorted(self._entries())
-
-    def listing(self) -> DataFrame:
-        """The name of each complete file, and when it last changed on the UTC clock."""
-        rows = []
-        for entry in self._entries().values():
-            # Object stores keep no times for folders, so a folder is as new as its newest part.
-            parts = self.files.entries(entry.path) if entry.is_folder else ()
-            times = [part.modified_at for part in parts]
-            rows.append((entry.name, max(times, default=entry.modified_at)))
+        named = (Month.from_file_name(entry.name) for entry in self.files.entries(self.root))
+        return sorted(month for month in named if month and self.has(month))
+
+    def listing(self, months: Months | None = None) -> DataFrame:
+        """The complete files of these months, or all, and when each last changed, in UTC."""
+        listed = self.months() if months is None else filter(self.has, as_months(months))
+        rows = [(month.file_name, self._completed_at(month)) for month in listed]
         return local_frame(self.spark, rows, schema.LISTING)
 
     def codecs(self, month: MonthLike) -> set[str]:
@@ -60,30 +70,26 @@ class MonthlyFiles:
 
     def read(self, month: MonthLike) -> DataFrame:
         """One month with the schema that its file carries."""
-        if not self.has(month):
-            raise MissingFile(f"{self.path(month)} has not arrived")
-        return self.spark.read.parquet(self.path(month))
-
-    def read_by_layout(self, months: Months | None = None) -> list[DataFrame]:
-        """One scan for each schema among these months' files, with `file_month` from the names."""
-        months = self.months() if months is None else as_months(months)
-        opened = side_by_side(self.spark, (partial(self.read, month) for month in months))
-        paths_by_layout = defaultdict(list)
-        for month, file in zip(months, opened):
-            paths_by_layout[file.schema].append(self.path(month))
-        return [
-            self.spark.read.schema(layout)
-            .parquet(*paths)
-            .withColumn("file_month", month_of_scanned_file())
-            for layout, paths in paths_by_layout.items()
-        ]
+        return self.spark.read.schema(self._schema_of(month)).parquet(self.path(month))
+
+    def read_by_layout(self, months: Months | None = None) -> list[Scan]:
+        """One scan for each schema among these months' files, or among all."""
+        alike = defaultdict(list)
+        for month in self.months() if months is None else as_months(months):
+            alike[self._schema_of(month)].append(month)
+        scans = []
+        for layout, group in alike.items():
+            rows = self.spark.read.schema(layout).parquet(*map(self.path, group))
+            scans.append(Scan(group, rows.withColumn("file_month", month_of_scanned_file())))
+        return scans
 
     def read_declared(self, months: Months | None = None) -> DataFrame:
         """These months, or all, under the declared raw schema and with `file_month`."""
-        scans = [to_declared_schema(scan, "file_month") for scan in self.read_by_layout(months)]
+        scans = self.read_by_layout(months)
         if not scans:
             return empty_frame(self.spark, schema.RAW_WITH_MONTH)
-        return reduce(DataFrame.unionByName, scans)
+        declared = (to_declared_schema(scan.rows, "file_month") for scan in scans)
+        return reduce(DataFrame.unionByName, declared)
 
     def expose(self, view: str, months: Months | None = None) -> DataFrame:
         """Make the files queryable in SQL under the declared schema, replacing an earlier view."""
@@ -96,11 +102,6 @@ class MonthlyFiles:
         rows = read_file_stream(self.spark, pattern, schema.RAW, max_files_per_trigger)
         return rows.withColumn("file_month", month_of_scanned_file())
 
-    def write(self, month: MonthLike, rows: DataFrame, codec: str = "snappy") -> None:
-        """Write one month as a folder of parts, in place of its old edition."""
-        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
-        writer.parquet(self.path(month), compression=codec)
-
     def add_months(self, rows: DataFrame) -> None:
         """Lay out rows as one new file per `file_month`, in a single pass without a shuffle."""
         with self.files.temporary_folder(self.root) as work:
@@ -108,31 +109,79 @@ class MonthlyFiles:
                 self.files.touch(f"{folder}/{SUCCESS_MARKER}")
                 self.files.move(folder, self.path(month))
 
-    def write_plain_file(self, month: MonthLike, rows: DataFrame, codec: str = "snappy") -> None:
-        """Write one month as exactly one plain file, in place of its old edition."""
-        month = Month.of(month)
-        self.write_plain_files(rows.withColumn("file_month", F.lit(month.start)), [month], codec)
+    def write(self, rows: DataFrame, months: Months, codec: str = "snappy") -> None:
+        """Write each of these months, from the rows with its `file_month`, as a folder of parts.
 
-    def write_plain_files(
-        self, rows: DataFrame, months: Iterable[Month], codec: str = "snappy"
-    ) -> None:
-        """Write each `file_month` as exactly one plain file; a month without rows as an empty one.
+        All months take one pass without a shuffle, and one without rows is written empty. An old
+        edition is replaced only when all the new parts are complete.
+        """
+        months = as_months(months)
+        if not months:
+            return
+        rows, folders = select_batches(rows, months, "file_month"), list(map(self.path, months))
+        overwrite = partial(self._overwrite_as_partitions, rows, months, codec)
+        for folder in self.files.left_unwritten(folders, overwrite):
+            _write_empty(rows, folder, codec)
+        for folder in folders:
+            self.files.touch(f"{folder}/{SUCCESS_MARKER}")
+
+    def write_plain_files(self, rows: DataFrame, months: Months, codec: str = "snappy") -> None:
+        """Like `write`, but each month becomes exactly one plain file.
 
         One task has to write a whole month, so this is only for readers that cannot open a folder.
-        An old edition is replaced only when all the new files are complete.
         """
-        months = list(months)
+        months = as_months(months)
+        rows = select_batches(rows, months, "file_month")
         with self.files.temporary_folder(self.root) as work:
             # Spare partitions make it unlikely that two months queue up in one task.
             together = rows.repartition(4 * len(months) + 1, "file_month")
             folders = self._write_by_month(together, work, codec)
             for month in set(months) - set(folders):
                 folders[month] = f"{work}/empty-{month}"
-                rows.drop("file_month").limit(0).write.parquet(folders[month], compression=codec)
+                _write_empty(rows, folders[month], codec)
             parts = {month: self._only_part(folder) for month, folder in folders.items()}
             for month, part in parts.items():
                 self.files.put_in_place(part, self.path(month))
 
+    def _schema_of(self, month: MonthLike) -> StructType:
+        """Spark infers a schema in a job of its own, so it is asked only once for each layout."""
+        file = self.files.any_file(self.path(month)) if self.has(month) else None
+        if file is None:
+            raise MissingFile(f"{self.path(month)} has not arrived")
+        layout = self.files.parquet_layout(file)
+        if layout not in self._schemas:
+            self._schemas[layout] = self.spark.read.parquet(file).schema
+        return self._schemas[layout]
+
+    def _completed_at(self, month: Month) -> datetime:
+        """Object stores keep no times for folders, so a folder is as new as its marker."""
+        path = self.path(month)
+        dated = path if self.files.is_file(path) else f"{path}/{SUCCESS_MARKER}"
+        return self.files.modified_at(dated)
+
+    def _overwrite_as_partitions(self, rows: DataFrame, months: list[Month], codec: str) -> None:
+        """Spark empties a folder before it overwrites it, but exchanges a partition afterwards.
+
+        So for the length of the write, the months' folders are the partitions of an external table.
+        """
+        table, content = f"farehouse_write_{uuid.uuid4().hex}", rows.drop("file_month")
+        partitions = " ".join(
+            f"PARTITION (file_month = '{month.start}') LOCATION {sql_string(self.path(month))}"
+            for month in months
+        )
+        with self.files.temporary_folder(self.root) as work:
+            self.spark.sql(
+                f"CREATE TABLE {table} ({content.schema.toDDL()}) USING parquet"
+                f" OPTIONS (compression {sql_string(codec)}, partitionOverwriteMode 'dynamic')"
+                f" PARTITIONED BY (file_month date) LOCATION {sql_string(work)}"
+            )
+            try:
+                self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+                in_order = rows.selectExpr("* EXCEPT (file_month)", "file_month")
+                in_order.write.insertInto(table, overwrite=True)
+            finally:
+                self.spark.sql(f"DROP TABLE {table}")
+
     def _write_by_month(self, rows: DataFrame, work: str, codec: str) -> dict[Month, str]:
         writer = rows.write.partitionBy("file_month").option("maxRecordsPerFile", 0)
         writer.parquet(f"{work}/months", compression=codec)
@@ -147,11 +196,7 @@ class MonthlyFiles:
             raise StorageError(f"expected one file in {folder}, found {len(parts)}")
         return parts[0].path
 
-    def _entries(self) -> dict[Month, Entry]:
-        entries = self.files.entries(self.root)
-        named = ((Month.from_file_name(entry.name), entry) for entry in entries)
-        return {
-            month: entry
-            for month, entry in named
-            if month and (not entry.is_folder or self.files.is_finished(entry.path))
-        }
+
+def _write_empty(rows: DataFrame, folder: str, codec: str) -> None:
+    """An edition that has the columns of `rows` and none of the rows."""
+    rows.drop("file_month").limit(0).write.parquet(folder, "overwrite", compression=codec)

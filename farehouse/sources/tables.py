@@ -21,7 +21,7 @@ from farehouse.functions.clock import UTC_NOW_SQL
 from farehouse.months import Month
 from farehouse.schema import Columns
 from farehouse.session import empty_frame, keeping_row_order
-from farehouse.sources.filesystem import Entry, FileSystem
+from farehouse.sources.filesystem import FileSystem
 
 Key = TypeVar("Key")
 
@@ -198,14 +198,14 @@ class PartitionedTable(Table, Generic[Key]):
 
     def drop(self, keys: Iterable[Key]) -> None:
         """Remove partitions with their rows. One that is not there is no error."""
-        for key in keys:
-            if self.files.exists(self.folder(key)):
-                nothing = empty_frame(self.spark, self.columns).drop(self.partition_by)
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} {self._spec(key)} SELECT * FROM {{nothing}}",
-                    nothing=nothing,
-                )
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._spec(key)}")
+        specs = {self.folder(key): self._spec(key) for key in keys}
+        for folder in filter(self.files.exists, specs):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name} {specs[folder]} SELECT * FROM {{nothing}}",
+                nothing=empty_frame(self.spark, self.columns).drop(self.partition_by),
+            )
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs.values())}")
 
     def discover(self) -> None:
         """List in the catalog the partition folders that were written past it."""
@@ -219,17 +219,9 @@ class PartitionedTable(Table, Generic[Key]):
         return together.sortWithinPartitions(self.partition_by, *self.sort_by)
 
     def _overwrite_and_find_unwritten(self, rows: DataFrame, keys: Iterable[Key]) -> list[Key]:
-        """Spark never reuses a file name, so one old file shows whether a partition was written."""
-        witnesses = {key: self._any_file(key) for key in keys}
-        self.overwrite(rows)
-        return [
-            key
-            for key, old in witnesses.items()
-            if (self.files.exists(old.path) if old else self._any_file(key) is None)
-        ]
-
-    def _any_file(self, key: Key) -> Entry | None:
-        return next(self.files.entries(self.folder(key)), None)
+        folders = {self.folder(key): key for key in keys}
+        unwritten = self.files.left_unwritten(folders, lambda: self.overwrite(rows))
+        return [key for folder, key in folders.items() if folder in unwritten]
 
     def _register(self) -> None:
         stored = next(self.files.entries(self.location), None)

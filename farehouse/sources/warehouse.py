@@ -42,7 +42,7 @@ class Warehouse:
         self.root = FileSystem(spark, root).qualify(root)
         self.prefix = prefix
         self.mart_by = mart_by
-        self._namespace_lock = Lock()
+        self._catalog_lock = Lock()
 
     def table(
         self,
@@ -54,11 +54,11 @@ class Warehouse:
     ) -> AnyTable:
         """Create or attach a table. Jobs that keep tables of their own get them here."""
         namespace, folder = f"{self.prefix}{layer}", f"{self.root}/{layer}"
-        with self._namespace_lock:
+        with self._catalog_lock:
             if not self.spark.catalog.databaseExists(namespace):
                 location = sql_string(folder)
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
-        return kind(self.spark, f"{namespace}.{name}", f"{folder}/{name}", columns, **options)
+            return kind(self.spark, f"{namespace}.{name}", f"{folder}/{name}", columns, **options)
 
     @cached_property
     def published(self) -> MonthlyFiles:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.concurrency import side_by_side
 from farehouse.months import Month
 from farehouse.operators.batches import batch_months
 from farehouse.operators.conform import to_warehouse_rows
@@ -58,9 +61,12 @@ def stage_trips(
     work = warehouse.stream_folder(name)
 
     def store(piece: DataFrame, batch_id: int) -> None:
-        trips = to_warehouse_rows(valid_trips(piece))
-        append_once(warehouse.staging, trips, f"{work}/valid", batch_id)
-        append_once(warehouse.quarantine, rejected_trips(piece), f"{work}/rejected", batch_id)
+        trips, rejected = to_warehouse_rows(valid_trips(piece)), rejected_trips(piece)
+        appends = (
+            partial(append_once, warehouse.staging, trips, f"{work}/valid", batch_id),
+            partial(append_once, warehouse.quarantine, rejected, f"{work}/rejected", batch_id),
+        )
+        side_by_side(piece.sparkSession, appends)
 
     return start_stream(warehouse, name, raw, store, every=every)
 

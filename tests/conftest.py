@@ -20,6 +20,9 @@ pytest.register_assert_rewrite("tests.comparing")
 # A zone with daylight saving, in which any slip from wall-clock time to instants shows.
 TIME_ZONE = "America/New_York"
 
+# The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -27,9 +30,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "farehouse tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried a second time, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.warehouse.dir": str(work / "warehouse"),

@@ -1,4 +1,4 @@
-"""Making a job stop at a chosen step, as a crash would."""
+"""Making a job or its tasks stop at a chosen point, as a crash would."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 MESSAGE = "stopped by the test"
 
@@ -23,3 +25,14 @@ def stopping_at(owner: object, method: str, *, after_calls: int = 0) -> Iterator
 
     with patch.object(owner, method, work_or_stop), pytest.raises(Exception, match=MESSAGE):
         yield
+
+
+def losing_each_task_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has handed them all over."""
+
+    def hand_over(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(hand_over, rows.schema)

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from farehouse import schema
 from farehouse.cli import main
-from tests.builders import FEB, JAN, MAR, at, column, land, raw_trip, write_file
+from farehouse.cli.reports import REPORTS, Installation
+from farehouse.concurrency import side_by_side
+from farehouse.plans.releases import Releases
+from tests.builders import FEB, JAN, MAR, at, column, frame, land, raw_trip, trip, write_file
 
 
 @pytest.fixture
@@ -13,6 +18,7 @@ def run(spark, warehouse, landing, tmp_path, capsys):
     places = {
         "WAREHOUSE": ["--warehouse", warehouse.root, "--prefix", warehouse.prefix],
         "LANDING": ["--landing", landing.root],
+        "RAW": ["--raw", landing.root],
         "PUBLISHED": ["--target", warehouse.published.root],
         "EXPORTS": ["--target", str(tmp_path / "exports")],
         "INBOX": ["--inbox", str(tmp_path / "inbox")],
@@ -36,6 +42,10 @@ def test_a_month_step_by_step_and_its_upkeep(run, warehouse, landing, tmp_path):
         ("refresh-mart 2026-01 WAREHOUSE", ""),
         ("reconcile WAREHOUSE", "ok"),
         ("resume WAREHOUSE LANDING", "2026-01 skipped"),
+        ("status WAREHOUSE LANDING", "current"),
+        ("sketch 2026-01 WAREHOUSE LANDING", "distinct_trips_to_date"),
+        ("report daily-revenue WAREHOUSE --only 2026-01", "Credit card"),
+        ("report rejected-revenue WAREHOUSE RAW", "dropoff_before_pickup"),
         ("export 2026-01 WAREHOUSE EXPORTS", ""),
         ("compact WAREHOUSE", "files_after"),
         ("expire WAREHOUSE --keep 1", "false"),
@@ -53,6 +63,8 @@ def test_a_check_that_stops_a_job_gives_status_1_and_says_why(run, landing):
         ("run-month 2026-01 WAREHOUSE LANDING", "has not arrived"),
         ("run-month 2026-02 WAREHOUSE LANDING", "0 of 1 rows are valid"),
         ("catch-up 2026-02 WAREHOUSE LANDING", "2026-02 failed"),
+        ("run-months 2026-01 2026-02 WAREHOUSE LANDING", "2026-02 refused"),
+        ("report validation WAREHOUSE", "--raw"),
         ("transfer-mart 2026-02", "spark.farehouse.source.url"),
     ):
         status, output = run(line)
@@ -67,6 +79,38 @@ def test_deliveries_are_applied_from_a_folder(run, warehouse, tmp_path):
     assert warehouse.fact.row_counts() == {MAR: 1}
 
 
+def test_a_repair_and_a_new_label_reach_the_mart(run, seeded, landing, tmp_path):
+    land(landing, JAN, [raw_trip(), raw_trip(minutes=-1)])
+    write_file(tmp_path / "vendors.parquet", [(1, "Renamed")], schema.VENDORS)
+    assert run("quarantine 2026-01 WAREHOUSE LANDING")[0] == run("repair WAREHOUSE")[0] == 0
+    assert "2026-01 recomputed" in run(f"relabel WAREHOUSE --vendors {tmp_path}/vendors.parquet")[1]
+    assert column(seeded.mart.read(), "vendor_name") == ["Renamed"]
+    assert seeded.quarantine.row_counts() == {JAN: 1}
+
+
+def test_streamed_pieces_are_released_and_rolled_back(run, warehouse, tmp_path):
+    for number in (1, 2):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", [raw_trip()], schema.RAW_WITH_MONTH)
+        assert run("stream-pieces WAREHOUSE INBOX --max-files 1")[0] == 0
+        assert f"release {number}" in run("release 2026-01 WAREHOUSE")[1]
+    assert "release 3" in run("roll-back 1 WAREHOUSE")[1]
+    assert run("retire-editions WAREHOUSE --grace-hours 0")[1].count("retired") == 1
+    assert Releases(warehouse).current().fact().count() == 1
+
+
+def test_every_named_report_can_be_made_from_an_installation(spark, seeded, landing):
+    land(landing, JAN, [raw_trip()])
+    seeded.fact.append(frame(spark, [trip(JAN), trip(FEB)]))
+    installation = Installation(seeded, landing)
+    results = side_by_side(spark, (partial(report, installation) for report in REPORTS.values()))
+    assert all(result.columns for result in results)
+
+
+def test_a_rehearsal_leaves_nothing_in_the_catalog(spark, run, snapshots):
+    assert "rows_loaded" in run(f"query audit_log_batch_counts --snapshot {snapshots['sample']}")[1]
+    assert spark.sql("SHOW DATABASES LIKE 'sandbox*'").isEmpty()
+
+
 def test_a_query_is_shown_or_written(spark, run, snapshots, tmp_path):
     query = f"query validation_stats --snapshot {snapshots['awkward']}"
     assert "valid_rows" in run(query)[1]

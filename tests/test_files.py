@@ -23,10 +23,12 @@ from tests.builders import (
     frame,
     land,
     local_path,
+    raw_frame,
     raw_trip,
     trip,
     write_file,
 )
+from tests.stopping import losing_each_task_once
 
 OLD_TRIP = raw_trip(DEC, passenger_count=1.5, meter_note="line\nbreak") | {
     PICKUP: "2026-03-08T02:30:00",
@@ -91,6 +93,41 @@ def test_an_empty_file_is_published_empty(landing, target, plain_file):
     assert target.read(JAN).isEmpty()
 
 
+def test_a_failed_write_leaves_the_old_editions_and_nothing_else(spark, target):
+    rows = raw_frame(spark, [raw_trip(JAN), raw_trip(FEB)])
+    target.write(rows, [JAN, FEB])
+    before, tables = data_files(target.root), spark.sql("SHOW TABLES").collect()
+    broken = rows.selectExpr(
+        "* EXCEPT (extra)", "IF(month(file_month) = 2, raise_error('lost'), extra) AS extra"
+    )
+    with pytest.raises(Exception, match="lost"):
+        target.write(broken, [JAN, FEB])
+    assert (data_files(target.root), target.months()) == (before, [JAN, FEB])
+    assert visible_and_temporary(target) == [JAN.file_name, FEB.file_name]
+    assert spark.sql("SHOW TABLES").collect() == tables
+
+
+def test_one_write_replaces_adds_and_empties_months_even_if_tasks_are_lost(spark, target):
+    target.write(raw_frame(spark, map(raw_trip, (DEC, JAN, FEB))), [DEC, JAN, FEB])
+    december = data_files(target.path(DEC))
+    rows = raw_frame(spark, map(raw_trip, (DEC, DEC, JAN, JAN, JAN, MAR))).repartition(2)
+    target.write(losing_each_task_once(rows), [JAN, FEB, MAR])
+    counts = {month: target.read(month).count() for month in target.months()}
+    assert counts == {DEC: 1, JAN: 3, FEB: 0, MAR: 1}
+    assert data_files(target.path(DEC)) == december
+
+
+def test_each_file_is_published_with_its_own_column_names(landing, target):
+    layout = {"VendorID": "int", PICKUP: "timestamp_ntz", DROPOFF: "timestamp_ntz", "a.b c": "int"}
+    land(landing, DEC, [OLD_TRIP], ARCHIVED)
+    land(landing, JAN, [raw_trip(VendorID=2)], layout)
+    land(landing, FEB, [OLD_TRIP], ARCHIVED)
+    assert [scan.months for scan in landing.read_by_layout()] == [[DEC, FEB], [JAN]]
+    assert [check.month for check in publish_months(landing, target)] == [DEC, JAN, FEB]
+    assert target.read(JAN).dtypes == list(layout.items())
+    assert column(target.read_declared(), "vendorid") == [1, 1, 2]
+
+
 def test_publishing_changes_only_the_times_of_an_older_layout(landing, target):
     land(landing, DEC, [OLD_TRIP], ARCHIVED)
     publish_month(landing, target, DEC)
@@ -145,7 +182,7 @@ def test_a_failed_export_leaves_the_old_file_and_nothing_else(spark, target):
 
 def test_an_export_does_not_take_the_place_of_a_folder(spark, target):
     trips = frame(spark, [trip(JAN)])
-    target.write(JAN, trips)
+    target.write(raw_frame(spark, [raw_trip(JAN)]), JAN)
     with pytest.raises(StorageError):
         export_months(trips, target, JAN)
     assert target.read(JAN).count() == 1

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from farehouse import schema
+from farehouse.errors import StorageError
 from farehouse.operators.revenue import daily_revenue
+from farehouse.plans.labels import update_labels
 from farehouse.plans.mart import batch_revenue, refresh_mart
 from farehouse.plans.merged_mart import MergedMart
 from farehouse.plans.releases import Release, Releases
@@ -125,6 +127,24 @@ def test_merging_folds_late_trips_in_without_their_earlier_batch(spark, seeded,
     assert_same_rows(mart.read(), [*others, (*IN_MONTH[0], 1)])
 
 
+def test_a_changed_label_recomputes_only_the_batches_with_that_code(seeded, trips):
+    seeded.fact.append(trips)
+    refresh_mart(seeded, [JAN, FEB])
+    february = data_files(seeded.mart.folder(FEB))
+
+    def rename_vendor() -> list:
+        vendors = seeded.vendors.read().replace(VENDOR[7], "Renamed")
+        return update_labels(seeded, vendors, seeded.payment_types.read())
+
+    with stopping_at(seeded.mart, "replace"):
+        rename_vendor()
+    assert rename_vendor() == [JAN]
+    assert rename_vendor() == []
+    renamed = (STRAY[0], "Renamed", *STRAY[2:])
+    assert_same_rows(seeded.mart.read().select(*MART_COLUMNS), [renamed, *IN_MONTH, LATE])
+    assert data_files(seeded.mart.folder(FEB)) == february
+
+
 def seen(release: Release) -> tuple[int, int]:
     """The trips in the fact and in the mart."""
     return release.fact().count(), sum(row.total_trips for row in release.mart().collect())
@@ -143,6 +163,9 @@ def test_readers_see_the_old_month_or_the_new_one_in_both_tables(spark, warehous
     assert releases.retire() == []
     assert (seen(old), seen(releases.current())) == ((9, 9), (3, 3))
 
-    releases.commit(old)
+    assert releases.numbered(1) == old
+    assert releases.commit(old) == 3
     assert len(releases.retire(grace=timedelta(0))) == 5
     assert seen(releases.current()) == (10, 10)
+    with pytest.raises(StorageError, match="no longer stored"):
+        releases.commit(releases.numbered(2))
