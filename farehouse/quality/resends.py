@@ -5,31 +5,37 @@ A group is everything connected by such links. Comparing all pairs is out of the
 vendor, route and fare can hold any number of records. Instead records are placed on a grid over
 both times. Its cells are one tolerance wide, so the records of a cell are all linked.
 
-1. Records are sorted by cell within a short stretch of pickups. Those that are alone are dropped,
-   and neighbours that are linked are merged into runs. That settles nearly every group.
-2. Links between runs are found among neighbouring cells, at most four per record.
-3. Connected components over those links join the runs, however long the chain.
+1. Each cell is reduced to one row, however crowded it is.
+2. Cells are sorted within a short stretch of pickups. Lone records are dropped, and successive
+   cells that are linked are merged into runs. That settles nearly every group.
+3. Other links can only lie between neighbouring cells. Their extreme times decide most of them,
+   and only for the rest are the records looked at again.
+4. Connected components over those links join the runs, however long the chain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import SECOND, from_micros, round_down, to_micros
 from farehouse.functions.money import is_finite
 from farehouse.operators.components import connected_components
+from farehouse.operators.lookup import lookup
 from farehouse.schema import DROPOFF, PICKUP, ROUTE
 from farehouse.sources.scratch import materialize
 
 SAME_TRIP = ("vendor_id", *ROUTE, "trip_distance", "total_amount")
 
-_CELL = ("pickup_cell", "dropoff_cell")
+_ENDS = ("pickup", "dropoff")
+_CELL = [*SAME_TRIP, "pickup_cell", "dropoff_cell"]
 _CELLS_PER_STRETCH = 120
 
-# Steps in pickup and dropoff from a cell to half of its neighbours. The other half reach it with
-# the same steps.
-_SEARCHED_CELLS = ((0, -1), (-1, -1), (-1, 0), (-1, 1))
+# Steps in pickup and dropoff from a cell to the half of its neighbours that are sorted after it.
+_LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+
+# A sweep through a cell is cut into slices of this many microseconds.
+_SLICE = 4096
 
 
 def link_resent_trips(trips: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
@@ -37,90 +43,151 @@ def link_resent_trips(trips: DataFrame, tolerance_seconds: int = 30) -> DataFram
     if tolerance_seconds < 1:
         raise ValueError("the tolerance must be at least one second")
     tolerance = tolerance_seconds * SECOND
-    points = materialize(_in_runs(_points(trips), tolerance))
-    roots = connected_components(_links_between_runs(points, tolerance))
+    records = _on_grid(trips, tolerance)
+    cells = materialize(_in_runs(_cells(records), tolerance))
+
+    neighbours = materialize(_close_neighbours(cells, tolerance))
+    links = neighbours.where("sure").select("run", "partner")
+    doubtful = neighbours.where("NOT sure")
+    if not doubtful.isEmpty():
+        links = links.union(_linked_by_records(doubtful, records, tolerance))
+
+    roots = connected_components(links).withColumnRenamed("node", "run")
     return (
-        points.join(roots.withColumnRenamed("node", "run"), "run", "left")
+        cells.join(roots, "run", "left")
         .groupBy(*SAME_TRIP, F.coalesce("root", "run").alias("group"))
         .agg(
-            from_micros(F.min("pickup")).alias("first_pickup"),
-            from_micros(F.max("pickup")).alias("last_pickup"),
-            from_micros(F.min("dropoff")).alias("first_dropoff"),
-            F.sum("count").alias("records"),
+            from_micros(F.min("times.min_pickup")).alias("first_pickup"),
+            from_micros(F.max("times.max_pickup")).alias("last_pickup"),
+            from_micros(F.min("times.min_dropoff")).alias("first_dropoff"),
+            F.sum("records").alias("records"),
         )
         .where("records > 1")
         .drop("group")
     )
 
 
-def _points(trips: DataFrame) -> DataFrame:
-    """Comparable records with their times in microseconds, exact copies reduced to a `count`."""
+def _on_grid(trips: DataFrame, tolerance: int) -> DataFrame:
+    """The records that can be compared, with their times in microseconds and their cell."""
     return (
         trips.dropna(subset=["vendor_id", *ROUTE])
         .where(is_finite("trip_distance") & is_finite("total_amount"))
-        .groupBy(*SAME_TRIP, to_micros(PICKUP).alias("pickup"), to_micros(DROPOFF).alias("dropoff"))
-        .count()
+        .select(*SAME_TRIP, to_micros(PICKUP).alias("pickup"), to_micros(DROPOFF).alias("dropoff"))
+        .withColumns({f"{end}_cell": round_down(F.col(end), tolerance) for end in _ENDS})
     )
 
 
-def _in_runs(points: DataFrame, tolerance: int) -> DataFrame:
-    """The points that may be in a group, each with its cell and the id of its `run`."""
+def _cells(records: DataFrame) -> DataFrame:
+    """Each cell's `records`, and as `times` their extremes and how its first and last one end."""
+    times = F.struct(
+        *(F.min(end).alias(f"min_{end}") for end in _ENDS),
+        *(F.max(end).alias(f"max_{end}") for end in _ENDS),
+        F.min_by("dropoff", "pickup").alias("dropoff_of_first"),
+        F.max_by("dropoff", "pickup").alias("dropoff_of_last"),
+    )
+    return records.groupBy(*_CELL).agg(F.count("*").alias("records"), times.alias("times"))
+
+
+def _in_runs(cells: DataFrame, tolerance: int) -> DataFrame:
+    """The cells that may be in a group, each with the id of its `run`."""
     span = _CELLS_PER_STRETCH * tolerance
     cell, stretch = F.col("pickup_cell"), F.col("stretch")
-    in_order = Window.partitionBy(*SAME_TRIP, "stretch").orderBy(*_CELL, "pickup", "dropoff")
-    # The first and last point of a stretch must reckon with a neighbour right beyond its edge.
+    in_order = Window.partitionBy(*SAME_TRIP, "stretch").orderBy("pickup_cell", "dropoff_cell")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The first and last cell of a stretch must reckon with a neighbour right beyond its edge.
     since_previous = cell - F.coalesce(F.lag(cell).over(in_order), stretch - tolerance)
     until_next = F.coalesce(F.lead(cell).over(in_order), stretch + span) - cell
-    shifts = (F.abs(F.col(end) - F.lag(end).over(in_order)) for end in ("pickup", "dropoff"))
-    places = {
-        "stretch": round_down(F.col("pickup"), span),
-        "pickup_cell": round_down(F.col("pickup"), tolerance),
-        "dropoff_cell": round_down(F.col("dropoff"), tolerance),
+    surroundings = {
+        "previous": F.lag("times").over(in_order),
+        "nearest": F.least(since_previous, until_next),
     }
-    neighbours = {"shift": F.greatest(*shifts), "nearest": F.least(since_previous, until_next)}
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    continues_run = _surely_linked(F.col("previous"), F.col("times"), tolerance)
     return (
-        points.withColumns(places)
-        .withColumns(neighbours)
-        .where((F.col("count") > 1) | (F.col("nearest") <= tolerance))
-        .withColumn("head", F.expr(f"IF(shift <= {tolerance}, NULL, monotonically_increasing_id())"))
+        cells.withColumn("stretch", round_down(cell, span))
+        .withColumns(surroundings)
+        .where((F.col("records") > 1) | (F.col("nearest") <= tolerance))
+        .withColumn("head", F.when(continues_run, None).otherwise(F.monotonically_increasing_id()))
         .withColumn("run", F.last("head", ignorenulls=True).over(so_far))
-        .select(*SAME_TRIP, *_CELL, "pickup", "dropoff", "count", "run")
+        .select(*_CELL, "records", "times", "run")
     )
 
 
-def _links_between_runs(points: DataFrame, tolerance: int) -> DataFrame:
-    """Enough links to connect what all links connect.
+def _close_neighbours(cells: DataFrame, tolerance: int) -> DataFrame:
+    """Each cell with those later neighbours, in a `partner` run, that it may be linked to.
 
-    A cell lies in one run, so one link to it is as good as many. A point visits a neighbouring
-    cell in a sweep by falling pickup. By then the sweep has passed exactly the residents whose
-    pickup is near enough, and if any of those has a dropoff that is near enough too, the one with
-    the latest or the earliest dropoff has.
+    The neighbour lies `across` later in pickup and `up` in dropoff. A link may already be `sure`.
     """
-    roles = [
-        "(0L, 0L, false)",
-        *(f"({across * tolerance}L, {up * tolerance}L, true)" for across, up in _SEARCHED_CELLS),
-    ]
-    sweep = (
-        Window.partitionBy(*SAME_TRIP, *_CELL)
-        .orderBy(F.desc("position"), "visits")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = ", ".join(f"({x * tolerance}L, {y * tolerance}L)" for x, y in _LATER_NEIGHBOURS)
+    reached_from = cells.selectExpr(
+        *_CELL, "times AS later", "run AS partner", f"inline(array({steps})) AS (across, up)"
+    ).withColumns(_moved(-1))
+    times, later = F.col("times"), F.col("later")
+    return (
+        cells.join(reached_from, _CELL)
+        .where("run <> partner")
+        .where(F.greatest(*(_least_gap(times, later, end) for end in _ENDS)) <= tolerance)
+        .withColumn("sure", _surely_linked(times, later, tolerance))
+        .select(*_CELL, "across", "up", "run", "partner", "sure")
     )
-    place = {
-        "pickup_cell": F.expr("pickup_cell + across"),
-        "dropoff_cell": F.expr("dropoff_cell + up"),
-        "position": F.expr(f"IF(visits, pickup - {tolerance}, pickup)"),
-    }
-    resident_dropoff = F.expr("IF(visits, NULL, dropoff)")
-    passed = {
-        "latest": F.max(resident_dropoff).over(sweep),
-        "earliest": F.min(resident_dropoff).over(sweep),
-        "partner": F.max(F.expr("IF(visits, NULL, run)")).over(sweep),
-    }
+
+
+def _linked_by_records(doubtful: DataFrame, records: DataFrame, tolerance: int) -> DataFrame:
+    """Those pairs of diagonal neighbours that have two records within the tolerance.
+
+    Move the later cell's records towards the earlier cell by the tolerance, in both times. A link
+    is then a record of the earlier cell that is at least as far along, in both, as a moved one. A
+    sweep by falling pickup finds it, first within each slice and then from slice to slice.
+    """
+    pairs = doubtful.withColumn("pair", F.struct(*_CELL, "up", "run", "partner"))
+    later_cells = pairs.withColumns({**_moved(1), "shift": F.lit(tolerance)})
+    both_cells = pairs.withColumn("shift", F.lit(0)).unionByName(later_cells)
+    height = F.expr("IF(pair.up > 0, dropoff, -dropoff) - shift")
+    in_slice = Window.partitionBy("pair", "slice").orderBy(F.desc("position"))
+    slices = Window.partitionBy("pair").orderBy(F.desc("slice"))
+    later_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        points.selectExpr("*", f"inline(array({', '.join(roles)})) AS (across, up, visits)")
-        .withColumns(place)
-        .withColumns(passed)
-        .where(f"visits AND least(abs(latest - dropoff), abs(earliest - dropoff)) <= {tolerance}")
-        .select("run", "partner")
+        lookup(records, both_cells.select(*_CELL, "pair", "shift"), _CELL, "inner")
+        .groupBy("pair", F.expr("pickup - shift AS position"))
+        .agg(
+            F.max(F.when(F.col("shift") == 0, height)).alias("reached"),
+            F.min(F.when(F.col("shift") > 0, height)).alias("needed"),
+        )
+        .withColumn("slice", round_down(F.col("position"), _SLICE))
+        .withColumn("linked", F.max("reached").over(in_slice) >= F.col("needed"))
+        .groupBy("pair", "slice")
+        .agg(F.max("reached"), F.min("needed"), F.bool_or("linked"))
+        .toDF("pair", "slice", "reached", "needed", "linked")
+        .withColumn("reached", F.max("reached").over(later_slices))
+        .where("linked OR reached >= needed")
+        .select("pair.run", "pair.partner")
+    )
+
+
+def _surely_linked(earlier: Column, later: Column, tolerance: int) -> Column:
+    """Whether the `times` of two cells prove a link. If not, there may still be one."""
+    last_to_first = F.greatest(
+        F.abs(later.min_pickup - earlier.max_pickup),
+        F.abs(later.dropoff_of_first - earlier.dropoff_of_last),
+    )
+    # Where all their records are close in one time, the closest two in the other time are linked.
+    by_extremes = (
+        F.greatest(_widest_gap(earlier, later, one), _least_gap(earlier, later, other))
+        for one, other in (_ENDS, _ENDS[::-1])
     )
+    return F.least(last_to_first, *by_extremes) <= tolerance
+
+
+def _least_gap(a: Column, b: Column, end: str) -> Column:
+    return F.greatest(a[f"min_{end}"] - b[f"max_{end}"], b[f"min_{end}"] - a[f"max_{end}"])
+
+
+def _widest_gap(a: Column, b: Column, end: str) -> Column:
+    return F.greatest(a[f"max_{end}"] - b[f"min_{end}"], b[f"max_{end}"] - a[f"min_{end}"])
+
+
+def _moved(direction: int) -> dict[str, Column]:
+    """A cell's place after the step `across` and `up`, taken forwards or backwards."""
+    return {
+        "pickup_cell": F.col("pickup_cell") + direction * F.col("across"),
+        "dropoff_cell": F.col("dropoff_cell") + direction * F.col("up"),
+    }

@@ -132,3 +132,22 @@ def test_linked_groups_are_those_that_comparing_all_pairs_finds(spark):
     maker.shuffle(rows)
     found = link_resent_trips(frame(spark, rows + never_linked))
     assert_same_rows(found, linked_by_comparing_all_pairs(rows))
+
+
+def test_links_that_only_the_records_of_two_diagonal_cells_can_decide(spark):
+    maker, start = random.Random(13), at("2026-01-05 08:00")
+
+    def record(vendor: int, pickup_cell: int, dropoff_cell: int) -> dict:
+        pickup, dropoff = (
+            timedelta(seconds=30 * cell + maker.randrange(0, 30, 6), microseconds=maker.randrange(2))
+            for cell in (pickup_cell, dropoff_cell)
+        )
+        return trip(vendor_id=vendor) | {PICKUP: start + pickup, DROPOFF: start + dropoff}
+
+    rows = [
+        record(vendor, *cell)
+        for vendor in range(300)
+        for cell in ((0, 50), (1, 51 if vendor % 2 else 49))
+        for _ in range(maker.choice((1, 2, 3)))
+    ]
+    assert_same_rows(link_resent_trips(frame(spark, rows)), linked_by_comparing_all_pairs(rows))
