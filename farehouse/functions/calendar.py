@@ -53,7 +53,11 @@ def month_of_file_name(name: Column | str) -> Column:
     return F.regexp_extract(name, rf"\A{FILE_NAME_PATTERN}\z", 1).try_cast("date")
 
 
-def month_of_scanned_file() -> Column:
-    """The month in the name of the monthly file, or folder of parts, that a row is read from."""
-    after_prefix = F.substring_index("_metadata.file_path", f"/{FILE_NAME_PREFIX}", -1)
-    return F.substring(after_prefix, 1, len("YYYY-MM")).cast("date")
+def month_of_scanned_file(folder_uri: str) -> Column:
+    """The month in the name of the monthly file in this folder that a row is read from.
+
+    It is cut from a fixed place in the path, since searching the path would double a scan's cost.
+    """
+    start = len(f"{folder_uri}/{FILE_NAME_PREFIX}".encode()) + 1
+    month = F.substring(F.col("_metadata.file_path").cast("binary"), start, len("YYYY-MM"))
+    return month.cast("string").cast("date")

@@ -48,7 +48,7 @@ class AdditiveModel:
         if not self.coefficients:
             return F.lit(None).cast("double")
         parts = (
-            double_array(weights)[F.expr(term.level_sql)] * F.expr(term.value)
+            F.get(double_array(weights), F.expr(term.level_sql)) * F.expr(term.value)
             for term, weights in zip(self.terms, self.coefficients, strict=True)
         )
         return reduce(operator.add, parts)

@@ -12,7 +12,7 @@ from farehouse.concurrency import side_by_side
 from farehouse.functions.clock import trip_minutes
 from farehouse.functions.money import is_finite
 from farehouse.models import plausible
-from farehouse.models.additive import AdditiveModel, Term, fit_additive
+from farehouse.models.additive import Term, double_array, fit_additive
 from farehouse.models.predictions import CODE_LEVELS, fit_duration, with_predicted_minutes
 from farehouse.operators.lookup import lookup
 from farehouse.quality.trips import total_gap
@@ -64,7 +64,7 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
 
 
 def _with_deviations(trips: DataFrame) -> DataFrame:
-    """Add a column for each comparison, on a logarithmic or a relative scale."""
+    """Add the tariff's `level`, and each comparison on a logarithmic or a relative scale."""
     measured = plausible.measured_trips(trips)
     routes, durations, fares = side_by_side(
         trips.sparkSession,
@@ -86,7 +86,7 @@ def _with_deviations(trips: DataFrame) -> DataFrame:
     }
     return (
         lookup(trips, routes, ROUTE)
-        .withColumn("minutes", trip_minutes())
+        .withColumns({"minutes": trip_minutes(), "level": F.expr(_TARIFF.level_sql)})
         .transform(with_predicted_minutes, durations)
         .withColumn("usual_fare", usual_fare)
         .withColumns(deviations)
@@ -102,7 +102,7 @@ def _in_ordinary_spreads(compared: DataFrame) -> dict[str, Column]:
         known = {t.level: t.spread for t in tariffs if t.trips >= _MIN_TARIFF_TRIPS}
         common = max(((t.trips, t.spread) for t in tariffs), default=(0, _MIN_SPREAD))[1]
         factors = [1 / known.get(level, common) for level in range(_TARIFF.size)]
-        return AdditiveModel([replace(_TARIFF, value=signal)], [factors]).predict()
+        return F.col(signal) * F.get(double_array(factors), "level")
 
     return {signal: scaled(signal) for signal in _SIGNALS}
 
@@ -116,8 +116,7 @@ def _ordinary_spreads(compared: DataFrame) -> DataFrame:
     steps = (F.log(spreads) - math.log(_MIN_SPREAD)) / math.log(_BIN_RATIO)
     histogram = Window.partitionBy("level", "signal")
     return (
-        compared.withColumn("level", F.expr(_TARIFF.level_sql))
-        .unpivot("level", list(_SIGNALS), "signal", "deviation")
+        compared.unpivot("level", list(_SIGNALS), "signal", "deviation")
         .withColumn("bin", F.when(is_finite("deviation"), F.rint(steps).cast("int")))
         .groupBy("level", "signal", "bin")
         .agg(F.count("bin").alias("count"))

@@ -112,17 +112,17 @@ def recluster_by_pickup(warehouse: Warehouse, trips: DataFrame | None = None) ->
     """Replace the copy of the fact, or of `trips`, that is partitioned by pickup month.
 
     A date query on it finds late trips without opening other batches. Every file is sorted by day,
-    vendor and payment type, so Parquet statistics skip most of it. Spark gathers a month's stray
-    trips into one file, and splits a large month over as many tasks as it needs.
+    vendor and payment type, so Parquet statistics skip most of it. Spark brings each day's trips
+    together, and splits a large day over as many tasks as it needs.
     """
     columns = {**schema.TRIPS, "pickup_date": "date", "pickup_month": "int"}
     copy = warehouse.table(MonthlyTable, "dds", "trips_by_pickup_month", columns)
     rows = (warehouse.fact.read() if trips is None else trips).withColumns(
         {"pickup_date": day_of(schema.PICKUP), "pickup_month": month_id(schema.PICKUP)}
     )
-    by_month = rows.hint("rebalance", "pickup_month")
+    by_day = rows.hint("rebalance", "pickup_date")
     with keeping_row_order(rows.sparkSession):
-        copy.replace_all(by_month.sortWithinPartitions(*_PICKUP_ORDER))
+        copy.replace_all(by_day.sortWithinPartitions(*_PICKUP_ORDER))
     return copy
 
 

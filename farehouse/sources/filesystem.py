@@ -51,6 +51,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """An absolute path as Spark reports it, with spaces and the like escaped."""
+        return self._path(path).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -80,7 +80,7 @@ class MonthlyFiles:
         scans = []
         for layout, group in alike.items():
             rows = self.spark.read.schema(layout).parquet(*map(self.path, group))
-            scans.append(Scan(group, rows.withColumn("file_month", month_of_scanned_file())))
+            scans.append(Scan(group, self._with_file_month(rows)))
         return scans
 
     def read_declared(self, months: Months | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ class MonthlyFiles:
         """Files as they appear, under the declared raw schema and with `file_month`."""
         pattern = f"{self.root}/{FILE_NAME_GLOB}"
         rows = read_file_stream(self.spark, pattern, schema.RAW, max_files_per_trigger)
-        return rows.withColumn("file_month", month_of_scanned_file())
+        return self._with_file_month(rows)
 
     def add_months(self, rows: DataFrame) -> None:
         """Lay out rows as one new file per `file_month`, in a single pass without a shuffle."""
@@ -143,6 +143,9 @@ class MonthlyFiles:
             for month, part in parts.items():
                 self.files.put_in_place(part, self.path(month))
 
+    def _with_file_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("file_month", month_of_scanned_file(self.files.uri(self.root)))
+
     def _schema_of(self, month: MonthLike) -> StructType:
         """Spark infers a schema in a job of its own, so it is asked only once for each layout."""
         file = self.files.any_file(self.path(month)) if self.has(month) else None
