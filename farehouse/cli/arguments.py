@@ -51,7 +51,7 @@ ARGUMENTS: Mapping[str, Mapping] = {
     "--restate": {"action": "store_true", "help": "also merge batches that were merged before"},
     "--clear-first": {"action": "store_true", "help": "delete each pickup month before appending"},
     "--keep": {"type": int, "default": 6, "help": "how many calendar months to keep"},
-    "--grace-hours": {"type": float, "default": 24, "help": "how long replaced editions stay"},
+    "--grace-hours": {"type": float, "default": 24, "help": "the longest that a reader runs"},
     "--max-files": {"type": int, "help": "the most files to take into one micro-batch"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
 }

@@ -119,11 +119,11 @@ def _roll_back(call: Call) -> None:
     print("release", releases.commit(releases.numbered(call.args.release)))
 
 
-@_command("retire-editions", *_WAREHOUSE, "--grace-hours")
-def _retire_editions(call: Call) -> None:
-    """Drop the released editions that were replaced so long ago that no reader holds them."""
-    for edition in Releases(call.warehouse).retire(timedelta(hours=call.args.grace_hours)):
-        print("retired", edition)
+@_command("unused-editions", *_WAREHOUSE, "--grace-hours")
+def _unused_editions(call: Call) -> None:
+    """List the folders of editions that were replaced so long ago that no reader holds them."""
+    for folder in Releases(call.warehouse).unused_folders(timedelta(hours=call.args.grace_hours)):
+        print(folder)
 
 
 @_command("run-month", "month", *_WAREHOUSE, "--landing", "--run-id", "--gate", "--audit")

@@ -49,7 +49,7 @@ class Release:
     def _read(
         self, table: PartitionedTable[str], columns: schema.Columns, months: Months | None
     ) -> DataFrame:
-        """Folders are named outright, so that a retired edition is an error and not a gap."""
+        """Folders are named outright, so that a removed edition is an error and not a gap."""
         wanted = self.editions if months is None else as_months(months)
         folders = [table.folder(self.editions[m]) for m in wanted if m in self.editions]
         if not folders:
@@ -102,7 +102,7 @@ class Releases:
     def commit(self, release: Release) -> int:
         """Make these editions current, and return the number of the new release.
 
-        Committing an earlier release rolls its months back, unless an edition has been retired.
+        Committing an earlier release rolls its months back, if their editions are still stored.
         """
         for edition, table in product(release.editions.values(), (self.fact, self.mart)):
             if not table.files.exists(table.folder(edition)):
@@ -112,10 +112,11 @@ class Releases:
         self.log.append_atomically(local_frame(self.warehouse.spark, rows, _ENTRY))
         return number
 
-    def retire(self, grace: timedelta = timedelta(days=1)) -> list[str]:
-        """Drop, and return, the editions that were replaced or abandoned more than `grace` ago.
+    def unused_folders(self, grace: timedelta = timedelta(days=1)) -> list[str]:
+        """The folders of the editions that were replaced or abandoned more than `grace` ago.
 
-        Choose it longer than any reader holds a release and any swap takes.
+        With a grace longer than any reader holds a release and any swap takes, they are safe to
+        archive or remove. That is left to whoever decides how far back a roll-back must reach.
         """
         cutoff = datetime.now(UTC).replace(tzinfo=None) - grace
         entries = self.log.read()
@@ -124,11 +125,12 @@ class Releases:
             *_latest_editions(entries.where(~recent)).values(),
             *(row.edition for row in entries.where(recent).select("edition").collect()),
         }
-        stored = {*self.fact.partitions(), *self.mart.partitions()}
-        retired = sorted(name for name in stored - in_use if name < f"{cutoff:{_STAMP_FORMAT}}")
-        self.fact.drop(retired)
-        self.mart.drop(retired)
-        return retired
+        return [
+            table.folder(edition)
+            for table in (self.fact, self.mart)
+            for edition in table.partitions()
+            if edition not in in_use and edition < f"{cutoff:{_STAMP_FORMAT}}"
+        ]
 
 
 def _latest_editions(entries: DataFrame) -> dict[Month, str]:

@@ -51,6 +51,11 @@ def month_id(day: str) -> str:
     return f"CAST(year({day}) * 100 + month({day}) AS INTEGER)"
 
 
+def days_of(month: str) -> str:
+    """One row for each day of the month that starts on this day."""
+    return f"CAST(unnest(generate_series({month}, last_day({month}), INTERVAL 1 DAY)) AS DATE)"
+
+
 def warehouse_rows(raw: str) -> str:
     """The valid trips of a relation of raw rows, under warehouse names and with lineage."""
     renamed = ", ".join(f"{c} AS {schema.WAREHOUSE_NAMES.get(c, c)}" for c in schema.RAW)

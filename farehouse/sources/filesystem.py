@@ -15,9 +15,6 @@ from farehouse.errors import StorageError
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# Writer options for output that is later recognised as complete by its marker.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 @dataclass(frozen=True)
 class Entry:

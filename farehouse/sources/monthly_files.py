@@ -6,6 +6,7 @@ the same name. A folder counts only once it holds a success marker.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from farehouse.sources.file_streams import read_file_stream
 from farehouse.sources.filesystem import SUCCESS_MARKER, FileSystem
 from farehouse.sources.tables import sql_string
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -124,6 +127,7 @@ class MonthlyFiles:
             _write_empty(rows, folder, codec)
         for folder in folders:
             self.files.touch(f"{folder}/{SUCCESS_MARKER}")
+            log.info("wrote %s", folder)
 
     def write_plain_files(self, rows: DataFrame, months: Months, codec: str = "snappy") -> None:
         """Like `write`, but each month becomes exactly one plain file.
@@ -142,6 +146,7 @@ class MonthlyFiles:
             parts = {month: self._only_part(folder) for month, folder in folders.items()}
             for month, part in parts.items():
                 self.files.put_in_place(part, self.path(month))
+                log.info("wrote %s", self.path(month))
 
     def _with_file_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("file_month", month_of_scanned_file(self.files.uri(self.root)))

@@ -7,6 +7,7 @@ so the same warehouse works with a shared metastore and with none.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
 from datetime import date
@@ -23,6 +24,8 @@ from farehouse.schema import Columns
 from farehouse.session import empty_frame, keeping_row_order
 from farehouse.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 Key = TypeVar("Key")
 
 # Columns that hold the time of writing unless the writer gives a value.
@@ -57,7 +60,7 @@ class Table:
             self._register()
 
     def read(self) -> DataFrame:
-        """The rows stored now, including those that other sessions wrote."""
+        """The rows stored now, also where another session has rewritten the files."""
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -118,6 +121,7 @@ class Table:
         options = {key.lower(): value for key, value in found.get("storage_properties", {}).items()}
         if (
             self.location not in (found.get("location"), unquote(found.get("location", "")))
+            or [column["name"] for column in found["columns"]] != list(self.columns)
             or found.get("partition_columns", [None]) != [self.partition_by]
             or options.get("partitionoverwritemode") != "dynamic"
         ):
@@ -180,7 +184,9 @@ class PartitionedTable(Table, Generic[Key]):
 
     def replace(self, rows: DataFrame, keys: Iterable[Key]) -> None:
         """Make `rows` the whole content of these partitions; one that gets no row ends empty."""
-        self.clear(self._overwrite_and_find_unwritten(rows, keys))
+        if keys := list(keys):
+            self.clear(self._overwrite_and_find_unwritten(rows, keys))
+            log.info("%s: replaced %s", self.name, ", ".join(map(str, keys)))
 
     def replace_all(self, rows: DataFrame) -> None:
         self.drop(self._overwrite_and_find_unwritten(rows, self.partitions()))

@@ -1,4 +1,9 @@
-"""Writes for micro-batches that have the same effect however often a crash makes them repeat."""
+"""Writes for micro-batches that have the same effect however often a crash makes them repeat.
+
+A micro-batch's output is first written ahead to a `work` folder, and a receipt with its number is
+left there. A repeat finds the receipt and only finishes what follows. The next micro-batch reuses
+the folder, so a stream leaves nothing behind however long it runs.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from farehouse.functions.identity import same_values
 from farehouse.schema import ddl
-from farehouse.sources.filesystem import MARK_SUCCESS
 from farehouse.sources.tables import PartitionedTable
 
 
@@ -25,14 +29,12 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 def append_once(table: PartitionedTable, rows: DataFrame, work: str, batch_id: int) -> None:
     """Append a micro-batch to an ordinary table exactly once.
 
-    The rows are written to a folder of their own under `work`, and its files are then moved into
-    the table. The folder's success marker stays behind as a receipt, so a repeat writes nothing and
-    moves only the files that are still there.
+    The files written ahead are moved into the table, so a repeat moves just those still left.
     """
-    files, folder = table.files, f"{work}/{batch_id}"
-    if not files.is_finished(folder):
-        _write_ahead(table, rows, folder)
-    written = {table.key_of(entry.name): entry.path for entry in files.entries(folder)}
+    files = table.files
+    if not files.exists(_receipt(work, batch_id)):
+        _write_ahead(table, rows, work, batch_id)
+    written = {table.key_of(entry.name): entry.path for entry in files.entries(work)}
     table.ensure(written)
     for key, source in written.items():
         for part in list(files.entries(source)):
@@ -44,11 +46,10 @@ def upsert(
 ) -> None:
     """Store the changed rows in place of those with the same keys, null being equal to null.
 
-    Only the partitions with a change are rewritten. Their new content is kept under `work` first,
-    so that a crash in the middle of the exchange cannot lose the rows that did not change.
+    Only the partitions with a change are rewritten. Their whole new content is written ahead, so
+    that a crash in the middle of the exchange cannot lose the rows that did not change.
     """
-    files, receipt = table.files, f"{work}/_batch-{batch_id}"
-    if files.exists(receipt):
+    if table.files.exists(_receipt(work, batch_id)):
         # A repeated micro-batch must still be computed, or Spark does not commit its state.
         changes.write.format("noop").mode("append").save()
     else:
@@ -56,13 +57,15 @@ def upsert(
             stored = table.read(table.keys_in(changed)).alias("old")
             kept = stored.join(changed.alias("new"), same_values("old", "new", keys), "left_anti")
             merged = kept.unionByName(changed).hint("rebalance", table.partition_by)
-            _write_ahead(table, merged, work)
-        files.touch(receipt)
+            _write_ahead(table, merged, work, batch_id)
     table.overwrite(table.spark.read.schema(ddl(table.columns)).parquet(work))
 
 
-def _write_ahead(table: PartitionedTable, rows: DataFrame, folder: str) -> None:
-    writer = table.arrange(rows).write.mode("overwrite").options(**MARK_SUCCESS)
-    writer.options(compression="snappy", partitionOverwriteMode="static").parquet(
-        folder, partitionBy=table.partition_by
-    )
+def _write_ahead(table: PartitionedTable, rows: DataFrame, work: str, batch_id: int) -> None:
+    writer = table.arrange(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(work, partitionBy=table.partition_by, compression="snappy")
+    table.files.touch(_receipt(work, batch_id))
+
+
+def _receipt(work: str, batch_id: int) -> str:
+    return f"{work}/_batch-{batch_id}"

@@ -94,7 +94,7 @@ def test_streamed_pieces_are_released_and_rolled_back(run, warehouse, tmp_path):
         assert run("stream-pieces WAREHOUSE INBOX --max-files 1")[0] == 0
         assert f"release {number}" in run("release 2026-01 WAREHOUSE")[1]
     assert "release 3" in run("roll-back 1 WAREHOUSE")[1]
-    assert run("retire-editions WAREHOUSE --grace-hours 0")[1].count("retired") == 1
+    assert run("unused-editions WAREHOUSE --grace-hours 0")[1].count("/edition=") == 2
     assert Releases(warehouse).current().fact().count() == 1
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from farehouse.sources.dimensions import (
     standard_payment_types,
     standard_vendors,
 )
-from tests.builders import DEC, FEB, JAN, MAR, data_files, day, frame, trip
+from tests.builders import DEC, FEB, JAN, MAR, data_files, day, frame, local_path, trip
 from tests.comparing import assert_same_rows
 from tests.stopping import stopping_at
 
@@ -160,12 +161,15 @@ def test_readers_see_the_old_month_or_the_new_one_in_both_tables(spark, warehous
         assert releases.current() == old
 
     releases.swap(corrected, [JAN, MAR])
-    assert releases.retire() == []
+    assert releases.unused_folders() == []
     assert (seen(old), seen(releases.current())) == ((9, 9), (3, 3))
 
     assert releases.numbered(1) == old
     assert releases.commit(old) == 3
-    assert len(releases.retire(grace=timedelta(0))) == 5
+    unused = [local_path(folder) for folder in releases.unused_folders(grace=timedelta(0))]
+    assert len({folder.name for folder in unused}) == 5
+    for folder in unused:
+        shutil.rmtree(folder)
     assert seen(releases.current()) == (10, 10)
     with pytest.raises(StorageError, match="no longer stored"):
         releases.commit(releases.numbered(2))

@@ -23,17 +23,14 @@ KINDS = ("awkward", "empty", "sample")
 WITHOUT_STATEMENT = {
     "approx_amount_quantiles",
     "approx_distinct_trips",
-    "clip_fare_outliers",
     "cluster_zone_profiles",
     "compact_streamed_months",
     "create_warehouse",
     "fit_fare_model",
-    "forecast_daily_revenue",
     "predict_tip_amount",
     "predict_trip_duration",
     "score_unusual_trips",
     "stratified_audit_sample",
-    "zone_flow_rank",
 }
 
 
