@@ -27,9 +27,18 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
+    _describe_queries(commands.choices["query"])
     return parser
 
 
+def _describe_queries(parser: argparse.ArgumentParser) -> None:
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(query).splitlines()[0]}"
+        for name, query in all_queries().items()
+    )
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in `spark` or in a new session, and return the exit status."""
     args = build_parser().parse_args(argv)

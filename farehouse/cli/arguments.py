@@ -26,7 +26,7 @@ ARGUMENTS: Mapping[str, Mapping] = {
     "release": {"type": int, "help": "the number that the release command printed"},
     "live_report": {"choices": LIVE_REPORTS},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
-    "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": all_queries(), "metavar": "query", "help": "one of those listed below"},
     "--warehouse": {"required": True, "help": "the warehouse's storage root"},
     "--prefix": {"default": "", "help": "put in front of the warehouse's namespaces"},
     "--mart-by": {

@@ -18,6 +18,7 @@ from farehouse.plans.labels import update_labels
 from farehouse.plans.merged_mart import MergedMart
 from farehouse.plans.releases import Releases
 from farehouse.plans.transfer import extract_fact, transfer_mart
+from farehouse.quality.editions import diff_deliveries, restated_days
 from farehouse.quality.layers import reconcile_layers, reconcile_mart
 from farehouse.quality.layouts import check_layouts
 from farehouse.quality.repeats import TripSketches
@@ -27,6 +28,7 @@ from farehouse.queries.sandbox import forget_sandboxes
 from farehouse.sources.database import Database
 from farehouse.sources.file_streams import read_file_stream
 from farehouse.sources.monthly_files import MonthlyFiles
+from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import Table
 from farehouse.streaming.loads import apply_corrections, files_not_loaded, ingest_files, stage_trips
 
@@ -171,12 +173,18 @@ def _load_changed(call: Call) -> None:
     _show(loads.load_changed_files(call.warehouse, call.landing, call.run_id).orderBy("file_name"))
 
 
+@_command("preview-deliveries", "--landing", "--inbox")
+def _preview_deliveries(call: Call) -> None:
+    """Show the rows and the daily totals that corrected files would change, writing nothing."""
+    raw, corrected = call.landing.read_declared(), _deliveries(call)
+    _show(diff_deliveries(raw, corrected).orderBy("file_month", "delivered_at"))
+    _show(restated_days(raw, corrected).orderBy("pickup_date", "vendor_id"))
+
+
 @_command("apply-deliveries", *_WAREHOUSE, "--inbox")
 def _apply_deliveries(call: Call) -> None:
     """Apply corrected files, whose rows carry file_month and delivered_at."""
-    reader = call.spark.read.schema(schema.ddl(schema.DELIVERY))
-    rows = reader.parquet(call.args.inbox, recursiveFileLookup=True)
-    for delivery, outcome in deliveries.apply_deliveries(call.warehouse, rows).items():
+    for delivery, outcome in deliveries.apply_deliveries(call.warehouse, _deliveries(call)).items():
         print(delivery.month, delivery.run_id, outcome)
 
 
@@ -206,9 +214,11 @@ def _reconcile(call: Call) -> None:
     """Compare staging with the fact batch by batch, and the fact with the mart month by month."""
     warehouse = call.warehouse
     expected = mart.batch_revenue(warehouse, warehouse.fact.partitions())
-    batches = reconcile_layers(warehouse.staging.read(), warehouse.fact.read())
+    batches = materialize(reconcile_layers(warehouse.staging.read(), warehouse.fact.read()))
     _show(batches.orderBy("partition_date"))
     _show(reconcile_mart(warehouse.mart.read(), expected).orderBy("pickup_month"))
+    if unequal := batch_months(batches.where("status NOT IN ('ok', 'not_staged')")):
+        raise FarehouseError(f"the fact does not match staging in {', '.join(map(str, unequal))}")
 
 
 @_command("repair", *_WAREHOUSE, "--run-id")
@@ -300,18 +310,25 @@ def _report(call: Call) -> None:
     """Run a check, report or model on the warehouse or on the raw files."""
     args = call.args
     landing = MonthlyFiles(call.spark, args.raw) if args.raw else None
-    _deliver(REPORTS[args.report](Installation(call.warehouse, landing, args.only)), args.output)
+    result = REPORTS[args.report](Installation(call.warehouse, landing, args.only))
+    _write_or_show(result, args.output)
 
 
 @_command("query", "query", "--snapshot", "--output")
 def _query(call: Call) -> None:
     """Run a check, report or model on a snapshot, or rehearse a job on it."""
     try:
-        _deliver(all_queries()[call.args.query](call.spark, call.args.snapshot), call.args.output)
+        result = all_queries()[call.args.query](call.spark, call.args.snapshot)
+        _write_or_show(result, call.args.output)
     finally:
         forget_sandboxes(call.spark)
 
 
+def _deliveries(call: Call) -> DataFrame:
+    reader = call.spark.read.schema(schema.ddl(schema.DELIVERY))
+    return reader.parquet(call.args.inbox, recursiveFileLookup=True)
+
+
 def _pieces(call: Call) -> DataFrame:
     return read_file_stream(call.spark, call.args.inbox, max_files_per_trigger=call.args.max_files)
 
@@ -321,7 +338,7 @@ def _print_months(results: Mapping[Month, str]) -> None:
         print(month, result)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _write_or_show(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.concurrency import side_by_side
 from farehouse.months import Month
 from farehouse.operators.batches import batch_months, select_batches
+from farehouse.operators.validation import valid_trips
 from farehouse.plans import audit, loads
 from farehouse.plans.deliveries import apply_deliveries
 from farehouse.plans.loads import Layers
@@ -101,9 +102,10 @@ BACKFILL_MIXED_LAYOUTS_SQL = f"""
 
 def reload_corrected_months(spark: SparkSession, snapshot: str) -> DataFrame:
     """The mart after the raw files are loaded and every re-delivery is applied, oldest first."""
-    sandbox = Sandbox(spark, snapshot).restore("trips_raw", *DIMENSIONS)
-    warehouse, landing = sandbox.warehouse, sandbox.landing
-    loads.load_files(warehouse, landing, landing.months(), "first_edition", layers=Layers.ALL)
+    sandbox = Sandbox(spark, snapshot).restore(*DIMENSIONS)
+    warehouse, raw = sandbox.warehouse, sandbox.table("trips_raw")
+    usable = batch_months(valid_trips(raw), "file_month")
+    loads.load_batches(warehouse, raw, dict.fromkeys(usable, "first_edition"), Layers.ALL)
     apply_deliveries(warehouse, sandbox.table("trips_resent"))
     return sandbox.mart_by_batch()
 

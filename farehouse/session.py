@@ -3,30 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.schema import Columns, ddl
 
-_OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
-
 # No result depends on these. They only make the jobs cheaper.
 RECOMMENDED_SETTINGS: Mapping[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A load task writes to one or two months, so it need not sort its rows by month first.
-    _OPEN_FILES_PER_TASK: "4",
-    # Recording a call site for every expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load task keeps a file open for each of its few months, instead of sorting all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # This belongs with the setting above: it leaves rows that are already sorted in their order.
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
+    # Trips compress well, so a few megabytes of them are already worth sharing among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Recording a call site for every expression slows down building wide plans. Fixed at the start.
+_NO_CALL_SITES = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The master and storage come from the launcher."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    """A session with these settings, and with the recommended ones that nobody has set otherwise.
+
+    The master and the storage come from the launcher.
+    """
+    options = {**_NO_CALL_SITES, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    given = spark.conf.getAll
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if key not in given:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -45,11 +56,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, old)
 
 
-def keeping_row_order(spark: SparkSession) -> AbstractContextManager[None]:
-    """For writing sorted rows. A task with too many files open sorts the rest by partition only."""
-    return session_settings(spark, {_OPEN_FILES_PER_TASK: "0"})
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few rows, such as one per month, as a DataFrame whose size the optimizer knows."""
     table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows])

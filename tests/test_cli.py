@@ -74,6 +74,7 @@ def test_a_check_that_stops_a_job_gives_status_1_and_says_why(run, landing):
 def test_deliveries_are_applied_from_a_folder(run, warehouse, tmp_path):
     rows = [raw_trip(MAR, delivered_at=at("2026-05-01"))]
     write_file(tmp_path / "inbox" / "march" / "part.parquet", rows, schema.DELIVERY)
+    assert "added_rows" in run("preview-deliveries LANDING INBOX")[1]
     status, output = run("apply-deliveries WAREHOUSE INBOX")
     assert status == 0 and "2026-03 delivery_2026-05-01T00:00:00 loaded" in output
     assert warehouse.fact.row_counts() == {MAR: 1}
@@ -82,7 +83,8 @@ def test_deliveries_are_applied_from_a_folder(run, warehouse, tmp_path):
 def test_a_repair_and_a_new_label_reach_the_mart(run, seeded, landing, tmp_path):
     land(landing, JAN, [raw_trip(), raw_trip(minutes=-1)])
     write_file(tmp_path / "vendors.parquet", [(1, "Renamed")], schema.VENDORS)
-    assert run("quarantine 2026-01 WAREHOUSE LANDING")[0] == run("repair WAREHOUSE")[0] == 0
+    assert run("quarantine 2026-01 WAREHOUSE LANDING")[0] == 0
+    assert (run("reconcile WAREHOUSE")[0], run("repair WAREHOUSE")[0]) == (1, 0)
     assert "2026-01 recomputed" in run(f"relabel WAREHOUSE --vendors {tmp_path}/vendors.parquet")[1]
     assert column(seeded.mart.read(), "vendor_name") == ["Renamed"]
     assert seeded.quarantine.row_counts() == {JAN: 1}

@@ -119,16 +119,18 @@ def test_compaction_keeps_every_row_and_rewrites_only_splintered_months(spark, w
 
 
 def test_the_copy_by_pickup_month_is_sorted_and_replaced_whole(spark, warehouse):
+    # More months than a task keeps files open for.
+    months = JAN.through(JAN.plus(39))
     trips = [
-        trip(FEB, f"2026-{month:02d}-{day:02d}", vendor_id=vendor, payment_type=payment)
+        trip(FEB, f"{month}-{day:02d}", vendor_id=vendor, payment_type=payment)
         for payment in (2, None, 1)
         for vendor in (2, None, 1)
         for day in (9, 3)
-        for month in range(1, 9)
+        for month in months
     ]
     maintenance.recluster_by_pickup(warehouse, frame(spark, [trip(JAN, "2009-01-01")]))
     copy = maintenance.recluster_by_pickup(warehouse, frame(spark, trips))
-    assert copy.row_counts() == dict.fromkeys(JAN.through(JAN.plus(7)), 18)
+    assert copy.row_counts() == dict.fromkeys(months, 18)
     for path in data_files(copy.location):
         rows = pq.ParquetFile(path).read().to_pylist()
         keys = [(row["pickup_date"], row["vendor_id"] or 0, row["payment_type"] or 0) for row in rows]
