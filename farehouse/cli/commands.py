@@ -26,7 +26,7 @@ from farehouse.quality.timeliness import load_status
 from farehouse.queries.catalog import all_queries
 from farehouse.queries.sandbox import forget_sandboxes
 from farehouse.sources.database import Database
-from farehouse.sources.file_streams import read_file_stream
+from farehouse.sources.file_streams import read_file_stream, read_folder
 from farehouse.sources.monthly_files import MonthlyFiles
 from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import Table
@@ -294,8 +294,7 @@ def _stream_pieces(call: Call) -> None:
 @_command("stream-deliveries", *_WAREHOUSE, "--inbox", "--every")
 def _stream_deliveries(call: Call) -> None:
     """Apply corrected files as they appear."""
-    rows = read_file_stream(call.spark, call.args.inbox, schema.DELIVERY)
-    apply_corrections(call.warehouse, rows, every=call.args.every).awaitTermination()
+    apply_corrections(call.warehouse, call.args.inbox, every=call.args.every).awaitTermination()
 
 
 @_command("stream-report", "live_report", *_WAREHOUSE, "--inbox", "--every", "--max-files")
@@ -325,8 +324,7 @@ def _query(call: Call) -> None:
 
 
 def _deliveries(call: Call) -> DataFrame:
-    reader = call.spark.read.schema(schema.ddl(schema.DELIVERY))
-    return reader.parquet(call.args.inbox, recursiveFileLookup=True)
+    return read_folder(call.spark, call.args.inbox, schema.DELIVERY)
 
 
 def _pieces(call: Call) -> DataFrame:

@@ -39,13 +39,15 @@ def pick_by_rank(
     last_pick = picks_through(F.col("rows_before") + F.col("copies"), F.col("group_rows"))
 
     def wanted_among(parts: DataFrame, *by: str) -> DataFrame:
-        """The parts that hold a wanted rank. `start` rows come before the bucket that they split."""
+        """The parts that hold a wanted rank. `start` rows come before the bucket they split."""
         in_order = Window.partitionBy(*keys, "start").orderBy(*by)
         so_far = F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         ranked = parts.withColumn("rows_before", F.col("start") + so_far - F.col("copies"))
         return ranked.where(first_pick <= last_pick)
 
-    kept = rows.selectExpr(*keys, *order, "1L AS copies", "0L AS start", "bigint(NULL) AS group_rows")
+    kept = rows.selectExpr(
+        *keys, *order, "1L AS copies", "0L AS start", "bigint(NULL) AS group_rows"
+    )
     counted_rows = F.sum("copies").over(Window.partitionBy(*keys, "start"))
     for bits in (*range(bucket_bits, 0, -_BITS_PER_SPLIT), 0):
         bucketed = kept.withColumn("bucket", F.shiftright(order[0], bits))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,7 @@ class Delivery:
 
     @property
     def run_id(self) -> str:
-        return f"delivery_{self.delivered_at.isoformat()}"
+        return f"delivery_{self.delivered_at.isoformat()}_{self.total_rows}_rows"
 
 
 def delivery_log(warehouse: Warehouse) -> Table:
@@ -50,13 +50,26 @@ def delivery_log(warehouse: Warehouse) -> Table:
 
 
 def held_deliveries(warehouse: Warehouse) -> DataFrame:
-    """`delivered_at` of the edition that each corrected `partition_date` holds."""
-    loaded = delivery_log(warehouse).read().where(F.col("outcome") == Outcome.LOADED.value)
-    return loaded.groupBy(F.col("file_month").alias("partition_date")).agg(
-        F.max("delivered_at").alias("delivered_at")
+    """`delivered_at` and `total_rows` of the edition that each corrected `partition_date` holds."""
+    return (
+        delivery_log(warehouse)
+        .read()
+        .where(F.col("outcome") == Outcome.LOADED.value)
+        .groupBy(F.col("file_month").alias("partition_date"))
+        .agg(F.max(F.struct("delivered_at", "total_rows")).alias("held"))
+        .select("partition_date", "held.*")
     )
 
 
+def select_deliveries(rows: DataFrame, keys: Iterable[tuple[date, datetime]]) -> DataFrame:
+    """The rows with these `file_month` and `delivered_at`, by a filter that skips other files."""
+    conditions = (
+        f"file_month = DATE'{month}' AND delivered_at = TIMESTAMP_NTZ'{delivered_at}'"
+        for month, delivered_at in keys
+    )
+    return rows.where(" OR ".join(conditions) or "false")
+
+
 def apply_deliveries(
     warehouse: Warehouse,
     rows: DataFrame,
@@ -68,10 +81,11 @@ def apply_deliveries(
 
     All are validated before anything is replaced. One without a valid trip is refused, and one
     that is not newer than what its month holds is skipped, so the order of calls does not matter.
+    The held delivery itself is loaded again only if more of its rows have arrived since.
     `latest_only` also skips a delivery that a later one in `rows` would replace straight away.
     """
     counted = count_valid(rows, "file_month", "delivered_at").collect()
-    held = {Month.of(batch): at for batch, at in held_deliveries(warehouse).collect()}
+    held = {Month.of(row[0]): row[1:] for row in held_deliveries(warehouse).collect()}
 
     outcomes: dict[Delivery, Outcome] = {}
     queues: dict[Month, list[Delivery]] = defaultdict(list)
@@ -81,25 +95,22 @@ def apply_deliveries(
             outcomes[delivery] = Outcome.REFUSED
             continue
         outcomes[delivery] = Outcome.SKIPPED
-        if delivery.month not in held or delivery.delivered_at > held[delivery.month]:
+        edition = delivery.delivered_at, delivery.total_rows
+        if delivery.month not in held or edition > held[delivery.month]:
             queues[delivery.month].append(delivery)
 
     # Months do not depend on each other, so the first of every queue load together, and so on.
     for wave in zip_longest(*(queue[-1:] if latest_only else queue for queue in queues.values())):
         loaded = dict.fromkeys(filter(None, wave), Outcome.LOADED)
         run_ids = {delivery.month: delivery.run_id for delivery in loaded}
-        load_batches(warehouse, _rows_of(rows, list(loaded)), run_ids, layers)
+        chosen = select_deliveries(rows, ((d.month.start, d.delivered_at) for d in loaded))
+        load_batches(warehouse, chosen.drop("delivered_at"), run_ids, layers)
         _record(warehouse, loaded)
         outcomes |= loaded
     _record(warehouse, {d: result for d, result in outcomes.items() if result != Outcome.LOADED})
     return outcomes
 
 
-def _rows_of(rows: DataFrame, deliveries: list[Delivery]) -> DataFrame:
-    keys = (f"(DATE'{d.month.start}', TIMESTAMP_NTZ'{d.delivered_at}')" for d in deliveries)
-    return rows.where(f"(file_month, delivered_at) IN ({', '.join(keys)})").drop("delivered_at")
-
-
 def _record(warehouse: Warehouse, outcomes: Mapping[Delivery, Outcome]) -> None:
     """Log the deliveries that are not logged yet, so that a repeated one keeps its first entry."""
     if not outcomes:
@@ -110,6 +121,6 @@ def _record(warehouse: Warehouse, outcomes: Mapping[Delivery, Outcome]) -> None:
     ]
     table = delivery_log(warehouse)
     new = local_frame(warehouse.spark, entries, _ENTRY).join(
-        table.read(), ["file_month", "delivered_at"], "left_anti"
+        table.read(), ["file_month", "delivered_at", "total_rows"], "left_anti"
     )
     table.append(new.coalesce(1))

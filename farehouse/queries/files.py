@@ -87,9 +87,7 @@ CHECK_FILE_LAYOUTS_SQL = f"""
                  FROM {sql.DECLARED_LEGACY} GROUP BY file_month)
         ON COLUMNS(* EXCLUDE (file_month)) INTO NAME column_name VALUE kept),
     stored_types AS (
-        SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
-                                             ELSE lower(column_type) END AS stored_type
-        FROM (DESCRIBE trips_legacy)),
+        SELECT column_name, {sql.SPARK_TYPE} AS stored_type FROM (DESCRIBE trips_legacy)),
     declared_types(column_name, declared_type) AS {sql.values(schema.RAW.items())}
     SELECT file_month, column_name, stored_type, declared_type,
            coalesce(filled, 0) AS stored_values, stored_values - coalesce(kept, 0) AS lost_values

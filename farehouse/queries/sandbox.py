@@ -32,8 +32,6 @@ from farehouse.sources.warehouse import MartLayout, Warehouse
 
 DIMENSIONS = ("dim_vendor", "dim_payment_type")
 
-Follower = Callable[[DataFrame], StreamingQuery]
-
 _MIN_PIECES = 8
 
 # Starts the name of every namespace that a sandbox of this process creates.
@@ -105,21 +103,19 @@ class Sandbox:
         waiting.add_months(self.table("trips_raw"))
         self._deliver(waiting.root, self.landing.root, start)
 
-    def stream_pieces(self, follow: Follower) -> None:
+    def stream_pieces(self, follow: Callable[[DataFrame], StreamingQuery]) -> None:
         """Stream the raw trips in pieces that split and mix months."""
         raw, waiting, inbox = self.table("trips_raw"), f"{self.root}/waiting", f"{self.root}/inbox"
         raw.write.option("maxRecordsPerFile", math.ceil(raw.count() / _MIN_PIECES)).parquet(waiting)
         self._deliver(waiting, inbox, lambda: follow(read_file_stream(self.spark, inbox)))
 
-    def stream_deliveries(self, follow: Follower) -> None:
-        """Stream the re-delivered files, each as a whole."""
+    def stream_deliveries(self, watch: Callable[[str], StreamingQuery]) -> None:
+        """Let the re-delivered files arrive in a folder, for a stream that is told to watch it."""
         waiting, inbox = f"{self.root}/waiting", f"{self.root}/inbox"
         name = F.concat_ws("_", "file_month", to_micros("delivered_at"))
         deliveries = self.table("trips_resent").withColumn("delivery", name)
         deliveries.write.parquet(waiting, partitionBy="delivery")
-        self._deliver(
-            waiting, inbox, lambda: follow(read_file_stream(self.spark, inbox, schema.DELIVERY))
-        )
+        self._deliver(waiting, inbox, partial(watch, inbox))
 
     def _deliver(self, waiting: str, inbox: str, start: Callable[[], StreamingQuery]) -> None:
         """Deliver everything in two interleaved waves, with a stop and a restart between them."""

@@ -21,6 +21,12 @@ RUN_MONTH = "CAST(date_trunc('month', logical_date) AS DATE)"
 # Summed as decimals, so that the order of the rows cannot matter. NaN and infinity are left out.
 REVENUE = "CAST(round(coalesce(sum(TRY_CAST(total_amount AS DECIMAL(38, 9))), 0), 2) AS DOUBLE)"
 
+# A column's type in the result of DESCRIBE, as Spark spells it.
+SPARK_TYPE = """
+    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                     WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                     WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END"""
+
 LABEL_JOINS = """
     LEFT JOIN dim_vendor USING (vendor_id) LEFT JOIN dim_payment_type USING (payment_type)"""
 

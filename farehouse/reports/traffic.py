@@ -94,5 +94,6 @@ def _merge_spans(spans: DataFrame, length: int) -> DataFrame:
 
 def _with_earlier_changes(spans: DataFrame, *within: str) -> DataFrame:
     """Raise each span's level by the trips that the earlier spans of its group left under way."""
-    earlier = Window.partitionBy(*within).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*within).orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return spans.withColumn("level", F.col("level") + F.zeroifnull(F.sum("change").over(earlier)))

@@ -1,4 +1,4 @@
-"""Folders of Parquet files as streams."""
+"""Folders in which Parquet files arrive, read as they are now or as streams."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse import schema
 
 
+def read_folder(spark: SparkSession, path: str, columns: schema.Columns) -> DataFrame:
+    """The rows of every file that is now under a folder, with a declared schema."""
+    return spark.read.schema(schema.ddl(columns)).parquet(path, recursiveFileLookup=True)
+
+
 def read_file_stream(
     spark: SparkSession,
     path: str,

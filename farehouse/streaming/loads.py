@@ -13,8 +13,10 @@ from farehouse.operators.batches import batch_months
 from farehouse.operators.conform import to_warehouse_rows
 from farehouse.operators.validation import rejected_trips, valid_trips
 from farehouse.plans.audit import read_progress
-from farehouse.plans.deliveries import apply_deliveries
+from farehouse.plans.deliveries import apply_deliveries, select_deliveries
 from farehouse.plans.loads import Layers, load_files
+from farehouse.schema import DELIVERY
+from farehouse.sources.file_streams import read_file_stream, read_folder
 from farehouse.sources.monthly_files import MonthlyFiles
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.runner import start_stream
@@ -72,18 +74,19 @@ def stage_trips(
 
 
 def apply_corrections(
-    warehouse: Warehouse,
-    deliveries: DataFrame,
-    *,
-    layers: Layers = Layers.ALL,
-    every: str | None = None,
+    warehouse: Warehouse, inbox: str, *, layers: Layers = Layers.ALL, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each month at its latest usable delivery, in whatever order the deliveries come.
+    """Keep each month at its latest usable delivery, in whatever order they appear in `inbox`.
 
-    A micro-batch must hold whole deliveries, so move each into the watched folder in one step.
+    The stream says which deliveries have new files, and each is then read whole from the folder. So
+    one whose files fall into several micro-batches is complete once the last has come.
     """
+    spark = warehouse.spark
 
     def apply(arrived: DataFrame, _: int) -> None:
-        apply_deliveries(warehouse, arrived, layers=layers, latest_only=True)
+        delivered = read_folder(spark, inbox, DELIVERY)
+        rows = select_deliveries(delivered, arrived.distinct().collect())
+        apply_deliveries(warehouse, rows, layers=layers, latest_only=True)
 
-    return start_stream(warehouse, "corrections", deliveries, apply, every=every)
+    arrivals = read_file_stream(spark, inbox, DELIVERY).select("file_month", "delivered_at")
+    return start_stream(warehouse, "corrections", arrivals, apply, every=every)

@@ -12,7 +12,7 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
-from farehouse import Month, schema
+from farehouse import Month
 from farehouse.schema import DROPOFF, PICKUP
 from farehouse.sources.snapshot import SNAPSHOT_TABLES
 from tests.builders import APR, ARCHIVED, DEC, FEB, JAN, MAR, at, raw_trip, stored, write_file
@@ -152,7 +152,8 @@ def _archive(maker: random.Random) -> list[dict]:
     rows = [_random_trip(maker, month) for month in months]
     for row in rows:
         row |= {name: as_text(row[name]) for name in (PICKUP, DROPOFF)}
-        row |= {"passenger_count": maker.choice(_ODD_COUNTS), "meter_note": maker.choice(_ODD_FLAGS)}
+        row["passenger_count"] = maker.choice(_ODD_COUNTS)
+        row["meter_note"] = maker.choice(_ODD_FLAGS)
         row |= {"vendorid": maker.choice((1, 2, 2**31, -(2**31), None)), "payment_type": 1}
     unreadable = {**raw_trip(Month(2024, 8)), PICKUP: "soon", DROPOFF: "later"}
     return [*rows, unreadable]

@@ -27,7 +27,8 @@ def open_duckdb(snapshot: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SNAPSHOT_TABLES:
         path = Path(snapshot, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

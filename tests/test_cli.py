@@ -76,7 +76,7 @@ def test_deliveries_are_applied_from_a_folder(run, warehouse, tmp_path):
     write_file(tmp_path / "inbox" / "march" / "part.parquet", rows, schema.DELIVERY)
     assert "added_rows" in run("preview-deliveries LANDING INBOX")[1]
     status, output = run("apply-deliveries WAREHOUSE INBOX")
-    assert status == 0 and "2026-03 delivery_2026-05-01T00:00:00 loaded" in output
+    assert status == 0 and "2026-03 delivery_2026-05-01T00:00:00_1_rows loaded" in output
     assert warehouse.fact.row_counts() == {MAR: 1}
 
 

@@ -16,7 +16,13 @@ from farehouse.sources.dimensions import STANDARD_PAYMENT_TYPES, STANDARD_VENDOR
 from tests.builders import FEB, JAN, MAR, at, column, frame, trip, write_file
 from tests.comparing import assert_same_rows
 
-PICKUPS = ["2026-01-01", "2026-01-16 12:00", "2026-01-31 23:59:59.999999", "2026-03-08 02:30", "2009-01-01"]
+PICKUPS = [
+    "2026-01-01",
+    "2026-01-16 12:00",
+    "2026-01-31 23:59:59.999999",
+    "2026-03-08 02:30",
+    "2009-01-01",
+]
 JANUARY = [trip(JAN, pickup, extra=0.1 + 0.2) for pickup in PICKUPS]
 FEBRUARY = [trip(FEB, "2026-01-16", store_and_fwd_flag=flag) for flag in ("", None, " Ñ" * 2000)]
 

@@ -71,8 +71,12 @@ def population() -> list[dict]:
 
 def test_a_sample_has_the_right_sizes_weights_and_spread(spark, population):
     drawn = audit_sample(frame(spark, population)).collect()
-    sizes = Counter((row.partition_date, row.vendor_id, row.stratum_rows, row.weight) for row in drawn)
-    assert sizes == {(JAN.start, 1, 3000, 30): 100, (JAN.start, None, 3, 1): 3, (FEB.start, 1, 1, 1): 1}
+    strata = [(row.partition_date, row.vendor_id, row.stratum_rows, row.weight) for row in drawn]
+    assert Counter(strata) == {
+        (JAN.start, 1, 3000, 30): 100,
+        (JAN.start, None, 3, 1): 3,
+        (FEB.start, 1, 1, 1): 1,
+    }
 
     given = Counter(tuple(row[name] for name in schema.TRIP_CONTENT) for row in population)
     assert Counter(row[:-2] for row in drawn) <= given
@@ -116,7 +120,7 @@ def test_linked_groups_are_those_that_comparing_all_pairs_finds(spark):
     maker = random.Random(5)
 
     def record(vendor: int, start: str, pickup: float, dropoff: float) -> dict:
-        times = at(start) + timedelta(seconds=pickup), at(start) + timedelta(hours=9, seconds=dropoff)
+        times = (at(start) + timedelta(seconds=seconds) for seconds in (pickup, 9 * 3600 + dropoff))
         return trip(vendor_id=vendor) | dict(zip((PICKUP, DROPOFF), times))
 
     # Scattered across the turn of an hour, just dense enough to form groups of every shape.
@@ -128,9 +132,9 @@ def test_linked_groups_are_those_that_comparing_all_pairs_finds(spark):
     rows += [record(3, "2026-01-05 07:30", 30 * n, 30 * n) for n in range(300)]
     rows += [record(4, "2026-01-05 07:30", 30.000001 * n, 0) for n in range(3)]
     rows += [record(5, "2026-01-05 07:30", 0, 0)] * 200
-    never_linked = [trip(vendor_id=None), trip(total_amount=math.nan), trip(do_location_id=None)] * 2
+    never_linked = [trip(vendor_id=None), trip(total_amount=math.nan), trip(do_location_id=None)]
     maker.shuffle(rows)
-    found = link_resent_trips(frame(spark, rows + never_linked))
+    found = link_resent_trips(frame(spark, rows + 2 * never_linked))
     assert_same_rows(found, linked_by_comparing_all_pairs(rows))
 
 
@@ -139,7 +143,7 @@ def test_links_that_only_the_records_of_two_diagonal_cells_can_decide(spark):
 
     def record(vendor: int, pickup_cell: int, dropoff_cell: int) -> dict:
         pickup, dropoff = (
-            timedelta(seconds=30 * cell + maker.randrange(0, 30, 6), microseconds=maker.randrange(2))
+            timedelta(seconds=30 * cell + maker.randrange(0, 30, 6) + maker.choice((0, 1e-6)))
             for cell in (pickup_cell, dropoff_cell)
         )
         return trip(vendor_id=vendor) | {PICKUP: start + pickup, DROPOFF: start + dropoff}

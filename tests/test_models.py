@@ -50,7 +50,7 @@ def test_fare_ranges_equal_plain_clipping(spark, max_fares_per_task, max_passes)
         4: [7.0],
         5: [5.0] * 9 + [15.0],
     }
-    rows = [trip(pu_location_id=zone, fare_amount=f) for zone, fares in zones.items() for f in fares]
+    rows = [trip(pu_location_id=zone, fare_amount=f) for zone in zones for f in zones[zone]]
     rows += [trip(pu_location_id=None), *(trip(fare_amount=fare) for fare in ODD_NUMBERS)]
     found = clip_fares(frame(spark, rows), 3.0, max_passes, max_fares_per_task)
     assert_same_rows(found, [(zone, *clipped(fares, max_passes)) for zone, fares in zones.items()])
@@ -60,7 +60,7 @@ def long_run_shares(routes: list[tuple[int, int]], follow: float) -> list[tuple]
     zones = sorted({zone for route in routes for zone in route})
     counts = np.array([[routes.count((start, end)) for end in zones] for start in zones])
     jump = np.full(len(zones), 1 / len(zones))
-    moves = [follow * row / row.sum() + (1 - follow) * jump if row.any() else jump for row in counts]
+    moves = [follow * to / to.sum() + (1 - follow) * jump if to.any() else jump for to in counts]
     shares = np.linalg.matrix_power(np.array(moves), 1000)[0]
     return list(zip(zones, shares.tolist(), counts.sum(1).tolist(), counts.sum(0).tolist()))
 
@@ -86,7 +86,9 @@ def test_zone_scores_are_the_walkers_long_run_shares(spark, follow, tolerance, m
 
 def test_tariffs_reach_the_least_error_even_where_prices_cannot_be_told_apart(spark):
     maker = random.Random(8)
-    draws = [(maker.uniform(0.2, 20), maker.randrange(2, 90), maker.gauss(0, 1)) for _ in range(200)]
+    draws = [
+        (maker.uniform(0.2, 20), maker.randrange(2, 90), maker.gauss(0, 1)) for _ in range(200)
+    ]
     tariffs = {
         1: [(miles, minutes, 9 + 2.5 * miles + 0.5 * minutes + n) for miles, minutes, n in draws],
         2: [(miles, minutes, 70.0) for miles, minutes, _ in draws],
@@ -142,7 +144,7 @@ def zone_trips(hours: dict[int, list[int]]) -> list[dict]:
 
 
 @pytest.mark.parametrize("max_search_profiles", [10_000, 4])
-def test_zone_clusters_are_settled_and_the_cheapest_when_all_are_searched(spark, max_search_profiles):
+def test_zone_clusters_are_settled_and_cheapest_when_all_are_searched(spark, max_search_profiles):
     maker = random.Random(10)
     hours = {
         zone: [round(maker.gauss(peak, 2)) % 24 for _ in range(maker.choice((3, 20, 90)))]
@@ -277,7 +279,7 @@ def test_planted_faults_score_above_ordinary_trips_and_are_named(spark):
     maker = random.Random(12)
     faults = {"distance": 900, "duration": 70, "fare": 90, "tip": 3, "total": 3}
     rows = [ordinary_trip(maker) for _ in range(3000)]
-    rows += [ordinary_trip(maker, **{name: size}) for name, size in faults.items() for _ in range(4)]
+    rows += [ordinary_trip(maker, **{name: faults[name]}) for name in faults for _ in range(4)]
     typical = ordinary_trip(maker)
     reversal = {name: -typical[name] for name in ("fare_amount", "tip_amount", "total_amount")}
     rows += [typical | reversal, typical | dict.fromkeys(("trip_distance", "pu_location_id"))]

@@ -40,7 +40,7 @@ def test_lineage_comes_from_the_file_and_not_from_the_pickup(spark):
 
 
 def test_columns_are_matched_by_name_whatever_their_case(spark):
-    layout = {"note": "string", "Airport_fee": "double", "VendorID": "int", "PULocationID": "bigint"}
+    layout = {"tag": "string", "Airport_fee": "double", "VendorID": "int", "PULocationID": "bigint"}
     declared = to_declared_schema(frame(spark, [("gone", 1.75, 2, 132)], layout))
     assert declared.dtypes == list(schema.RAW.items())
     given = {"airport_fee": 1.75, "vendorid": 2, "pulocationid": 132}

@@ -30,7 +30,7 @@ def test_daily_revenue_reads_seven_columns_and_sums_before_it_joins(spark, snaps
     assert f"IsNotNull({PICKUP})" in details
 
     steps = plan_of(revenue).splitlines()
-    scan = next(number for number, step in enumerate(steps) if "trips_raw" in step or PICKUP in step)
+    scan = next(line for line, step in enumerate(steps) if "trips_raw" in step or PICKUP in step)
     assert not any("Join" in step for step in steps[scan:])
     assert sum("BroadcastHashJoin" in step for step in steps) == 2
 

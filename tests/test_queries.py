@@ -25,7 +25,6 @@ WITHOUT_STATEMENT = {
     "approx_distinct_trips",
     "cluster_zone_profiles",
     "compact_streamed_months",
-    "create_warehouse",
     "fit_fare_model",
     "predict_tip_amount",
     "predict_trip_duration",

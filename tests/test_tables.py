@@ -133,6 +133,6 @@ def test_the_copy_by_pickup_month_is_sorted_and_replaced_whole(spark, warehouse)
     assert copy.row_counts() == dict.fromkeys(months, 18)
     for path in data_files(copy.location):
         rows = pq.ParquetFile(path).read().to_pylist()
-        keys = [(row["pickup_date"], row["vendor_id"] or 0, row["payment_type"] or 0) for row in rows]
+        keys = [(r["pickup_date"], r["vendor_id"] or 0, r["payment_type"] or 0) for r in rows]
         assert keys == sorted(keys)
         assert path.parent == local_path(copy.location) / f"pickup_month={keys[0][0]:%Y%m}"
