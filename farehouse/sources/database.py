@@ -111,8 +111,9 @@ class Database:
 
     def delete_months(self, table: str, day_column: str, months: Months) -> None:
         """Delete the rows whose day lies in these months. A month without rows is no error."""
+        day = f'"{day_column}"'
         condition = _any_of(
-            f"(\"{day_column}\" >= '{month.start}' AND \"{day_column}\" < '{month.plus(1).start}')"
+            f"({day} >= {_first_day(month)} AND {day} < {_first_day(month.plus(1))})"
             for month in as_months(months)
         )
         # Spark cannot delete over JDBC, but it can open a read with a statement, safe to repeat.
@@ -142,8 +143,13 @@ def _any_of(conditions: Iterable[str]) -> str:
     return " OR ".join(conditions) or "1 = 0"
 
 
+def _first_day(month: Month) -> str:
+    """A typed date, since a database may parse bare text again for every row that it compares."""
+    return f"CAST('{month.start}' AS DATE)"
+
+
 def _in_batch(month: Month) -> str:
-    return f"\"partition_date\" = '{month.start}'"
+    return f'"partition_date" = {_first_day(month)}'
 
 
 def _pickup_slices(month: Month, count: int) -> list[str]:
@@ -152,7 +158,8 @@ def _pickup_slices(month: Month, count: int) -> list[str]:
         return ["1 = 1"]
     start = datetime.combine(month.start, time())
     step = (month.plus(1).start - month.start) / count
-    cuts = [f"'{(start + step * index).isoformat(' ', 'seconds')}'" for index in range(1, count)]
+    times = ((start + step * index).isoformat(" ", "seconds") for index in range(1, count))
+    cuts = [f"CAST('{cut}' AS TIMESTAMP)" for cut in times]
     return [
         f'("slice_time" < {cuts[0]} OR "slice_time" IS NULL)',
         *(f'"slice_time" >= {low} AND "slice_time" < {high}' for low, high in zip(cuts, cuts[1:])),

@@ -25,7 +25,7 @@ from farehouse.operators.conform import to_declared_schema
 from farehouse.session import empty_frame, local_frame
 from farehouse.sources.file_streams import read_file_stream
 from farehouse.sources.filesystem import SUCCESS_MARKER, FileSystem
-from farehouse.sources.tables import sql_string
+from farehouse.sources.parquet import sql_string, table_clauses, writer_options
 
 log = logging.getLogger(__name__)
 
@@ -179,9 +179,8 @@ class MonthlyFiles:
         )
         with self.files.temporary_folder(self.root) as work:
             self.spark.sql(
-                f"CREATE TABLE {table} ({content.schema.toDDL()}) USING parquet"
-                f" OPTIONS (compression {sql_string(codec)}, partitionOverwriteMode 'dynamic')"
-                f" PARTITIONED BY (file_month date) LOCATION {sql_string(work)}"
+                f"CREATE TABLE {table} ({content.schema.toDDL()}) {table_clauses(work, codec)}"
+                " PARTITIONED BY (file_month date)"
             )
             try:
                 self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
@@ -191,8 +190,8 @@ class MonthlyFiles:
                 self.spark.sql(f"DROP TABLE {table}")
 
     def _write_by_month(self, rows: DataFrame, work: str, codec: str) -> dict[Month, str]:
-        writer = rows.write.partitionBy("file_month").option("maxRecordsPerFile", 0)
-        writer.parquet(f"{work}/months", compression=codec)
+        writer = rows.write.options(**writer_options(codec), maxRecordsPerFile=0)
+        writer.parquet(f"{work}/months", partitionBy="file_month")
         return {
             Month.of(entry.name.removeprefix("file_month=")): entry.path
             for entry in self.files.entries(f"{work}/months")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import ConfigurationError
 from farehouse.sources.filesystem import FileSystem
+from farehouse.sources.parquet import writer_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,5 +39,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
+    rows.write.options(**writer_options()).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

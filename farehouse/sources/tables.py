@@ -22,6 +22,7 @@ from farehouse.months import Month
 from farehouse.schema import Columns
 from farehouse.session import empty_frame
 from farehouse.sources.filesystem import FileSystem
+from farehouse.sources.parquet import sql_string, table_clauses
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,6 @@ LOAD_TIME_DEFAULTS = {
 }
 
 
-def sql_string(value: object) -> str:
-    """A value as a quoted SQL string."""
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 class Table:
     """An unpartitioned table. Constructing one creates it, or attaches to what is stored."""
 
@@ -105,11 +100,9 @@ class Table:
         )
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.files.make_folder(self.location)
-        # Set on the table, the overwrite mode holds whatever the writing session has chosen.
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({definitions}) USING parquet"
-            " OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic')"
-            f" {partitioning} LOCATION {sql_string(self.location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({definitions})"
+            f" {table_clauses(self.location)} {partitioning}"
         )
 
     def _require_same_definition(self) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.functions.identity import same_values
 from farehouse.schema import ddl
+from farehouse.sources.parquet import writer_options
 from farehouse.sources.tables import PartitionedTable
 
 
@@ -62,8 +63,8 @@ def upsert(
 
 
 def _write_ahead(table: PartitionedTable, rows: DataFrame, work: str, batch_id: int) -> None:
-    writer = table.arrange(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(work, partitionBy=table.partition_by, compression="snappy")
+    writer = table.arrange(rows).write.options(**writer_options(), partitionOverwriteMode="static")
+    writer.parquet(work, "overwrite", partitionBy=table.partition_by)
     table.files.touch(_receipt(work, batch_id))
 
 
