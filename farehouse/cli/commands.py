@@ -110,6 +110,7 @@ def _relabel(call: Call) -> None:
 @_command("release", "months", *_WAREHOUSE)
 def _release(call: Call) -> None:
     """Swap staged months into the released fact and mart, all at one instant."""
+    staging.require_staged_rows(call.warehouse, call.args.months)
     trips = call.warehouse.staging.read()
     print("release", Releases(call.warehouse).swap(trips, call.args.months))
 

@@ -52,7 +52,8 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     compared = _with_deviations(trips)
     reasons = " ".join(f"WHEN {signal} THEN '{signal}'" for signal in _SIGNALS)
     return (
-        compared.withColumns(_in_ordinary_spreads(compared))
+        _compiled_apart(compared)
+        .withColumns(_in_ordinary_spreads(compared))
         .withColumn("worst", F.greatest(*_SIGNALS, F.lit(0.0)))
         .select(
             *TRIP_CONTENT,
@@ -63,6 +64,14 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
+def _compiled_apart(rows: DataFrame) -> DataFrame:
+    """End Spark's generated method here, since the JVM does not compile one that is too long.
+
+    Coalescing to more partitions than there are does that, and moves no row.
+    """
+    return rows.coalesce(2**30)
+
+
 def _with_deviations(trips: DataFrame) -> DataFrame:
     """Add the tariff's `level`, and each comparison on a logarithmic or a relative scale."""
     measured = plausible.measured_trips(trips)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import schema
-from farehouse.errors import StorageError
+from farehouse.errors import ConfigurationError, StorageError
 from farehouse.functions.calendar import month_text
 from farehouse.months import Month, Months, as_months
 from farehouse.operators.batches import select_batches
@@ -82,7 +82,10 @@ class Releases:
 
     def numbered(self, number: int) -> Release:
         """What was current just after that release."""
-        return Release(self, _latest_editions(self.log.read().where(F.col("release") <= number)))
+        entries = self.log.read()
+        if entries.where(F.col("release") == number).isEmpty():
+            raise ConfigurationError(f"there is no release {number}")
+        return Release(self, _latest_editions(entries.where(F.col("release") <= number)))
 
     def swap(self, trips: DataFrame, months: Months) -> int:
         """Replace these months by their batches in `trips`, all or none, as the next release."""

@@ -26,6 +26,7 @@ from farehouse.sources.database import SETTINGS_PREFIX, Database, with_finite_do
 from farehouse.sources.file_streams import read_file_stream
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.monthly_files import MonthlyFiles
+from farehouse.sources.parquet import writer_options
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.snapshot import read_table
 from farehouse.sources.warehouse import MartLayout, Warehouse
@@ -106,7 +107,8 @@ class Sandbox:
     def stream_pieces(self, follow: Callable[[DataFrame], StreamingQuery]) -> None:
         """Stream the raw trips in pieces that split and mix months."""
         raw, waiting, inbox = self.table("trips_raw"), f"{self.root}/waiting", f"{self.root}/inbox"
-        raw.write.option("maxRecordsPerFile", math.ceil(raw.count() / _MIN_PIECES)).parquet(waiting)
+        piece_rows = math.ceil(raw.count() / _MIN_PIECES)
+        raw.write.options(**writer_options(), maxRecordsPerFile=piece_rows).parquet(waiting)
         self._deliver(waiting, inbox, lambda: follow(read_file_stream(self.spark, inbox)))
 
     def stream_deliveries(self, watch: Callable[[str], StreamingQuery]) -> None:
@@ -114,7 +116,7 @@ class Sandbox:
         waiting, inbox = f"{self.root}/waiting", f"{self.root}/inbox"
         name = F.concat_ws("_", "file_month", to_micros("delivered_at"))
         deliveries = self.table("trips_resent").withColumn("delivery", name)
-        deliveries.write.parquet(waiting, partitionBy="delivery")
+        deliveries.write.options(**writer_options()).parquet(waiting, partitionBy="delivery")
         self._deliver(waiting, inbox, partial(watch, inbox))
 
     def _deliver(self, waiting: str, inbox: str, start: Callable[[], StreamingQuery]) -> None:

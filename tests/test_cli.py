@@ -65,6 +65,8 @@ def test_a_check_that_stops_a_job_gives_status_1_and_says_why(run, landing):
         ("catch-up 2026-02 WAREHOUSE LANDING", "2026-02 failed"),
         ("run-months 2026-01 2026-02 WAREHOUSE LANDING", "2026-02 refused"),
         ("report validation WAREHOUSE", "--raw"),
+        ("release 2026-02 WAREHOUSE", "staging has no rows for 2026-02"),
+        ("roll-back 7 WAREHOUSE", "no release 7"),
         ("transfer-mart 2026-02", "spark.farehouse.source.url"),
     ):
         status, output = run(line)

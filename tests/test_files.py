@@ -72,6 +72,13 @@ def test_publishing_replaces_the_old_edition_by_the_valid_trips(landing, target,
     assert visible_and_temporary(target) == [JAN.file_name]
 
 
+def test_a_folder_of_parts_can_follow_a_plain_file(landing, target):
+    for rows, plain_file in ((1, True), (2, False)):
+        land(landing, JAN, [raw_trip()] * rows)
+        publish_month(landing, target, JAN, plain_file=plain_file)
+    assert target.read(JAN).count() == 2
+
+
 def test_a_file_without_a_valid_trip_leaves_what_was_published(landing, target):
     land(landing, JAN, [raw_trip()])
     publish_month(landing, target, JAN)

@@ -9,11 +9,15 @@ import pytest
 from farehouse.operators.conform import to_warehouse_rows
 from farehouse.operators.validation import valid_trips
 from farehouse.plans.mart import batch_revenue
-from farehouse.queries import marts, quality, reconciliation, reports
+from farehouse.queries import marts, models, quality, reconciliation, reports
 from farehouse.schema import DROPOFF, PICKUP
+from farehouse.session import session_settings
 from tests.builders import FEB, JAN, frame, land, raw_trip, trip
 from tests.plans import plan_of
 
+# The JVM leaves a longer method to its interpreter, which is many times slower.
+MAX_COMPILED_BYTES = 8000
+
 
 def columns_read(plan: str) -> list[set[str]]:
     """The columns of each file scan in a formatted plan."""
@@ -89,3 +93,12 @@ def test_one_shuffle_is_enough_and_is_summed_up_before(spark, snapshots, query):
 def test_no_report_pairs_rows_or_leaves_the_jvm(spark, snapshots, query):
     plan = plan_of(query(spark, snapshots["sample"]))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|collect_list", plan)
+
+
+@pytest.mark.parametrize(
+    "query", [marts.daily_revenue, models.score_unusual_trips, quality.drop_repeated_trips]
+)
+def test_the_widest_generated_code_can_still_be_compiled(spark, snapshots, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(query(spark, snapshots["sample"]), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= MAX_COMPILED_BYTES

@@ -11,7 +11,9 @@ from farehouse import Warehouse, schema
 from farehouse.errors import ConfigurationError
 from farehouse.plans import maintenance
 from farehouse.plans.setup import create_warehouse, describe_warehouse
-from farehouse.session import session_settings
+from farehouse.session import RECOMMENDED_SETTINGS, session_settings
+from farehouse.sources.parquet import ROWS_PER_GROUP
+from farehouse.sources.tables import Table
 from tests.builders import APR, DEC, FEB, JAN, MAR, column, data_files, frame, local_path, trip
 from tests.comparing import assert_same_rows
 
@@ -73,6 +75,13 @@ def test_replacing_months_leaves_the_others_unwritten(spark, fact, mode):
     assert data_files(fact.folder(MAR)) == untouched
 
 
+def test_a_large_file_can_be_read_by_several_tasks(spark, warehouse):
+    copies = f"explode(sequence(0, {ROWS_PER_GROUP}))"
+    warehouse.fact.append(frame(spark, [trip(JAN)]).selectExpr("*", copies))
+    (file,) = data_files(warehouse.fact.location)
+    assert pq.read_metadata(file).num_row_groups == 2
+
+
 def test_a_failed_write_leaves_the_old_month(spark, fact):
     rows = frame(spark, [trip(JAN)])
     broken = rows.selectExpr("* EXCEPT (extra)", "double(raise_error('lost')) AS extra")
@@ -93,6 +102,12 @@ def test_another_table_of_the_same_name_is_refused(spark, warehouse, fact, tmp_p
         elsewhere.fact.read()
 
 
+def test_a_table_whose_columns_are_in_another_order_is_refused(warehouse):
+    warehouse.load_log.read()
+    with pytest.raises(ConfigurationError, match="different table"):
+        warehouse.table(Table, "etl", "load_log", dict(sorted(schema.LOAD_LOG.items())))
+
+
 def test_a_stored_mart_cannot_be_opened_with_the_other_layout(warehouse, open_warehouse):
     warehouse.mart.ensure([JAN])
     with pytest.raises(ConfigurationError, match="not partitioned by pickup_month"):
@@ -118,6 +133,17 @@ def test_compaction_keeps_every_row_and_rewrites_only_splintered_months(spark, w
     assert data_files(staging.folder(FEB)) == single
 
 
+@pytest.fixture(params=["recommended", "default"])
+def either_settings(request, spark):
+    """Runs a test with the recommended settings, and again with Spark's own."""
+    with session_settings(spark, RECOMMENDED_SETTINGS):
+        if request.param == "default":
+            for key in RECOMMENDED_SETTINGS:
+                spark.conf.unset(key)
+        yield
+
+
+@pytest.mark.usefixtures("either_settings")
 def test_the_copy_by_pickup_month_is_sorted_and_replaced_whole(spark, warehouse):
     # More months than a task keeps files open for.
     months = JAN.through(JAN.plus(39))
