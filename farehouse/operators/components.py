@@ -1,51 +1,35 @@
 """Connected components of a graph of any size.
 
-A large graph is reduced by the alternating star contractions of Kiveris and others, "Connected
+The graph is reduced by the alternating star contractions of Kiveris and others, "Connected
 Components in MapReduce and Beyond" (2014). They need a number of passes that is about logarithmic
 in the longest chain, never add edges, and use only joins and minimums, so no component has to fit
-in one task. For a graph that is counted and found small, the passes would be all overhead.
+in one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import Scratch, materialize
 
 
-def connected_components(edges: DataFrame, max_links_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges in two columns: each `node` with `root`, the least of its component.
 
     The roots themselves, and nodes without an edge, get no row.
     """
     ends = edges.columns
-    links = materialize(
-        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-        .where(F.col("node") != F.col("root"))
-        .distinct()
-    )
-    if links.count() <= max_links_per_task:
-        return materialize(_solve_in_one_task(links))
-    while not _only_stars(links):
-        links = materialize(_hook_smaller_neighbours(_hook_larger_neighbours(links)))
-    return links
-
-
-def _solve_in_one_task(links: DataFrame) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["node", "root"]].to_numpy(), return_inverse=True)
-        ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(roots[roots], roots):
-                roots = roots[roots]
-            ends = roots[ends]
-        return pd.DataFrame({"node": nodes, "root": nodes[roots]}).query("node != root")
-
-    return links.groupBy().applyInPandas(solve, links.schema)
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.keep(
+            edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+            .where(F.col("node") != F.col("root"))
+            .distinct()
+        )
+        while not _only_stars(links):
+            contracted = _hook_smaller_neighbours(_hook_larger_neighbours(links))
+            links = scratch.keep(contracted, replacing=links)
+        return materialize(links)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

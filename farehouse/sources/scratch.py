@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import ExitStack
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import ConfigurationError
+from farehouse.session import session_settings
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.parquet import writer_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step's result is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only one machine may go without."""
@@ -19,10 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="farehouse-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -37,7 +47,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy has no lineage, survives lost executors, and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.options(**writer_options()).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**writer_options()).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Scratch(ExitStack):
+    """The intermediate results of one job, which are removed when its `with` block ends.
+
+    What the job returns must not depend on them: pass it through `materialize` inside the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__()
+        self._parent = shared_folder(spark)
+        self._files = FileSystem(spark, self._parent)
+        self._held: dict[DataFrame, ExitStack] = {}
+
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like `materialize`. A loop names the result of its last round, which is then removed."""
+        holder = self.enter_context(ExitStack())
+        folder = holder.enter_context(self._files.temporary_folder(self._parent))
+        with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            kept = _write_and_read(rows, self._files.qualify(folder))
+        self._held[kept] = holder
+        if replacing in self._held:
+            self._held.pop(replacing).close()
+        return kept

@@ -108,12 +108,11 @@ def test_rows_at_chosen_ranks_are_those_of_a_full_sort(spark, bucket_bits, max_b
     assert_same_rows(picked, expected)
 
 
-@pytest.mark.parametrize("max_links_per_task", [1000, 0])
-def test_components_follow_long_chains_and_large_stars(spark, max_links_per_task):
+def test_components_follow_long_chains_and_large_stars(spark):
     maker = random.Random(3)
     chain = maker.sample(range(100, 1000), 40)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(1, 30)), (70, 70), (29, 50)]
     graph = frame(spark, edges, {"a": "bigint", "b": "bigint"})
-    roots = connected_components(graph, max_links_per_task)
+    roots = connected_components(graph)
     expected = [(node, min(chain)) for node in chain if node != min(chain)]
     assert_same_rows(roots, expected + [(node, 1) for node in (*range(2, 30), 50)])
