@@ -16,8 +16,12 @@ class MissingFile(FarehouseError):
     """A month's file has not arrived, or is still being written."""
 
 
+class UnreadableFile(FarehouseError):
+    """A month's file is cut off or damaged."""
+
+
 class NoValidTrips(FarehouseError):
-    """A file was refused because none of its rows is a valid trip."""
+    """A file was refused because no valid trip can be read from it."""
 
     def __init__(self, check: FileCheck) -> None:
         super().__init__(check)
@@ -28,6 +32,14 @@ class EmptyStaging(FarehouseError):
     """Staging holds no rows, so a fact load would only erase data."""
 
 
+class ReusedRunId(FarehouseError):
+    """A run id that is already logged for a file came back with other rows, so it is no retry."""
+
+
+class NotSettled(FarehouseError):
+    """An iteration was still moving when it had used up its steps."""
+
+
 class StorageError(FarehouseError):
     """Output could not be produced or put in place."""
 

@@ -1,120 +1,134 @@
-"""Ridge regression with one coefficient per level of each factor, fitted in a single scan."""
+"""Additive models with coefficients for every code that occurs, fitted from a single scan.
+
+The scan sums the products of all values for each combination of codes. Factor after factor, a ridge
+regression per code then explains what the earlier factors left over. Coefficients stay in tables,
+so there can be any number of codes, with any values.
+"""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate, combinations, combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.lookup import lookup
+from farehouse.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
-class Term:
-    """`value` times a coefficient chosen by `code`. Both are SQL expressions.
+class Factor:
+    """For each value of the SQL expression `code`, null included, a coefficient per term.
 
-    Codes are folded onto `levels` coefficients, with one more for null, so the size of a model
-    never depends on the data. `prior` pulls a coefficient to 0 as that many rows of value 1 would,
-    so a rare or unseen code falls back on the other terms.
+    `priors` maps each term, also SQL, to the number of rows of value 1 that pull its coefficient to
+    0. So a rare code stays near the earlier factors, and an unseen one adds nothing to them.
     """
 
-    value: str = "1"
-    code: str = "NULL"
-    levels: int = 0
-    prior: float = 1e-6
+    name: str
+    code: str
+    priors: Mapping[str, float]
 
     @property
-    def size(self) -> int:
-        return self.levels + 1
+    def key(self) -> str:
+        return f"{self.name}_code"
 
-    @property
-    def level_sql(self) -> str:
-        return f"coalesce(int(pmod({self.code}, {self.levels})) + 1, 0)" if self.levels else "0"
+
+def overall(priors: Mapping[str, float] | None = None) -> Factor:
+    """A constant and these terms, the same for all rows. Every regression starts with this."""
+    return Factor("overall", "true", {"1": 1e-6, **(priors or {})})
 
 
 @dataclass(frozen=True)
-class AdditiveModel:
-    """Terms with their coefficients, of which there are none if there was nothing to learn from."""
+class Regression:
+    """What to learn, from the rows that meet `condition`. All values must be finite in those."""
+
+    name: str
+    target: str
+    factors: Sequence[Factor]
+    condition: str = "true"
+
+    @property
+    def values(self) -> list[str]:
+        terms = (term for factor in self.factors for term in factor.priors)
+        return [*dict.fromkeys(terms), self.target]
 
-    terms: Sequence[Term]
-    coefficients: Sequence[Sequence[float]]
+    def product(self, one: str, other: str) -> str:
+        """The column that holds the sum of the products of two values."""
+        return "{}_{}_{}".format(self.name, *sorted(map(self.values.index, (one, other))))
 
-    def predict(self) -> Column:
-        """The fitted value as a plain expression, with no join; null for an untrained model."""
-        if not self.coefficients:
-            return F.lit(None).cast("double")
-        parts = (
-            F.get(double_array(weights), F.expr(term.level_sql)) * F.expr(term.value)
-            for term, weights in zip(self.terms, self.coefficients, strict=True)
-        )
-        return reduce(operator.add, parts)
 
+@dataclass(frozen=True)
+class AdditiveModel:
+    """For each factor, a table of its codes and their `weights`."""
 
-def double_array(numbers: Iterable[float]) -> Column:
-    """A constant array, made in one call to the JVM where `lit` makes several per element."""
-    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+    factors: Sequence[Factor]
+    tables: Sequence[DataFrame]
 
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the fitted value under this name; null if there was nothing to learn from."""
+        for number, (factor, table) in enumerate(zip(self.factors, self.tables, strict=True)):
+            part = _weighted(list(factor.priors))
+            total = f"{name} + IF(weights IS NULL, 0, {part})" if number else part
+            coded = rows.withColumn(factor.key, F.expr(factor.code))
+            found = lookup(coded, table, [factor.key], nulls_match=True)
+            rows = found.withColumn(name, F.expr(total)).drop(factor.key, "weights")
+        return rows
 
-def fit_additive(rows: DataFrame, target: str, terms: Sequence[Term]) -> AdditiveModel:
-    """Fit the SQL expression `target`. It and the terms' values must be finite in every row.
 
-    Spark sums the normal equations, whose size the terms fix, and only those are collected.
-    """
-    # As one more term, the target gives the equations' right-hand side in the same pass.
-    products = _cross_products(rows, [*terms, Term(target)])
-    if not products.any():
-        return AdditiveModel(terms, [])
-    matrix, right_side = products[:-1, :-1], products[:-1, -1]
-    sizes = [term.size for term in terms]
-    priors = np.repeat([term.prior for term in terms], sizes)
-    # The relative part keeps collinear terms solvable when the sums dwarf the priors.
-    solution = np.linalg.solve(matrix + np.diag(priors + 1e-10 * matrix.diagonal()), right_side)
-    return AdditiveModel(terms, [c.tolist() for c in np.split(solution, np.cumsum(sizes)[:-1])])
-
-
-def _cross_products(rows: DataFrame, terms: Sequence[Term]) -> np.ndarray:
-    """The matrix that holds, for every two coefficients, the sum of the products of their values.
-
-    An entry involves at most two factors, so grouping the rows by each two gives all the entries.
-    """
-    factors = _numbered("factor", (term.level_sql for term in terms if term.levels))
-    values = _numbered("value", (term.value for term in terms))
-    groupings = [list(two) for two in combinations(factors.values(), min(len(factors), 2))]
+def sum_products(rows: DataFrame, *regressions: Regression) -> DataFrame:
+    """All that `fit_additive` needs to know about the rows, for any of these regressions."""
+    codes = {factor.key: factor.code for each in regressions for factor in each.factors}
     sums = (
-        rows.selectExpr(
-            *(f"{level} AS {name}" for level, name in factors.items()),
-            *(f"double({value}) AS {name}" for value, name in values.items()),
-        )
-        .groupingSets(groupings, *factors.values())
-        .agg(
-            *(
-                F.expr(f"sum({a} * {b}) AS {a}_{b}")
-                for a, b in combinations_with_replacement(sorted(values.values()), 2)
-            )
-        )
-        .toArrow()
-        .to_pandas()
+        F.expr(f"sum(IF({each.name}_counts, double({a}) * ({b}), NULL)) AS {each.product(a, b)}")
+        for each in regressions
+        for a, b in combinations_with_replacement(each.values, 2)
+    )
+    counted = {f"{each.name}_counts": F.expr(each.condition) for each in regressions}
+    return materialize(
+        rows.withColumns(counted)
+        .where(" OR ".join(counted))
+        .groupBy(*(F.expr(code).alias(key) for key, code in codes.items()))
+        .agg(*sums)
+    )
+
+
+def fit_additive(sums: DataFrame, regression: Regression) -> AdditiveModel:
+    """Fit the factors in their order, from the result of `sum_products`."""
+    product, target, tables = regression.product, regression.target, []
+    left_over = sums.where(F.isnotnull(product(target, target)))
+    for factor in regression.factors:
+        terms = list(factor.priors)
+        equations = [[f"sum({product(a, b)})" for b in (*terms, target)] for a in terms]
+        for place, prior in enumerate(factor.priors.values()):
+            # The relative part keeps collinear terms solvable when the sums dwarf the priors.
+            equations[place][place] = f"({equations[place][place]} * (1 + 1e-10D) + {prior}D)"
+        weights = F.expr(f"array({', '.join(_solved(equations))})").alias("weights")
+        tables.append(materialize(left_over.groupBy(factor.key).agg(weights)))
+        if len(tables) < len(regression.factors):
+            explained = {
+                product(value, target): _weighted([product(value, term) for term in terms])
+                for value in regression.values[:-1]
+            }
+            left_over = lookup(left_over, tables[-1], [factor.key], nulls_match=True)
+            left_over = left_over.withColumns(
+                {name: F.expr(f"{name} - ({part})") for name, part in explained.items()}
+            ).drop("weights")
+    return AdditiveModel(regression.factors, tables)
+
+
+def _weighted(values: Sequence[str]) -> str:
+    return " + ".join(f"weights[{place}] * ({value})" for place, value in enumerate(values))
+
+
+def _solved(equations: list[list[str]]) -> list[str]:
+    """Gaussian elimination as SQL, for a few unknowns. Each row ends with its right-hand side."""
+    if not equations:
+        return []
+    (pivot, *first), *others = equations
+    rest = _solved(
+        [[f"({b} - {row[0]} / {pivot} * {a})" for a, b in zip(first, row[1:])] for row in others]
     )
-    blocks = [sums.dropna(subset=grouping) for grouping in groupings]
-
-    starts = list(accumulate((term.size for term in terms), initial=0))
-    matrix = np.zeros((starts[-1], starts[-1]))
-    for two in product(zip(terms, starts), repeat=2):
-        needed = {factors[term.level_sql] for term, _ in two if term.levels}
-        block = next(b for b, grouping in zip(blocks, groupings) if needed.issubset(grouping))
-        cells = tuple(
-            np.full(len(block), start + (block[factors[term.level_sql]] if term.levels else 0), int)
-            for term, start in two
-        )
-        summed = "_".join(sorted(values[term.value] for term, _ in two))
-        np.add.at(matrix, cells, block[summed].to_numpy())
-    return matrix
-
-
-def _numbered(label: str, expressions: Iterable[str]) -> dict[str, str]:
-    """A column name for each distinct expression."""
-    return {sql: f"{label}{number}" for number, sql in enumerate(dict.fromkeys(expressions))}
+    known = "".join(f" - {factor} * {value}" for factor, value in zip(first, rest))
+    return [f"(({first[-1]}{known}) / {pivot})", *rest]

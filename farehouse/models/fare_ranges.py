@@ -2,109 +2,64 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.money import is_finite
-from farehouse.operators.groups import solve_by_group_size
-from farehouse.operators.lookup import lookup
-from farehouse.schema import ddl
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import Scratch, materialize
 
 _ZONE = "pu_location_id"
-_RESULT = {
-    _ZONE: "int",
-    "trips": "bigint",
-    "kept_trips": "bigint",
-    "rounds": "int",
-    "mean_fare": "double",
-    "min_fare": "double",
-    "max_fare": "double",
-}
+_RESULT = (_ZONE, "trips", "kept_trips", "rounds", "mean_fare", "min_fare", "max_fare")
 
 # Keeps rounding error from discarding a fare that lies exactly on the limit.
 _SLACK = 0.000001
 
 
-def clip_fares(
-    trips: DataFrame,
-    deviations: float = 3.0,
-    max_passes: int = 20,
-    max_fares_per_task: int = 1_000_000,
-) -> DataFrame:
+def clip_fares(trips: DataFrame, deviations: float = 3.0, max_passes: int = 20) -> DataFrame:
     """Per zone, the fares left after repeatedly discarding those far from the mean of the rest.
 
-    The trips are read once, into a count per zone and fare, and every pass works on those counts.
+    The trips are read once, into a count per zone and fare. What a zone keeps is always a range of
+    fares, so a pass only moves its two ends, and only for the zones that the last pass changed.
     """
     if deviations < 1:
         raise ValueError("below one deviation, a pass could discard every fare")
-    fares = (
-        trips.where(f"{_ZONE} IS NOT NULL AND fare_amount > 0")
-        .where(is_finite("fare_amount"))
-        .groupBy(_ZONE, F.col("fare_amount").alias("fare"))
-        .count()
-    )
-    return solve_by_group_size(
-        fares,
-        _ZONE,
-        max_fares_per_task,
-        in_one_task=partial(_clip_in_one_task, deviations=deviations, max_passes=max_passes),
-        across_tasks=partial(_clip_across_tasks, deviations=deviations, max_passes=max_passes),
-    )
-
-
-def _clip_in_one_task(fares: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    def clip(zone: tuple[int], counts: pd.DataFrame) -> pd.DataFrame:
-        counts = counts.sort_values("fare")
-        fare, weight = counts["fare"].to_numpy(), counts["count"].to_numpy()
-        passes = 0
-        while passes < max_passes:
-            distance = np.abs(fare - np.average(fare, weights=weight))
-            far = distance > deviations * np.sqrt(np.average(distance**2, weights=weight)) + _SLACK
-            if not far.any():
+    near = F.abs(F.col("fare") - F.col("mean_fare")) <= deviations * F.col("deviation") + _SLACK
+    with Scratch(trips.sparkSession) as scratch:
+        fares = scratch.keep(
+            trips.where(f"{_ZONE} IS NOT NULL AND fare_amount > 0")
+            .where(is_finite("fare_amount"))
+            .groupBy(_ZONE, F.col("fare_amount").alias("fare"))
+            .count()
+        )
+        unclipped = _described(fares).selectExpr("*", "kept_trips AS trips", "0 AS rounds")
+        zones = scratch.keep(unclipped)
+        for passes in range(max_passes):
+            changing = F.col("rounds") == passes
+            if zones.where(changing).isEmpty():
                 break
-            fare, weight, passes = fare[~far], weight[~far], passes + 1
-        kept = (np.average(fare, weights=weight), fare[0], fare[-1])
-        row = (*zone, counts["count"].sum(), weight.sum(), passes, *kept)
-        return pd.DataFrame([row], columns=list(_RESULT))
-
-    return fares.groupBy(_ZONE).applyInPandas(clip, ddl(_RESULT))
+            kept = (
+                fares.join(zones.where(changing), _ZONE)
+                .where(F.col("fare").between(F.col("min_fare"), F.col("max_fare")) & near)
+                .selectExpr(_ZONE, "fare", "count", "trips", "kept_trips AS before")
+            )
+            rounds = F.expr(f"{passes} + int(kept_trips < before)")
+            clipped = _described(kept, "trips", "before").withColumn("rounds", rounds)
+            zones = scratch.keep(
+                zones.where(~changing).unionByName(clipped.drop("before")), replacing=zones
+            )
+        return materialize(zones.select(*_RESULT))
 
 
-def _clip_across_tasks(fares: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """What a zone keeps is always a range of fares, so a pass only has to move its two ends."""
-    kept = "fare BETWEEN min_fare AND max_fare"
-    deviation = F.expr("sqrt(sum(count * pow(fare - mean_fare, 2)) / sum(count))")
-    kept_range = [
-        F.sum("count").alias("kept_trips"),
-        F.expr("sum(fare * count) / sum(count) AS mean_fare"),
-        F.min("fare").alias("min_fare"),
-        F.max("fare").alias("max_fare"),
-    ]
-    zones = materialize(
-        fares.groupBy(_ZONE)
-        .agg(*kept_range)
-        .withColumns({"trips": F.col("kept_trips"), "rounds": F.lit(0)})
-    )
-    for passes in range(1, max_passes + 1):
-        limits = materialize(
-            lookup(fares, zones, [_ZONE])
-            .where(kept)
-            .groupBy(*zones.columns)
-            .agg((deviation * deviations + _SLACK).alias("reach"))
+def _described(fares: DataFrame, *carried: str) -> DataFrame:
+    """The deviation is summed around the finished mean, where huge fares cannot cancel it out."""
+    means = fares.groupBy(_ZONE).agg(F.expr("sum(fare * count) / sum(count) AS mean_fare"))
+    return (
+        fares.join(means, _ZONE)
+        .groupBy(_ZONE, "mean_fare", *carried)
+        .agg(
+            F.sum("count").alias("kept_trips"),
+            F.expr("sqrt(sum(count * pow(fare - mean_fare, 2)) / sum(count)) AS deviation"),
+            F.min("fare").alias("min_fare"),
+            F.max("fare").alias("max_fare"),
         )
-        zones = materialize(
-            lookup(fares, limits, [_ZONE])
-            .where(f"{kept} AND abs(fare - mean_fare) <= reach")
-            .groupBy(_ZONE, "trips", "rounds", F.col("kept_trips").alias("before"))
-            .agg(*kept_range)
-            .withColumn("rounds", F.expr("rounds + int(kept_trips < before)"))
-            .drop("before")
-        )
-        if zones.where(F.col("rounds") == passes).isEmpty():
-            break
-    return zones.select(*_RESULT)
+    )

@@ -6,49 +6,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.models import plausible
-from farehouse.models.additive import AdditiveModel, Term, fit_additive
+from farehouse.models.additive import (
+    AdditiveModel,
+    Factor,
+    Regression,
+    fit_additive,
+    overall,
+    sum_products,
+)
 from farehouse.reports.routes import with_known_route
 from farehouse.schema import PICKUP, ROUTE
 
-# Primes above the number of codes in use, so that folding merges none of them.
-ZONE_LEVELS = 521
-CODE_LEVELS = 101
-
 _ONE_SECOND = 1 / 60
+_FARE_UP_TO_100 = "least(fare_amount, 100)"
 
 # On a log scale, so that the hour and both zones each speed a trip up or slow it down by a factor.
-_DURATION_TERMS = (
-    Term(),
-    Term("ln(trip_distance)", prior=0.01),
-    Term("log1p(trip_distance)", prior=0.01),
-    Term(code=f"hour({PICKUP}) + IF(weekday({PICKUP}) > 4, 24, 0)", levels=48, prior=1),
-    Term(code="pu_location_id", levels=ZONE_LEVELS, prior=5),
-    Term(code="do_location_id", levels=ZONE_LEVELS, prior=5),
+DURATION = Regression(
+    "duration",
+    "ln(minutes)",
+    (
+        overall({"ln(trip_distance)": 0.01, "log1p(trip_distance)": 0.01}),
+        Factor("hour", f"hour({PICKUP}) + IF(weekday({PICKUP}) > 4, 24, 0)", {"1": 1}),
+        Factor("start", "pu_location_id", {"1": 5}),
+        Factor("end", "do_location_id", {"1": 5}),
+    ),
+    condition="pu_location_id IS NOT NULL AND do_location_id IS NOT NULL",
 )
 
 # Each payment type has a flat part and a share of the fare. The rare fares above 100 get a share
 # of their own, since a few mistyped ones would otherwise set it for all.
-_TIP_TERMS = (
-    Term(),
-    Term("least(fare_amount, 100)", prior=1),
-    Term(code="payment_type", levels=CODE_LEVELS, prior=5),
-    Term("least(fare_amount, 100)", "payment_type", CODE_LEVELS, prior=2_000),
-    Term("greatest(fare_amount - 100, 0)", "payment_type", CODE_LEVELS, prior=200_000),
-    Term(code=f"hour({PICKUP})", levels=24, prior=200),
-    Term(code="pu_location_id", levels=ZONE_LEVELS, prior=200),
+_TIP = Regression(
+    "tip",
+    "tip_amount",
+    (
+        overall({_FARE_UP_TO_100: 1}),
+        Factor(
+            "payment",
+            "payment_type",
+            {"1": 5, _FARE_UP_TO_100: 2_000, "greatest(fare_amount - 100, 0)": 200_000},
+        ),
+        Factor("hour", f"hour({PICKUP})", {"1": 200}),
+        Factor("start", "pu_location_id", {"1": 200}),
+    ),
+    condition=f"{plausible.FARE} AND {plausible.TIP}",
 )
 
 
 def fit_duration(trips: DataFrame) -> AdditiveModel:
     """Learn the logarithm of a trip's minutes from its distance, pickup time and zones."""
-    measured = plausible.measured_trips(with_known_route(trips))
-    return fit_additive(measured, "ln(minutes)", _DURATION_TERMS)
+    return fit_additive(sum_products(plausible.measured_trips(trips), DURATION), DURATION)
 
 
 def with_predicted_minutes(trips: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add the typical duration of such a trip; null unless its distance is plausible."""
-    minutes = F.when(F.expr(plausible.DISTANCE), F.exp(model.predict()))
-    return _with_clamped(trips, "predicted_minutes", minutes, _ONE_SECOND, plausible.MAX_MINUTES)
+    name = "predicted_minutes"
+    fitted, minutes = model.predict(trips, name), F.when(F.expr(plausible.DISTANCE), F.exp(name))
+    return _with_clamped(fitted, name, minutes, _ONE_SECOND, plausible.MAX_MINUTES)
 
 
 def predict_durations(trips: DataFrame) -> DataFrame:
@@ -61,13 +74,14 @@ def predict_durations(trips: DataFrame) -> DataFrame:
 
 def fit_tip(trips: DataFrame) -> AdditiveModel:
     """Learn the tip from the fare, payment type, pickup hour and pickup zone."""
-    return fit_additive(trips.where(plausible.FARE).where(plausible.TIP), "tip_amount", _TIP_TERMS)
+    return fit_additive(sum_products(trips, _TIP), _TIP)
 
 
 def with_predicted_tip(trips: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add the mean tip of such trips; null unless the fare is plausible."""
-    tip = F.when(F.expr(plausible.FARE), model.predict())
-    return _with_clamped(trips, "predicted_tip", tip, 0, plausible.MAX_TIP)
+    name = "predicted_tip"
+    tip = F.when(F.expr(plausible.FARE), F.col(name))
+    return _with_clamped(model.predict(trips, name), name, tip, 0, plausible.MAX_TIP)
 
 
 def predict_tips(trips: DataFrame) -> DataFrame:

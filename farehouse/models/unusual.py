@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,20 +12,20 @@ from farehouse.concurrency import side_by_side
 from farehouse.functions.clock import trip_minutes
 from farehouse.functions.money import is_finite
 from farehouse.models import plausible
-from farehouse.models.additive import Term, double_array, fit_additive
-from farehouse.models.predictions import CODE_LEVELS, fit_duration, with_predicted_minutes
+from farehouse.models.additive import Factor, Regression, fit_additive, overall, sum_products
+from farehouse.models.predictions import DURATION, with_predicted_minutes
 from farehouse.operators.lookup import lookup
 from farehouse.quality.trips import total_gap
-from farehouse.reports.routes import with_known_route
-from farehouse.schema import ROUTE, TRIP_CONTENT
+from farehouse.schema import TRIP_CONTENT
 from farehouse.sources.scratch import materialize
 
 MAX_SCORE = 1000.0
 
 _SIGNALS = ("distance", "duration", "fare", "tip", "total")
+_TARIFF = "ratecode_id"
 
-_MIN_TARIFF_TRIPS = 100
-_MIN_ROUTE_TRIPS = 5
+# A tariff's spread is drawn to that of all trips, as if this many of those were among its own.
+_BORROWED_TRIPS = 100
 # Added to a fare before dividing by it, so that small change on a tiny fare does not stand out.
 _SMALL_FARE = 10
 # However uniform the trips are, a deviation of a few percent is no fault.
@@ -35,8 +35,27 @@ _BIN_RATIO = 1.05
 # 95% of a normal distribution lies within 1.96 standard deviations.
 _ORDINARY_SHARE, _ORDINARY_DEVIATIONS = 0.95, 1.96
 
-_TARIFF = Term(code="ratecode_id", levels=CODE_LEVELS)
-_FARE_TERMS = [replace(_TARIFF, value=value) for value in ("1", "trip_distance", "minutes")]
+# The fewer trips a route or a tariff has, the nearer it stays to its zones, or to all tariffs.
+_DISTANCE = Regression(
+    "distance",
+    "ln(trip_distance)",
+    (
+        overall(),
+        Factor("start", "pu_location_id", {"1": 5}),
+        Factor("end", "do_location_id", {"1": 5}),
+        Factor("route", "array(pu_location_id, do_location_id)", {"1": 0.5}),
+    ),
+    DURATION.condition,
+)
+_FARE = Regression(
+    "fare",
+    "fare_amount",
+    (
+        overall({"trip_distance": 1e-6, "minutes": 1e-6}),
+        Factor("tariff", _TARIFF, {"1": 1, "trip_distance": 10, "minutes": 200}),
+    ),
+    plausible.FARE,
+)
 
 
 def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -49,11 +68,11 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     largest. A null cannot be judged and adds nothing, while NaN and infinity get `MAX_SCORE`.
     Reversals are judged by their size, like the charges that they cancel.
     """
-    compared = _with_deviations(trips)
+    compared = _compiled_apart(_with_deviations(trips))
     reasons = " ".join(f"WHEN {signal} THEN '{signal}'" for signal in _SIGNALS)
     return (
-        _compiled_apart(compared)
-        .withColumns(_in_ordinary_spreads(compared))
+        lookup(compared, materialize(_tariff_spreads(compared)), [_TARIFF], nulls_match=True)
+        .withColumns({signal: F.col(signal) / F.col(f"{signal}_spread") for signal in _SIGNALS})
         .withColumn("worst", F.greatest(*_SIGNALS, F.lit(0.0)))
         .select(
             *TRIP_CONTENT,
@@ -73,18 +92,18 @@ def _compiled_apart(rows: DataFrame) -> DataFrame:
 
 
 def _with_deviations(trips: DataFrame) -> DataFrame:
-    """Add the tariff's `level`, and each comparison on a logarithmic or a relative scale."""
-    measured = plausible.measured_trips(trips)
-    routes, durations, fares = side_by_side(
-        trips.sparkSession,
-        [
-            lambda: materialize(_route_distances(measured)),
-            lambda: fit_duration(trips),
-            lambda: fit_additive(measured.where(plausible.FARE), "fare_amount", _FARE_TERMS),
-        ],
+    """Add each comparison on a logarithmic or a relative scale. One scan teaches all models."""
+    regressions = _DISTANCE, DURATION, _FARE
+    sums = sum_products(plausible.measured_trips(trips), *regressions)
+    distances, durations, fares = side_by_side(
+        trips.sparkSession, (partial(fit_additive, sums, regression) for regression in regressions)
     )
     # A wrong distance or duration spoils the fare predicted from it, and would shift the blame.
-    usual_fare = F.when(F.expr(f"{plausible.DISTANCE} AND {plausible.DURATION}"), fares.predict())
+    measured = f"{plausible.DISTANCE} AND {plausible.DURATION}"
+    expected = {
+        "route_miles": F.when(F.expr(_DISTANCE.condition), F.exp("route_miles")),
+        "usual_fare": F.when(F.expr(measured), F.col("usual_fare")),
+    }
     fare = F.abs("fare_amount")
     deviations = {
         "distance": _log_ratio(F.col("trip_distance"), "route_miles", plausible.MAX_MILES),
@@ -94,26 +113,28 @@ def _with_deviations(trips: DataFrame) -> DataFrame:
         "total": F.abs(total_gap()) / (fare + _SMALL_FARE),
     }
     return (
-        lookup(trips, routes, ROUTE)
-        .withColumns({"minutes": trip_minutes(), "level": F.expr(_TARIFF.level_sql)})
+        distances.predict(trips.withColumn("minutes", trip_minutes()), "route_miles")
+        .transform(_compiled_apart)
         .transform(with_predicted_minutes, durations)
-        .withColumn("usual_fare", usual_fare)
+        .transform(_compiled_apart)
+        .transform(fares.predict, "usual_fare")
+        .withColumns(expected)
         .withColumns(deviations)
     )
 
 
-def _in_ordinary_spreads(compared: DataFrame) -> dict[str, Column]:
-    """Each deviation over its tariff's spread. A rare tariff borrows that of the most common."""
-    spreads = _ordinary_spreads(compared).collect()
-
-    def scaled(signal: str) -> Column:
-        tariffs = [tariff for tariff in spreads if tariff.signal == signal]
-        known = {t.level: t.spread for t in tariffs if t.trips >= _MIN_TARIFF_TRIPS}
-        common = max(((t.trips, t.spread) for t in tariffs), default=(0, _MIN_SPREAD))[1]
-        factors = [1 / known.get(level, common) for level in range(_TARIFF.size)]
-        return F.col(signal) * F.get(double_array(factors), "level")
-
-    return {signal: scaled(signal) for signal in _SIGNALS}
+def _tariff_spreads(compared: DataFrame) -> DataFrame:
+    """For every tariff, a column per signal with its spread, drawn to that of all tariffs."""
+    own = materialize(_ordinary_spreads(compared))
+    weighted = F.zeroifnull(F.col("trips") * F.log("spread"))
+    common = F.coalesce(F.try_divide(F.sum(weighted), F.sum("trips")), F.log(F.lit(_MIN_SPREAD)))
+    drawn = (weighted + _BORROWED_TRIPS * F.col("common")) / (F.col("trips") + _BORROWED_TRIPS)
+    spreads = (
+        F.exp(F.max(F.when(F.col("signal") == signal, drawn))).alias(f"{signal}_spread")
+        for signal in _SIGNALS
+    )
+    of_all = own.groupBy("signal").agg(common.alias("common"))
+    return own.join(of_all, "signal").groupBy(_TARIFF).agg(*spreads)
 
 
 def _ordinary_spreads(compared: DataFrame) -> DataFrame:
@@ -123,30 +144,20 @@ def _ordinary_spreads(compared: DataFrame) -> DataFrame:
     """
     spreads = F.greatest(F.col("deviation") / _ORDINARY_DEVIATIONS, F.lit(_MIN_SPREAD))
     steps = (F.log(spreads) - math.log(_MIN_SPREAD)) / math.log(_BIN_RATIO)
-    histogram = Window.partitionBy("level", "signal")
+    histogram = Window.partitionBy(_TARIFF, "signal")
     return (
-        compared.unpivot("level", list(_SIGNALS), "signal", "deviation")
+        compared.unpivot(_TARIFF, list(_SIGNALS), "signal", "deviation")
         .withColumn("bin", F.when(is_finite("deviation"), F.rint(steps).cast("int")))
-        .groupBy("level", "signal", "bin")
+        .groupBy(_TARIFF, "signal", "bin")
         .agg(F.count("bin").alias("count"))
         .withColumn("trips", F.sum("count").over(histogram))
         .withColumn("so_far", F.sum("count").over(histogram.orderBy("bin")))
-        .where((F.col("trips") > 0) & (F.col("so_far") >= F.col("trips") * _ORDINARY_SHARE))
-        .groupBy("level", "signal", "trips")
+        .where(F.col("so_far") >= F.col("trips") * _ORDINARY_SHARE)
+        .groupBy(_TARIFF, "signal", "trips")
         .agg((_MIN_SPREAD * F.pow(_BIN_RATIO, F.min("bin"))).alias("spread"))
     )
 
 
-def _route_distances(measured: DataFrame) -> DataFrame:
-    return (
-        with_known_route(measured)
-        .groupBy(*ROUTE)
-        .agg(F.exp(F.avg(F.log("trip_distance"))).alias("route_miles"), F.count("*").alias("trips"))
-        .where(F.col("trips") >= _MIN_ROUTE_TRIPS)
-        .drop("trips")
-    )
-
-
 def _log_ratio(observed: Column, expected: str, limit: float) -> Column:
     """About the absolute logarithm of the ratio, but defined for zero and negative values too.
 

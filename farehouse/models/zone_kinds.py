@@ -2,52 +2,44 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from farehouse.models.additive import double_array
+from farehouse.errors import NotSettled
 from farehouse.schema import PICKUP
 from farehouse.session import empty_frame
 from farehouse.sources.scratch import materialize
 
-Centre = list[float]
+Centres = list[list[float]]
 
 _ZONE = "pu_location_id"
 _HOURS = range(24)
 _RESULT = {_ZONE: "int", "trips": "bigint", "cluster_id": "int", "distance": "double"}
-_SEARCH_TASKS = 8
-_STARTS_PER_TASK = 12
 _SETTLED = 1e-12
 
 
 def cluster_zones(
-    trips: DataFrame, clusters: int = 4, seed: int = 0, max_search_profiles: int = 10_000
+    trips: DataFrame, clusters: int = 4, seed: int = 0, starts: int = 64, max_steps: int = 500
 ) -> DataFrame:
     """Each zone's cluster, numbered in order of the lowest zone, and its distance to the centre.
 
-    A zone's profile is the share of its pickups in each hour, and its trips are its weight. Many
-    random starts are tried, in parallel, on the busiest `max_search_profiles` profiles. The best
-    is then refined over every zone until no centre moves.
+    A zone's profile is the share of its pickups in each hour, and its trips are its weight. All
+    random `starts` run over all zones together, in one aggregation per step, and the cheapest wins.
+    Only their centres are collected.
     """
     profiles = materialize(zone_profiles(trips))
-    centres = _best_start(profiles, clusters, seed, max_search_profiles)
-    if not centres:
+    if profiles.isEmpty():
         return empty_frame(trips.sparkSession, _RESULT)
-    while True:
-        assigned = _assign(profiles, centres)
-        found = _summarise(assigned)
-        moved = [cluster.centre for cluster in found]
-        if len(moved) < len(centres):
-            farthest = assigned.orderBy(F.desc("distance"), _ZONE).take(len(centres) - len(moved))
-            moved += [zone.profile for zone in farthest]
-        elif np.allclose(moved, centres, rtol=0, atol=_SETTLED):
-            break
-        centres = moved
-    lowest_zones = sorted(cluster.lowest_zone for cluster in found)
-    numbers = F.lit([lowest_zones.index(cluster.lowest_zone) + 1 for cluster in found])
-    return assigned.withColumn("cluster_id", numbers[F.col("cluster")]).select(*_RESULT)
+    settled = _settle(profiles, _spread_out(profiles, clusters, seed, starts), max_steps)
+    best = min(settled, key=lambda found: sum(cluster.cost for cluster in found))
+    in_order = [cluster.centre for cluster in sorted(best, key=lambda cluster: cluster.lowest_zone)]
+    assigned = _assign(profiles, {0: in_order})
+    return assigned.withColumn("cluster_id", F.col("cluster") + 1).select(*_RESULT)
 
 
 def zone_profiles(trips: DataFrame) -> DataFrame:
@@ -62,72 +54,65 @@ def zone_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def _best_start(profiles: DataFrame, clusters: int, seed: int, max_profiles: int) -> list[Centre]:
-    """The cheapest centres that k-means++ finds; fewer than asked only with fewer profiles."""
-
-    def search(task: tuple[int], busiest: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(busiest["profile"].to_numpy())
-        order = np.lexsort(points.T)
-        points, weights = points[order], busiest["trips"].to_numpy("float64")[order]
-        random = np.random.default_rng([seed, *task])
-
-        def squared_distances(centres: np.ndarray) -> np.ndarray:
-            return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-        def spread_out_centres() -> np.ndarray:
-            chosen, odds = [], weights
-            while len(chosen) < clusters and odds.any():
-                chosen.append(random.choice(len(points), p=odds / odds.sum()))
-                odds = weights * squared_distances(points[chosen]).min(axis=1)
-            return points[chosen]
-
-        def improve(centres: np.ndarray) -> tuple[float, list[Centre]]:
-            best = np.inf
-            while True:
-                distances = squared_distances(centres)
-                cost, nearest = weights @ distances.min(axis=1), distances.argmin(axis=1)
-                if cost >= best:
-                    return best, centres.tolist()
-                best = cost
-                for cluster in np.unique(nearest):
-                    members = nearest == cluster
-                    centres[cluster] = weights[members] @ points[members] / weights[members].sum()
-
-        tries = [improve(spread_out_centres()) for _ in range(_STARTS_PER_TASK)]
-        return pd.DataFrame(tries, columns=["cost", "centres"])
-
-    best = (
-        profiles.groupBy("profile")
-        .agg(F.sum("trips").alias("trips"))
-        .orderBy(F.desc("trips"), "profile")
-        .limit(max(max_profiles, clusters))
-        .withColumn("task", F.explode(F.lit(list(range(_SEARCH_TASKS)))))
-        .repartition(_SEARCH_TASKS, "task")
-        .groupBy("task")
-        .applyInPandas(search, "cost double, centres array<array<double>>")
-        .orderBy("cost", "centres")
-        .first()
+def _spread_out(profiles: DataFrame, clusters: int, seed: int, starts: int) -> dict[int, Centres]:
+    """The k-means++ centres of every start; fewer than asked only with fewer different profiles."""
+    chosen: dict[int, Centres] = {start: [] for start in range(starts)}
+    odds = F.col("trips") * F.coalesce(F.col("distance") ** 2, F.lit(1.0))
+    for turn in range(clusters):
+        uniform = (F.pmod(F.xxhash64(F.lit([seed, turn]), "start", _ZONE), 2**52) + 1) / 2**52
+        # The first of independent exponential clocks to ring is a draw in proportion to the odds.
+        drawn = F.min_by("profile", -F.log(uniform) / odds)
+        candidates = _assign(profiles, chosen).where(odds > 0)
+        for start, profile in candidates.groupBy("start").agg(drawn).collect():
+            chosen[start].append(profile)
+    return chosen
+
+
+def _settle(profiles: DataFrame, moving: Mapping[int, Centres], max_steps: int) -> list[list[Row]]:
+    """Move each start's centres to the means of their zones until they stay, and summarise it."""
+    settled = []
+    for _ in range(max_steps):
+        before, moving = moving, {}
+        for start, found in _summarise(_assign(profiles, before)).items():
+            centres = [cluster.centre for cluster in found]
+            if len(centres) < len(before[start]):
+                furthest = max(cluster.furthest for cluster in found).profile
+                moving[start] = centres + [furthest] * (len(before[start]) - len(centres))
+            elif np.allclose(centres, before[start], rtol=0, atol=_SETTLED):
+                settled.append(found)
+            else:
+                moving[start] = centres
+        if not moving:
+            return settled
+    raise NotSettled(f"the clusters still move after {max_steps} steps")
+
+
+def _assign(profiles: DataFrame, centres: Mapping[int, Centres]) -> DataFrame:
+    """For every `start`: the `distance` to the nearest centre, and as `cluster` its position."""
+    table = profiles.sparkSession.createDataFrame(
+        pa.table({"start": list(centres), "centres": list(centres.values())}),
+        "start int, centres array<array<double>>",
+    )
+    squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in _HOURS)
+    option = f"named_struct('distance', sqrt({squares}), 'cluster', place)"
+    nearest = f"inline(array(array_min(transform(centres, (centre, place) -> {option}))))"
+    return (
+        profiles.selectExpr("*", f"explode(array({', '.join(map(str, centres))})) AS start")
+        .join(F.broadcast(table), "start")
+        .selectExpr(*profiles.columns, "start", nearest)
     )
-    return best.centres if best else []
-
-
-def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the `distance` to the nearest centre, and as `cluster` that centre's position."""
-
-    def distance_to(centre: Column, position: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return F.struct(distance.alias("distance"), position.alias("cluster"))
-
-    options = F.transform(F.array(*map(double_array, centres)), distance_to)
-    nearest = profiles.withColumn("nearest", F.array_min(options))
-    return nearest.select(*profiles.columns, "nearest.*")
 
 
-def _summarise(assigned: DataFrame) -> list[Row]:
-    """The `centre` and `lowest_zone` of each cluster that has a zone, in the clusters' order."""
+def _summarise(assigned: DataFrame) -> dict[int, list[Row]]:
+    """For every start, a row on each of its clusters that has a zone, in the clusters' order."""
     means = ", ".join(f"sum(trips * profile[{hour}]) / sum(trips)" for hour in _HOURS)
-    summaries = assigned.groupBy("cluster").agg(
-        F.expr(f"array({means})").alias("centre"), F.min(_ZONE).alias("lowest_zone")
+    summaries = assigned.groupBy("start", "cluster").agg(
+        F.expr(f"array({means}) AS centre"),
+        F.expr("sum(trips * distance * distance) AS cost"),
+        F.expr("max(struct(distance, profile)) AS furthest"),
+        F.min(_ZONE).alias("lowest_zone"),
     )
-    return sorted(summaries.collect())
+    found = defaultdict(list)
+    for cluster in sorted(summaries.collect()):
+        found[cluster.start].append(cluster)
+    return found

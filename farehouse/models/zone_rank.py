@@ -2,99 +2,89 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.groups import solve_by_group_size
+from farehouse.errors import NotSettled
 from farehouse.operators.lookup import lookup
 from farehouse.reports.routes import with_known_route
-from farehouse.schema import ROUTE, ddl
-from farehouse.sources.scratch import materialize
+from farehouse.schema import ROUTE
+from farehouse.sources.scratch import Scratch, materialize
+
+_BATCH = "partition_date"
+_STATE = [_BATCH, "place"]
+_STEPS_PER_WRITE = 8
 
-_ZONE = ["partition_date", "location_id"]
-_RESULT = {
-    "partition_date": "date",
-    "location_id": "int",
-    "score": "double",
-    "trips_out": "bigint",
-    "trips_in": "bigint",
-}
+# A jump leads through this extra place, which no zone's number can equal. So a step is one join and
+# one sum, and the shares keep adding up to 1. Lingering there keeps the walk from oscillating, and
+# does not change how the zones' shares compare.
+_JUMPING = f"{2**40}L"
+_LINGER = 0.5
 
 
 def rank_zones(
-    trips: DataFrame,
-    follow: float = 0.85,
-    tolerance: float = 1e-12,
-    max_routes_per_task: int = 2_000_000,
+    trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10, max_steps: int = 1000
 ) -> DataFrame:
     """Each zone's long-run share of a walker's visits, batch by batch.
 
     The walker takes one of the trips that start in its zone with probability `follow`. Otherwise,
-    or if none starts there, it jumps to any zone. Its shares are those of the solution of
-    `visits = 1 + follow * inflow(visits)`, which is iterated until no zone's visits change by more
-    than `tolerance` of their size. The trips are read once, into a count per route.
+    or if none starts there, it jumps to any zone. The trips are read once, into a count per route.
+    A batch is stepped until several steps move no share by more than `tolerance`.
     """
     if not 0 <= follow < 1:
         raise ValueError("follow must be a probability below 1")
-    routes = with_known_route(trips).groupBy("partition_date", *ROUTE).count()
-    return solve_by_group_size(
-        routes,
-        "partition_date",
-        max_routes_per_task,
-        in_one_task=partial(_rank_in_one_task, follow=follow, tolerance=tolerance),
-        across_tasks=partial(_rank_across_tasks, follow=follow, tolerance=tolerance),
-    )
-
-
-def _rank_in_one_task(routes: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    def rank(batch: tuple[date], counts: pd.DataFrame) -> pd.DataFrame:
-        counts = counts.sort_values(list(ROUTE))
-        zones, positions = np.unique(counts[list(ROUTE)].to_numpy(), return_inverse=True)
-        start, end = positions.reshape(-1, 2).T
-        trips = counts["count"].to_numpy()
-        trips_out = np.bincount(start, trips, len(zones)).astype("int64")
-        trips_in = np.bincount(end, trips, len(zones)).astype("int64")
-        chance = follow * trips / trips_out[start]
+    with Scratch(trips.sparkSession) as scratch:
+        routes = scratch.keep(with_known_route(trips).groupBy(_BATCH, *ROUTE).count())
+        zones = scratch.keep(_zones(routes))
+        moves = scratch.keep(_moves(routes, zones, follow))
+        shares = _settled_shares(moves, tolerance, max_steps, scratch).join(zones, _STATE)
+        totals = shares.groupBy(_BATCH).agg(F.sum("share").alias("total"))
+        scores = "int(place) AS location_id", "share / total AS score"
+        return materialize(
+            shares.join(totals, _BATCH).selectExpr(_BATCH, *scores, "trips_out", "trips_in")
+        )
 
-        before, visits = 0, np.full(len(zones), 1 / (1 - follow))
-        while np.any(np.abs(visits - before) > tolerance * visits):
-            before, visits = visits, 1 + np.bincount(end, chance * visits[start], len(zones))
-        columns = (batch[0], zones, visits / visits.sum(), trips_out, trips_in)
-        return pd.DataFrame(dict(zip(_RESULT, columns)))
 
-    return routes.groupBy("partition_date").applyInPandas(rank, ddl(_RESULT))
+def _zones(routes: DataFrame) -> DataFrame:
+    ends = """stack(2, bigint(pu_location_id), count, 0L, bigint(do_location_id), 0L, count)
+              AS (place, trips_out, trips_in)"""
+    sums = (F.sum(name).alias(name) for name in ("trips_out", "trips_in"))
+    return routes.selectExpr(_BATCH, ends).groupBy(*_STATE).agg(*sums)
 
 
-def _rank_across_tasks(routes: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    ends = routes.selectExpr(
-        "partition_date",
-        """stack(2, pu_location_id, count, 0L, do_location_id, 0L, count)
-           AS (location_id, trips_out, trips_in)""",
+def _moves(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
+    """The `chance` that a step from each `place` leads to each `next` one."""
+    leaving = routes.selectExpr("*", "bigint(pu_location_id) AS place")
+    by_trip = lookup(leaving, zones, _STATE).selectExpr(
+        *_STATE, "bigint(do_location_id) AS next", f"{follow}D * count / trips_out AS chance"
     )
-    zones = materialize(
-        ends.groupBy(*_ZONE)
-        .agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
-        .withColumns({"before": F.lit(0.0), "visits": F.lit(1 / (1 - follow))})
+    batches = zones.groupBy(_BATCH).count()
+    jumps = zones.join(batches, _BATCH).selectExpr(
+        _BATCH,
+        f"""stack(2, place, {_JUMPING}, IF(trips_out > 0, 1 - {follow}D, 1D),
+                     {_JUMPING}, place, (1 - {_LINGER}D) / count)""",
     )
-    leaving = routes.withColumnRenamed("pu_location_id", "location_id")
-    moving = F.abs(F.col("visits") - F.col("before")) > tolerance * F.col("visits")
-    while not zones.where(moving).isEmpty():
-        inflow = (
-            lookup(leaving, zones, _ZONE)
-            .groupBy("partition_date", F.col("do_location_id").alias("location_id"))
-            .agg(F.expr("sum(visits * count / trips_out) AS inflow"))
-        )
-        zones = materialize(
-            zones.join(inflow, _ZONE, "left")
-            .withColumn("before", F.col("visits"))
-            .withColumn("visits", 1 + follow * F.zeroifnull("inflow"))
-            .drop("inflow")
-        )
-    totals = zones.groupBy("partition_date").agg(F.sum("visits").alias("all_visits"))
-    shares = lookup(zones, totals, ["partition_date"])
-    return shares.withColumn("score", F.col("visits") / F.col("all_visits")).select(*_RESULT)
+    return by_trip.union(jumps).union(batches.selectExpr(_BATCH, _JUMPING, _JUMPING, f"{_LINGER}D"))
+
+
+def _settled_shares(
+    moves: DataFrame, tolerance: float, max_steps: int, scratch: Scratch
+) -> DataFrame:
+    """Power iteration. A batch that has settled is carried along without further steps."""
+    start = moves.where(f"place = {_JUMPING}")
+    shares = start.selectExpr(_BATCH, "next AS place", "chance AS share", "true AS moved")
+    for _ in range(0, max_steps, _STEPS_PER_WRITE):
+        moving = [row[0] for row in shares.where("moved").select(_BATCH).distinct().collect()]
+        if not moving:
+            return shares
+        after = shares.where(F.col(_BATCH).isin(moving))
+        for _ in range(_STEPS_PER_WRITE):
+            after = (
+                after.join(moves, _STATE)
+                .groupBy(_BATCH, F.col("next").alias("place"))
+                .agg(F.expr("sum(share * chance) AS share"))
+            )
+        compared = shares.selectExpr(*_STATE, "share AS before").join(after, _STATE, "left")
+        changes = "coalesce(share, before) AS share", f"abs(share - before) > {tolerance}D AS moved"
+        shares = scratch.keep(compared.selectExpr(*_STATE, *changes), replacing=shares)
+    raise NotSettled(f"the zones' shares still move after {max_steps} steps")

@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 
 from farehouse import Month
-from farehouse.models.additive import Term, fit_additive
+from farehouse.errors import NotSettled
+from farehouse.models.additive import Factor, Regression, fit_additive, overall, sum_products
 from farehouse.models.fare_ranges import clip_fares
 from farehouse.models.forecast import forecast_revenue
 from farehouse.models.predictions import predict_durations, predict_tips
@@ -40,19 +41,20 @@ def clipped(fares: list[float], max_passes: int) -> tuple:
     return len(fares), len(kept), passes, *map(float, (kept.mean(), kept.min(), kept.max()))
 
 
-@pytest.mark.parametrize("max_fares_per_task, max_passes", [(1_000_000, 20), (5, 3)])
-def test_fare_ranges_equal_plain_clipping(spark, max_fares_per_task, max_passes):
+@pytest.mark.parametrize("max_passes", [20, 3])
+def test_fare_ranges_equal_plain_clipping(spark, max_passes):
     maker = random.Random(6)
     zones = {
         1: [round(maker.lognormvariate(2.5, 0.6), 1) + 0.1 for _ in range(900)] + [1e4, 1e7],
-        2: [10.0] * 400 + [3.0**power for power in range(3, 30)],
+        2: [10.0] * 400 + [3.0**power for power in range(3, 60)],
         3: [12.5] * 30,
         4: [7.0],
         5: [5.0] * 9 + [15.0],
     }
     rows = [trip(pu_location_id=zone, fare_amount=f) for zone in zones for f in zones[zone]]
     rows += [trip(pu_location_id=None), *(trip(fare_amount=fare) for fare in ODD_NUMBERS)]
-    found = clip_fares(frame(spark, rows), 3.0, max_passes, max_fares_per_task)
+    found = clip_fares(frame(spark, rows), 3.0, max_passes)
+    assert max(column(found, "rounds")) == max_passes
     assert_same_rows(found, [(zone, *clipped(fares, max_passes)) for zone, fares in zones.items()])
 
 
@@ -65,22 +67,19 @@ def long_run_shares(routes: list[tuple[int, int]], follow: float) -> list[tuple]
     return list(zip(zones, shares.tolist(), counts.sum(1).tolist(), counts.sum(0).tolist()))
 
 
-@pytest.mark.parametrize(
-    "follow, tolerance, max_routes_per_task", [(0.85, 1e-12, 1000), (0.1, 1e-4, 3)]
-)
-def test_zone_scores_are_the_walkers_long_run_shares(spark, follow, tolerance, max_routes_per_task):
+def test_zone_scores_are_the_walkers_long_run_shares(spark):
     maker = random.Random(7)
     batches = {
         JAN: [(maker.choice((1, 1, 2, 3, -4)), maker.randrange(1, 8)) for _ in range(60)],
         FEB: [(9, 9)],
         MAR: [(1, 2), (2, 1), (1, 2)],
+        DEC: [(1, end) for end in range(2, 40)],
     }
     rows = [trip(m, pu_location_id=a, do_location_id=b) for m in batches for a, b in batches[m]]
     rows.append(trip(APR, do_location_id=None))
     assert_same_rows(
-        rank_zones(frame(spark, rows), follow, tolerance, max_routes_per_task),
-        [(m.start, *zone) for m in batches for zone in long_run_shares(batches[m], follow)],
-        tolerance=100 * tolerance,
+        rank_zones(frame(spark, rows)),
+        [(m.start, *zone) for m in batches for zone in long_run_shares(batches[m], 0.85)],
     )
 
 
@@ -143,8 +142,7 @@ def zone_trips(hours: dict[int, list[int]]) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("max_search_profiles", [10_000, 4])
-def test_zone_clusters_are_settled_and_cheapest_when_all_are_searched(spark, max_search_profiles):
+def test_zone_clusters_are_settled_and_the_cheapest_of_all(spark):
     maker = random.Random(10)
     hours = {
         zone: [round(maker.gauss(peak, 2)) % 24 for _ in range(maker.choice((3, 20, 90)))]
@@ -162,14 +160,15 @@ def test_zone_clusters_are_settled_and_cheapest_when_all_are_searched(spark, max
         return weights @ distances(labels)[np.arange(len(labels)), labels] ** 2
 
     trips = frame(spark, [*zone_trips(hours), trip(pu_location_id=None)])
-    found = sorted(cluster_zones(trips, max_search_profiles=max_search_profiles).collect())
+    found = sorted(cluster_zones(trips).collect())
     labels = np.array([row.cluster_id - 1 for row in found])
     assert [row[:2] for row in found] == list(zip(hours, weights))
     assert list(dict.fromkeys(labels)) == [0, 1, 2, 3]
     assert [row.distance for row in found] == pytest.approx(distances(labels).min(1))
-    if max_search_profiles >= len(hours):
-        others = (np.array((0, *rest)) for rest in product(range(4), repeat=len(hours) - 1))
-        assert cost(labels) == pytest.approx(min(map(cost, others)))
+    others = (np.array((0, *rest)) for rest in product(range(4), repeat=len(hours) - 1))
+    assert cost(labels) == pytest.approx(min(map(cost, others)))
+    with pytest.raises(NotSettled):
+        cluster_zones(trips, max_steps=1)
 
 
 def test_there_are_no_more_clusters_than_different_profiles(spark):
@@ -177,33 +176,47 @@ def test_there_are_no_more_clusters_than_different_profiles(spark):
     assert_same_rows(cluster_zones(trips), [(1, 1, 1, 0.0), (2, 2, 2, 0.0), (3, 2, 1, 0.0)])
 
 
-def test_grouped_sums_give_the_same_ridge_fit_as_all_rows(spark):
+def test_grouped_sums_give_the_same_ridge_fits_as_all_rows(spark):
     maker = random.Random(11)
     rows = [
         (maker.choice((0, 1, 2, None)), maker.randrange(-2, 2), maker.random(), maker.random())
         for _ in range(300)
     ]
-    terms = [
-        Term(prior=0.5),
-        Term("x", "a", levels=3, prior=2),
-        Term(code="b", levels=4, prior=3),
-        Term("x * x", "a + b", levels=2, prior=1),
+    a, b, x, y = (np.array(values) for values in zip(*rows))
+    terms, codes = {"1": x**0, "x": x, "x * x": x * x}, {"true": x**0, "a": a, "b": b}
+    factors = [
+        overall({"x": 0.5}),
+        Factor("a", "a", {"1": 1, "x": 2, "x * x": 0.1}),
+        Factor("b", "b", {"1": 3}),
     ]
+    fitted = np.zeros(len(rows))
+    for factor in factors:
+        for code in set(codes[factor.code]):
+            chosen = codes[factor.code] == code
+            design = np.column_stack([terms[term] * chosen for term in factor.priors])
+            ridge = design.T @ design + np.diag(list(factor.priors.values()))
+            fitted += design @ np.linalg.solve(ridge, design.T @ (y - fitted))
 
-    def indicator(code: int | None, levels: int) -> np.ndarray:
-        return np.eye(levels + 1)[0 if code is None else code % levels + 1]
-
-    def features(a: int | None, b: int, x: float) -> list[float]:
-        both = None if a is None else a + b
-        return [1, *x * indicator(a, 3), *indicator(b, 4), *x * x * indicator(both, 2)]
+    data = frame(spark, rows, {"a": "int", "b": "int", "x": "double", "y": "double"})
+    regression = Regression("test", "y", factors)
+    predicted = fit_additive(sum_products(data, regression), regression).predict(data, "fitted")
+    assert column(predicted, "fitted") == pytest.approx(sorted(fitted), abs=1e-6)
 
-    design = np.array([features(a, b, x) for a, b, x, _ in rows])
-    priors = np.repeat([term.prior for term in terms], [term.size for term in terms])
-    fit = np.linalg.solve(design.T @ design + np.diag(priors), design.T @ [y for *_, y in rows])
 
-    data = frame(spark, rows, {"a": "int", "b": "int", "x": "double", "y": "double"})
-    predicted = data.select(fit_additive(data, "y", terms).predict().alias("fitted"))
-    assert column(predicted, "fitted") == pytest.approx(sorted(design @ fit), abs=1e-6)
+@pytest.mark.parametrize(
+    "predict, name, code, values",
+    [
+        (predict_tips, "predicted_tip", "payment_type", (1, 102, 203)),
+        (predict_durations, "predicted_minutes", "pu_location_id", (1, 522, 1043)),
+    ],
+)
+def test_every_code_has_its_own_effect_and_an_unseen_one_none(spark, predict, name, code, values):
+    seen = zip(values, (4.0, 16.0))
+    history = [trip(JAN, minutes=n, tip_amount=n, **{code: v}) for v, n in seen]
+    newest = [trip(FEB, **{code: value}) for value in values]
+    found = dict(predict(frame(spark, history * 6000 + newest)).select(code, name).collect())
+    middle = 10 if predict is predict_tips else 8
+    assert [found[value] for value in values] == pytest.approx([4, 16, middle], rel=0.01)
 
 
 def training_value(snapshot: str, value: str, condition: str) -> float:
@@ -290,3 +303,11 @@ def test_planted_faults_score_above_ordinary_trips_and_are_named(spark):
     assert all(row.unusual == bool(row.store_and_fwd_flag) for row in scored)
     assert all(row.reason == row.store_and_fwd_flag for row in scored if row.unusual)
     assert max(row.score for row in scored) == MAX_SCORE
+
+
+def test_the_only_trip_of_a_route_and_tariff_is_judged_by_the_others(spark):
+    maker = random.Random(13)
+    rows = [ordinary_trip(maker) for _ in range(1000)]
+    rows.append(rows[0] | {"do_location_id": 9, "ratecode_id": 9, "trip_distance": 95.0})
+    (alone,) = score_trips(frame(spark, rows)).where("do_location_id = 9").collect()
+    assert alone.unusual
