@@ -48,6 +48,7 @@ ARGUMENTS: Mapping[str, Mapping] = {
     "--audit": {"choices": _SCOPES, "default": "batch", "help": "what the audit entry counts"},
     "--plain-file": {"action": "store_true", "help": "write one file instead of a folder"},
     "--reset-fact": {"action": "store_true", "help": "drop the fact and create it again, empty"},
+    "--editions": {"action": "store_true", "help": "replace months without disturbing readers"},
     "--restate": {"action": "store_true", "help": "also merge batches that were merged before"},
     "--clear-first": {"action": "store_true", "help": "delete each pickup month before appending"},
     "--keep": {"type": int, "default": 6, "help": "how many calendar months to keep"},

@@ -16,8 +16,7 @@ from farehouse.operators.batches import batch_months
 from farehouse.plans import deliveries, fact, loads, maintenance, mart, publish, setup, staging
 from farehouse.plans.labels import update_labels
 from farehouse.plans.merged_mart import MergedMart
-from farehouse.plans.releases import Releases
-from farehouse.plans.transfer import extract_fact, transfer_mart
+from farehouse.plans.transfer import DEFAULT_NAMES, extract_fact, load_database_fact, transfer_mart
 from farehouse.quality.editions import diff_deliveries, restated_days
 from farehouse.quality.layers import reconcile_layers, reconcile_mart
 from farehouse.quality.layouts import check_layouts
@@ -49,10 +48,11 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("create", *_WAREHOUSE, "--reset-fact")
+@_command("create", *_WAREHOUSE, "--reset-fact", "--editions")
 def _create(call: Call) -> None:
     """Create the missing tables, and seed empty dimensions with the standard labels."""
-    setup.create_warehouse(call.warehouse, reset_fact=call.args.reset_fact)
+    args = call.args
+    setup.create_warehouse(call.warehouse, reset_fact=args.reset_fact, editions=args.editions)
 
 
 @_command("publish", "month", "--landing", "--target", "--plain-file")
@@ -107,25 +107,28 @@ def _relabel(call: Call) -> None:
     _print_months(dict.fromkeys(recomputed, "recomputed"))
 
 
-@_command("release", "months", *_WAREHOUSE)
+@_command("release", "months", *_WAREHOUSE, "--run-id")
 def _release(call: Call) -> None:
-    """Swap staged months into the released fact and mart, all at one instant."""
-    staging.require_staged_rows(call.warehouse, call.args.months)
-    trips = call.warehouse.staging.read()
-    print("release", Releases(call.warehouse).swap(trips, call.args.months))
+    """Swap staged months into the fact and mart of a warehouse with editions, at one instant."""
+    warehouse, months = call.warehouse, call.args.months
+    staging.require_staged_rows(warehouse, months)
+    releases = warehouse.releases
+    fact.load_fact(warehouse, months, call.run_id)
+    mart.finish_loads(warehouse, months)
+    print("release", releases.latest_number())
 
 
 @_command("roll-back", "release", *_WAREHOUSE)
 def _roll_back(call: Call) -> None:
     """Give the months of an earlier release the editions that they had in it."""
-    releases = Releases(call.warehouse)
+    releases = call.warehouse.releases
     print("release", releases.commit(releases.numbered(call.args.release)))
 
 
 @_command("unused-editions", *_WAREHOUSE, "--grace-hours")
 def _unused_editions(call: Call) -> None:
     """List the folders of editions that were replaced so long ago that no reader holds them."""
-    for folder in Releases(call.warehouse).unused_folders(timedelta(hours=call.args.grace_hours)):
+    for folder in call.warehouse.releases.unused_folders(timedelta(hours=call.args.grace_hours)):
         print(folder)
 
 
@@ -174,12 +177,15 @@ def _load_changed(call: Call) -> None:
     _show(loads.load_changed_files(call.warehouse, call.landing, call.run_id).orderBy("file_name"))
 
 
-@_command("preview-deliveries", "--landing", "--inbox")
+@_command("preview-deliveries", "--landing", "--inbox", "--output")
 def _preview_deliveries(call: Call) -> None:
     """Show the rows and the daily totals that corrected files would change, writing nothing."""
     raw, corrected = call.landing.read_declared(), _deliveries(call)
-    _show(diff_deliveries(raw, corrected).orderBy("file_month", "delivered_at"))
-    _show(restated_days(raw, corrected).orderBy("pickup_date", "vendor_id"))
+    _write_or_show_all(
+        call.args.output,
+        files=diff_deliveries(raw, corrected).orderBy("file_month", "delivered_at"),
+        days=restated_days(raw, corrected).orderBy("pickup_date", "vendor_id"),
+    )
 
 
 @_command("apply-deliveries", *_WAREHOUSE, "--inbox")
@@ -189,11 +195,11 @@ def _apply_deliveries(call: Call) -> None:
         print(delivery.month, delivery.run_id, outcome)
 
 
-@_command("status", *_WAREHOUSE, "--landing")
+@_command("status", *_WAREHOUSE, "--landing", "--output")
 def _status(call: Call) -> None:
     """Show each month's file, last load and fact rows, and whether it needs loading."""
     tables = call.landing.listing(), call.warehouse.load_log.read(), call.warehouse.fact.read()
-    _show(load_status(*tables).orderBy("batch_month"))
+    _write_or_show(load_status(*tables).orderBy("batch_month"), call.args.output)
 
 
 @_command("sketch", "months", *_WAREHOUSE, "--landing")
@@ -204,20 +210,25 @@ def _sketch(call: Call) -> None:
     _show(sketches.estimates().orderBy("file_month"))
 
 
-@_command("check-layouts", "--landing")
+@_command("check-layouts", "--landing", "--output")
 def _check_layouts(call: Call) -> None:
     """Show where raw files depart from the declared schema, and the values a load would lose."""
-    _show(check_layouts(call.landing).orderBy("file_month", "column_name"))
+    found = check_layouts(call.landing).orderBy("file_month", "column_name")
+    _write_or_show(found, call.args.output)
 
 
-@_command("reconcile", *_WAREHOUSE)
+@_command("reconcile", *_WAREHOUSE, "--output")
 def _reconcile(call: Call) -> None:
     """Compare staging with the fact batch by batch, and the fact with the mart month by month."""
     warehouse = call.warehouse
     expected = mart.batch_revenue(warehouse, warehouse.fact.partitions())
     batches = materialize(reconcile_layers(warehouse.staging.read(), warehouse.fact.read()))
-    _show(batches.orderBy("partition_date"))
-    _show(reconcile_mart(warehouse.mart.read(), expected).orderBy("pickup_month"))
+    built = batch_months(warehouse.mart_log.read())
+    _write_or_show_all(
+        call.args.output,
+        batches=batches.orderBy("partition_date"),
+        mart=reconcile_mart(warehouse.mart.read(), expected, built).orderBy("pickup_month"),
+    )
     if unequal := batch_months(batches.where("status NOT IN ('ok', 'not_staged')")):
         raise FarehouseError(f"the fact does not match staging in {', '.join(map(str, unequal))}")
 
@@ -272,6 +283,25 @@ def _extract(call: Call) -> None:
     extract_fact(source, call.warehouse.fact, call.args.months)
 
 
+@_command("load-database-fact", "months", *_WAREHOUSE, "--run-id", "--audit")
+def _load_database_fact(call: Call) -> None:
+    """Replace fact months in spark.farehouse.source.* by their staged rows, and log that there."""
+    database, staged = Database.from_settings(call.spark, "source"), call.warehouse.staging.read()
+    load_database_fact(staged, database, call.args.months, call.run_id, audit=call.args.audit)
+
+
+@_command("create-database-mart")
+def _create_database_mart(call: Call) -> None:
+    """Create the mart table in spark.farehouse.target.*, unless it is there."""
+    _mart_database(call).create(DEFAULT_NAMES.mart_table)
+
+
+@_command("drop-database-months", "months")
+def _drop_database_months(call: Call) -> None:
+    """Drop whole pickup months from the mart table in spark.farehouse.target.*."""
+    _mart_database(call).drop_months(DEFAULT_NAMES.mart_table, call.args.months)
+
+
 @_command("transfer-mart", "months", "--clear-first")
 def _transfer_mart(call: Call) -> None:
     """Append the mart rows of spark.farehouse.source.* to spark.farehouse.target.*."""
@@ -324,6 +354,10 @@ def _query(call: Call) -> None:
         forget_sandboxes(call.spark)
 
 
+def _mart_database(call: Call) -> Database:
+    return Database.from_settings(call.spark, "target").with_default_login()
+
+
 def _deliveries(call: Call) -> DataFrame:
     return read_folder(call.spark, call.args.inbox, schema.DELIVERY)
 
@@ -344,5 +378,11 @@ def _write_or_show(result: DataFrame, output: str | None) -> None:
         _show(result)
 
 
+def _write_or_show_all(output: str | None, **results: DataFrame) -> None:
+    """Each result goes to a subfolder with its name."""
+    for name, result in results.items():
+        _write_or_show(result, output and f"{output}/{name}")
+
+
 def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=60)

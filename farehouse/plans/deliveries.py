@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.months import Month
 from farehouse.operators.validation import count_valid
+from farehouse.plans.audit import since_reset
 from farehouse.plans.loads import Layers, Outcome, load_batches
 from farehouse.session import local_frame
 from farehouse.sources.tables import Table
@@ -52,10 +53,9 @@ def delivery_log(warehouse: Warehouse) -> Table:
 def held_deliveries(warehouse: Warehouse) -> DataFrame:
     """`delivered_at` and `total_rows` of the edition that each corrected `partition_date` holds."""
     return (
-        delivery_log(warehouse)
-        .read()
+        _current_entries(warehouse)
         .where(F.col("outcome") == Outcome.LOADED.value)
-        .groupBy(F.col("file_month").alias("partition_date"))
+        .groupBy("partition_date")
         .agg(F.max(F.struct("delivered_at", "total_rows")).alias("held"))
         .select("partition_date", "held.*")
     )
@@ -119,8 +119,12 @@ def _record(warehouse: Warehouse, outcomes: Mapping[Delivery, Outcome]) -> None:
         (d.month.start, d.delivered_at, d.total_rows, d.valid_rows, outcome.value)
         for d, outcome in outcomes.items()
     ]
-    table = delivery_log(warehouse)
     new = local_frame(warehouse.spark, entries, _ENTRY).join(
-        table.read(), ["file_month", "delivered_at", "total_rows"], "left_anti"
+        _current_entries(warehouse), ["file_month", "delivered_at", "total_rows"], "left_anti"
     )
-    table.append(new.coalesce(1))
+    delivery_log(warehouse).append(new.coalesce(1))
+
+
+def _current_entries(warehouse: Warehouse) -> DataFrame:
+    entries = delivery_log(warehouse).read().withColumn("partition_date", F.col("file_month"))
+    return since_reset(warehouse, entries)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import file_name, month_id, next_month, partition_name
 from farehouse.months import Month, Months, as_months
 from farehouse.operators.batches import batch_months, with_batch_counts, with_requested_batch
-from farehouse.plans.audit import log_batch_counts, log_loads
+from farehouse.plans.audit import log_batch_counts, log_loads, unlogged_runs
 from farehouse.plans.staging import Scope
 from farehouse.quality.layers import count_differences
 from farehouse.sources.scratch import materialize
@@ -22,8 +24,16 @@ def load_fact(warehouse: Warehouse, months: Months, run_id: str, *, audit: Scope
     month without staged rows ends empty. With `audit="table"` the entries count all of staging.
     """
     if months := as_months(months):
-        _copy_from_staging(warehouse, months)
-        log_loads(warehouse, dict.fromkeys(months, run_id), audit)
+        store_in_fact(warehouse, _staged(warehouse, months), dict.fromkeys(months, run_id), audit)
+
+
+def store_in_fact(
+    warehouse: Warehouse, trips: DataFrame, run_ids: Mapping[Month, str], audit: Scope = "batch"
+) -> None:
+    """Replace each month in `run_ids` by its `trips`, and then log its run unless it is a retry."""
+    unlogged = unlogged_runs(warehouse, run_ids, trips, audit)
+    warehouse.fact.replace(trips, run_ids)
+    log_loads(warehouse, unlogged, audit)
 
 
 def load_requested_runs(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -33,7 +43,7 @@ def load_requested_runs(warehouse: Warehouse, requests: DataFrame) -> None:
     """
     runs = with_requested_batch(requests)
     if months := batch_months(runs):
-        _copy_from_staging(warehouse, months)
+        warehouse.fact.replace(_staged(warehouse, months), months)
         log_batch_counts(warehouse, runs, warehouse.fact.read(months))
 
 
@@ -66,5 +76,5 @@ def repair_fact(warehouse: Warehouse, run_id: str) -> DataFrame:
     return with_batch_counts(report, rows_after=warehouse.fact.read(staged_months))
 
 
-def _copy_from_staging(warehouse: Warehouse, months: list[Month]) -> None:
-    warehouse.fact.replace(warehouse.staging.read(months).drop("load_date"), months)
+def _staged(warehouse: Warehouse, months: list[Month]) -> DataFrame:
+    return warehouse.staging.read(months).drop("load_date")

@@ -16,10 +16,10 @@ from farehouse.months import Month, MonthLike, Months, as_months
 from farehouse.operators.batches import select_batches, with_batch_counts
 from farehouse.operators.conform import to_warehouse_rows
 from farehouse.operators.validation import listed_files, valid_trips
-from farehouse.plans.audit import last_loads, log_loads, read_progress
-from farehouse.plans.fact import load_fact
-from farehouse.plans.mart import refresh_mart
-from farehouse.plans.publish import FileCheck, check_files, publish_month, publish_months
+from farehouse.plans.audit import current_entries, last_loads, read_progress
+from farehouse.plans.fact import load_fact, store_in_fact
+from farehouse.plans.mart import finish_loads
+from farehouse.plans.publish import FileCheck, check_months, publish_month, publish_months
 from farehouse.plans.staging import Scope, load_staging
 from farehouse.session import local_frame
 from farehouse.sources.monthly_files import MonthlyFiles
@@ -47,6 +47,7 @@ class Outcome(StrEnum):
     MISSING = auto()
     EMPTY = auto()
     REFUSED = auto()
+    UNREADABLE = auto()
 
 
 class Status(StrEnum):
@@ -75,7 +76,7 @@ def run_month(
     check = publish_month(landing, warehouse.published, month, allow_empty=gate == "table")
     load_staging(warehouse, month, gate=gate)
     load_fact(warehouse, month, run_id, audit=audit)
-    refresh_mart(warehouse, month)
+    finish_loads(warehouse, month)
     return check
 
 
@@ -91,7 +92,7 @@ def run_months(
         partial(publish_month, landing, warehouse.published, allow_empty=False),
         partial(load_staging, warehouse),
         lambda month: load_fact(warehouse, month, run_ids[month]),
-        partial(refresh_mart, warehouse),
+        partial(finish_loads, warehouse),
     )
     outcomes = {}
     for month, error in overlapped(warehouse.spark, sorted(run_ids), steps).items():
@@ -126,7 +127,7 @@ def load_files(
     warehouse: Warehouse,
     landing: MonthlyFiles,
     months: Months,
-    run_id: str,
+    run_id: str | Mapping[Month, str],
     *,
     layers: Layers = Layers.TABLES,
     audit: Scope = "batch",
@@ -134,16 +135,16 @@ def load_files(
 ) -> dict[Month, Outcome]:
     """Check each month's file, whatever its layout, and load those that pass together.
 
-    A month whose file is missing or has no valid trip is reported and left as it was. Published
-    copies cost one more write of all the rows, so they are made only if `layers` asks for them.
+    A month whose file is missing, unreadable or without a valid trip is reported and left as it
+    was. Published copies cost one more write of all the rows, so they are made only if `layers`
+    asks for them. The run id can differ from month to month.
     """
     outcomes = dict.fromkeys(as_months(months), Outcome.MISSING)
-    present = [month for month in outcomes if landing.has(month)]
-    raw = landing.read_declared(present)
-    for check in check_files(raw, present):
+    run_ids = dict.fromkeys(outcomes, run_id) if isinstance(run_id, str) else run_id
+    for check in check_months(landing, filter(landing.has, outcomes)):
         outcomes[check.month] = _outcome_of(check, allow_empty)
-    accepted = {month: run_id for month, outcome in outcomes.items() if outcome == Outcome.LOADED}
-    load_batches(warehouse, raw, accepted, layers, audit)
+    accepted = {month: run_ids[month] for month in outcomes if outcomes[month] == Outcome.LOADED}
+    load_batches(warehouse, landing.read_declared(accepted), accepted, layers, audit)
     return _reported(outcomes)
 
 
@@ -154,23 +155,29 @@ def load_batches(
     layers: Layers,
     audit: Scope = "batch",
 ) -> None:
-    """Replace each month in `run_ids` by its valid trips in `raw`, with one write per table."""
-    months = list(run_ids)
+    """Replace each month in `run_ids` by its valid trips in `raw`, with one write per table.
+
+    An entry that counts all of staging needs staging as it is after that month, so with
+    `audit="table"` the months are loaded in turn, oldest first.
+    """
+    months = sorted(run_ids)
     if not months:
         return
+    if audit == "table" and len(months) > 1:
+        for month in months:
+            load_batches(warehouse, raw, {month: run_ids[month]}, layers, audit)
+        return
     valid = select_batches(valid_trips(raw), months, "file_month")
     trips = to_warehouse_rows(valid)
-    staged_before = warehouse.staging.row_counts(months) if audit == "table" else None
     if Layers.PUBLISHED in layers:
         warehouse.published.write(valid, months)
     if Layers.STAGING in layers:
         warehouse.staging.replace(trips, months)
         trips = warehouse.staging.read(months).drop("load_date")
     if Layers.FACT in layers:
-        warehouse.fact.replace(trips, months)
-        log_loads(warehouse, run_ids, audit, staged_before)
+        store_in_fact(warehouse, trips, run_ids, audit)
     if Layers.MART in layers:
-        refresh_mart(warehouse, months)
+        finish_loads(warehouse, months)
 
 
 def resume(warehouse: Warehouse, landing: MonthlyFiles, run_id: str) -> dict[Month, Outcome]:
@@ -180,7 +187,7 @@ def resume(warehouse: Warehouse, landing: MonthlyFiles, run_id: str) -> dict[Mon
     second audit entry. Any other month is loaded from its file, over whatever was left of it.
     """
     progress = read_progress(warehouse)
-    refresh_mart(warehouse, progress.awaiting_mart)
+    finish_loads(warehouse, progress.awaiting_mart)
     months = set(landing.months())
     outcomes = {
         **dict.fromkeys(months & progress.finished, Outcome.SKIPPED),
@@ -204,7 +211,7 @@ def catch_up(
     pending = [month for month in due if month not in progress.logged]
 
     ready = list(takewhile(lambda month: month in arrived, pending))
-    checks = check_files(landing.read_declared(ready), ready)
+    checks = check_months(landing, ready)
     loadable = [check.month for check in takewhile(lambda check: check.passed, checks)]
     if loadable and checks[0].valid_rows == 0 and not _others_are_staged(warehouse, loadable[0]):
         loadable = []
@@ -213,7 +220,7 @@ def catch_up(
         publish_months(landing, warehouse.published, loadable)
         load_staging(warehouse, loadable, gate="table")
         load_fact(warehouse, loadable, run_id)
-    refresh_mart(warehouse, [*progress.awaiting_mart.intersection(due), *loadable])
+    finish_loads(warehouse, [*progress.awaiting_mart.intersection(due), *loadable])
 
     held = pending[len(loadable) :]
     statuses = dict.fromkeys(due, Status.LOADED) | dict.fromkeys(held, Status.BLOCKED)
@@ -239,7 +246,7 @@ def load_changed_files(
     files = (
         listed_files(listing)
         .withColumnRenamed("object_key", "file_name")
-        .join(last_loads(warehouse.load_log.read()), "file_name", "left")
+        .join(last_loads(current_entries(warehouse)), "file_name", "left")
         .selectExpr("file_month", "last_loaded_at", "last_loaded_at >= modified_at AS current")
         .collect()
     )
@@ -267,6 +274,8 @@ def load_changed_files(
 def _outcome_of(check: FileCheck, allow_empty: bool) -> Outcome:
     if check.is_usable(allow_empty):
         return Outcome.LOADED
+    if not check.readable:
+        return Outcome.UNREADABLE
     return Outcome.EMPTY if check.passed else Outcome.REFUSED
 
 

@@ -47,6 +47,14 @@ def refresh_mart(warehouse: Warehouse, months: Months, trips: DataFrame | None =
     warehouse.mart_log.append(batches.coalesce(1))
 
 
+def finish_loads(warehouse: Warehouse, months: Months) -> None:
+    """Bring months that have just gone into the fact to the mart. A release did so already."""
+    if not warehouse.has_editions:
+        refresh_mart(warehouse, months)
+    elif months := as_months(months):
+        warehouse.mart_log.append(batches_frame(warehouse.spark, months).coalesce(1))
+
+
 def replay_runs(
     warehouse: Warehouse, requests: DataFrame, trips: DataFrame | None = None
 ) -> MonthlyTable:

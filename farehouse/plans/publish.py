@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from farehouse.errors import ConfigurationError, NoValidTrips
+from farehouse.errors import ConfigurationError, NoValidTrips, UnreadableFile
 from farehouse.months import Month, MonthLike, Months, as_months
 from farehouse.operators.conform import with_wall_clock_times
 from farehouse.operators.validation import count_valid, valid_trips
@@ -23,17 +26,20 @@ class FileCheck:
     month: Month
     total_rows: int = 0
     valid_rows: int = 0
+    readable: bool = True
 
     @property
     def passed(self) -> bool:
-        """A file fails only if it has rows and none is valid. An empty one passes."""
-        return self.valid_rows > 0 or self.total_rows == 0
+        """A file fails if it is unreadable, or has rows and none is valid. An empty one passes."""
+        return self.readable and (self.valid_rows > 0 or self.total_rows == 0)
 
     def is_usable(self, allow_empty: bool) -> bool:
         """Whether the file may replace its month: it passes, and is not empty unless allowed."""
         return self.passed if allow_empty else self.valid_rows > 0
 
     def __str__(self) -> str:
+        if not self.readable:
+            return f"{self.month.file_name} cannot be read"
         return f"{self.month.file_name}: {self.valid_rows} of {self.total_rows} rows are valid"
 
 
@@ -43,6 +49,12 @@ def check_files(raw: DataFrame, months: Months) -> list[FileCheck]:
     return [_reported(FileCheck(month, *counts.get(month, ()))) for month in as_months(months)]
 
 
+def check_months(files: MonthlyFiles, months: Months) -> list[FileCheck]:
+    """Check these months' files, whatever their layouts. An unreadable one fails by itself."""
+    checks = (check for _, found in _checked_scans(files, months) for check in found)
+    return sorted(checks, key=lambda check: check.month)
+
+
 def publish_month(
     source: MonthlyFiles,
     target: MonthlyFiles,
@@ -70,21 +82,38 @@ def publish_months(
 
     Each file is read with the schema it carries, and files that share one take a single count and
     a single write. Both times become timestamps, and every other column passes through untouched.
-    A refused file leaves what was published, and does not hold up the others. A month becomes a
+    A refused or unreadable file leaves what was published, and holds up no other. A month becomes a
     folder of parts, or with `plain_file` one file written by one task.
     """
     if source.root == target.root:
         raise ConfigurationError(f"publishing to {target.root} would overwrite the raw files")
     write = target.write_plain_files if plain_file else target.write
     checks = []
-    for scan in source.read_by_layout(months):
-        rows = with_wall_clock_times(scan.rows)
-        found = check_files(rows, scan.months)
-        write(valid_trips(rows), [check.month for check in found if check.is_usable(allow_empty)])
+    for rows, found in _checked_scans(source, source.months() if months is None else months):
+        if usable := [check.month for check in found if check.is_usable(allow_empty)]:
+            write(valid_trips(rows), usable)
         checks += found
     return sorted(checks, key=lambda check: check.month)
 
 
+def _checked_scans(
+    files: MonthlyFiles, months: Months
+) -> Iterator[tuple[DataFrame | None, list[FileCheck]]]:
+    """The rows of each layout with their checks. If reading fails, the months are split in two."""
+    months = as_months(months)
+    try:
+        scans = [(with_wall_clock_times(s.rows), s.months) for s in files.read_by_layout(months)]
+        checked = [(rows, check_files(rows, of_layout)) for rows, of_layout in scans]
+    except (UnreadableFile, Py4JJavaError, PySparkException) as error:
+        if not isinstance(error, UnreadableFile) and "FAILED_READ_FILE" not in str(error):
+            raise
+        if len(months) == 1:
+            checked = [(None, [_reported(FileCheck(months[0], readable=False))])]
+        else:
+            checked = [*_checked_scans(files, months[::2]), *_checked_scans(files, months[1::2])]
+    yield from checked
+
+
 def _reported(check: FileCheck) -> FileCheck:
     log.log(logging.INFO if check.passed else logging.WARNING, "%s", check)
     return check

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.batches import batches_frame
 from farehouse.session import local_frame
 from farehouse.sources.dimensions import standard_payment_types, standard_vendors
 from farehouse.sources.tables import Table
@@ -27,14 +28,20 @@ def create_warehouse(
     payment_types: DataFrame | None = None,
     *,
     reset_fact: bool = False,
+    editions: bool = False,
 ) -> None:
     """Create the layers and tables that are missing, and seed both dimensions.
 
     A dimension that is given replaces the stored one. One that is not given keeps its rows, or
-    gets the standard labels if it has none. `reset_fact` drops the fact and creates it anew.
+    gets the standard labels if it has none. `reset_fact` drops the fact and creates it anew,
+    and its months count as not loaded from then on. With `editions`, a new warehouse replaces its
+    months without disturbing readers.
     """
+    if editions:
+        warehouse.keep_editions()
     _core_tables(warehouse)
     if reset_fact:
+        warehouse.reset_log.append(batches_frame(warehouse.spark, warehouse.fact.partitions()))
         warehouse.fact.recreate()
     for dimension, given, standard in (
         (warehouse.vendors, vendors, standard_vendors),

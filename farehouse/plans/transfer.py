@@ -4,13 +4,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse import schema
 from farehouse.errors import StorageError
+from farehouse.functions.clock import utc_now
 from farehouse.months import Months, as_months
-from farehouse.operators.batches import batches_frame
+from farehouse.operators.batches import (
+    batch_months,
+    batches_frame,
+    select_batches,
+    with_batch_counts,
+)
 from farehouse.operators.revenue import daily_revenue
+from farehouse.plans.audit import new_entries
 from farehouse.plans.mart import left_by_runs
+from farehouse.plans.staging import Scope
 from farehouse.schema import MART_KEYS, MART_MEASURES
 from farehouse.sources.database import Database, with_finite_doubles
+from farehouse.sources.dialects import TableDefinition
 from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import MonthlyTable
 
@@ -22,7 +35,27 @@ class TableNames:
     fact: str = "dds.yellow_tripdata"
     vendors: str = "dds.dim_vendor"
     payment_types: str = "dds.dim_payment_type"
-    mart: str = "daily_revenue_by_vendor"
+    load_log: str = "etl.load_log"
+    mart: str = "mart.daily_revenue_by_vendor"
+
+    @property
+    def fact_table(self) -> TableDefinition:
+        return TableDefinition(self.fact, schema.TRIPS, "partition_date")
+
+    @property
+    def log_table(self) -> TableDefinition:
+        return TableDefinition(self.load_log, schema.LOAD_LOG)
+
+    @property
+    def mart_table(self) -> TableDefinition:
+        return TableDefinition(
+            self.mart,
+            schema.MART,
+            month_column="pickup_date",
+            sort_key=MART_KEYS,
+            nullable=False,
+            stamped="load_timestamp",
+        )
 
 
 DEFAULT_NAMES = TableNames()
@@ -39,10 +72,10 @@ def transfer_mart(
     """Aggregate these fact batches of one database, and append the rows to the mart in another.
 
     Only the columns that the mart needs are fetched. With `clear_first` each batch, oldest first,
-    deletes its calendar month from the mart before its rows go in; the table has no column that
+    drops its calendar month from the mart before its rows go in; the table has no column that
     names the batch. The target is touched only once all the rows are computed.
     """
-    months, target = as_months(months), target.with_default_login()
+    months = as_months(months)
     rows = daily_revenue(
         source.read_batches(names.fact, months),
         source.read(names.vendors),
@@ -50,15 +83,65 @@ def transfer_mart(
     )
     if clear_first:
         rows = left_by_runs(rows, batches_frame(source.spark, months))
-    rows = materialize(rows.select(*MART_KEYS, *MART_MEASURES))
+    append_mart(target.with_default_login(), rows, names, dropping=months if clear_first else ())
 
-    target.append(rows.limit(0), names.mart)
-    if clear_first:
-        target.delete_months(names.mart, "pickup_date", months)
-    expected = target.count(names.mart) + rows.count()
-    target.append(rows, names.mart)
-    if (found := target.count(names.mart)) != expected:
-        raise StorageError(f"{names.mart} has {found} rows after the load instead of {expected}")
+
+def append_mart(
+    target: Database, rows: DataFrame, names: TableNames = DEFAULT_NAMES, *, dropping: Months = ()
+) -> None:
+    """Add mart rows to a database, after creating the table and `dropping` some pickup months.
+
+    The database stamps the rows. A measure that is not finite becomes 0.
+    """
+    rows = with_finite_doubles(rows.select(*MART_KEYS, *MART_MEASURES)).fillna(0)
+    rows, table = materialize(rows), names.mart_table
+    target.create(table)
+    target.drop_months(table, dropping)
+    target.add_months(table, batch_months(rows, "pickup_date"))
+    _append_checked(target, rows, table.name)
+
+
+def load_database_fact(
+    staging: DataFrame,
+    target: Database,
+    months: Months,
+    run_id: str,
+    names: TableNames = DEFAULT_NAMES,
+    *,
+    audit: Scope = "batch",
+) -> None:
+    """Replace these months of a database's fact by their staged rows, and log each load there."""
+    runs = batches_frame(target.spark, months).withColumn("run_id", F.lit(run_id))
+    load_database_runs(staging, target, runs, names, audit=audit)
+
+
+def load_database_runs(
+    staging: DataFrame,
+    target: Database,
+    runs: DataFrame,
+    names: TableNames = DEFAULT_NAMES,
+    *,
+    audit: Scope = "batch",
+) -> None:
+    """Do a queue of such loads, each a `run_id` and `partition_date`, copying every month once.
+
+    Rows get a fresh `load_date`, and doubles that are not finite become null. Runs are logged only
+    when all rows are stored, and a retried run is not logged again. So a rerun mends any stop.
+    """
+    months, fact = batch_months(runs), names.fact_table
+    for table in (fact, names.log_table):
+        target.create(table)
+    target.drop_months(fact, months)
+    target.add_months(fact, months)
+    trips = select_batches(staging, months).withColumn("load_date", utc_now())
+    _append_checked(target, with_finite_doubles(trips.select(*schema.TRIPS)), fact.name)
+
+    if audit == "table":
+        counted = runs.withColumn("rows_loaded", F.lit(staging.count()).cast("bigint"))
+    else:
+        counted = with_batch_counts(runs, rows_loaded=trips)
+    entries = new_entries(counted, target.read(names.load_log)).withColumn("load_ts", utc_now())
+    target.append(materialize(entries.select(*schema.LOAD_LOG)).coalesce(1), names.load_log)
 
 
 def extract_fact(
@@ -74,3 +157,10 @@ def extract_fact(
     """
     months = as_months(source.batch_sizes(names.fact) if months is None else months)
     copy.replace(with_finite_doubles(source.read_batches(names.fact, months)), months)
+
+
+def _append_checked(target: Database, rows: DataFrame, table: str) -> None:
+    expected = target.count(table) + rows.count()
+    target.append(rows, table)
+    if (found := target.count(table)) != expected:
+        raise StorageError(f"{table} has {found} rows after the load instead of {expected}")

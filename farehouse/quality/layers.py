@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.calendar import day_of, month_id
 from farehouse.functions.identity import fingerprint
 from farehouse.functions.money import finite_sum, revenue
-from farehouse.months import Month, as_months
+from farehouse.months import Month, Months, as_months
 from farehouse.operators.batches import (
     batch_months,
     count_batches,
@@ -94,36 +94,41 @@ def count_differences(staging: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_mart(stored: DataFrame, expected: DataFrame) -> DataFrame:
+def reconcile_mart(stored: DataFrame, expected: DataFrame, built: Months) -> DataFrame:
     """Per pickup month, a stored mart against the mart rows recomputed from the fact.
 
     Trips are compared day by day and label by label, so that `lost_trips` and `surplus_trips`
-    show even where they cancel out over the month.
+    show even where they cancel out over the month. Trips of batches that were never `built` into
+    the mart are not lost, and count as `unbuilt_trips`.
     """
 
-    def side(mart: DataFrame, name: str) -> DataFrame:
+    def side(mart: DataFrame, name: str, *more: str) -> DataFrame:
         measures = f"total_trips AS {name}_trips", f"total_revenue AS {name}_revenue"
-        return mart.selectExpr(*MART_KEYS, *measures)
+        return mart.selectExpr(*MART_KEYS, *measures, *more)
 
+    is_built = F.col("partition_date").isin([month.start for month in as_months(built)])
+    expected = expected.withColumn("unbuilt_trips", F.when(~is_built, F.col("total_trips")))
+    counts = ["mart_trips", "fact_trips", "unbuilt_trips"]
     status = (
         F.when(F.col("lost_trips") + F.col("surplus_trips") > 0, "trips_differ")
+        .when(F.col("unbuilt_trips") > 0, "not_built")
         .when(F.col("mart_revenue") != F.col("fact_revenue"), "revenue_differs")
         .otherwise("ok")
     )
     return (
         side(stored, "mart")
-        .unionByName(side(expected, "fact"), allowMissingColumns=True)
-        .fillna(0, ["mart_trips", "fact_trips"])
+        .unionByName(side(expected, "fact", "unbuilt_trips"), allowMissingColumns=True)
+        .fillna(0, counts)
         .groupBy(*MART_KEYS)
         .agg(
-            *(F.sum(name).alias(name) for name in ("mart_trips", "fact_trips")),
+            *(F.sum(name).alias(name) for name in counts),
             *(finite_sum(name).alias(name) for name in ("mart_revenue", "fact_revenue")),
         )
         .groupBy(month_id("pickup_date").alias("pickup_month"))
         .agg(
-            *(F.sum(name).alias(name) for name in ("mart_trips", "fact_trips")),
-            F.expr("sum(greatest(fact_trips - mart_trips, 0)) AS lost_trips"),
-            F.expr("sum(greatest(mart_trips - fact_trips, 0)) AS surplus_trips"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr("sum(greatest(fact_trips - unbuilt_trips - mart_trips, 0)) AS lost_trips"),
+            F.expr("sum(greatest(mart_trips + unbuilt_trips - fact_trips, 0)) AS surplus_trips"),
             *(revenue(name).alias(name) for name in ("mart_revenue", "fact_revenue")),
         )
         .withColumn("status", status)

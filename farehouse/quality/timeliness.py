@@ -23,11 +23,15 @@ def load_status(listing: DataFrame, load_log: DataFrame, fact: DataFrame) -> Dat
 
     `days_to_arrive` runs from the end of the month to its file's last change. A month is `outdated`
     if the file changed after its last load, and `unlogged` if it has rows that no entry explains.
+    It is `rows_gone` if its last load had rows and the fact, reset or expired since, has none.
     """
     files = listed_files(listing).selectExpr("file_month AS partition_date", "modified_at")
     loads = (
         load_log.groupBy(month_of_file_name("file_name").alias("partition_date"))
-        .agg(F.max("load_ts").alias("last_loaded_at"))
+        .agg(
+            F.max("load_ts").alias("last_loaded_at"),
+            F.max(F.struct("load_ts", "rows_loaded"))["rows_loaded"].alias("logged_rows"),
+        )
         .where("partition_date IS NOT NULL")
     )
     status = (
@@ -35,6 +39,7 @@ def load_status(listing: DataFrame, load_log: DataFrame, fact: DataFrame) -> Dat
         .when(F.isnull("last_loaded_at"), "not_loaded")
         .when(F.isnull("modified_at"), "file_gone")
         .when(F.col("modified_at") > F.col("last_loaded_at"), "outdated")
+        .when((F.col("fact_rows") == 0) & (F.col("logged_rows") > 0), "rows_gone")
         .otherwise("current")
     )
     return (
@@ -52,15 +57,14 @@ def load_status(listing: DataFrame, load_log: DataFrame, fact: DataFrame) -> Dat
     )
 
 
-def month_completeness(trips: DataFrame, horizon: int = 6) -> DataFrame:
+def month_completeness(trips: DataFrame) -> DataFrame:
     """How much of each loaded month's trips is in, given that later files still bring some.
 
-    A month awaits those of its next `horizon` batches that are not loaded. What a batch brings at
-    each distance, relative to the month's own file, is learned from the months where it is loaded.
-    `completeness` is the share of the expected trips that `trips` already holds.
+    A month awaits the later batches that are not loaded, up to the longest delay with which any
+    loaded month has got trips. What a batch brings at each distance, relative to the month's own
+    file, is learned from the months where it is loaded. `completeness` is the share of the expected
+    trips that `trips` already holds.
     """
-    if horizon < 1:
-        raise ValueError("the horizon must be at least one month")
     pickup_month = month_start(PICKUP).alias("month")
     counts = materialize(trips.groupBy("partition_date", pickup_month).count())
     batches = counts.selectExpr("partition_date", "true AS loaded").distinct()
@@ -72,8 +76,10 @@ def month_completeness(trips: DataFrame, horizon: int = 6) -> DataFrame:
         )
         .where("on_time_trips > 0")
     )
-    following = F.array(*(F.add_months("month", ahead) for ahead in range(1, horizon + 1)))
-    as_late = Window.partitionBy(month_index("partition_date") - month_index("month"))
+    delay = month_index("partition_date") - month_index("month")
+    horizon = counts.join(months, "month").agg(F.greatest(F.max(delay), F.lit(1))).first()[0]
+    following = F.expr(f"transform(sequence(1, {horizon}), ahead -> add_months(month, ahead))")
+    as_late = Window.partitionBy(delay)
     late_share = F.try_divide(
         F.sum("count").over(as_late),
         F.sum(F.when(F.col("loaded"), F.col("on_time_trips"))).over(as_late),

@@ -73,8 +73,8 @@ READ_DECLARED_SCHEMA_SQL = f"SELECT * FROM {sql.DECLARED_LEGACY}"
 
 
 def check_file_layouts(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The columns in which archived files depart from the raw schema, and the values that costs."""
-    return check_layouts(Sandbox(spark, snapshot).restore("trips_legacy").landing)
+    """The columns in which raw files of any age depart from the schema, and what that costs."""
+    return check_layouts(Sandbox(spark, snapshot).restore_both_layouts().landing)
 
 
 CHECK_FILE_LAYOUTS_SQL = f"""
@@ -93,7 +93,8 @@ CHECK_FILE_LAYOUTS_SQL = f"""
            coalesce(filled, 0) AS stored_values, stored_values - coalesce(kept, 0) AS lost_values
     FROM stored FULL JOIN loaded USING (file_month, column_name)
     LEFT JOIN stored_types USING (column_name) LEFT JOIN declared_types USING (column_name)
-    WHERE stored_type IS DISTINCT FROM declared_type"""
+    WHERE stored_type IS DISTINCT FROM declared_type
+      AND file_month NOT IN (SELECT file_month FROM trips_raw)"""
 
 
 def quarantine_invalid_trips(spark: SparkSession, snapshot: str) -> DataFrame:

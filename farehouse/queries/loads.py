@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.concurrency import side_by_side
 from farehouse.months import Month
-from farehouse.operators.batches import batch_months, select_batches
+from farehouse.operators.batches import batch_months
 from farehouse.operators.validation import valid_trips
 from farehouse.plans import audit, loads
 from farehouse.plans.deliveries import apply_deliveries
@@ -84,11 +82,8 @@ BACKFILL_MONTHS_SQL = sql.after_loading_raw_files("fact_trips")
 
 def backfill_mixed_layouts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fact loaded from one folder of archived and current files; current ones come first."""
-    sandbox = Sandbox(spark, snapshot)
-    landing, current, archived = sandbox.landing, *map(sandbox.table, ("trips_raw", "trips_legacy"))
-    only_archived = {*batch_months(archived, "file_month")} - {*batch_months(current, "file_month")}
-    layouts = current, select_batches(archived, only_archived, "file_month")
-    side_by_side(spark, (partial(landing.add_months, rows) for rows in layouts))
+    sandbox = Sandbox(spark, snapshot).restore_both_layouts()
+    landing = sandbox.landing
     loads.load_files(sandbox.warehouse, landing, landing.months(), "backfill", layers=Layers.FACT)
     return sandbox.warehouse.fact.read().drop("load_date")
 

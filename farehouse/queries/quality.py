@@ -35,11 +35,14 @@ MONTH_COMPLETENESS_SQL = f"""
     months AS (
         SELECT start, count(*) AS trips, count(*) FILTER (partition_date = start) AS on_time_trips
         FROM dated GROUP BY start HAVING on_time_trips > 0),
+    delays AS (
+        SELECT generate_series(1, greatest(max(date_diff('month', start, partition_date)), 1))
+        FROM dated SEMI JOIN months USING (start)),
     due AS (
         SELECT *, start + to_months(ahead) IN (SELECT partition_date FROM dated) AS loaded,
                (SELECT count(*) FROM dated d
                 WHERE d.start = m.start AND partition_date = m.start + to_months(ahead)) AS brought
-        FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS ahead FROM months) m),
+        FROM (SELECT *, CAST(unnest((FROM delays)) AS INTEGER) AS ahead FROM months) m),
     shares AS (
         SELECT ahead, sum(brought) / sum(on_time_trips) AS share FROM due WHERE loaded GROUP BY ALL)
     SELECT {sql.month_id("start")} AS pickup_month, trips, on_time_trips,

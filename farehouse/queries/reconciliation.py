@@ -85,7 +85,8 @@ def load_status(spark: SparkSession, snapshot: str) -> DataFrame:
 LOAD_STATUS_SQL = f"""
     WITH files AS (SELECT file_month, modified_at FROM {sql.LISTED_FILES}),
     loads AS (
-        SELECT file_month, max(load_ts) AS last_loaded_at
+        SELECT file_month, max(load_ts) AS last_loaded_at,
+               last(rows_loaded ORDER BY load_ts, rows_loaded) AS logged_rows
         FROM {sql.naming_a_month("load_log", "file_name")} GROUP BY ALL),
     fact AS (SELECT partition_date AS file_month, count(*) AS trips FROM fact_trips GROUP BY ALL)
     SELECT file_month AS batch_month, modified_at,
@@ -93,7 +94,8 @@ LOAD_STATUS_SQL = f"""
            last_loaded_at, coalesce(trips, 0) AS fact_rows,
            CASE WHEN last_loaded_at IS NULL THEN IF(fact_rows > 0, 'unlogged', 'not_loaded')
                 WHEN modified_at IS NULL THEN 'file_gone'
-                WHEN modified_at > last_loaded_at THEN 'outdated' ELSE 'current' END AS status
+                WHEN modified_at > last_loaded_at THEN 'outdated'
+                WHEN fact_rows = 0 AND logged_rows > 0 THEN 'rows_gone' ELSE 'current' END AS status
     FROM files FULL JOIN loads USING (file_month) FULL JOIN fact USING (file_month)"""
 
 

@@ -6,6 +6,7 @@ import math
 import re
 import uuid
 from collections.abc import Callable
+from dataclasses import astuple
 from functools import partial
 from typing import Self
 from urllib.parse import urlparse
@@ -18,13 +19,14 @@ from farehouse import schema
 from farehouse.concurrency import side_by_side
 from farehouse.errors import ConfigurationError
 from farehouse.functions.clock import to_micros
-from farehouse.operators.batches import batch_months
+from farehouse.operators.batches import batch_months, select_batches
 from farehouse.operators.validation import listed_files
 from farehouse.plans.transfer import TableNames
 from farehouse.session import session_settings
 from farehouse.sources.database import SETTINGS_PREFIX, Database, with_finite_doubles
+from farehouse.sources.dialects import TableDefinition
 from farehouse.sources.file_streams import read_file_stream
-from farehouse.sources.filesystem import FileSystem
+from farehouse.sources.filesystem import SUCCESS_MARKER, FileSystem
 from farehouse.sources.monthly_files import MonthlyFiles
 from farehouse.sources.parquet import writer_options
 from farehouse.sources.scratch import scratch_folder
@@ -82,6 +84,14 @@ class Sandbox:
         side_by_side(self.spark, (partial(self._restore, name) for name in names))
         return self
 
+    def restore_both_layouts(self) -> Self:
+        """Fill the landing folder with the raw files, and with archived ones for other months."""
+        current, archived = map(self.table, ("trips_raw", "trips_legacy"))
+        others = {*batch_months(archived, "file_month")} - {*batch_months(current, "file_month")}
+        layouts = current, select_batches(archived, others, "file_month")
+        side_by_side(self.spark, (partial(self.landing.add_months, rows) for rows in layouts))
+        return self
+
     def restore_database(self, *names: str) -> tuple[Database, TableNames]:
         """Put the fact or the dimensions into new tables of a SQL database.
 
@@ -92,11 +102,19 @@ class Sandbox:
         url = self.spark.conf.get(setting, None) or self._embedded_database()
         with session_settings(self.spark, {setting: url}):
             database = Database.from_settings(self.spark, "sandbox").with_default_login()
-        prefix = self.warehouse.prefix
+        tables = TableNames(*(self.warehouse.prefix + name for name in astuple(TableNames())))
+        definitions = {
+            "fact_trips": tables.fact_table,
+            "dim_vendor": TableDefinition(tables.vendors, schema.VENDORS),
+            "dim_payment_type": TableDefinition(tables.payment_types, schema.PAYMENT_TYPES),
+        }
         for name in names:
-            self._insert(database, with_finite_doubles(self.table(name)), prefix + name)
-        tables = (prefix + name for name in ("fact_trips", *DIMENSIONS, "mart"))
-        return database, TableNames(*tables)
+            table, rows = definitions[name], self.table(name)
+            database.create(table)
+            if table.month_column:
+                database.add_months(table, batch_months(rows))
+            database.append(with_finite_doubles(rows), table.name)
+        return database, tables
 
     def stream_monthly_files(self, start: Callable[[], StreamingQuery]) -> None:
         """Let the raw monthly files arrive in the landing folder, for a stream that watches it."""
@@ -117,6 +135,8 @@ class Sandbox:
         name = F.concat_ws("_", "file_month", to_micros("delivered_at"))
         deliveries = self.table("trips_resent").withColumn("delivery", name)
         deliveries.write.options(**writer_options()).parquet(waiting, partitionBy="delivery")
+        for delivery in self.files.entries(waiting):
+            self.files.touch(f"{delivery.path}/{SUCCESS_MARKER}")
         self._deliver(waiting, inbox, partial(watch, inbox))
 
     def _deliver(self, waiting: str, inbox: str, start: Callable[[], StreamingQuery]) -> None:
@@ -149,16 +169,6 @@ class Sandbox:
             case _:
                 raise ValueError(f"an installation does not store {name}")
 
-    def _insert(self, database: Database, rows: DataFrame, table: str) -> None:
-        """Times are sent as text. They also stay text if the JVM's zone would move some of them."""
-        fixed_offset = self.spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset()
-        time_type = "TIMESTAMP_NTZ" if fixed_offset else "VARCHAR(32)"
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        column_types = ", ".join(f"{name} {time_type}" for name in times)
-        options = {"createTableColumnTypes": column_types} if times else {}
-        as_text = rows.withColumns({name: rows[name].cast("string") for name in times})
-        database.append(as_text, table, **options)
-
     def _embedded_database(self) -> str:
         location = urlparse(self.root)
         in_process = re.fullmatch(r"local(\[.*\])?", self.spark.sparkContext.master)

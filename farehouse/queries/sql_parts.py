@@ -145,9 +145,9 @@ LAYER_COPIES = f"""(
     FROM (SELECT *, true AS staged FROM stg_trips UNION ALL SELECT *, false FROM fact_trips)
     GROUP BY ALL)"""
 
-_FINITE_DOUBLES = ", ".join(
+FINITE_DOUBLES = ", ".join(
     f"CASE WHEN isfinite({column}) THEN {column} END AS {column}"
     for column, kind in schema.TRIPS.items()
     if kind == "double"
 )
-FINITE_FACT = f"(SELECT * REPLACE ({_FINITE_DOUBLES}) FROM fact_trips)"
+FINITE_FACT = f"(SELECT * REPLACE ({FINITE_DOUBLES}) FROM fact_trips)"

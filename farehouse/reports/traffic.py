@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import day_of
 from farehouse.functions.clock import DAY, HOUR, MINUTE, from_micros, round_down, to_micros
-from farehouse.functions.money import revenue
+from farehouse.functions.money import finite_sum, revenue
 from farehouse.schema import DROPOFF, PICKUP
 
 
@@ -39,11 +39,11 @@ def hourly_flows(trips: DataFrame) -> DataFrame:
 def sliding_demand(
     trips: DataFrame, length: str = "60 minutes", step: str = "30 minutes"
 ) -> DataFrame:
-    """Pickups and revenue per zone in overlapping windows. Works on streams too."""
+    """Pickups and revenue per zone in overlapping windows, unrounded so that they can be added."""
     return (
         trips.where("pu_location_id IS NOT NULL")
         .groupBy("pu_location_id", F.window(PICKUP, length, step))
-        .agg(F.count("*").alias("trips"), revenue().alias("revenue"))
+        .agg(F.count("*").alias("trips"), finite_sum("total_amount").alias("revenue"))
         .selectExpr(
             "pu_location_id",
             "window.start AS window_start",

@@ -1,12 +1,14 @@
-"""SQL databases as a source of fact batches and as a target for the mart, over JDBC."""
+"""SQL databases that hold the fact or the mart, over JDBC."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from datetime import datetime, time
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DoubleType
 
@@ -14,7 +16,9 @@ from farehouse import schema
 from farehouse.errors import ConfigurationError, StorageError
 from farehouse.functions.money import finite
 from farehouse.months import Month, Months, as_months
-from farehouse.session import empty_frame
+from farehouse.session import empty_frame, local_frame
+from farehouse.sources import dialects
+from farehouse.sources.dialects import TableDefinition, first_day
 
 SETTINGS_PREFIX = "spark.farehouse"
 
@@ -30,6 +34,16 @@ DEFAULT_OPTIONS: Mapping[str, str] = {
 # What a launcher leaves behind when it fills a template from a connection without credentials.
 _NOT_GIVEN = ("", "None")
 
+_DESCRIPTION: schema.Columns = {
+    "column_name": "string",
+    "column_position": "int",
+    "data_type": "string",
+    "is_nullable": "boolean",
+    "has_default": "boolean",
+}
+# JDBC's names for types, where Spark's differ.
+_SPARK_TYPES = {"integer": "int", "clob": "string", "varchar": "string"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -61,6 +75,46 @@ class Database:
         }
         return replace(self, properties={"user": "default", **given})
 
+    @property
+    def dialect(self) -> dialects.Dialect:
+        match self.url.split(":")[1]:
+            case "postgresql":
+                return dialects.PostgreSQL()
+            case "clickhouse" | "ch":
+                return dialects.ClickHouse()
+            case "derby" if not self._zone_rules().isFixedOffset():
+                return dialects.TextTimes()
+        return dialects.Dialect()
+
+    def create(self, table: TableDefinition) -> None:
+        """Create a table and its namespace, each only if it is missing."""
+        if table.namespace and table.namespace.lower() not in self._namespaces():
+            self.execute(self.dialect.create_namespace(table))
+        if not self._columns(table):
+            self.execute(self.dialect.create_table(table))
+
+    def describe(self, table: TableDefinition) -> DataFrame:
+        """A row on each column of a table, as the database reports it."""
+        return local_frame(self.spark, self._columns(table), _DESCRIPTION)
+
+    def add_months(self, table: TableDefinition, months: Months) -> None:
+        """Add the partitions that these months lack, where the database needs them."""
+        self.execute(s for month in as_months(months) for s in self.dialect.add_month(table, month))
+
+    def drop_months(self, table: TableDefinition, months: Months) -> None:
+        """Remove these months, as partitions or else as rows. One that is not there is no error."""
+        self.execute(s for m in as_months(months) for s in self.dialect.drop_month(table, m))
+
+    def execute(self, statements: Iterable[str]) -> None:
+        """Run statements that return no rows, in order."""
+        with self._connection() as connection, closing(connection.createStatement()) as runner:
+            for statement in statements:
+                try:
+                    runner.execute(statement)
+                except Py4JJavaError as error:
+                    reason = error.java_exception.getMessage()
+                    raise StorageError(f"the database refused {statement}: {reason}") from error
+
     def read(self, table: str) -> DataFrame:
         """A whole table over one connection. For dimensions and marts, not for trips."""
         return self._reader().jdbc(self.url, table)
@@ -77,13 +131,15 @@ class Database:
     def read_batches(self, table: str, months: Months, rows_per_task: int = 1_000_000) -> DataFrame:
         """These batches of a fact table. The database does the filtering and column pruning.
 
-        A large batch is fetched in slices of its pickup times, over at most `numPartitions`
-        connections. Times travel as text, because JDBC would pass them through the JVM's zone.
+        A large batch is fetched in slices of its pickup times. Each may cost the database a scan of
+        the batch, so there are at most `numPartitions`, as there are connections. Times travel as
+        text, because JDBC would pass them through the JVM's zone.
         """
+        connections = int(self._options()["numPartitions"])
         predicates = [
             f"{_in_batch(month)} AND {pickups}"
             for month, rows in self.batch_sizes(table, months).items()
-            for pickups in _pickup_slices(month, math.ceil(rows / rows_per_task))
+            for pickups in _pickup_slices(month, min(math.ceil(rows / rows_per_task), connections))
         ]
         if not predicates:
             return empty_frame(self.spark, schema.TRIPS)
@@ -93,44 +149,62 @@ class Database:
         )
         query = f'(SELECT {fetched}, "{schema.PICKUP}" AS "slice_time" FROM {table}) trips'
         rows = self._reader().jdbc(self.url, query, predicates=predicates)
-        return rows.coalesce(int(self._options()["numPartitions"])).selectExpr(
+        return rows.coalesce(connections).selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.TRIPS.items())
         )
 
-    def append(self, rows: DataFrame, table: str, **options: str) -> None:
-        """Insert rows in large batches, creating the table if it is missing.
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows into a table that exists, in large batches and with times as text.
 
         Each task is one transaction, so a lost executor leaves nothing half done. Only if it is
         lost just after its commit does the retry insert again, which `count` can tell.
         """
-        rows.write.options(**self._options() | options).jdbc(self.url, table, mode="append")
+        times = {n: rows[n].cast("string") for n, kind in rows.dtypes if kind == "timestamp_ntz"}
+        writer = rows.withColumns(times).write.options(**self._options())
+        writer.jdbc(self.url, table, mode="append")
 
     def count(self, table: str) -> int:
         """A table's rows, counted by the database."""
-        return self._count(self._reader(), table, "1 = 1")
-
-    def delete_months(self, table: str, day_column: str, months: Months) -> None:
-        """Delete the rows whose day lies in these months. A month without rows is no error."""
-        day = f'"{day_column}"'
-        condition = _any_of(
-            f"({day} >= {_first_day(month)} AND {day} < {_first_day(month.plus(1))})"
-            for month in as_months(months)
-        )
-        # Spark cannot delete over JDBC, but it can open a read with a statement, safe to repeat.
-        statement = f"DELETE FROM {table} WHERE {condition}"
-        if self._count(self._reader().option("sessionInitStatement", statement), table, condition):
-            raise StorageError(f"{table} still has rows in the months that were deleted")
-
-    def _count(self, reader: DataFrameReader, table: str, condition: str) -> int:
-        query = f'(SELECT COUNT(*) AS "found" FROM {table} WHERE {condition}) counted'
-        ((found,),) = reader.jdbc(self.url, query).collect()
-        return int(found)
+        return int(self.read(f'(SELECT COUNT(*) AS "found" FROM {table}) counted').first()[0])
+
+    def _connection(self) -> closing:
+        """A connection from this process, opened as Spark opens its own."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self._options())
+        sql = jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        factory = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        return closing(factory.apply(-1))
+
+    def _namespaces(self) -> set[str]:
+        with self._connection() as connection:
+            listed = _rows(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+            return {name.lower() for (name,) in listed}
+
+    def _columns(self, table: TableDefinition) -> list[tuple]:
+        fields = "COLUMN_NAME", "ORDINAL_POSITION", "DATA_TYPE", "IS_NULLABLE", "COLUMN_DEF"
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            stored = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
+            namespace, _, name = stored.rpartition(".")
+            found = catalog.getColumns(None, namespace or connection.getSchema(), name, None)
+            return [
+                (column.lower(), int(place), self._type(code), nullable == "YES", bool(default))
+                for column, place, code, nullable, default in _rows(found, *fields)
+            ]
+
+    def _type(self, code: str) -> str:
+        name = self.spark._jvm.java.sql.JDBCType.valueOf(int(code)).getName().lower()
+        return _SPARK_TYPES.get(name, name)
+
+    def _zone_rules(self):
+        return self.spark._jvm.java.time.ZoneId.systemDefault().getRules()
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**self._options())
 
     def _options(self) -> dict[str, str]:
-        return {**DEFAULT_OPTIONS, **self.properties}
+        return {**DEFAULT_OPTIONS, **self.dialect.options, **self.properties}
 
 
 def with_finite_doubles(rows: DataFrame) -> DataFrame:
@@ -143,13 +217,13 @@ def _any_of(conditions: Iterable[str]) -> str:
     return " OR ".join(conditions) or "1 = 0"
 
 
-def _first_day(month: Month) -> str:
-    """A typed date, since a database may parse bare text again for every row that it compares."""
-    return f"CAST('{month.start}' AS DATE)"
+def _rows(results, *fields: str) -> Iterator[list[str | None]]:
+    while results.next():
+        yield [results.getString(name) for name in fields]
 
 
 def _in_batch(month: Month) -> str:
-    return f'"partition_date" = {_first_day(month)}'
+    return f'"partition_date" = {first_day(month)}'
 
 
 def _pickup_slices(month: Month, count: int) -> list[str]:

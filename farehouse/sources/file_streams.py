@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schema
+from farehouse.session import empty_frame
+from farehouse.sources.filesystem import FileSystem
+
 
+def read_folder(
+    spark: SparkSession, path: str, columns: schema.Columns, names: Iterable[str] | None = None
+) -> DataFrame:
+    """The rows of these entries of a folder, with a declared schema.
 
-def read_folder(spark: SparkSession, path: str, columns: schema.Columns) -> DataFrame:
-    """The rows of every file that is now under a folder, with a declared schema."""
-    return spark.read.schema(schema.ddl(columns)).parquet(path, recursiveFileLookup=True)
+    By default they are its files, and those subfolders that hold a success marker.
+    """
+    names = FileSystem(spark, path).complete_entries(path) if names is None else names
+    if paths := [f"{path}/{name}" for name in names]:
+        return spark.read.schema(schema.ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+    return empty_frame(spark, columns)
 
 
 def read_file_stream(
@@ -17,6 +29,7 @@ def read_file_stream(
     path: str,
     columns: schema.Columns = schema.RAW_WITH_MONTH,
     max_files_per_trigger: int | None = None,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """The rows of every file that appears under a folder or pattern, with a declared schema.
 
@@ -26,4 +39,6 @@ def read_file_stream(
     reader = spark.readStream.schema(schema.ddl(columns)).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if skip_unreadable:
+        reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
     return reader.option("recursiveFileLookup", True).parquet(path)

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from farehouse.errors import StorageError
+from farehouse.errors import StorageError, UnreadableFile
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -67,6 +67,19 @@ class FileSystem:
         millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
         return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
 
+    def completed_at(self, path: str) -> datetime | None:
+        """When a file last changed, or a folder was finished; None if it is not complete.
+
+        Object stores keep no times for folders, so a folder is as new as its marker.
+        """
+        dated = path if self.is_file(path) else f"{path}/{SUCCESS_MARKER}"
+        return self.modified_at(dated) if self.exists(dated) else None
+
+    def complete_entries(self, folder: str) -> dict[str, datetime]:
+        """The names of a folder's files and finished subfolders, with `completed_at` of each."""
+        times = {entry.name: self.completed_at(entry.path) for entry in self.entries(folder)}
+        return {name: time for name, time in sorted(times.items()) if time}
+
     def entries(self, folder: str) -> Iterator[Entry]:
         """A folder's children, lazily, without those that Spark hides; none if it is missing."""
         if not self.exists(folder):
@@ -148,7 +161,10 @@ class FileSystem:
     def _open_parquet(self, file: str) -> closing:
         inputs = self._java_class("org.apache.parquet.hadoop.util.HadoopInputFile")
         readers = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
-        return closing(readers.open(inputs.fromPath(self._path(file), self._conf)))
+        try:
+            return closing(readers.open(inputs.fromPath(self._path(file), self._conf)))
+        except Py4JJavaError as error:
+            raise UnreadableFile(f"{file} cannot be read as Parquet") from error
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

@@ -10,7 +10,6 @@ import logging
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +61,7 @@ class MonthlyFiles:
     def listing(self, months: Months | None = None) -> DataFrame:
         """The complete files of these months, or all, and when each last changed, in UTC."""
         listed = self.months() if months is None else filter(self.has, as_months(months))
-        rows = [(month.file_name, self._completed_at(month)) for month in listed]
+        rows = [(month.file_name, self.files.completed_at(self.path(month))) for month in listed]
         return local_frame(self.spark, rows, schema.LISTING)
 
     def codecs(self, month: MonthLike) -> set[str]:
@@ -99,10 +98,10 @@ class MonthlyFiles:
         self.read_declared(months).createOrReplaceTempView(view)
         return self.spark.table(view)
 
-    def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Files as they appear, under the declared raw schema and with `file_month`."""
+    def read_stream(self) -> DataFrame:
+        """Readable files as they appear, under the declared raw schema and with `file_month`."""
         pattern = f"{self.root}/{FILE_NAME_GLOB}"
-        rows = read_file_stream(self.spark, pattern, schema.RAW, max_files_per_trigger)
+        rows = read_file_stream(self.spark, pattern, schema.RAW, skip_unreadable=True)
         return self._with_file_month(rows)
 
     def add_months(self, rows: DataFrame) -> None:
@@ -135,6 +134,9 @@ class MonthlyFiles:
         One task has to write a whole month, so this is only for readers that cannot open a folder.
         """
         months = as_months(months)
+        for path in map(self.path, months):
+            if self.files.exists(path) and not self.files.is_file(path):
+                raise StorageError(f"{path} is a folder of parts, which a file cannot replace")
         rows = select_batches(rows, months, "file_month")
         with self.files.temporary_folder(self.root) as work:
             # Spare partitions make it unlikely that two months queue up in one task.
@@ -161,12 +163,6 @@ class MonthlyFiles:
             self._schemas[layout] = self.spark.read.parquet(file).schema
         return self._schemas[layout]
 
-    def _completed_at(self, month: Month) -> datetime:
-        """Object stores keep no times for folders, so a folder is as new as its marker."""
-        path = self.path(month)
-        dated = path if self.files.is_file(path) else f"{path}/{SUCCESS_MARKER}"
-        return self.files.modified_at(dated)
-
     def _overwrite_as_partitions(self, rows: DataFrame, months: list[Month], codec: str) -> None:
         """Spark empties a folder before it overwrites it, but exchanges a partition afterwards.
 

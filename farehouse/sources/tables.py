@@ -246,3 +246,10 @@ class MonthlyTable(PartitionedTable[Month]):
     def _key(self, text: str) -> Month:
         is_date = self.columns[self.partition_by] == "date"
         return Month.of(text) if is_date else Month.from_id(int(text))
+
+
+class DailyTable(PartitionedTable[date]):
+    """A table with one partition per day."""
+
+    def _key(self, text: str) -> date:
+        return date.fromisoformat(text)

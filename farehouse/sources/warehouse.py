@@ -10,13 +10,16 @@ from typing import Literal, TypeVar
 from pyspark.sql import SparkSession
 
 from farehouse import schema
+from farehouse.errors import ConfigurationError
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.monthly_files import MonthlyFiles
+from farehouse.sources.releases import FACT, MART, ReleasedTable, Releases
 from farehouse.sources.tables import MonthlyTable, Table, sql_string
 
 MartLayout = Literal["batch", "pickup_month"]
 AnyTable = TypeVar("AnyTable", bound=Table)
 
+_FACT_NAME, _MART_NAME = "yellow_tripdata", "daily_revenue_by_vendor"
 _MART_PARTITIONS = {"batch": {"partition_date": "date"}, "pickup_month": {"pickup_month": "int"}}
 
 
@@ -29,6 +32,9 @@ class Warehouse:
     `mart_by` fixes how the mart is partitioned, and with that what a refresh replaces. With
     "batch" it replaces exactly what that batch wrote before. With "pickup_month" it clears the
     calendar month, whoever wrote it; see `farehouse.plans.mart` before choosing that.
+
+    After `keep_editions`, every change to the fact or the mart is a release that readers see whole
+    or not at all. That choice is stored, so all who open the warehouse later follow it.
     """
 
     def __init__(
@@ -39,7 +45,8 @@ class Warehouse:
         if prefix and not (prefix.isascii() and prefix.isidentifier()):
             raise ValueError(f"{prefix!r} cannot start the name of a namespace")
         self.spark = spark
-        self.root = FileSystem(spark, root).qualify(root)
+        self.files = FileSystem(spark, root)
+        self.root = self.files.qualify(root)
         self.prefix = prefix
         self.mart_by = mart_by
         self._catalog_lock = Lock()
@@ -60,6 +67,24 @@ class Warehouse:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
             return kind(self.spark, f"{namespace}.{name}", f"{folder}/{name}", columns, **options)
 
+    @property
+    def has_editions(self) -> bool:
+        return self.files.exists(f"{self.root}/_EDITIONS")
+
+    def keep_editions(self) -> None:
+        """Keep the fact and the mart as editions. It must be chosen before either is created."""
+        plain = (f"{self.root}/{FACT}/{_FACT_NAME}", f"{self.root}/{MART}/{_MART_NAME}")
+        if any(map(self.files.exists, plain)) or self.mart_by != "batch":
+            raise ConfigurationError("editions need a new warehouse whose mart is kept by batch")
+        self.files.touch(f"{self.root}/_EDITIONS")
+
+    @cached_property
+    def releases(self) -> Releases:
+        """The way to read fact and mart of one instant, and to roll them back."""
+        if not self.has_editions or self.mart_by != "batch":
+            raise ConfigurationError("releases need a warehouse with editions and a mart by batch")
+        return Releases(self)
+
     @cached_property
     def published(self) -> MonthlyFiles:
         """The validated edition of each monthly file."""
@@ -76,8 +101,10 @@ class Warehouse:
         return self.table(MonthlyTable, "stg", "rejected_trips", columns)
 
     @cached_property
-    def fact(self) -> MonthlyTable:
-        return self.table(MonthlyTable, "dds", "yellow_tripdata", schema.TRIPS)
+    def fact(self) -> MonthlyTable | ReleasedTable:
+        if self.has_editions:
+            return ReleasedTable(self.releases, FACT, _FACT_NAME)
+        return self.table(MonthlyTable, FACT, _FACT_NAME, schema.TRIPS)
 
     @cached_property
     def vendors(self) -> Table:
@@ -99,11 +126,21 @@ class Warehouse:
         return self.table(Table, "etl", "mart_log", columns)
 
     @cached_property
-    def mart(self) -> MonthlyTable:
+    def reset_log(self) -> Table:
+        """When a reset took each batch out of the fact, which voids its earlier loads."""
+        columns = {"partition_date": "date", "load_ts": "timestamp_ntz"}
+        return self.table(Table, "etl", "reset_log", columns)
+
+    @property
+    def was_reset(self) -> bool:
+        return self.files.exists(f"{self.root}/etl/reset_log")
+
+    @cached_property
+    def mart(self) -> MonthlyTable | ReleasedTable:
+        if self.has_editions:
+            return ReleasedTable(self.releases, MART, _MART_NAME)
         columns = {**schema.MART, **_MART_PARTITIONS[self.mart_by]}
-        return self.table(
-            MonthlyTable, "mart", "daily_revenue_by_vendor", columns, sort_by=schema.MART_KEYS
-        )
+        return self.table(MonthlyTable, MART, _MART_NAME, columns, sort_by=schema.MART_KEYS)
 
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its progress, which must last as long as the tables it feeds."""

@@ -1,59 +1,64 @@
 """Stored reports that follow a stream of raw trips.
 
 None of them has a watermark. Trips come months late, and a single pickup dated years ahead would
-move a watermark past all of them. The state is a row per day or window and code, so it stays small.
+move a watermark past all of them. Nor is there a state store, which could then never forget. Each
+micro-batch is summed by itself and added to the stored rows.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schema
-from farehouse.functions.calendar import month_id
+from farehouse.functions.calendar import day_of, month_id
 from farehouse.operators import revenue
 from farehouse.operators.conform import to_warehouse_rows
 from farehouse.operators.validation import valid_trips
 from farehouse.reports.traffic import sliding_demand
-from farehouse.sources.tables import MonthlyTable
+from farehouse.sources.tables import DailyTable, MonthlyTable, PartitionedTable
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.runner import start_stream
-from farehouse.streaming.sinks import upsert
+from farehouse.streaming.sinks import add_once
+
+_CODES: schema.Columns = {"vendor_id": "int", "payment_type": "bigint"}
+_WINDOW: schema.Columns = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
 
 
 class LiveReport(ABC):
-    """A streaming aggregation whose changed groups are stored after every micro-batch."""
+    """Sums that every micro-batch adds to. The last of `keys` partitions the table."""
 
     name: str
+    kind: type[PartitionedTable]
+    reads: Sequence[str]
     keys: schema.Columns
-    values: schema.Columns
-    time_column: str
+    measures: schema.Columns
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        columns = {**self.keys, **self.values, "pickup_month": "int"}
-        self.table = warehouse.table(MonthlyTable, "mart", self.name, columns)
+        self.table = warehouse.table(self.kind, "mart", self.name, {**self.measures, **self.keys})
 
     @abstractmethod
     def aggregate(self, trips: DataFrame) -> DataFrame:
-        """The report's `keys` and `values` for a stream of valid trips."""
+        """The report's `keys` and `measures` for some valid trips."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The report as of the last finished micro-batch."""
 
     def follow(self, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Start or resume keeping the report current."""
         work = f"{self.warehouse.stream_folder(self.name)}/pending"
 
-        def store(changes: DataFrame, batch_id: int) -> None:
-            upsert(self.table, changes, list(self.keys), work, batch_id)
+        def store(piece: DataFrame, batch_id: int) -> None:
+            add_once(self.table, self.aggregate(piece), self.measures, work, batch_id)
 
-        totals = self.aggregate(to_warehouse_rows(valid_trips(raw)))
-        totals = totals.withColumn("pickup_month", month_id(self.time_column))
-        return start_stream(self.warehouse, self.name, totals, store, every=every, aggregated=True)
-
-    def read(self) -> DataFrame:
-        """The report as of the last finished micro-batch."""
-        return self.table.read().drop("pickup_month")
+        trips = to_warehouse_rows(valid_trips(raw)).select(*self.reads)
+        return start_stream(self.warehouse, self.name, trips, store, every=every)
 
 
 class LiveRevenue(LiveReport):
@@ -63,25 +68,31 @@ class LiveRevenue(LiveReport):
     """
 
     name = "live_revenue"
-    keys = {"pickup_date": "date", "vendor_id": "int", "payment_type": "bigint"}
-    values = revenue.SUBTOTALS
-    time_column = "pickup_date"
+    kind = MonthlyTable
+    reads = (schema.PICKUP, *_CODES, "total_amount", "tip_amount", "passenger_count")
+    keys = {"pickup_date": "date", **_CODES, "pickup_month": "int"}
+    measures = revenue.SUBTOTALS
 
     def aggregate(self, trips: DataFrame) -> DataFrame:
-        return revenue.subtotals_by_code(trips)
+        return revenue.subtotals_by_code(trips).withColumn("pickup_month", month_id("pickup_date"))
 
     def read(self) -> DataFrame:
         dimensions = self.warehouse.vendors.read(), self.warehouse.payment_types.read()
-        return revenue.mart_rows(revenue.label_subtotals(super().read(), *dimensions))
+        return revenue.mart_rows(revenue.label_subtotals(self.table.read(), *dimensions))
 
 
 class LiveZoneDemand(LiveReport):
     """Pickups and revenue per zone, in windows of an hour that start every half hour."""
 
     name = "live_zone_demand"
-    keys = {"pu_location_id": "int", "window_start": "timestamp_ntz"}
-    values = {"window_end": "timestamp_ntz", "trips": "bigint", "revenue": "double"}
-    time_column = "window_start"
+    kind = DailyTable
+    reads = (schema.PICKUP, "pu_location_id", "total_amount")
+    keys = {"pu_location_id": "int", **_WINDOW, "window_date": "date"}
+    measures = {"trips": "bigint", "revenue": "double"}
 
     def aggregate(self, trips: DataFrame) -> DataFrame:
-        return sliding_demand(trips)
+        return sliding_demand(trips).withColumn("window_date", day_of("window_start"))
+
+    def read(self) -> DataFrame:
+        in_cents = F.round(F.zeroifnull("revenue"), 2).alias("revenue")
+        return self.table.read().select("pu_location_id", *_WINDOW, "trips", in_cents)

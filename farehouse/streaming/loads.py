@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,22 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.concurrency import side_by_side
 from farehouse.months import Month
-from farehouse.operators.batches import batch_months
 from farehouse.operators.conform import to_warehouse_rows
 from farehouse.operators.validation import rejected_trips, valid_trips
 from farehouse.plans.audit import read_progress
 from farehouse.plans.deliveries import apply_deliveries, select_deliveries
-from farehouse.plans.loads import Layers, load_files
+from farehouse.plans.loads import Layers, Outcome, load_files
 from farehouse.schema import DELIVERY
 from farehouse.sources.file_streams import read_file_stream, read_folder
 from farehouse.sources.monthly_files import MonthlyFiles
 from farehouse.sources.warehouse import Warehouse
+from farehouse.streaming.arrivals import watch_folder
 from farehouse.streaming.runner import start_stream
 from farehouse.streaming.sinks import append_once
 
-# One run id for all arrivals, so that the audit log takes a file once however often it is handled.
-ARRIVAL_RUN = "arrival"
-
 
 def ingest_files(
     warehouse: Warehouse,
@@ -32,26 +31,26 @@ def ingest_files(
     *,
     layers: Layers = Layers.TABLES,
     every: str | None = None,
-    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Watch the landing folder, and load each monthly file when it appears.
+    """Watch the landing folder, and load each monthly file once it is complete.
 
-    The stream says which months have arrived, and each is then loaded whole from its file. So a
-    month is right even if its parts fall into different micro-batches or its layout has drifted.
-    A file without valid trips is reported and passed over. One that is rewritten under its old
-    name is not seen again; `load_changed_files` is for those.
+    A month is loaded whole from its file, whenever its parts came and whatever its layout. A file
+    without valid trips is reported and passed over, and an unreadable one is tried again at every
+    trigger. The run is named after the file's time, so a file that is handled again is logged once.
     """
 
-    def load(arrived: DataFrame, _: int) -> None:
-        months = batch_months(arrived, "file_month")
-        load_files(warehouse, landing, months, ARRIVAL_RUN, layers=layers)
+    def load(arrived: Mapping[str, datetime]) -> Iterable[str]:
+        months = {Month.from_file_name(name): at for name, at in arrived.items()}
+        run_ids = {month: f"arrival_{at.isoformat()}" for month, at in months.items() if month}
+        outcomes = load_files(warehouse, landing, run_ids, run_ids, layers=layers)
+        return arrived.keys() - {m.file_name for m in outcomes if outcomes[m] == Outcome.UNREADABLE}
 
-    arrivals = landing.read_stream(max_files_per_trigger).select("file_month")
-    return start_stream(warehouse, "arriving_files", arrivals, load, every=every)
+    rows = landing.read_stream()
+    return watch_folder(warehouse, "monthly_files", landing.root, rows, load, every=every)
 
 
 def files_not_loaded(warehouse: Warehouse, landing: MonthlyFiles) -> list[Month]:
-    """The months with a file and no audit entry. It finds empty files, which no stream can see."""
+    """The months with a file and no audit entry. Those are the empty, refused and unreadable."""
     return sorted(set(landing.months()) - read_progress(warehouse).logged)
 
 
@@ -78,15 +77,16 @@ def apply_corrections(
 ) -> StreamingQuery:
     """Keep each month at its latest usable delivery, in whatever order they appear in `inbox`.
 
-    The stream says which deliveries have new files, and each is then read whole from the folder. So
-    one whose files fall into several micro-batches is complete once the last has come.
+    A delivery is one file, or a folder of parts. A folder is left alone until it holds a success
+    marker, so the fact never has half a month.
     """
     spark = warehouse.spark
 
-    def apply(arrived: DataFrame, _: int) -> None:
-        delivered = read_folder(spark, inbox, DELIVERY)
-        rows = select_deliveries(delivered, arrived.distinct().collect())
+    def apply(arrived: Mapping[str, datetime]) -> Iterable[str]:
+        named = read_folder(spark, inbox, DELIVERY, arrived).select("file_month", "delivered_at")
+        rows = select_deliveries(read_folder(spark, inbox, DELIVERY), named.distinct().collect())
         apply_deliveries(warehouse, rows, layers=layers, latest_only=True)
+        return arrived
 
-    arrivals = read_file_stream(spark, inbox, DELIVERY).select("file_month", "delivered_at")
-    return start_stream(warehouse, "corrections", arrivals, apply, every=every)
+    rows = read_file_stream(spark, inbox, DELIVERY, skip_unreadable=True)
+    return watch_folder(warehouse, "deliveries", inbox, rows, apply, every=every)

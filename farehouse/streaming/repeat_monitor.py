@@ -7,45 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schema
-from farehouse.functions.calendar import day_of, month_id
+from farehouse.functions.calendar import day_of
 from farehouse.functions.identity import DIGEST, digest
 from farehouse.operators.validation import valid_trips
-from farehouse.sources.tables import MonthlyTable
+from farehouse.sources.tables import DailyTable
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.runner import start_stream
-from farehouse.streaming.sinks import append_once, computed_once
+from farehouse.streaming.sinks import add_once, computed_once, move_in, write_ahead
 
 _NAME = "repeated_trips"
-_LEDGER: schema.Columns = {
-    "pickup_date": "date",
-    "vendor_id": "int",
-    **DIGEST,
-    "copies": "bigint",
-    "is_first": "boolean",
-    "pickup_month": "int",
-}
-_REPORT: schema.Columns = {
-    "pickup_date": "date",
-    "vendor_id": "int",
-    "received_rows": "bigint",
-    "distinct_trips": "bigint",
-    "repeated_rows": "bigint",
-    "pickup_month": "int",
-}
+_LEDGER: schema.Columns = {**DIGEST, "pickup_date": "date"}
+_COUNTS: schema.Columns = {"received_rows": "bigint", "distinct_trips": "bigint"}
+_REPORT: schema.Columns = {"vendor_id": "int", **_COUNTS, "pickup_date": "date"}
 
 
 class RepeatMonitor:
     """Received rows and exactly counted distinct trips, per pickup day and vendor.
 
     Every trip ever seen has to be remembered, which is too much for a state store. So their digests
-    are kept in a ledger table, once per micro-batch that brought them. Copies share their pickup,
-    so a micro-batch is compared only with the ledger's partitions for its own pickup months.
+    are kept in a ledger table. Copies share their pickup, so a micro-batch is compared only with
+    the ledger of its own pickup days, and its counts are added to the report of those days.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.ledger = warehouse.table(MonthlyTable, "etl", "seen_trips", _LEDGER)
-        self.table = warehouse.table(MonthlyTable, "mart", _NAME, _REPORT, sort_by=["pickup_date"])
+        self.ledger = warehouse.table(DailyTable, "etl", "seen_trips", _LEDGER)
+        self.table = warehouse.table(DailyTable, "mart", _NAME, _REPORT)
 
     def follow(self, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Start or resume keeping the report current."""
@@ -58,28 +45,21 @@ class RepeatMonitor:
 
     def read(self) -> DataFrame:
         """The report as of the last finished micro-batch."""
-        return self.table.read().drop("pickup_month")
+        repeats = "received_rows - distinct_trips AS repeated_rows"
+        return self.table.read().selectExpr("pickup_date", "vendor_id", *_COUNTS, repeats)
 
     def _take_in(self, piece: DataFrame, batch_id: int) -> None:
-        counted = piece.groupBy(*piece.columns).agg(F.count("*").alias("copies"))
-        with computed_once(counted.withColumn("pickup_month", month_id("pickup_date"))) as trips:
-            months = self.ledger.keys_in(trips)
-            seen = self.ledger.read(months).where("is_first").selectExpr(*DIGEST, "true AS seen")
-            # Narrowed first, the ledger is only scanned when Spark finds the micro-batch small.
-            seen_again = seen.join(trips, list(DIGEST), "left_semi")
-            entries = (
-                trips.join(seen_again, list(DIGEST), "left")
-                .withColumn("is_first", F.isnull("seen"))
-                .hint("rebalance", "pickup_month")
+        """The ledger changes last, so a repeat still counts against what was there before."""
+        work = self.warehouse.stream_folder(_NAME)
+        tasks = int(piece.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        seen = self.ledger.read(self.ledger.keys_in(piece)).selectExpr(*DIGEST, "true AS seen")
+        compared = piece.groupBy(*piece.columns).count().join(seen, list(DIGEST), "left")
+        with computed_once(compared) as trips:
+            new = trips.where(F.isnull("seen")).repartitionByRange(tasks, "pickup_date", *DIGEST)
+            counts = trips.groupBy("pickup_date", "vendor_id").agg(
+                F.sum("count").alias("received_rows"),
+                F.count_if(F.isnull("seen")).alias("distinct_trips"),
             )
-            work = f"{self.warehouse.stream_folder(_NAME)}/entries"
-            append_once(self.ledger, entries, work, batch_id)
-        self.table.overwrite(_count(self.ledger.read(months)))
-
-
-def _count(entries: DataFrame) -> DataFrame:
-    return (
-        entries.groupBy("pickup_month", "pickup_date", "vendor_id")
-        .agg(F.sum("copies").alias("received_rows"), F.count_if("is_first").alias("distinct_trips"))
-        .withColumn("repeated_rows", F.col("received_rows") - F.col("distinct_trips"))
-    )
+            write_ahead(self.ledger, new, f"{work}/entries", batch_id)
+            add_once(self.table, counts, _COUNTS, f"{work}/counts", batch_id)
+        move_in(self.ledger, f"{work}/entries")

@@ -7,11 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.session import session_settings
 from farehouse.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start_stream(
     warehouse: Warehouse,
@@ -20,26 +17,13 @@ def start_stream(
     handle: Callable[[DataFrame, int], None],
     *,
     every: str | None = None,
-    aggregated: bool = False,
 ) -> StreamingQuery:
     """Hand each micro-batch of `rows` to `handle`, going on from where the stream `name` stopped.
 
     After a crash `handle` gets the last micro-batch again, under the same number. With `every`,
     such as "1 minute", the stream keeps running; without, it stops when it has caught up.
-    An `aggregated` stream hands over only the groups that changed.
     """
-    spark = rows.sparkSession
-    writer = (
-        rows.writeStream.foreachBatch(handle)
-        .outputMode("update" if aggregated else "append")
-        .option("checkpointLocation", f"{warehouse.stream_folder(name)}/checkpoint")
-    )
+    checkpoint = f"{warehouse.stream_folder(name)}/checkpoint"
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if not aggregated:
-        return writer.start()
-    # Every state partition commits a file in every micro-batch, and Spark never merges them. The
-    # state here grows with the calendar and not with the trips, so one per core is plenty.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores)
-    with session_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-        return writer.start()
+    return writer.start()

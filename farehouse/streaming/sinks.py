@@ -1,22 +1,29 @@
 """Writes for micro-batches that have the same effect however often a crash makes them repeat.
 
 A micro-batch's output is first written ahead to a `work` folder, and a receipt with its number is
-left there. A repeat finds the receipt and only finishes what follows. The next micro-batch reuses
-the folder, so a stream leaves nothing behind however long it runs.
+left there. Its files are then moved into the table. A repeat finds the receipt and only moves those
+still left. The next micro-batch reuses the folder, so a stream leaves nothing behind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.functions.identity import same_values
-from farehouse.schema import ddl
+from farehouse.concurrency import side_by_side
+from farehouse.functions.money import money_sum
+from farehouse.schema import Columns
 from farehouse.sources.parquet import writer_options
 from farehouse.sources.tables import PartitionedTable
 
+# An object store renames by copying, so moves are worth running at once.
+_CONCURRENT_MOVES = 16
+_TOTALS_FILE = "totals.parquet"
+
 
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
@@ -28,44 +35,54 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def append_once(table: PartitionedTable, rows: DataFrame, work: str, batch_id: int) -> None:
-    """Append a micro-batch to an ordinary table exactly once.
+    """Append a micro-batch to an ordinary table exactly once."""
+    write_ahead(table, rows, work, batch_id)
+    move_in(table, work)
 
-    The files written ahead are moved into the table, so a repeat moves just those still left.
-    """
-    files = table.files
-    if not files.exists(_receipt(work, batch_id)):
-        _write_ahead(table, rows, work, batch_id)
-    written = {table.key_of(entry.name): entry.path for entry in files.entries(work)}
-    table.ensure(written)
-    for key, source in written.items():
-        for part in list(files.entries(source)):
-            files.put_in_place(part.path, f"{table.folder(key)}/{part.name}")
 
-
-def upsert(
-    table: PartitionedTable, changes: DataFrame, keys: Sequence[str], work: str, batch_id: int
+def add_once(
+    table: PartitionedTable, sums: DataFrame, measures: Columns, work: str, batch_id: int
 ) -> None:
-    """Store the changed rows in place of those with the same keys, null being equal to null.
+    """Add a micro-batch's `measures` to the rows that agree in all other columns, exactly once.
 
-    Only the partitions with a change are rewritten. Their whole new content is written ahead, so
-    that a crash in the middle of the exchange cannot lose the rows that did not change.
+    Only the partitions that it touches are read and written. Each is a single file, which the new
+    one replaces.
     """
-    if table.files.exists(_receipt(work, batch_id)):
-        # A repeated micro-batch must still be computed, or Spark does not commit its state.
-        changes.write.format("noop").mode("append").save()
-    else:
-        with computed_once(changes) as changed:
-            stored = table.read(table.keys_in(changed)).alias("old")
-            kept = stored.join(changed.alias("new"), same_values("old", "new", keys), "left_anti")
-            merged = kept.unionByName(changed).hint("rebalance", table.partition_by)
-            _write_ahead(table, merged, work, batch_id)
-    table.overwrite(table.spark.read.schema(ddl(table.columns)).parquet(work))
-
-
-def _write_ahead(table: PartitionedTable, rows: DataFrame, work: str, batch_id: int) -> None:
-    writer = table.arrange(rows).write.options(**writer_options(), partitionOverwriteMode="static")
-    writer.parquet(work, "overwrite", partitionBy=table.partition_by)
-    table.files.touch(_receipt(work, batch_id))
+    if not table.files.exists(_receipt(work, batch_id)):
+        keys = [name for name in table.columns if name not in measures]
+        added = [
+            (money_sum(name) if kind == "double" else F.sum(name)).alias(name)
+            for name, kind in measures.items()
+        ]
+        with computed_once(sums.select(*table.columns)) as brought:
+            touched = table.keys_in(brought)
+            # Opening files takes longer than summing, so every core should write some.
+            tasks = min(len(touched) + 1, table.spark.sparkContext.defaultParallelism)
+            both = table.read(touched).unionByName(brought).repartition(tasks, table.partition_by)
+            write_ahead(table, both.groupBy(*keys).agg(*added), work, batch_id)
+    move_in(table, work, _TOTALS_FILE)
+
+
+def write_ahead(table: PartitionedTable, rows: DataFrame, work: str, batch_id: int) -> None:
+    """Put a micro-batch's rows in `work` as the table stores them, unless that is done already."""
+    if not table.files.exists(_receipt(work, batch_id)):
+        options = {**writer_options(), "partitionOverwriteMode": "static", "maxRecordsPerFile": 0}
+        writer = table.arrange(rows).write.options(**options)
+        writer.parquet(work, "overwrite", partitionBy=table.partition_by)
+        table.files.touch(_receipt(work, batch_id))
+
+
+def move_in(table: PartitionedTable, work: str, name: str | None = None) -> None:
+    """Move what was written ahead into the table. With `name`, a partition's one file gets that."""
+    files = table.files
+    written = {table.key_of(entry.name): entry.path for entry in files.entries(work)}
+    table.ensure(written)
+    moves = [
+        partial(files.put_in_place, part.path, f"{table.folder(key)}/{name or part.name}")
+        for key, source in written.items()
+        for part in files.entries(source)
+    ]
+    side_by_side(table.spark, moves, _CONCURRENT_MOVES)
 
 
 def _receipt(work: str, batch_id: int) -> str:

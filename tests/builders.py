@@ -115,6 +115,13 @@ def land(
     write_file(local_path(landing.path(month)), rows, columns)
 
 
+def land_cut_off(landing: MonthlyFiles, month: Month) -> None:
+    """Deliver a month's file without its end, as a broken upload does. The damage is made up."""
+    land(landing, month, [raw_trip(month)])
+    path = local_path(landing.path(month))
+    path.write_bytes(path.read_bytes()[:-100])
+
+
 def data_files(location: str) -> set[Path]:
     """The Parquet files under a location. A rewrite always changes their names."""
     return {path for path in local_path(location).rglob("*.parquet") if path.is_file()}

@@ -39,7 +39,7 @@ def test_awaited_batches_bring_the_share_that_loaded_ones_brought(spark):
     on_time = [*[trip(DEC)] * 10, *[trip(JAN)] * 30, *[trip(FEB)] * 20, *[trip(APR)] * 90]
     late = [trip(JAN, "2025-12-31"), *[trip(FEB, "2026-01-31")] * 3, trip(APR, "2009-01-01")]
     assert_same_rows(
-        month_completeness(frame(spark, on_time + late), horizon=1),
+        month_completeness(frame(spark, on_time + late)),
         [
             (DEC.id, 11, 10, 0, 0.0, 1.0),
             (JAN.id, 33, 30, 0, 0.0, 1.0),
@@ -49,6 +49,15 @@ def test_awaited_batches_bring_the_share_that_loaded_ones_brought(spark):
     )
 
 
+def test_trips_are_awaited_for_as_long_as_any_have_taken(spark):
+    year_later = JAN.plus(12)
+    rows = [*[trip(JAN)] * 10, *[trip(year_later)] * 50, trip(year_later, "2026-01-09")]
+    assert_same_rows(
+        month_completeness(frame(spark, rows)),
+        [(JAN.id, 11, 10, 11, 0.0, 1.0), (year_later.id, 50, 50, 12, 5.0, 50 / 55)],
+    )
+
+
 def test_a_trip_repeated_in_any_batch_earns_once(spark):
     copies, other = [trip(JAN), trip(JAN), trip(FEB, "2026-01-05 08:00")], trip(extra=None)
     rows = frame(spark, [*copies, other, *[trip(total_amount=math.nan)] * 2])

@@ -8,7 +8,6 @@ from farehouse import schema
 from farehouse.cli import main
 from farehouse.cli.reports import REPORTS, Installation
 from farehouse.concurrency import side_by_side
-from farehouse.plans.releases import Releases
 from tests.builders import FEB, JAN, MAR, at, column, frame, land, raw_trip, trip, write_file
 
 
@@ -76,7 +75,11 @@ def test_a_check_that_stops_a_job_gives_status_1_and_says_why(run, landing):
 def test_deliveries_are_applied_from_a_folder(run, warehouse, tmp_path):
     rows = [raw_trip(MAR, delivered_at=at("2026-05-01"))]
     write_file(tmp_path / "inbox" / "march" / "part.parquet", rows, schema.DELIVERY)
+    assert "loaded" not in run("apply-deliveries WAREHOUSE INBOX")[1]
+    (tmp_path / "inbox" / "march" / "_SUCCESS").touch()
     assert "added_rows" in run("preview-deliveries LANDING INBOX")[1]
+    assert run(f"preview-deliveries LANDING INBOX --output {tmp_path}/preview")[0] == 0
+    assert warehouse.spark.read.parquet(f"{tmp_path}/preview/days").count() == 1
     status, output = run("apply-deliveries WAREHOUSE INBOX")
     assert status == 0 and "2026-03 delivery_2026-05-01T00:00:00_1_rows loaded" in output
     assert warehouse.fact.row_counts() == {MAR: 1}
@@ -93,13 +96,14 @@ def test_a_repair_and_a_new_label_reach_the_mart(run, seeded, landing, tmp_path)
 
 
 def test_streamed_pieces_are_released_and_rolled_back(run, warehouse, tmp_path):
+    assert run("create WAREHOUSE --editions")[0] == 0
     for number in (1, 2):
         write_file(tmp_path / "inbox" / f"{number}.parquet", [raw_trip()], schema.RAW_WITH_MONTH)
         assert run("stream-pieces WAREHOUSE INBOX --max-files 1")[0] == 0
         assert f"release {number}" in run("release 2026-01 WAREHOUSE")[1]
     assert "release 3" in run("roll-back 1 WAREHOUSE")[1]
     assert run("unused-editions WAREHOUSE --grace-hours 0")[1].count("/edition=") == 2
-    assert Releases(warehouse).current().fact().count() == 1
+    assert warehouse.fact.read().count() == 1
 
 
 def test_every_named_report_can_be_made_from_an_installation(spark, seeded, landing):

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from farehouse import schema
 from farehouse.errors import ConfigurationError, StorageError
-from farehouse.plans.transfer import extract_fact, transfer_mart
+from farehouse.plans.transfer import DEFAULT_NAMES, extract_fact, load_database_fact, transfer_mart
 from farehouse.queries.sandbox import DIMENSIONS, Sandbox
 from farehouse.session import session_settings
 from farehouse.sources.database import Database
+from farehouse.sources.dialects import ClickHouse, PostgreSQL
 from farehouse.sources.dimensions import STANDARD_PAYMENT_TYPES, STANDARD_VENDORS
 from tests.builders import FEB, JAN, MAR, at, column, frame, trip, write_file
 from tests.comparing import assert_same_rows
@@ -91,3 +94,50 @@ def test_rows_that_a_retry_inserts_twice_are_noticed(database):
 
     with patch.object(Database, "append", append_twice), pytest.raises(StorageError):
         transfer_mart(store, store, FEB, names)
+
+
+def watching(owner: type, method: str):
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def test_a_batch_takes_no_more_queries_than_there_are_connections(spark, database):
+    source, names = database
+    limited = replace(source, properties={**source.properties, "numPartitions": "2"})
+    with watching(DataFrameReader, "jdbc") as reads:
+        rows = limited.read_batches(names.fact, JAN, rows_per_task=1)
+    assert len(reads.call_args.kwargs["predicates"]) == 2
+    assert_same_rows(rows, frame(spark, JANUARY))
+
+
+def test_mart_rows_go_in_large_batches_and_are_stamped_by_the_database(database):
+    store, names = database
+    with watching(DataFrameWriter, "options") as options:
+        transfer_mart(store, store, FEB, names)
+    assert options.call_args.kwargs["batchsize"] == "100000"
+    assert [bool(row.load_timestamp) for row in store.read(names.mart).collect()] == [True]
+
+
+def test_loading_a_month_twice_equals_loading_it_once(spark, database):
+    store, names = database
+    staged = frame(spark, [trip(JAN, extra=float("nan"))] * 2 + [trip(MAR)])
+    for _ in range(2):
+        load_database_fact(staged, store, JAN, "run", names)
+        stored = store.read_batches(names.fact, [JAN, FEB, MAR])
+        expected = frame(spark, [trip(JAN, extra=None)] * 2 + FEBRUARY)
+        assert_same_rows(stored.drop("load_date"), expected.drop("load_date"))
+    (entry,) = store.read(names.load_log).collect()
+    assert entry[:4] == ("load_stg_to_dds", "run", JAN.file_name, 2) and entry.load_ts
+    assert column(stored, "load_date")[-2] > FEBRUARY[0]["load_date"]
+
+
+def test_databases_with_partitions_get_one_per_pickup_month():
+    mart, name = DEFAULT_NAMES.mart_table, DEFAULT_NAMES.mart
+    (merge_tree,) = ClickHouse().create_table(mart)
+    assert merge_tree.endswith(
+        'DateTime DEFAULT now()) ENGINE = MergeTree PARTITION BY toYYYYMM("pickup_date")'
+        ' ORDER BY tuple("pickup_date", "vendor_name", "payment_type_desc")'
+    )
+    assert ClickHouse().drop_month(mart, JAN) == [f"ALTER TABLE {name} DROP PARTITION 202601"]
+    assert PostgreSQL().create_table(mart)[0].endswith('PARTITION BY RANGE ("pickup_date")')
+    assert PostgreSQL().add_month(mart, JAN)[0].endswith("FROM ('2026-01-01') TO ('2026-02-01')")
+    assert PostgreSQL().drop_month(mart, JAN) == [f"DROP TABLE IF EXISTS {name}_p2026_01"]

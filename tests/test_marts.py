@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import shutil
-from datetime import timedelta
-
 import pyarrow.parquet as pq
 import pytest
 
 from farehouse import schema
-from farehouse.errors import StorageError
 from farehouse.operators.revenue import daily_revenue
 from farehouse.plans.labels import update_labels
 from farehouse.plans.mart import batch_revenue, refresh_mart
 from farehouse.plans.merged_mart import MergedMart
-from farehouse.plans.releases import Release, Releases
 from farehouse.plans.setup import create_warehouse
 from farehouse.quality.layers import reconcile_mart
 from farehouse.sources.dimensions import (
@@ -23,7 +18,7 @@ from farehouse.sources.dimensions import (
     standard_payment_types,
     standard_vendors,
 )
-from tests.builders import DEC, FEB, JAN, MAR, data_files, day, frame, local_path, trip
+from tests.builders import DEC, FEB, JAN, data_files, day, frame, trip
 from tests.comparing import assert_same_rows
 from tests.stopping import stopping_at
 
@@ -98,11 +93,12 @@ def test_by_pickup_month_a_rerun_doubles_strays_and_loses_late_trips(open_wareho
 
     refresh_mart(warehouse, JAN, trips)
     assert_same_rows(warehouse.mart.read().select(*MART_COLUMNS), [STRAY, STRAY, *IN_MONTH])
+    expected = batch_revenue(warehouse, [JAN, FEB], trips)
     assert_same_rows(
-        reconcile_mart(warehouse.mart.read(), batch_revenue(warehouse, [JAN, FEB], trips)),
+        reconcile_mart(warehouse.mart.read(), expected, built=[JAN, FEB]),
         [
-            (DEC.id, 2, 1, 0, 1, 60.0, 30.0, "trips_differ"),
-            (JAN.id, 7, 8, 1, 0, 41.0, 81.0, "trips_differ"),
+            (DEC.id, 2, 1, 0, 0, 1, 60.0, 30.0, "trips_differ"),
+            (JAN.id, 7, 8, 0, 1, 0, 41.0, 81.0, "trips_differ"),
         ],
     )
 
@@ -144,32 +140,3 @@ def test_a_changed_label_recomputes_only_the_batches_with_that_code(seeded, trip
     renamed = (STRAY[0], "Renamed", *STRAY[2:])
     assert_same_rows(seeded.mart.read().select(*MART_COLUMNS), [renamed, *IN_MONTH, LATE])
     assert data_files(seeded.mart.folder(FEB)) == february
-
-
-def seen(release: Release) -> tuple[int, int]:
-    """The trips in the fact and in the mart."""
-    return release.fact().count(), sum(row.total_trips for row in release.mart().collect())
-
-
-def test_readers_see_the_old_month_or_the_new_one_in_both_tables(spark, warehouse, trips):
-    releases = Releases(warehouse)
-    releases.swap(trips, [JAN, FEB])
-    old, corrected = releases.current(), frame(spark, [trip(JAN), trip(MAR)])
-    for table, method in ((releases.mart, "replace"), (releases.log, "append_atomically")):
-        with stopping_at(table, method):
-            releases.swap(corrected, [JAN, MAR])
-        assert releases.current() == old
-
-    releases.swap(corrected, [JAN, MAR])
-    assert releases.unused_folders() == []
-    assert (seen(old), seen(releases.current())) == ((9, 9), (3, 3))
-
-    assert releases.numbered(1) == old
-    assert releases.commit(old) == 3
-    unused = [local_path(folder) for folder in releases.unused_folders(grace=timedelta(0))]
-    assert len({folder.name for folder in unused}) == 5
-    for folder in unused:
-        shutil.rmtree(folder)
-    assert seen(releases.current()) == (10, 10)
-    with pytest.raises(StorageError, match="no longer stored"):
-        releases.commit(releases.numbered(2))
