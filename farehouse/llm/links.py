@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 
 def by_tile(members: DataFrame, group: str) -> GroupedData:
-    """Group members, which have a `part` out of `parts`, so that every two parts meet once.
+    """Group members so that the `part` of each meets the parts from 0 to `parts - 1`, once each.
 
-    The keys are the group, the lower part and the higher part. A part also meets itself.
+    The keys are the group, the lower part and the higher part.
     """
     return (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -7,8 +7,9 @@ get there without listing the pairs of a crowded bucket:
 2. Each node is compared with the smallest set in each of its buckets. That settles a group of near
    copies with work in proportion to its size.
 3. In buckets that still span components, a node stays only if other components hold enough of its
-   shingles for a link to be possible. That clears buckets which a common passage has filled.
-4. The nodes left are compared exactly, in tiles of bounded size that report only spanning links.
+   shingles for a link to be possible. That clears buckets filled by a common passage or template.
+4. The nodes left are compared exactly, in tiles of bounded size that report only spanning links. A
+   bucket's largest component is not compared with itself.
 """
 
 from __future__ import annotations
@@ -150,7 +151,7 @@ def _components(
     roots = connected_components(_links_to_leaders(followers, sets, similarity))
 
     unsettled = _in_divided_buckets(_with_roots(followers.drop("leader"), roots), scratch)
-    possible = unsettled.join(_able_to_link(unsettled, sets, similarity, scratch), "node")
+    possible = _able_to_link(unsettled, sets, similarity, scratch)
     further = _links_in_tiles(possible, sets, similarity, scratch)
     return connected_components(roots.unionByName(further))
 
@@ -189,20 +190,24 @@ def _in_divided_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
 def _able_to_link(
     members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The nodes that would be linked to a set of all their shingles that other components hold."""
+    """The members that could be linked if all their shingles that other components hold matched.
+
+    Any partner adds shingles that only its own component has, at least the fewest in the bucket.
+    """
     uses = (
         members.select("node", "root", "size")
         .distinct()
         .join(sets, "node")
         .select("node", "root", "size", F.explode("shingles").alias("shingle"))
     )
-    return (
-        uses.join(scratch.keep(_spanning_components(uses, "shingle")), "shingle")
-        .groupBy("node", "size")
-        .count()
-        .where(similarity.holds(F.col("count"), F.col("size"), F.col("count")))
-        .select("node")
-    )
+    shared = uses.join(scratch.keep(_spanning_components(uses, "shingle")), "shingle")
+    common, size = F.col("count"), F.col("size")
+    able = shared.groupBy("node", "size").count().where(similarity.holds(common, size, common))
+    members = scratch.keep(members.join(able, ["node", "size"]))
+    own = F.min(size - common).alias("own")
+    fewest = scratch.keep(_spanning_components(members, "bucket", own))
+    possible = similarity.holds(common, size, common + F.col("own"))
+    return scratch.keep(members.join(fewest, "bucket").where(possible).drop("count", "own"))
 
 
 def _links_in_tiles(
@@ -218,9 +223,23 @@ def _links_in_tiles(
         joined = roots[least_reachable(len(roots), codes[left], codes[right])]
         return pa.table({"node": roots, "root": joined}).filter(roots != joined)
 
-    members = scratch.keep(members)
     load = F.greatest(F.count("*") / similarity.sets_per_part, F.sum("size") / _SHINGLES_PER_PART)
-    buckets = scratch.keep(_spanning_components(members, "bucket", F.ceil(load).alias("parts")))
-    placed = members.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    buckets = scratch.keep(
+        _spanning_components(
+            members.groupBy("bucket", "root").agg(load.alias("load")),
+            "bucket",
+            F.max_by("root", "load").alias("largest"),
+            F.ceil(F.max("load")).alias("inner"),
+            F.ceil(F.sum("load") - F.max("load")).alias("outer"),
+        )
+    )
+    # The largest component's parts come last, and meet only the parts before them.
+    inside, outer, lot = F.col("root") == F.col("largest"), F.col("outer"), F.xxhash64("node")
+    placed = members.join(buckets, "bucket").withColumns(
+        {
+            "part": F.when(inside, outer + F.pmod(lot, "inner")).otherwise(F.pmod(lot, outer)),
+            "parts": F.when(inside, outer).otherwise(outer + F.col("inner")),
+        }
+    )
     tiles = by_tile(placed.join(sets, "node"), "bucket")
     return tiles.applyInArrow(compare, "node bigint, root bigint")

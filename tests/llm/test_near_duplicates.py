@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farehouse.llm import queries
+from farehouse.llm import near_duplicates, queries
+from farehouse.llm.links import by_tile
 from farehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from farehouse.llm.shingles import intersection_sizes, min_max_signatures, shingle_sets
 from tests.comparing import assert_same_rows
@@ -77,6 +78,22 @@ def test_crowded_buckets_lose_no_link_and_make_none_up(spark):
     assert_same_rows(found, by_all_pairs(rows))
 
 
+def test_large_groups_are_not_compared_in_pairs(spark, monkeypatch):
+    copies = [f"{prose(11, 100)} copy{n}" for n in range(400)]
+    near_misses = [f"{prose(11, 100)} {prose(13, 40)}", prose(13, 100)]
+    filled_in_template = [f"{prose(12, 100)} {prose(1000 + n, 20)}" for n in range(400)]
+    rows, shipped = list(enumerate(copies + near_misses + filled_in_template)), []
+
+    def counting(members, group):
+        shipped.extend(row.parts for row in members.select("parts").collect())
+        return by_tile(members, group)
+
+    monkeypatch.setattr(near_duplicates, "by_tile", counting)
+    found = near_duplicate_groups(documents(spark, rows), Similarity(sets_per_part=10))
+    assert_same_rows(found, by_all_pairs(rows))
+    assert 0 < sum(shipped) < 32 * len(rows)
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     given = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(given)
@@ -85,8 +102,9 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "key"), [(id_, "extra") for id_ in ids])
 
 
-def test_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_no_rows_or_no_words(spark, rows):
+    assert near_duplicate_groups(documents(spark, rows)).collect() == [(1, 0, 1, True)] * len(rows)
 
 
 def test_minima_and_maxima_both_estimate_the_similarity():
