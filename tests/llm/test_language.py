@@ -88,6 +88,7 @@ def test_the_filter_keeps_rows_as_they_are_and_shuffles_nothing(spark, model):
 
 def test_no_rows_to_learn_from_or_to_label(spark, model):
     assert identified(spark, model) == []
+    assert [row.lang_pred for row in identified(spark, model, None)] == ["und"]
     (row,) = identified(spark, fit_language_model(documents(spark, [])), "some words")
     assert (row.lang_pred, row.score, row.spans) == ("und", 0, [])
 
