@@ -172,11 +172,14 @@ class PartitionedTable(Table, Generic[Key]):
         """Replace the partitions that occur in `rows`. Old files stay until all new are written."""
         self._insert(rows, overwrite=True)
 
-    def replace(self, rows: DataFrame, keys: Iterable[Key]) -> None:
-        """Make `rows` the whole content of these partitions; one that gets no row ends empty."""
-        if keys := list(keys):
-            self.clear(self._overwrite_and_find_unwritten(rows, keys))
-            log.info("%s: replaced %s", self.name, ", ".join(map(str, keys)))
+    def replace(self, rows: DataFrame, keys: Iterable[Key]) -> list[Key]:
+        """Make `rows` the whole content of these partitions, and return those that end empty."""
+        if not (keys := list(keys)):
+            return []
+        empty = self._overwrite_and_find_unwritten(rows, keys)
+        self.clear(empty)
+        log.info("%s: replaced %s", self.name, ", ".join(map(str, keys)))
+        return empty
 
     def replace_all(self, rows: DataFrame) -> None:
         self.drop(self._overwrite_and_find_unwritten(rows, self.partitions()))
