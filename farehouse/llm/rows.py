@@ -22,8 +22,8 @@ def digest(*names: str) -> Column:
     It is never null, and tells null from empty.
     """
     values = [F.col(name).cast("string") for name in names]
-    framed = [F.concat_ws(":", F.octet_length(value), value, F.lit("")) for value in values]
-    return F.substring(F.unhex(F.sha2(F.concat(*framed), 256)), 1, DIGEST_BYTES)
+    framed = [F.concat_ws(":", F.octet_length(value), value) for value in values]
+    return F.substring(F.unhex(F.sha2(F.concat_ws("|", *framed), 256)), 1, DIGEST_BYTES)
 
 
 def fetch(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
