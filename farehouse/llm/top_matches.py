@@ -10,12 +10,12 @@ Only those are copied to the group. The bounds only rule out; all scores are exa
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import list_array, struct_array
@@ -88,7 +88,8 @@ def top_inner_products(
     """
     spark = candidates.sparkSession
     queries, candidates = _usable(queries, scale), _usable(candidates, scale)
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.floor(x * scale) ** 2)
+    squares = F.transform("vector", lambda x: F.floor(x * float(scale)) ** 2)
+    square = F.aggregate(squares, F.lit(0.0), lambda total, part: total + part)
     count, width, largest = candidates.agg(
         F.count("*"), F.max(F.size("vector")), F.max(square)
     ).first()
@@ -118,13 +119,14 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame, scale: int) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    typed = rows.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
-    fits = F.forall("vector", lambda x: F.abs(x) * scale < 2.0**63)
+    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
+    fits = F.forall("vector", lambda x: F.abs(x) * float(scale) < 2.0**63)
     return typed.where(F.isnotnull("vec_id") & is_finite("vector") & fits)
 
 
-def _in_cells(rows: DataFrame, points_of, pivots: np.ndarray) -> DataFrame:
+def _in_cells(
+    rows: DataFrame, points_of: Callable[[pa.Array], np.ndarray], pivots: np.ndarray
+) -> DataFrame:
     """Add a `row` number, the `cell` of the nearest pivot, and the `distance` from that pivot."""
 
     def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -190,7 +192,7 @@ def _tasks(
     query_counts: np.ndarray,
     needed_from: np.ndarray,
     settings: JoinSettings,
-):
+) -> PandasCogroupedOps:
     """Each group's queries with the candidates that it needs, in blocks that all meet."""
     members = [group_of == group for group in range(group_of.max() + 1)]
     bounds = np.array([needed_from[cells].min(axis=0) for cells in members]).T
