@@ -12,8 +12,8 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,8 @@ from farehouse.llm.transducers import Encoder, decode_stream, sufficient_lookahe
 _SLICE_BYTES = 2 << 20
 _TOKENS_PER_SLICE = 1 << 20
 _TOKENS_PER_RUN = 4096
-_CACHED_PHRASES = 300_000
-_LONGEST_CACHED_PHRASE = 64
+_REMEMBERED_ENTRIES = 400_000
+_LONGEST_REMEMBERED = 64
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -144,10 +144,12 @@ def _encoder(model: dict) -> Encoder:
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     lookahead = sufficient_lookahead(merges)
     token_bytes = [1] * (max(ids.values()) + 1)
-    for left, right, result in merges:
+    ranks = [{} for _ in token_bytes]
+    for rank, (left, right, result) in enumerate(merges):
         token_bytes[result] = token_bytes[left] + token_bytes[right]
+        ranks[left][right] = rank
     return Encoder(
-        ranks={(left, right): rank for rank, (left, right, _) in enumerate(merges)},
+        ranks=ranks,
         results=[result for _, _, result in merges],
         symbols={byte: ids[byte] for byte in _byte_alphabet()},
         final_symbols={byte: ids[byte + suffix] for byte in _byte_alphabet()},
@@ -157,28 +159,38 @@ def _encoder(model: dict) -> Encoder:
     )
 
 
+class _Remembered(dict):
+    """The results of a function, of which a bounded number are kept. Common words come early."""
+
+    def __init__(self, compute: Callable[[AnyStr], bytes]) -> None:
+        self.compute = compute
+
+    def __missing__(self, key: AnyStr) -> bytes:
+        result = self.compute(key)
+        if len(self) < _REMEMBERED_ENTRIES and len(key) <= _LONGEST_REMEMBERED:
+            self[key] = result
+        return result
+
+
 def _text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     """A task's function from texts to tokens. It encodes each distinct phrase once.
 
-    A phrase begins at a space that is followed by neither white space nor a special token. No
-    normalizing, splitting or merging reaches across that place.
+    A phrase begins at a space or line break that is followed by neither white space nor a special
+    token. No normalizing, splitting or merging reaches across that place.
     """
-    encode = _phrase_encoder(vocabulary)
-    remembered = lru_cache(_CACHED_PHRASES)(encode)
-    opens_phrase = np.full(256, not any(" " in token for token in vocabulary.specials))
+    tokens_of = _Remembered(_phrase_encoder(vocabulary))
+    opens_phrase = np.full(256, not re.search("[ \n]", "".join(vocabulary.specials)))
     opens_phrase[[*_SPACE_LEADS, *(token.encode()[0] for token in vocabulary.specials)]] = False
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & opens_phrase.take(data[1:])
+        is_gap = (data == ord(" ")) | (data == ord("\n"))
+        is_cut[:-2] = is_gap[:-1] & opens_phrase.take(data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         phrases = binary_array(data, cuts).dictionary_encode()
-        packed = [
-            (remembered if len(phrase) <= _LONGEST_CACHED_PHRASE else encode)(phrase)
-            for phrase in phrases.dictionary.to_pylist()
-        ]
+        packed = [tokens_of[phrase] for phrase in phrases.dictionary.to_numpy(zero_copy_only=False)]
         ids, ends = flat_bytes(pa.array(packed, pa.large_binary()).take(phrases.indices))
         return list_array(ids.view(np.int32), np.diff(ends[np.searchsorted(cuts, bounds)]) // 4)
 
@@ -192,16 +204,15 @@ def _phrase_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
     split = splitter.pre_tokenizer.pre_tokenize_str
     longest_first = sorted(vocabulary.specials, key=len, reverse=True)
     special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    tokens_of = _Remembered(lambda word: array("i", encoder.stream(word)).tobytes())
+
+    def encode_part(part: str) -> bytes:
+        if part in vocabulary.specials:
+            return array("i", [vocabulary.specials[part]]).tobytes()
+        return b"".join([tokens_of[word] for word, _ in split(normalize(part))])
 
     def encode(phrase: bytes) -> bytes:
-        tokens = array("i")
-        for part in special.split(phrase.decode(errors="replace")):
-            if part in vocabulary.specials:
-                tokens.append(vocabulary.specials[part])
-                continue
-            for word, _ in split(normalize(part)):
-                tokens.extend(encoder.stream(word))
-        return tokens.tobytes()
+        return b"".join(map(encode_part, special.split(phrase.decode(errors="replace"))))
 
     return encode
 

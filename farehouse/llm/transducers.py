@@ -10,9 +10,9 @@ from __future__ import annotations
 import codecs
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, repeat
+from itertools import repeat
 
-_EDGE = -1
+_END = -1
 
 
 def sufficient_lookahead(merges: Sequence[tuple[int, int, int]]) -> int:
@@ -38,12 +38,12 @@ def sufficient_lookahead(merges: Sequence[tuple[int, int, int]]) -> int:
 class Encoder:
     """Turns a word, written with one character for each of its bytes, into tokens.
 
-    `ranks` numbers the pairs that merge, and `results` has their tokens by that number. `symbols`
-    has the token of each byte, and `final_symbols` its token at the end of a word. `window`, the
-    most bytes held at once, must exceed `lookahead` by at least the longest of `token_bytes`.
+    `ranks[left][right]` numbers the pairs that merge, and `results` has their tokens in that order.
+    `symbols` has the token of each byte, and `final_symbols` its token at the end of a word.
+    `window`, the most bytes held at once, must exceed `lookahead` by the longest of `token_bytes`.
     """
 
-    ranks: Mapping[tuple[int, int], int]
+    ranks: Sequence[dict[int, int]]
     results: Sequence[int]
     symbols: Mapping[str, int]
     final_symbols: Mapping[str, int]
@@ -70,16 +70,17 @@ class Encoder:
 
     def merged(self, symbols: list[int]) -> list[int]:
         """Apply the earliest merge that fits, leftmost first, until none does."""
-        rank_of, never = self.ranks.get, len(self.results)
-        tokens = [_EDGE, *symbols, _EDGE]
-        ranks = list(map(rank_of, pairwise(tokens), repeat(never)))
+        after, results, never = self.ranks, self.results, len(self.results)
+        tokens = [*symbols, _END]
+        ranks = [after[left].get(right, never) for left, right in zip(symbols, tokens[1:])]
         while (rank := min(ranks)) != never:
             at = ranks.index(rank)
             del tokens[at], ranks[at]
-            tokens[at] = token = self.results[rank]
-            ranks[at - 1] = rank_of((tokens[at - 1], token), never)
-            ranks[at] = rank_of((token, tokens[at + 1]), never)
-        return tokens[1:-1]
+            tokens[at] = token = results[rank]
+            ranks[at] = after[token].get(tokens[at + 1], never)
+            if at:
+                ranks[at - 1] = after[tokens[at - 1]].get(token, never)
+        return tokens[:-1]
 
 
 def decode_stream(runs: Iterable[Iterable[int]], spellings: Mapping[int, bytes]) -> Iterator[str]:

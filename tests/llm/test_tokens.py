@@ -86,7 +86,8 @@ def test_the_narrowest_window_gives_the_tokens_of_the_whole_word(seed):
             sizes.append(sizes[pair[0]] + sizes[pair[1]])
     lookahead = sufficient_lookahead([(*pair, 3 + rank) for pair, rank in ranks.items()])
     symbols, results = {"a": 0, "b": 1, "c": 2}, range(3, len(sizes))
-    encoder = Encoder(ranks, results, symbols, symbols, sizes, lookahead, lookahead + max(sizes))
+    after = [{b: rank for (a, b), rank in ranks.items() if a == left} for left in range(len(sizes))]
+    encoder = Encoder(after, results, symbols, symbols, sizes, lookahead, lookahead + max(sizes))
     word = "".join(maker.choices("aaabbc", k=2000))
     assert list(encoder.stream(word)) == encoder.merged([symbols[letter] for letter in word])
 
