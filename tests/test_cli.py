@@ -65,7 +65,7 @@ def test_a_check_that_stops_a_job_gives_status_1_and_says_why(run, landing):
         ("run-months 2026-01 2026-02 WAREHOUSE LANDING", "2026-02 refused"),
         ("report validation WAREHOUSE", "--raw"),
         ("release 2026-02 WAREHOUSE", "staging has no rows for 2026-02"),
-        ("roll-back 7 WAREHOUSE", "no release 7"),
+        ("roll-back 7 WAREHOUSE", "need a warehouse with editions"),
         ("transfer-mart 2026-02", "spark.farehouse.source.url"),
     ):
         status, output = run(line)
@@ -101,6 +101,7 @@ def test_streamed_pieces_are_released_and_rolled_back(run, warehouse, tmp_path):
         write_file(tmp_path / "inbox" / f"{number}.parquet", [raw_trip()], schema.RAW_WITH_MONTH)
         assert run("stream-pieces WAREHOUSE INBOX --max-files 1")[0] == 0
         assert f"release {number}" in run("release 2026-01 WAREHOUSE")[1]
+    assert run("roll-back 7 WAREHOUSE") == (1, "farehouse roll-back: there is no release 7\n")
     assert "release 3" in run("roll-back 1 WAREHOUSE")[1]
     assert run("unused-editions WAREHOUSE --grace-hours 0")[1].count("/edition=") == 2
     assert warehouse.fact.read().count() == 1
