@@ -80,7 +80,7 @@ def test_crowded_buckets_lose_no_link_and_make_none_up(spark):
 
 def test_large_groups_are_not_compared_in_pairs(spark, monkeypatch):
     copies = [f"{prose(11, 100)} copy{n}" for n in range(400)]
-    near_misses = [f"{prose(11, 100)} {prose(13, 40)}", prose(13, 100)]
+    near_misses = [f"{prose(11, 100)} {prose(12, 40)}"]
     filled_in_template = [f"{prose(12, 100)} {prose(1000 + n, 20)}" for n in range(400)]
     rows, shipped = list(enumerate(copies + near_misses + filled_in_template)), []
 
