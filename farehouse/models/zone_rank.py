@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def rank_zones(
         routes = scratch.keep(with_known_route(trips).groupBy(_BATCH, *ROUTE).count())
         zones = scratch.keep(_zones(routes))
         moves = scratch.keep(_moves(routes, zones, follow))
-        shares = _settled_shares(moves, tolerance, max_steps, scratch).join(zones, _STATE)
+        shares = _settled_shares(moves, follow, tolerance, max_steps, scratch).join(zones, _STATE)
         totals = shares.groupBy(_BATCH).agg(F.sum("share").alias("total"))
         scores = "int(place) AS location_id", "share / total AS score"
         return materialize(
@@ -68,9 +70,15 @@ def _moves(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
 
 
 def _settled_shares(
-    moves: DataFrame, tolerance: float, max_steps: int, scratch: Scratch
+    moves: DataFrame, follow: float, tolerance: float, max_steps: int, scratch: Scratch
 ) -> DataFrame:
-    """Power iteration. A batch that has settled is carried along without further steps."""
+    """Power iteration. A batch that has settled is carried along without further steps.
+
+    The slowest part of the error shrinks by `follow` in each step. Every other write leaps ahead to
+    where that part would end, unless `follow` is so high that leaping could blow up the rest.
+    """
+    decay = follow**_STEPS_PER_WRITE
+    leaps = cycle([0, decay / (1 - decay) if decay < 0.4 else 0])
     start = moves.where(f"place = {_JUMPING}")
     shares = start.selectExpr(_BATCH, "next AS place", "chance AS share", "true AS moved")
     for _ in range(0, max_steps, _STEPS_PER_WRITE):
@@ -85,6 +93,7 @@ def _settled_shares(
                 .agg(F.expr("sum(share * chance) AS share"))
             )
         compared = shares.selectExpr(*_STATE, "share AS before").join(after, _STATE, "left")
-        changes = "coalesce(share, before) AS share", f"abs(share - before) > {tolerance}D AS moved"
-        shares = scratch.keep(compared.selectExpr(*_STATE, *changes), replacing=shares)
+        ahead = f"coalesce(share + {next(leaps)}D * (share - before), before) AS share"
+        moved = f"abs(share - before) > {tolerance}D AS moved"
+        shares = scratch.keep(compared.selectExpr(*_STATE, ahead, moved), replacing=shares)
     raise NotSettled(f"the zones' shares still move after {max_steps} steps")
