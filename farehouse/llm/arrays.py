@@ -40,6 +40,10 @@ def text_function(
             compute = compute or prepare()
             for rows in text_slices(texts, max_bytes):
                 yield compute(texts[rows])
+        # Spark keeps the worker for later tasks, which should not inherit this one's peak memory.
+        del compute
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return F.arrow_udf(run, returns)
 

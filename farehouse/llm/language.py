@@ -37,7 +37,7 @@ _SMOOTHING = 0.02
 _OVERLAP = 3
 
 _SCORING_BYTES = 1 << 18
-_DECODING_BYTES = 24 << 20
+_DECODING_BYTES = 16 << 20
 _RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 

@@ -33,10 +33,11 @@ from farehouse.llm.arrays import (
 )
 from farehouse.llm.transducers import Encoder, decode_stream, sufficient_lookahead
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 _TOKENS_PER_SLICE = 1 << 20
 _TOKENS_PER_RUN = 4096
-_REMEMBERED_ENTRIES = 400_000
+# Just below the size at which a dict doubles its table.
+_REMEMBERED_ENTRIES = 340_000
 _LONGEST_REMEMBERED = 64
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onwards.
