@@ -45,7 +45,7 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    rows_per_block: int = 20_000,
+    rows_per_block: int = 1_000,
 ) -> DataFrame:
     """Decide how many `copies` of each row of `doc_id`, `source` and `text` the mix takes.
 
