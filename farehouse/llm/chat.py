@@ -45,35 +45,65 @@ def training_examples(
     Nothing is cut off, so a conversation must fit in one value, as its last example does. The
     examples of a long one are written by many tasks, in runs of `examples_per_run`.
     """
-    is_reply, is_last = F.col("is_reply"), F.col("is_last")
-    cut = F.struct("n_turns", "end", "is_last", F.col("loss_chars"))
+    short, long = _short_and_long(conversations, keep_unanswered, examples_per_run)
+    return short.union(long)
+
+
+def audit_formatting(conversations: DataFrame, examples_per_run: int = 32) -> DataFrame:
+    """The `read_back` of all `training_examples`, unanswered ends included.
+
+    The examples of a short conversation are read back by the task that wrote them, so that its
+    turns are shuffled only once.
+    """
+    short, long = _short_and_long(conversations, True, examples_per_run)
+    return read_back(short).union(read_back(long))
+
+
+def _short_and_long(
+    conversations: DataFrame, keep_unanswered: bool, examples_per_run: int
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of conversations that fill one run at most, and those of all others.
+
+    Only the others are shuffled a second time, to spread their runs over tasks.
+    """
+    if examples_per_run < 1:
+        raise ValueError("a run must hold at least one example")
+    transcripts, count = _transcripts(conversations, keep_unanswered), F.size("cuts")
+    runs = (
+        transcripts.where(count > examples_per_run)
+        .withColumn("run", F.explode(F.sequence(F.lit(1), count, F.lit(examples_per_run))))
+        .withColumn("cuts", F.slice("cuts", F.col("run"), examples_per_run))
+        .withColumn("transcript", F.left("transcript", F.element_at("cuts", -1)["end"]))
+        .repartition("conv_id", "run")
+    )
+    return _prefixes(transcripts.where(count <= examples_per_run)), _prefixes(runs)
+
+
+def _transcripts(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's whole `transcript`, and in order the `cuts` at which examples end."""
+    ends_example = F.col("is_reply") | (F.col("is_last") & keep_unanswered)
+    cut = F.when(ends_example, F.struct("n_turns", "end", "is_last", "loss_chars"))
     in_order = F.sort_array(F.collect_list(F.struct("n_turns", "marked")))
-    transcripts = (
+    return (
         _marked_turns(conversations)
         .groupBy("conv_id")
         .agg(
             F.array_join(in_order["marked"], "").alias("transcript"),
-            F.collect_list(F.when(is_reply | (is_last & keep_unanswered), cut)).alias("cuts"),
+            F.sort_array(F.collect_list(cut)).alias("cuts"),
         )
-        .where(F.size("cuts") > 0)
-        .withColumn("cuts", F.sort_array("cuts"))
     )
-    run_starts = F.sequence(F.lit(1), F.size("cuts"), F.lit(examples_per_run))
+
+
+def _prefixes(transcripts: DataFrame) -> DataFrame:
+    """An example for each of a transcript's cuts."""
     loss_end = F.col("end") - len(_CLOSE_TURN)
-    return (
-        transcripts.withColumn("run", F.explode(run_starts))
-        .withColumn("cuts", F.slice("cuts", F.col("run"), examples_per_run))
-        .withColumn("transcript", F.left("transcript", F.element_at("cuts", -1)["end"]))
-        .repartition("conv_id", "run")
-        .select("conv_id", "transcript", F.inline("cuts"))
-        .select(
-            "conv_id",
-            "n_turns",
-            is_last.alias("is_whole"),
-            F.left("transcript", "end").alias("text"),
-            (loss_end - F.col("loss_chars")).alias("loss_start"),
-            loss_end.alias("loss_end"),
-        )
+    return transcripts.select("conv_id", "transcript", F.inline("cuts")).select(
+        "conv_id",
+        "n_turns",
+        F.col("is_last").alias("is_whole"),
+        F.left("transcript", "end").alias("text"),
+        (loss_end - F.col("loss_chars")).alias("loss_start"),
+        loss_end.alias("loss_end"),
     )
 
 

@@ -6,7 +6,9 @@ import hashlib
 import random
 from collections import defaultdict
 
-from farehouse.llm.chat import read_back, training_examples, turns_of
+import pytest
+
+from farehouse.llm.chat import audit_formatting, read_back, training_examples, turns_of
 from farehouse.llm.queries import read_table
 from farehouse.session import local_frame
 from tests.comparing import assert_same_rows
@@ -28,7 +30,7 @@ def digests(rows):
 
 
 def round_trip(conversations):
-    return read_back(training_examples(conversations, keep_unanswered=True)).drop("formatted_chars")
+    return audit_formatting(conversations).drop("formatted_chars")
 
 
 def test_the_sample_comes_back_without_any_python(spark, sample, duck):
@@ -67,5 +69,15 @@ def test_odd_rows_and_control_strings_come_back(spark):
     assert_same_rows(round_trip(given), digests(rows))
 
 
+@pytest.mark.parametrize("examples_per_run", [1, 2, 3, 100])
+def test_the_length_of_a_run_changes_no_result(spark, examples_per_run):
+    roles = ["user", "assistant"]
+    rows = [(size, n, roles[n % 2], f"turn {n}") for size in range(1, 9) for n in range(size)]
+    given = local_frame(spark, rows, COLUMNS)
+    examples = training_examples(given, True, examples_per_run)
+    assert_same_rows(examples, training_examples(given, True).collect())
+    assert_same_rows(audit_formatting(given, examples_per_run), read_back(examples).collect())
+
+
 def test_no_rows(spark):
     assert round_trip(local_frame(spark, [], COLUMNS)).collect() == []
