@@ -39,11 +39,13 @@ from farehouse.llm.arrays import (
 )
 from farehouse.llm.rows import DIGEST_BYTES, digest
 from farehouse.llm.suffix_buckets import GRAM_BYTES, anchors, bucket_pointers
+from farehouse.operators.lookup import lookup
 from farehouse.sources.scratch import Scratch, materialize
 
 _SLICE_BYTES = 1 << 17
 # Runs of windows end at multiples of this, so a very long document is many pieces of work.
 _PIECE_BYTES = 1 << 15
+_BINS_PER_PARTITION = 16
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 # A task reports runs of repeated windows, and packs of windows for other parts to compare with.
@@ -174,18 +176,22 @@ def _repeated_runs(
     """The windows of each `key`, from `first` to `last`, that also start elsewhere."""
     volumes = scratch.keep(snippets.groupBy("route").agg(F.sum(F.length("data")).alias("bytes")))
     bins = math.ceil(4 * (volumes.agg(F.sum("bytes")).first()[0] or 1) / bytes_per_task)
-    parts = F.ceil(F.col("bytes") / bytes_per_task)
-    placed = snippets.join(volumes, "route").withColumns(
+    crowded = volumes.where(F.col("bytes") > bytes_per_task)
+    parts = F.coalesce(F.ceil(F.col("bytes") / bytes_per_task), F.lit(1))
+    placed = lookup(snippets, crowded, ["route"]).withColumns(
         {
             "parts": parts,
             "bin": F.when(parts > 1, F.col("route")).otherwise(F.pmod("route", F.lit(bins))),
             "part": F.pmod(F.xxhash64("key", "first"), parts),
         }
     )
+    # Repeated text compresses so well that its shuffled size says little about the work in it.
+    cores = snippets.sparkSession.sparkContext.defaultParallelism
+    partitions, group = max(math.ceil(bins / _BINS_PER_PARTITION), cores), ("bin", "parts", "part")
     reports = scratch.keep(
-        placed.groupBy("bin", "parts", "part").applyInArrow(
-            lambda table: _refine(table, length), from_arrow_schema(_REPORT)
-        )
+        placed.repartition(partitions, *group)
+        .groupBy(*group)
+        .applyInArrow(lambda table: _refine(table, length), from_arrow_schema(_REPORT))
     )
     packs = reports.where(F.isnotnull("pack")).select("meeting", "pack").groupBy("meeting")
     across = packs.applyInArrow(_compare_parts, "key binary, first int, last int")
