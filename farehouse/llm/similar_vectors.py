@@ -84,8 +84,7 @@ def near_duplicate_vectors(
     rows give no rows.
     """
     usable = is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
-    vector = F.when(usable, F.col("embedding").cast("array<double>"))
-    rows = embeddings.select("vec_id", vector.alias("vector"))
+    rows = embeddings.select("vec_id", F.when(usable, F.col("embedding")).alias("vector"))
     rows = rows.withColumn("key", F.struct(*digest(["vector"])))
     with Scratch(embeddings.sparkSession) as scratch:
         nodes = scratch.keep(
@@ -130,9 +129,10 @@ def _audited_search(
     directions = _directions(sample["vector"], width)
     audited = sample_rows(nodes, count, settings.audit_rows, F.col("key.digest_low"))
     truth = scratch.keep(_true_link_counts(nodes, audited, width, min_cosine))
+    indexed = nodes.select("node", "vector", "copies", F.col("key.digest_low").alias("order"))
     for _ in range(settings.attempts):
         shards = math.ceil(count * settings.overlap / settings.shard_rows)
-        sharded = _with_shards(nodes, directions, shards, settings.overlap)
+        sharded = _with_shards(indexed, directions, shards, settings.overlap)
         members = _with_graph(scratch.keep(sharded), width, settings, scratch)
         finds = scratch.keep(_search(members, width, min_cosine, settings.beam))
         if (recall := _recall(truth, finds)) >= settings.min_recall:
@@ -179,31 +179,47 @@ def _with_shards(nodes: DataFrame, sample: np.ndarray, shards: int, overlap: int
 def _with_graph(
     nodes: DataFrame, width: int, settings: GraphSettings, scratch: Scratch
 ) -> DataFrame:
-    """A row per node and `shard`, with its `part` of `parts` and its `neighbours` in any shard."""
+    """A row per node and `shard`, with its `part` of `parts` and its `neighbours` in that shard.
+
+    An edge that any shard finds is given to every shard that holds both its ends.
+    """
 
     def build(part: pa.Table) -> pa.Table:
         part = part.sort_by("order")
         graph = build_graph(_directions(part["vector"], width), settings.degree, settings.alpha)
-        ids, linked = part["node"].to_numpy(), graph != NONE
-        return pa.table({"node": ids, "neighbours": list_array(ids[graph[linked]], linked.sum(1))})
+        ids, shards, lists = part["node"].to_numpy(), _shard_table(part["shards"]), []
+        for shard in shards.T:
+            inside = (graph != NONE) & (shards[graph] == shard[:, None, None]).any(axis=2)
+            neighbours = list_array(ids[graph[inside]], inside.sum(axis=1))
+            found = pa.table({"node": ids, "shard": shard, "neighbours": neighbours})
+            lists.append(found.filter(inside.any(axis=1)))
+        return pa.concat_tables(lists)
 
     def placed(rows: DataFrame) -> DataFrame:
-        members = rows.withColumns({"order": F.col("key.digest_low"), "shard": F.explode("shards")})
-        return lookup(members, sizes, ["shard"]).withColumn("part", F.pmod("order", "parts"))
+        members = lookup(rows.withColumn("shard", F.explode("shards")), sizes, ["shard"])
+        return members.withColumn("part", F.pmod("order", "parts"))
 
     sizes = scratch.keep(
         nodes.select(F.explode("shards").alias("shard"))
         .groupBy("shard")
         .agg(F.ceil(F.count("*") / settings.part_rows).alias("parts"))
     )
-    united = (
+    gathered = scratch.keep(
         placed(nodes)
         .groupBy("shard", "part")
-        .applyInArrow(build, "node bigint, neighbours array<bigint>")
+        .applyInArrow(build, "node bigint, shard bigint, neighbours array<bigint>")
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+        .agg(F.collect_list(F.struct("shard", "neighbours")).alias("lists"))
     )
-    return placed(nodes.join(scratch.keep(united), "node"))
+    own = F.filter("lists", lambda found: found.shard == F.col("shard"))
+    united = F.array_distinct(F.flatten(own["neighbours"]))
+    members = placed(nodes.join(gathered, "node", "left"))
+    return members.withColumn("neighbours", united).drop("lists")
+
+
+def _shard_table(shards: pa.ChunkedArray) -> np.ndarray:
+    """A row with the shards of each node."""
+    return pc.list_flatten(shards).to_numpy().reshape(len(shards), -1)
 
 
 def _search(members: DataFrame, width: int, min_cosine: float, beam: int) -> DataFrame:
@@ -259,7 +275,7 @@ def _graph_among(part: pa.Table) -> np.ndarray:
 
 def _met_before(shards: pa.ChunkedArray, shard: int) -> np.ndarray:
     """Marks the pairs of nodes that also share a shard with a lower number."""
-    table = pc.list_flatten(shards).to_numpy().reshape(len(shards), -1)
+    table = _shard_table(shards)
     met = np.zeros((len(table), len(table)), bool)
     for earlier in np.unique(table[table < shard]):
         members = np.nonzero(table == earlier)[0]
