@@ -33,11 +33,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """
     options = {**_NO_CALL_SITES, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the SQL settings that the session has no value of its own for."""
     given = spark.conf.getAll
-    for key, value in RECOMMENDED_SETTINGS.items():
+    for key, value in settings.items():
         if key not in given:
             spark.conf.set(key, value)
-    return spark
 
 
 @contextmanager
