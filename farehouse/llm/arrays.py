@@ -8,11 +8,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.session import set_defaults
+
 BatchFunction = Callable[[pa.Array], pa.Array]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MiB at a time, unless the session names a size of its own.
+
+    A task holds several copies of a batch outside the heap, where Spark cannot spill them. The
+    setting stays in the session, since a result may be computed long after it is described.
+    """
+    set_defaults(spark, {BATCH_BYTES_SETTING: "4m"})
+
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most `limit`. A larger row comes by itself."""
@@ -33,6 +46,7 @@ def text_function(
     prepare: Callable[[], BatchFunction], returns: str, max_bytes: int
 ) -> Callable[[Column | str], Column]:
     """A column function on texts. Each task calls `prepare` once, and its result on every slice."""
+    prefer_small_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None

@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import list_array, offsets_of, struct_array, text_function, text_slices
+from farehouse.llm.arrays import (
+    list_array,
+    offsets_of,
+    prefer_small_batches,
+    struct_array,
+    text_function,
+    text_slices,
+)
 from farehouse.llm.words import SCRIPT_CODES, Words, as_strings, find_words, script_table
 
 UNDETERMINED = "und"
@@ -56,6 +63,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     Tasks count hashed features, so the model's size depends only on the number of languages. More
     than `MAX_LANGUAGES` of them raise a ValueError. No rows give a model that knows no language.
     """
+    prefer_small_batches(labelled.sparkSession)
     labelled = labelled.select("lang", "text").dropna()
     found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
