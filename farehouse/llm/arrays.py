@@ -46,7 +46,6 @@ def text_function(
     prepare: Callable[[], BatchFunction], returns: str, max_bytes: int
 ) -> Callable[[Column | str], Column]:
     """A column function on texts. Each task calls `prepare` once, and its result on every slice."""
-    prefer_small_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
