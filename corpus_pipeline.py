@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.llm.arrays import prefer_small_batches
 from farehouse.llm.language import fit_language_model, keep_identified
 from farehouse.llm.mixing import apply_mix, plan_mix, repeating_weights
 from farehouse.llm.near_duplicates import drop_near_duplicates
@@ -24,16 +25,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row without `lang` teaches nothing, but is judged like any other.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates and of repeated rows, keep one row: that with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the words that reveal them. Other rows stay exactly as they are."""
+    prefer_small_batches(spark)
     packed = docs.select(F.struct("*").alias("row"), "text")
     cleaned = (
         F.col("row")
@@ -54,6 +58,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The decoded text is given by its digest. A null or empty text has no tokens.
     """
+    prefer_small_batches(spark)
     return encode_documents(docs, load_vocabulary(TOKENIZER_FILE), with_decoded=True).select(
         "doc_id",
         "lang",
