@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.lookup import summary_to_join
 from farehouse.sources.scratch import Scratch, materialize
 
 
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    return summary_to_join(links, "node", F.min("root").alias("least"))
 
 
 def _hook_larger_neighbours(links: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Joining trips to a lookup table without sending a hot key to one task."""
+"""Joining rows to a lookup table without sending a hot key to one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,16 @@ def lookup(
     return joined.selectExpr(*output)
 
 
+def summary_to_join(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """`rows.groupBy(key).agg(*measures)`, for joining back to rows among which a key may be hot.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle, and it does
+    not shuffle a plain aggregate again. Returning the key as one of the measures makes it do so.
+    """
+    grouped = rows.groupBy(F.col(key).alias("summarised"))
+    return grouped.agg(F.min(key).alias(key), *measures).drop("summarised")
+
+
 def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int
 ) -> tuple[DataFrame, DataFrame]:

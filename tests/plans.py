@@ -3,9 +3,24 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.session import session_settings
+from farehouse.sources import scratch
+
+# Nothing is broadcast and a kilobyte is a lot, so that small tables are joined as large ones are.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -13,3 +28,18 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def split_join_keys(spark: SparkSession) -> Iterator[list[list[str]]]:
+    """For each stored step that joins: the keys of the joins in which Spark split a hot value."""
+    steps, store = [], scratch._write_and_read
+
+    def observed(rows: DataFrame, folder: str) -> DataFrame:
+        if "SortMergeJoin" in plan_of(rows):
+            rows.toArrow()
+            steps.append(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan_of(rows)))
+        return store(rows, folder)
+
+    with session_settings(spark, AS_IF_LARGE), patch.object(scratch, "_write_and_read", observed):
+        yield steps

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from farehouse import schema
 from farehouse.operators.components import connected_components
 from farehouse.operators.conform import to_declared_schema, to_warehouse_rows
-from farehouse.operators.lookup import lookup
+from farehouse.operators.lookup import lookup, summary_to_join
 from farehouse.operators.ranks import pick_by_rank
 from farehouse.operators.validation import rejected_trips, valid_trips
 from farehouse.schema import DROPOFF, PICKUP
 from tests.builders import FEB, at, column, frame, raw_frame, raw_trip, stored
 from tests.comparing import assert_same_rows
-from tests.plans import plan_of
+from tests.plans import plan_of, split_join_keys
 
 
 def test_validation_looks_only_at_the_two_times(spark):
@@ -116,3 +116,23 @@ def test_components_follow_long_chains_and_large_stars(spark):
     roots = connected_components(graph)
     expected = [(node, min(chain)) for node in chain if node != min(chain)]
     assert_same_rows(roots, expected + [(node, 1) for node in (*range(2, 30), 50)])
+
+
+@pytest.mark.parametrize(("hub", "key"), [(-1, "root"), (6000, "node")])
+def test_the_edges_of_a_hub_are_joined_in_many_tasks(spark, hub, key):
+    spokes = [(hub, leaf) for leaf in range(0, 6000, 3)]
+    chains = [(node, node + 1) for node in range(10_000, 16_000) if node % 3]
+    graph = frame(spark, spokes + chains, {"a": "bigint", "b": "bigint"})
+    with split_join_keys(spark) as steps:
+        roots = connected_components(graph)
+    assert key in steps[0]
+    star = sorted({hub, *range(0, 6000, 3)})
+    expected = [(end, start - start % 3 + 1) for start, end in chains]
+    assert_same_rows(roots, expected + [(node, star[0]) for node in star[1:]])
+
+
+def test_a_summary_to_join_has_a_row_for_each_key_and_for_null(spark):
+    rows = frame(spark, [(1, 5), (1, 7), (None, 2), (None, 3)], {"key": "int", "value": "int"})
+    summary = summary_to_join(rows, "key", F.sum("value").alias("total"))
+    assert summary.columns == ["key", "total"]
+    assert_same_rows(summary, [(1, 12), (None, 5)])
