@@ -27,6 +27,7 @@ from farehouse.llm.links import by_tile, least_reachable
 from farehouse.llm.rows import digest, fetch
 from farehouse.llm.shingles import band_keys, intersection_sizes, min_max_signatures, shingle_sets
 from farehouse.operators.components import connected_components
+from farehouse.operators.lookup import summary_to_join
 from farehouse.sources.scratch import Scratch, materialize
 
 _SLICE_BYTES = 1 << 20
@@ -100,7 +101,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id())
         )
         rooted = _with_roots(nodes, _components(documents, nodes, similarity, scratch))
-        keepers = rooted.groupBy("root").agg(F.min("keeper").alias("keeper"))
+        keepers = summary_to_join(rooted, "root", F.min("keeper").alias("keeper"))
         contents = rooted.select("content", "root").join(keepers, "root")
         return materialize(sketches.join(contents, "content").select("doc_id", "size", "keeper"))
 

@@ -15,6 +15,7 @@ from farehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near
 from farehouse.llm.shingles import intersection_sizes, min_max_signatures, shingle_sets
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import components, documents, least_id, prose, with_clashing_columns, words
+from tests.plans import split_join_keys
 
 LONG = prose(1, 200_000)
 ODD_ROWS = [
@@ -94,6 +95,16 @@ def test_large_groups_are_not_compared_in_pairs(spark, monkeypatch):
     assert 0 < sum(shipped) < 32 * len(rows)
 
 
+def test_a_group_with_a_third_of_the_rows_gets_its_keeper_in_many_tasks(spark):
+    original = prose(13, 60)
+    rows = [(n, prose(2000 + n, 8) if n % 3 else f"{original} copy{n}") for n in range(3000)]
+    with split_join_keys(spark) as steps:
+        found = near_duplicate_groups(documents(spark, rows))
+    assert "root" in steps[-1]
+    expected = [(n, n if n % 3 else 0) for n, _ in rows]
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     given = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(given)
