@@ -37,7 +37,7 @@ from farehouse.llm.vectors import (
     squared_distances,
 )
 from farehouse.operators.components import connected_components
-from farehouse.operators.lookup import lookup
+from farehouse.operators.lookup import lookup, summary_to_join
 from farehouse.sources.scratch import Scratch, materialize
 
 # The search also passes through points this far outside the range, which covers its rounding too.
@@ -103,7 +103,7 @@ def near_duplicate_vectors(
             .join(connected_components(finds.select("node", "root")), "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
         )
-        least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+        least = summary_to_join(rooted, "root", F.min("least_id").alias("component_id"))
         links = F.zeroifnull("rows") + F.col("copies") - 1
         linked = materialize(
             rooted.join(least, "root").select("key", links.alias("n_links"), "component_id")

@@ -10,6 +10,7 @@ from farehouse.llm.proximity_graph import NONE, build_graph, greedy_search, robu
 from farehouse.llm.similar_vectors import GraphSettings, LowRecall, near_duplicate_vectors
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import components, embeddings, with_clashing_columns
+from tests.plans import split_join_keys
 
 
 def unit(points):
@@ -41,6 +42,14 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_loses_no_link(spark):
     assert_same_rows(found.drop("audited_recall"), by_all_pairs(points))
 
 
+def test_a_group_with_a_third_of_the_rows_gets_its_id_in_many_tasks(spark):
+    points = planted([400, *[1] * 800], noise=0.1)
+    with split_join_keys(spark) as steps:
+        found = near_duplicate_vectors(embeddings(spark, enumerate(points)))
+    assert "root" in steps[-1]
+    assert_same_rows(found.drop("audited_recall"), by_all_pairs(points))
+
+
 def test_the_audit_widens_a_search_that_misses_links_at_the_threshold(spark):
     points = planted([4] * 250, noise=0.33)
     given = embeddings(spark, enumerate(points))
