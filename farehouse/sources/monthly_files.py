@@ -21,7 +21,7 @@ from farehouse.functions.calendar import month_of_scanned_file
 from farehouse.months import FILE_NAME_GLOB, Month, MonthLike, Months, as_months
 from farehouse.operators.batches import select_batches
 from farehouse.operators.conform import to_declared_schema
-from farehouse.session import empty_frame, local_frame
+from farehouse.session import empty_frame, local_frame, writing_without_sort
 from farehouse.sources.file_streams import read_file_stream
 from farehouse.sources.filesystem import SUCCESS_MARKER, FileSystem
 from farehouse.sources.parquet import sql_string, table_clauses, writer_options
@@ -187,7 +187,8 @@ class MonthlyFiles:
 
     def _write_by_month(self, rows: DataFrame, work: str, codec: str) -> dict[Month, str]:
         writer = rows.write.options(**writer_options(codec), maxRecordsPerFile=0)
-        writer.parquet(f"{work}/months", partitionBy="file_month")
+        with writing_without_sort(rows.sparkSession):
+            writer.parquet(f"{work}/months", partitionBy="file_month")
         return {
             Month.of(entry.name.removeprefix("file_month=")): entry.path
             for entry in self.files.entries(f"{work}/months")

@@ -20,7 +20,7 @@ from farehouse.errors import ConfigurationError
 from farehouse.functions.clock import UTC_NOW_SQL
 from farehouse.months import Month
 from farehouse.schema import Columns
-from farehouse.session import empty_frame
+from farehouse.session import empty_frame, writing_without_sort
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.parquet import sql_string, table_clauses
 
@@ -217,6 +217,10 @@ class PartitionedTable(Table, Generic[Key]):
         together = rows.repartition(self.partition_by)
         return together.sortWithinPartitions(self.partition_by, *self.sort_by)
 
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        with writing_without_sort(rows.sparkSession):
+            super()._insert(rows, overwrite)
+
     def _overwrite_and_find_unwritten(self, rows: DataFrame, keys: Iterable[Key]) -> list[Key]:
         folders = {self.folder(key): key for key in keys}
         unwritten = self.files.left_unwritten(folders, lambda: self.overwrite(rows))
