@@ -101,3 +101,11 @@ def test_new_monthly_files_and_their_load_into_the_fact(
         landing.add_months(raw)
         loads.load_files(warehouse, landing, MONTHS, "load", layers=loads.Layers.FACT)
     assert warehouse.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
+
+
+def test_a_backfill_over_stored_months(seeded, landing, raw, trips, writes_without_sorting):
+    landing.add_months(raw)
+    with writes_without_sorting(3 * TRIPS):
+        seeded.fact.append(trips)
+        loads.backfill(seeded, landing, JAN, FEB, "backfill")
+    assert seeded.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
