@@ -9,6 +9,7 @@ import pytest
 
 from farehouse import session
 from farehouse.plans import loads
+from farehouse.plans.maintenance import export_months
 from tests.builders import FEB, JAN, frame, raw_frame, raw_trip, trip
 
 MONTHS = [JAN, FEB]
@@ -109,3 +110,9 @@ def test_a_backfill_over_stored_months(seeded, landing, raw, trips, writes_witho
         seeded.fact.append(trips)
         loads.backfill(seeded, landing, JAN, FEB, "backfill")
     assert seeded.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
+
+
+def test_an_export_of_whole_months(landing, trips, writes_without_sorting):
+    with writes_without_sorting(TRIPS):
+        export_months(trips, landing, MONTHS)
+    assert [landing.read(month).count() for month in MONTHS] == [PER_MONTH, PER_MONTH]
