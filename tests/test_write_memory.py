@@ -116,3 +116,11 @@ def test_an_export_of_whole_months(landing, trips, writes_without_sorting):
     with writes_without_sorting(TRIPS):
         export_months(trips, landing, MONTHS)
     assert [landing.read(month).count() for month in MONTHS] == [PER_MONTH, PER_MONTH]
+
+
+def test_replaced_files_and_their_load(warehouse, landing, raw, writes_without_sorting):
+    landing.add_months(raw.limit(2))
+    with writes_without_sorting(2 * TRIPS):
+        landing.write(raw, MONTHS)
+        loads.load_changed_files(warehouse, landing, "changed", layers=loads.Layers.FACT)
+    assert warehouse.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
