@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farehouse.concurrency import side_by_side
 from farehouse.functions.money import money_sum
 from farehouse.schema import Columns
+from farehouse.session import writing_without_sort
 from farehouse.sources.parquet import writer_options
 from farehouse.sources.tables import PartitionedTable
 
@@ -68,7 +69,8 @@ def write_ahead(table: PartitionedTable, rows: DataFrame, work: str, batch_id: i
     if not table.files.exists(_receipt(work, batch_id)):
         options = {**writer_options(), "partitionOverwriteMode": "static", "maxRecordsPerFile": 0}
         writer = table.arrange(rows).write.options(**options)
-        writer.parquet(work, "overwrite", partitionBy=table.partition_by)
+        with writing_without_sort(rows.sparkSession):
+            writer.parquet(work, "overwrite", partitionBy=table.partition_by)
         table.files.touch(_receipt(work, batch_id))
 
 

@@ -10,6 +10,8 @@ import pytest
 from farehouse import session
 from farehouse.plans import loads
 from farehouse.plans.maintenance import export_months
+from farehouse.plans.staging import load_staging
+from farehouse.streaming.sinks import append_once
 from tests.builders import FEB, JAN, frame, raw_frame, raw_trip, trip
 
 MONTHS = [JAN, FEB]
@@ -124,3 +126,13 @@ def test_replaced_files_and_their_load(warehouse, landing, raw, writes_without_s
         landing.write(raw, MONTHS)
         loads.load_changed_files(warehouse, landing, "changed", layers=loads.Layers.FACT)
     assert warehouse.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
+
+
+def test_staging_by_month_and_by_micro_batch(
+    warehouse, raw, trips, tmp_path, writes_without_sorting
+):
+    warehouse.published.add_months(raw)
+    with writes_without_sorting(2 * TRIPS):
+        load_staging(warehouse, MONTHS)
+        append_once(warehouse.staging, trips, str(tmp_path / "work"), 0)
+    assert warehouse.staging.row_counts() == dict.fromkeys(MONTHS, 2 * PER_MONTH)
