@@ -22,7 +22,7 @@ from farehouse.functions.clock import to_micros
 from farehouse.operators.batches import batch_months, select_batches
 from farehouse.operators.validation import listed_files
 from farehouse.plans.transfer import TableNames
-from farehouse.session import session_settings
+from farehouse.session import session_settings, writing_without_sort
 from farehouse.sources.database import SETTINGS_PREFIX, Database, with_finite_doubles
 from farehouse.sources.dialects import TableDefinition
 from farehouse.sources.file_streams import read_file_stream
@@ -134,7 +134,8 @@ class Sandbox:
         waiting, inbox = f"{self.root}/waiting", f"{self.root}/inbox"
         name = F.concat_ws("_", "file_month", to_micros("delivered_at"))
         deliveries = self.table("trips_resent").withColumn("delivery", name)
-        deliveries.write.options(**writer_options()).parquet(waiting, partitionBy="delivery")
+        with writing_without_sort(self.spark):
+            deliveries.write.options(**writer_options()).parquet(waiting, partitionBy="delivery")
         for delivery in self.files.entries(waiting):
             self.files.touch(f"{delivery.path}/{SUCCESS_MARKER}")
         self._deliver(waiting, inbox, partial(watch, inbox))

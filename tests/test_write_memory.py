@@ -9,6 +9,7 @@ import pytest
 
 from farehouse import session
 from farehouse.plans import loads
+from farehouse.plans.deliveries import apply_deliveries
 from farehouse.plans.maintenance import export_months
 from farehouse.plans.staging import load_staging
 from farehouse.streaming.sinks import append_once
@@ -136,3 +137,10 @@ def test_staging_by_month_and_by_micro_batch(
         load_staging(warehouse, MONTHS)
         append_once(warehouse.staging, trips, str(tmp_path / "work"), 0)
     assert warehouse.staging.row_counts() == dict.fromkeys(MONTHS, 2 * PER_MONTH)
+
+
+def test_corrected_months_through_every_layer(seeded, raw, writes_without_sorting):
+    deliveries = raw.selectExpr("*", "TIMESTAMP_NTZ'2026-04-01 00:00:00' AS delivered_at")
+    with writes_without_sorting(3 * TRIPS):
+        apply_deliveries(seeded, deliveries)
+    assert seeded.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
