@@ -141,7 +141,9 @@ class MonthlyFiles:
         with self.files.temporary_folder(self.root) as work:
             # Spare partitions make it unlikely that two months queue up in one task.
             together = rows.repartition(4 * len(months) + 1, "file_month")
-            folders = self._write_by_month(together, work, codec)
+            # Elsewhere a sort holds one split of the input. Here it would hold a whole month.
+            with writing_without_sort(rows.sparkSession, always=True):
+                folders = self._write_by_month(together, work, codec)
             for month in set(months) - set(folders):
                 folders[month] = f"{work}/empty-{month}"
                 _write_empty(rows, folders[month], codec)

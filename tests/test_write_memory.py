@@ -144,3 +144,22 @@ def test_corrected_months_through_every_layer(seeded, raw, writes_without_sortin
     with writes_without_sorting(3 * TRIPS):
         apply_deliveries(seeded, deliveries)
     assert seeded.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
+
+
+@pytest.mark.parametrize(
+    ("key", "value"),
+    [
+        ("spark.sql.optimizer.plannedWrite.enabled", "true"),
+        ("spark.sql.optimizer.plannedWrite.enabled", "false"),
+        ("spark.sql.maxConcurrentOutputFileWriters", "0"),
+    ],
+)
+def test_no_setting_makes_an_export_sort_a_whole_month(
+    spark, landing, trips, writes_without_sorting, key, value
+):
+    spark.conf.set(key, value)
+    before = spark.conf.getAll
+    with writes_without_sorting(TRIPS):
+        export_months(trips, landing, MONTHS)
+    assert [landing.read(month).count() for month in MONTHS] == [PER_MONTH, PER_MONTH]
+    assert spark.conf.getAll == before
