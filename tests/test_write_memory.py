@@ -163,3 +163,15 @@ def test_no_setting_makes_an_export_sort_a_whole_month(
         export_months(trips, landing, MONTHS)
     assert [landing.read(month).count() for month in MONTHS] == [PER_MONTH, PER_MONTH]
     assert spark.conf.getAll == before
+
+
+def test_a_backfill_in_a_session_that_only_turned_planned_writes_off(
+    spark, seeded, landing, raw, writes_without_sorting
+):
+    landing.add_months(raw)
+    spark.conf.set("spark.sql.optimizer.plannedWrite.enabled", "false")
+    before = spark.conf.getAll
+    with writes_without_sorting(2 * TRIPS):
+        loads.backfill(seeded, landing, JAN, FEB, "backfill")
+    assert seeded.fact.row_counts() == dict.fromkeys(MONTHS, PER_MONTH)
+    assert spark.conf.getAll == before
